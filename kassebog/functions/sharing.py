@@ -1,0 +1,28 @@
+"""Ways to have an expensive expression evaluated once."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def pinned(value: Column) -> Column:
+    """``value`` as a top-level column that later filters read instead of recomputing.
+
+    Catalyst copies a column's expression into each filter that it pushes down. It does not do so
+    for the output of a generator, and a one-element generator stays in generated code.
+    """
+    return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` for use inside array lambdas, where Spark shares no subexpressions."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant(values: list, array_type: str) -> Column:
+    """A list as one literal, made when the query is planned rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)
