@@ -87,6 +87,7 @@ def to_entries(records: DataFrame) -> DataFrame:
                 "person": F.coalesce("person", holder("file_name")),
                 "entry_type": F.coalesce("entry_type", F.lit(DEFAULT_TYPE)),
                 "notes": or_empty("title"),
+                "booking_date": or_empty("booking_date"),
             }
         )
         .withColumn("amount", as_money("amount_dkk"))
