@@ -10,7 +10,10 @@ from kassebog.functions.text import or_empty, strip
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 AMOUNT_LIMIT = 1e16
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+# Nearly all amounts are of this kind, which needs neither trimming nor a check of its size.
+_EVERYDAY_NUMBER = r"^-?[0-9]{1,15}+(?:\.[0-9]++)?\z"
 
 
 def with_point(text: Column | str) -> Column:
@@ -20,12 +23,14 @@ def with_point(text: Column | str) -> Column:
 
 def parse_number(text: Column | str) -> Column:
     """A decimal-point number below 1e16 in size as a double; null for anything else."""
-    trimmed = strip(text)
-    value = trimmed.cast("double")
-    # Adding zero drops the sign of -0.0.
-    return F.when(
-        trimmed.rlike(rf"^{DECIMAL_NUMBER}\z"), F.when(F.abs(value) < AMOUNT_LIMIT, value + 0.0)
+    text = _column(text)
+    unusual = strip(text).cast("double")
+    value = F.when(text.rlike(_EVERYDAY_NUMBER), text.cast("double")).when(
+        text.rlike(rf"(?U)^\s*+{DECIMAL_NUMBER}\s*+\z"),
+        F.when(F.abs(unusual) < AMOUNT_LIMIT, unusual),
     )
+    # Adding zero drops the sign of -0.0.
+    return value + 0.0
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -46,7 +51,7 @@ def spell_amount(value: Column) -> Column:
     """
     size = F.abs(value)
     plain = size.cast("string")
-    is_shortest = (F.length(plain) <= 16) & ~plain.contains("E")
+    is_shortest = (F.octet_length(plain) <= 16) & ~plain.contains("E")
     spelled = F.when(is_shortest, plain).when(size.isNotNull(), _spell_unusual(size))
     return or_empty(F.replace(spelled, F.lit("."), F.lit(",")))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import without_grouping
-from kassebog.functions.sharing import let
+from kassebog.functions.evaluation import let
 from kassebog.functions.text import or_empty, strip
 
 # The statement format: the two kinds of line, and the words before a merchant's name.
@@ -46,12 +46,15 @@ def parse_line(line_no: Column, text: Column, keep_text: bool = True) -> Column:
             (text if keep_text else missing).alias("line_text"),
         )
 
-    def classify(description: Column) -> Column:
+    def classify(rewritten: Column) -> Column:
+        amount, description = (F.substring_index(rewritten, "\n", side) for side in (1, -1))
+        merchant = F.substr(description, F.lit(len(PURCHASE_PREFIX) + 1))
+        title = F.when(description.startswith(PURCHASE_PREFIX), merchant).otherwise(description)
         header = line(
             "header",
             day_month=F.substring(text, 1, 5),
-            title=let(strip(description), _without_prefix),
-            amount_text=let(F.regexp_extract(text, HEADER, 3), lambda found: F.when(found != "", found)),
+            title=strip(title),
+            amount_text=F.when(amount != "", amount),
         )
         currency, foreign, kroner = (F.regexp_extract(text, DETAIL, n) for n in (1, 2, 3))
         detail = line("detail", currency=currency, foreign_text=foreign, amount_text=kroner)
@@ -61,17 +64,13 @@ def parse_line(line_no: Column, text: Column, keep_text: bool = True) -> Column:
             .otherwise("other")
         )
         return (
-            F.when(description != "", header)
+            F.when(rewritten != text, header)
             .when(text.rlike(DETAIL), detail)
             .otherwise(line(unusable))
         )
 
-    return let(F.regexp_extract(text, HEADER, 2), classify)
-
-
-def _without_prefix(description: Column) -> Column:
-    merchant = strip(F.substr(description, F.lit(len(PURCHASE_PREFIX) + 1)))
-    return F.when(description.startswith(PURCHASE_PREFIX), merchant).otherwise(description)
+    # One match yields both the amount and the description; only a header is changed by it.
+    return let(F.regexp_replace(text, HEADER, "$3\n$2"), classify)
 
 
 def no_line() -> Column:
@@ -97,6 +96,7 @@ def purchase(line: Column, following: Column) -> Column:
     is_local = line["amount_text"].isNotNull()
     is_foreign = ~is_local & (following["line_kind"] == "detail")
     kroner = F.when(is_foreign, following["amount_text"]).otherwise(line["amount_text"])
+    origin = F.when(is_local, "local").when(is_foreign, "foreign").otherwise("unpaired")
     return F.when(
         (line["line_kind"] == "header") & (is_local | following.isNotNull()),
         F.struct(
@@ -104,7 +104,7 @@ def purchase(line: Column, following: Column) -> Column:
             line["day_month"].alias("day_month"),
             line["title"].alias("title"),
             or_empty(F.concat(F.lit("-"), without_grouping(kroner))).alias("amount"),
-            F.when(is_local, "local").when(is_foreign, "foreign").otherwise("unpaired").alias("origin"),
+            origin.alias("origin"),
             F.when(is_foreign, following["currency"]).alias("currency"),
             F.when(is_foreign, without_grouping(following["foreign_text"])).alias("foreign_amount"),
         ),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kassebog.functions.text import or_empty, strip
+from kassebog.functions.text import or_empty
 
 # The ledger's month names, and the year of an entry without a date.
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -14,46 +14,39 @@ UNDATED_YEAR = "0"
 # The years 1678 to 2261.
 YEAR = "(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
 _PART = "[0-9]{1,2}"
-_THREE_NUMBERS = "^([0-9]++).([0-9]++).([0-9]++)"
+_MONTH = "(?:0?[1-9]|1[0-2])"
 
 
 def read_date(text: Column, month_first: Column) -> Column:
-    """A date in one of the standard formats; null if it is none or no real calendar day.
+    """A trimmed text in one of the standard formats as a date; null if it is no real day.
 
     The formats are yyyy/M/d, yyyy-M-d, yyyyMMdd, and day and month before the year with '/' or
     '.' between. Where day and month could be either way round, a dotted date is month-first and
     a date with slashes follows ``month_first``, which is decided per file.
     """
-    value = strip(text)
-    month_leads = value.rlike("^(?:0?[1-9]|1[0-2])[/.]") & (month_first | value.contains("."))
-    iso = (
-        F.when(
-            value.rlike(rf"^{YEAR}([/-]){_PART}\1{_PART}\z"),
-            F.replace(value, F.lit("/"), F.lit("-")),
-        )
-        .when(
-            value.rlike(rf"^{_PART}([/.]){_PART}\1{YEAR}\z"),
-            F.regexp_replace(
-                value, F.lit(_THREE_NUMBERS), F.when(month_leads, "$3-$1-$2").otherwise("$3-$2-$1")
-            ),
-        )
-        .when(
-            value.rlike(rf"^{YEAR}[0-9]{{4}}\z"),
-            F.regexp_replace(value, "^(....)(..)(..)", "$1-$2-$3"),
-        )
+    first, second, year = _three_parts(F.replace(text, F.lit("."), F.lit("/")))
+    month_leads = text.rlike(f"^{_MONTH}[/.]") & (month_first | ~is_ambiguous(text))
+    year_last = F.when(month_leads, F.concat_ws("-", year, first, second)).otherwise(
+        F.concat_ws("-", year, second, first)
+    )
+    compact = F.regexp_replace(text, "^(....)(..)(..)", "$1-$2-$3")
+    return (
+        F.when(text.rlike(rf"^{YEAR}([/-]){_PART}\1{_PART}\z"), _dashed(text))
+        .when(text.rlike(rf"^{_PART}([/.]){_PART}\1{YEAR}\z"), year_last)
+        .when(text.rlike(rf"^{YEAR}[0-9]{{4}}\z"), compact)
+        .try_cast("date")
     )
-    return iso.try_cast("date")
 
 
 def is_year_first(text: Column) -> Column:
     """Whether the untrimmed text is a real day written yyyy/M/d."""
-    day = F.replace(text, F.lit("/"), F.lit("-")).try_cast("date")
+    day = _dashed(text).try_cast("date")
     return F.when(text.rlike(rf"^{YEAR}/{_PART}/{_PART}\z"), day).isNotNull()
 
 
 def is_day_first(text: Column) -> Column:
     """Whether the untrimmed text is a real day written d/M/yyyy."""
-    day = F.regexp_replace(text, _THREE_NUMBERS, "$3-$2-$1").try_cast("date")
+    day = F.concat_ws("-", *reversed(_three_parts(text))).try_cast("date")
     return F.when(text.rlike(rf"^{_PART}/{_PART}/{YEAR}\z"), day).isNotNull()
 
 
@@ -62,6 +55,11 @@ def rules_out_day_first(text: Column) -> Column:
     return (or_empty(text) != "") & ~is_day_first(text)
 
 
+def is_ambiguous(text: Column) -> Column:
+    """Whether the value starts like '03/04/'. No other date's reading depends on its file."""
+    return or_empty(text).rlike(rf"(?U)^\s*+{_MONTH}/{_MONTH}/")
+
+
 def year_text(day: Column | str) -> Column:
     """The ledger's year: digits, '0' without a date."""
     return F.coalesce(F.year(day).cast("string"), F.lit(UNDATED_YEAR))
@@ -69,7 +67,7 @@ def year_text(day: Column | str) -> Column:
 
 def month_text(day: Column | str) -> Column:
     """The ledger's month: 'Jan' to 'Dec', '' without a date."""
-    return or_empty(F.element_at(_month_names(), F.month(day)))
+    return or_empty(F.monthname(day))
 
 
 def month_number(name: Column | str) -> Column:
@@ -82,5 +80,10 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
-def _month_names() -> Column:
-    return F.split(F.lit(" ".join(MONTH_NAMES)), " ")
+def _dashed(text: Column) -> Column:
+    return F.replace(text, F.lit("/"), F.lit("-"))
+
+
+def _three_parts(text: Column) -> tuple[Column, Column, Column]:
+    middle = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    return F.substring_index(text, "/", 1), middle, F.substring_index(text, "/", -1)

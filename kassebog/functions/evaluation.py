@@ -1,4 +1,4 @@
-"""Ways to have an expensive expression evaluated once."""
+"""Ways to say where, and how often, an expensive expression is evaluated."""
 
 from __future__ import annotations
 
@@ -18,6 +18,15 @@ def pinned(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def apart(value: Column) -> Column:
+    """``value`` in a projection that is compiled on its own, in methods of bounded size.
+
+    Whole-stage code puts a long expression into one method, and the JVM only interprets methods
+    of over 8,000 bytes. A lambda keeps the projection that holds it out of whole-stage code.
+    """
+    return F.when(F.exists(F.lit([True]), lambda always: always), value)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` for use inside array lambdas, where Spark shares no subexpressions."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,4 +1,4 @@
-"""What a statement's file name says."""
+"""What a statement's file name says, and how any name can be kept on a file system."""
 
 from __future__ import annotations
 
@@ -14,22 +14,59 @@ CARD_SUFFIX = ".txt"
 ENTRY_FILE_PREFIX = "cardentries"
 NO_PERSON = "NoPerson"
 
+# The characters that cannot stand in a stored file name, after the escape character itself.
+_ESCAPES = {char: f"%{ord(char):02X}" for char in "%/:\0"}
+# An escape that stands for nothing, and with it the break in a name that needs several folders.
+_NOTHING = "%+"
+_FOLD = f"{_NOTHING}/{_NOTHING}"
+_LONGEST_NAME_BYTES = 200
+
 
 def holder(file_name: Column | str) -> Column:
     """The account holder in a name like 'word-Holder-period.csv'; 'NoPerson' without one."""
-    base_name = F.substring_index(file_name, "/", -1)
-    piece = strip(F.get(F.split(base_name, "-", 3), 1))
-    return F.when(~piece.endswith(ACCOUNT_SUFFIX), piece).otherwise(NO_PERSON)
+    name = F.substring_index(file_name, "/", -1)
+    piece = strip(F.substring_index(F.substring_index(name, "-", 2), "-", -1))
+    names_one = name.contains("-") & ~piece.endswith(ACCOUNT_SUFFIX)
+    return F.when(names_one, piece).otherwise(NO_PERSON)
 
 
-def entry_file_name(card_file_name: Column | str) -> Column:
+def entry_file_name(card_file: Column) -> Column:
     """The name of a converted card statement. It gives the same holder and keeps the source."""
-    return F.concat(
-        F.concat_ws("-", F.lit(ENTRY_FILE_PREFIX), holder(card_file_name), card_file_name),
-        F.lit(ACCOUNT_SUFFIX),
-    )
+    words = (F.lit(ENTRY_FILE_PREFIX), holder(card_file), _escape(card_file))
+    return F.concat(F.concat_ws("-", *words), F.lit(ACCOUNT_SUFFIX))
 
 
-def card_file_name(entry_file: Column | str) -> Column:
+def card_file_name(entry_file: Column) -> Column:
     """The card statement behind a converted one; other names stay as they are."""
-    return F.regexp_replace(entry_file, rf"(?s)^{ENTRY_FILE_PREFIX}-[^-]*-(.*\.txt)\.csv\z", "$1")
+    source = F.regexp_extract(entry_file, rf"(?s)^{ENTRY_FILE_PREFIX}-[^-]*-(.*\.txt)\.csv\z", 1)
+    return F.when(source != "", unescape_name(source)).otherwise(entry_file)
+
+
+def escape_name(name: Column) -> Column:
+    """Any text as a relative path that is fit for a file system; ordinary names stay the same."""
+    name = _escape(name)
+    folded = F.regexp_replace(name, f"(?s).{{{_LONGEST_NAME_BYTES // 4}}}(?=.)", f"$0{_FOLD}")
+    return (
+        F.when(F.octet_length(name) > _LONGEST_NAME_BYTES, folded)
+        .when(name.isin("", ".", ".."), F.concat(F.lit(_NOTHING), name))
+        .otherwise(name)
+    )
+
+
+def base_name(path: Column) -> Column:
+    """The last name in a path, in one piece even if ``escape_name`` has spread it over folders."""
+    return F.substring_index(F.replace(path, F.lit(_FOLD), F.lit("")), "/", -1)
+
+
+def unescape_name(name: Column) -> Column:
+    """The text that ``escape_name`` was given, from the ``base_name`` of its result."""
+    name = F.replace(name, F.lit(_NOTHING), F.lit(""))
+    for char, escape in reversed(_ESCAPES.items()):
+        name = F.replace(name, F.lit(escape), F.lit(char))
+    return name
+
+
+def _escape(name: Column) -> Column:
+    for char, escape in _ESCAPES.items():
+        name = F.replace(name, F.lit(char), F.lit(escape))
+    return name

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kassebog.functions.dates import YEAR
-from kassebog.functions.sharing import let
+from kassebog.functions.evaluation import let
 from kassebog.functions.text import comparison_key
 
 # English and Danish names of each month, January first.
@@ -85,7 +85,9 @@ def _to_date(parts: Column, near_year: Column) -> Column:
     nearest = (earliest + F.pmod(year.cast("int") - earliest, F.lit(100))).cast("string")
     full_year = F.when(F.length(year) == 2, nearest).otherwise(year)
     numbers = ",".join(
-        f"{word}:{number}" for number, words in enumerate(MONTH_WORDS, 1) for word in words.split("|")
+        f"{word}:{number}"
+        for number, words in enumerate(MONTH_WORDS, 1)
+        for word in words.split("|")
     )
     month_no = F.coalesce(F.try_element_at(F.str_to_map(F.lit(numbers)), month), month)
     iso = F.concat_ws("-", full_year, month_no, day)

@@ -49,15 +49,21 @@ def fields(record: Column) -> Column:
     """The values of a raw record. Only a quote at the start of a field quotes it."""
     terminated = F.concat(record, F.lit(SEPARATOR))
     quoted, unquoted = (F.regexp_extract_all(terminated, F.lit(_FIELD_PARTS), n) for n in (1, 2))
-    values = F.zip_with(
-        quoted, unquoted, lambda inner, rest: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
-    )
+
+    def value(inner: Column, rest: Column) -> Column:
+        return F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+
+    values = F.zip_with(quoted, unquoted, value)
     return F.when(record.contains('"'), values).otherwise(F.split(record, SEPARATOR))
 
 
-def cell(header: Column | str, values: Column | str, name: str) -> Column:
-    """A record's value under the first header ``name``: '' if cut short, null if not a header."""
-    position = F.array_position(header, name).cast("int")
+def position_of(header: Column | str, name: str) -> Column:
+    """Where ``name`` first stands among the values of a header, from 1; 0 if it does not."""
+    return F.array_position(header, name).cast("int")
+
+
+def cell(values: Column | str, position: Column) -> Column:
+    """A record's value at a header's position: '' if cut short, null without such a header."""
     return F.when(position > 0, or_empty(F.get(values, position - 1)))
 
 

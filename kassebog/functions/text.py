@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kassebog.functions.sharing import let
+from kassebog.functions.evaluation import let
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -25,8 +25,16 @@ def or_empty(text: Column | str) -> Column:
 
 
 def strip(text: Column | str) -> Column:
-    """Trim Unicode white space; Spark's ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Trim Unicode white space; Spark's ``trim`` leaves tabs and no-break spaces.
+
+    That is slow, so the values of a named column first get a look at their outer bytes.
+    """
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    if not isinstance(text, str):
+        return trimmed
+    value = F.col(text)
+    last_byte = F.substring(value.cast("binary"), -1, 1)
+    return F.when(value.between("!", "~") & last_byte.between(b"!", b"~"), value).otherwise(trimmed)
 
 
 def comparison_key(text: Column | str) -> Column:
@@ -45,25 +53,23 @@ def keywords(text: Column | str) -> Column:
     return F.sort_array(words)
 
 
-def token_counts(text: Column | str) -> Column:
-    """An array of (token, term_count), one per distinct token, found by sorting the tokens."""
+def value_counts(values: Column) -> Column:
+    """An array of (value, count), one per distinct value, found by sorting the values."""
 
     def count_runs(ordered: Column) -> Column:
-        run_ends = F.array_compact(
-            F.transform(ordered, lambda token, i: F.when(~token.eqNullSafe(F.get(ordered, i + 1)), i))
-        )
-        return let(
-            run_ends,
-            lambda ends: F.transform(
-                ends,
-                lambda end, i: F.struct(
-                    ordered[end].alias("token"),
-                    (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).alias("term_count"),
-                ),
-            ),
-        )
-
-    return let(F.sort_array(tokens(text)), count_runs)
+        def if_run_ends(value: Column, i: Column) -> Column:
+            return F.when(~value.eqNullSafe(F.get(ordered, i + 1)), i)
+
+        def measure(ends: Column) -> Column:
+            def run(end: Column, i: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, i - 1), F.lit(-1))
+                return F.struct(ordered[end].alias("value"), length.alias("count"))
+
+            return F.transform(ends, run)
+
+        return let(F.array_compact(F.transform(ordered, if_run_ends)), measure)
+
+    return let(F.sort_array(values), count_runs)
 
 
 def decode_utf8(content: Column) -> Column:

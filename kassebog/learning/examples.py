@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import parse_amount, spell_amount
 from kassebog.functions.dates import month_number
+from kassebog.functions.evaluation import pinned
 from kassebog.functions.seasons import SEASON_FLAGS, season_flags
-from kassebog.functions.sharing import pinned
 from kassebog.functions.text import or_empty, strip
 from kassebog.operators.entries import DEFAULT_TYPE
 
@@ -31,10 +31,10 @@ def model_inputs(amount: Column, year: Column, month: Column) -> Column:
     )
 
 
-def with_inputs(entries: DataFrame) -> DataFrame:
-    """Add ``inputs`` to ledger entries; the model sees the size of their amount."""
+def with_inputs(entries: DataFrame, where: Column | None = None) -> DataFrame:
+    """Add ``inputs`` to all ledger entries, or to those ``where``; their amount has no sign."""
     inputs = model_inputs(F.abs("amount_value"), F.col("year"), F.col("month"))
-    return entries.withColumn("inputs", inputs)
+    return entries.withColumn("inputs", inputs if where is None else F.when(where, inputs))
 
 
 def usable_examples(labelled: DataFrame) -> DataFrame:

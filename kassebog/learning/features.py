@@ -1,7 +1,7 @@
 """Feature preparation: TF-IDF of the notes, scaled numbers and person indicators.
 
-Words and persons are both *terms*. Their table grows with the examples, so it stays a DataFrame
-and is joined to the rows to encode; it is never collected.
+Words and persons are both *terms*. Their table grows with the examples, so it stays a DataFrame,
+and leaves the cluster only after it has been measured and found small.
 """
 
 from __future__ import annotations
@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kassebog.functions.sharing import pinned
-from kassebog.functions.text import token_counts, tokens
+from kassebog.functions.evaluation import let
+from kassebog.functions.text import tokens, value_counts
 from kassebog.learning.examples import NUMERIC_INPUTS
-from kassebog.operators.skew import lookup, rank_rows
-from kassebog.session import materialize
+from kassebog.operators.skew import Lookup, rank_rows
 
 TEXT, PERSON, NUMBER = "text:", "person:", "num:"
 
@@ -46,12 +45,18 @@ def with_person_index(rows: DataFrame, key: Sequence[str], examples: DataFrame)
     """Add the place of each row's ``person`` among the ``width`` persons of the examples."""
     known = rank_rows(examples.select("inputs.person").distinct(), ["person"], "person_index")
     width = F.lit(known.count()).cast("bigint")
-    return lookup(rows, known, "person", key).withColumn("width", width)
+    return Lookup.of(known, "person").join(rows, key).withColumn("width", width)
+
+
+def held_terms() -> Column:
+    """The terms of a row's ``inputs``: its person, and each word as often as it occurs."""
+    words = F.transform(tokens("inputs.notes"), lambda token: F.concat(F.lit(TEXT), token))
+    return F.array_prepend(words, F.concat(F.lit(PERSON), "inputs.person"))
 
 
 @dataclass(frozen=True)
 class Scaling:
-    """The mean and population deviation of each numeric input, and how many examples there were."""
+    """The mean and population deviation of each numeric input, over ``n_examples`` examples."""
 
     n_examples: int
     means: list[float]
@@ -59,7 +64,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> Scaling:
-        """A constant input gets its value as mean and 1 as deviation, and so scales to exactly 0."""
+        """A constant input gets its value as mean and 1 as deviation, so it scales to exactly 0."""
         values = [F.col("inputs")[name].cast("double") for name in NUMERIC_INPUTS]
         summaries = (F.array(F.min(v), F.max(v), F.avg(v), F.stddev_pop(v)) for v in values)
         n_examples, *found = examples.agg(F.count("*"), *summaries).first()
@@ -82,108 +87,85 @@ class FeatureSpace:
     """What was learnt about the inputs: their ``scaling`` and a table of term, idf and slot."""
 
     scaling: Scaling
-    terms: DataFrame
+    terms: Lookup
 
     @classmethod
     def fit(cls, examples: DataFrame) -> FeatureSpace:
         scaling = Scaling.fit(examples)
-        counted = examples.select(F.explode(_terms()["term"]).alias("term")).groupBy("term").count()
-        by_frequency = [F.desc("count"), F.col("term")]
+        held = examples.select(F.explode(F.array_distinct(held_terms())).alias("term"))
+        counted = held.groupBy("term").count().withColumn("hash", F.xxhash64("term"))
         frequent = (
-            counted.orderBy(*by_frequency)
+            counted.orderBy(F.desc("count"), "hash")
             .limit(OWN_SLOTS)
-            .select("term", (F.row_number().over(Window.orderBy(*by_frequency)) - 1).alias("own"))
+            .agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
+            .select(F.posexplode("hashes").alias("own", "hash"))
         )
-        is_text, scattered = F.col("term").startswith(TEXT), F.hash("term")
-        shared = OWN_SLOTS + F.when(is_text, F.pmod(scattered, SHARED_TEXT_SLOTS)).otherwise(
-            SHARED_TEXT_SLOTS + F.pmod(scattered, SHARED_PERSON_SLOTS)
+        is_text = F.col("term").startswith(TEXT)
+        shared = F.when(is_text, F.pmod("hash", SHARED_TEXT_SLOTS)).otherwise(
+            SHARED_TEXT_SLOTS + F.pmod("hash", SHARED_PERSON_SLOTS)
         )
+        slot = len(NUMERIC_INPUTS) + F.coalesce("own", OWN_SLOTS + shared.cast("int"))
         idf = inverse_document_frequency(F.col("count"), F.lit(scaling.n_examples).cast("bigint"))
-        terms = counted.join(F.broadcast(frequent), "term", "left").select(
-            "term",
-            F.when(is_text, idf).alias("idf"),
-            (len(NUMERIC_INPUTS) + F.coalesce("own", shared)).alias("slot"),
+        terms = counted.join(F.broadcast(frequent), "hash", "left").select(
+            "term", F.when(is_text, idf).alias("idf"), slot.alias("slot")
         )
-        return cls(scaling, materialize(terms))
-
-    def n_slots(self) -> int:
-        return self.terms.agg(F.max("slot") + 1).first()[0] or len(NUMERIC_INPUTS)
+        return cls(scaling, Lookup.of(terms, "term"))
 
     def with_terms(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``terms``: the slot, value, term and term_count of each known term, by slot.
+        """Add ``terms``: the slot, value, term and count of each known term, in that order.
 
         The values of a row's words are their TF-IDF scaled to unit length; a person's is 1.
         """
+        held = F.posexplode_outer(value_counts(held_terms())).alias("_index", "_held")
         # The row itself travels with its first term, so it need not be joined back afterwards.
-        exploded = rows.select("*", F.posexplode(_terms()).alias("_index", "_term")).select(
-            *key, "_term.*", F.when(F.col("_index") == 0, F.struct(*rows.columns)).alias("_row")
-        )
-        weighed = F.struct("slot", (F.col("term_count") * F.col("idf")).alias("value"), "term", "term_count")
-        gathered = (
-            lookup(exploded, self.terms, "term", key)
-            .groupBy(*key)
-            .agg(
-                F.first("_row", ignorenulls=True).alias("_row"),
-                F.sort_array(F.collect_list(F.when(F.col("slot").isNotNull(), weighed))).alias("terms"),
-            )
-        )
-        squares = F.aggregate("terms", F.lit(0.0), lambda so_far, t: so_far + F.zeroifnull(t["value"] ** 2))
-        scaled = F.transform(
-            "terms", lambda t: t.withField("value", F.coalesce(t["value"] / F.col("_length"), F.lit(1.0)))
+        exploded = rows.select("*", held).select(
+            *key,
+            F.col("_held.value").alias("term"),
+            F.col("_held.count").alias("count"),
+            F.when(F.zeroifnull("_index") == 0, F.struct(*rows.columns)).alias("_row"),
         )
-        return gathered.withColumn("_length", pinned(F.sqrt(squares))).select("_row.*", scaled.alias("terms"))
-
-    def with_slots(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the forest's view of each row: rising ``slots`` and their ``values``.
-
-        A missing month counts as average, and of terms that share a slot the heaviest stands.
-        """
-        terms = F.col("terms")
-        distinct = F.filter(terms, lambda t, i: ~t["slot"].eqNullSafe(F.get(terms, i + 1)["slot"]))
-        numbers = F.array(*map(F.zeroifnull, self.scaling.z_scores().values()))
-        number_slots = F.sequence(F.lit(0), F.lit(len(NUMERIC_INPUTS) - 1))
+        weighed = F.struct("slot", (F.col("count") * F.col("idf")).alias("value"), "term", "count")
+        known = F.sort_array(F.collect_list(F.when(F.col("slot").isNotNull(), weighed)))
         return (
-            self.with_terms(rows, key)
-            .withColumn("terms", distinct)
-            .withColumns(
-                {
-                    "slots": F.concat(number_slots, terms["slot"]),
-                    "values": F.concat(numbers, terms["value"]).cast("array<float>"),
-                }
-            )
-            .drop("terms")
+            self.terms.join(exploded, key)
+            .groupBy(*key)
+            .agg(F.first("_row", ignorenulls=True).alias("_row"), known.alias("terms"))
+            .select("_row.*", _unit_length(F.col("terms")).alias("terms"))
         )
 
     def text_weights(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """One row per row and known ``token``, with its ``term_count`` and TF-IDF ``weight``."""
-        terms = self.with_terms(rows.select(*key, "inputs"), key).select(*key, F.inline_outer("terms"))
-        return terms.where(F.col("term").startswith(TEXT)).select(
+        weighed = self.with_terms(rows.select(*key, "inputs"), key)
+        words = weighed.select(*key, F.inline_outer("terms")).where(F.col("term").startswith(TEXT))
+        return words.select(
             *key,
             F.substr("term", F.lit(len(TEXT) + 1)).alias("token"),
-            "term_count",
+            F.col("count").alias("term_count"),
             F.col("value").alias("weight"),
         )
 
     def named_features(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """One row per row and ``feature`` that it has, with its ``feature_value``."""
+        """One row per row and ``feature`` that it has; there are none without examples."""
 
         def feature(name: Column, value: Column) -> Column:
             return F.struct(name.alias("feature"), value.alias("feature_value"))
 
         numbers = (feature(F.lit(NUMBER + name), z) for name, z in self.scaling.z_scores().items())
-        terms = F.transform("terms", lambda t: feature(t["term"], t["value"]))
+        terms = F.transform("terms", lambda term: feature(term["term"], term["value"]))
         return (
             self.with_terms(rows.select(*key, "inputs"), key)
             .select(*key, F.inline(F.concat(F.array(*numbers), terms)))
-            .where(F.col("feature_value").isNotNull())
+            .where(F.col("feature_value").isNotNull() & F.lit(self.scaling.n_examples > 0))
         )
 
 
-def _terms() -> Column:
-    """The ``term`` and ``term_count`` of a row's person, which comes first, and of its words."""
+def _unit_length(terms: Column) -> Column:
+    def add_square(so_far: Column, term: Column) -> Column:
+        return so_far + F.zeroifnull(term["value"] * term["value"])
 
-    def term(prefix: str, name: Column, count: Column) -> Column:
-        return F.struct(F.concat(F.lit(prefix), name).alias("term"), count.alias("term_count"))
+    def scaled(length: Column) -> Column:
+        return F.transform(
+            terms, lambda t: t.withField("value", F.coalesce(t["value"] / length, F.lit(1.0)))
+        )
 
-    words = F.transform(token_counts("inputs.notes"), lambda t: term(TEXT, t["token"], t["term_count"]))
-    return F.concat(F.array(term(PERSON, F.col("inputs.person"), F.lit(1))), words)
+    return let(F.sqrt(F.aggregate(terms, F.lit(0.0), add_square)), scaled)

@@ -7,19 +7,20 @@ twelve. It also gives the least size for a split, a setting that Spark ML lacks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kassebog.errors import ModelError
+from kassebog.learning.examples import NUMERIC_INPUTS
 from kassebog.learning.splits import SEED
 from kassebog.session import concurrently, scratch_folder
 
@@ -30,85 +31,91 @@ NODE_SCHEMA = (
 
 # Spark ML's deepest tree, which stands for unlimited depth.
 DEEPEST = 30
-# Trees are grown this many at a time, so a larger forest starts with the trees of a smaller one.
-TREES_PER_FIT = 100
-# Every task holds the forest. Its trees are kept from outgrowing this by a least weight per leaf.
-FOREST_BYTES = 2 << 30
+# Every task holds the forest, so a least weight per leaf keeps each tree within this size.
+TREE_BYTES = 4 << 20
 
+# Trees are grown in batches, so that a larger forest starts with the trees of a smaller one.
+_TREES_PER_BATCH = 100
 _ROWS_PER_VOTE = 2048
 
 
 class Shape(NamedTuple):
-    """A forest's settings. ``max_depth`` 0 is unlimited; smaller nodes than ``min_split`` are leaves."""
+    """A forest's settings. ``max_depth`` 0 is unlimited; a split needs ``min_split`` rows."""
 
     n_trees: int = 100
     max_depth: int = 0
     min_split: int = 2
 
 
-def as_vector(n_slots: int) -> Column:
-    """A row's ``slots`` and ``values`` as a sparse vector, made without leaving the JVM."""
-    parts = F.struct(
-        F.lit(0).alias("type"), F.lit(n_slots).alias("size"), F.col("slots").alias("indices"), "values"
-    )
-    as_json = F.to_json(F.struct(parts.withField("values", F.col("values").cast("array<double>")).alias("vector")))
-    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+def training_tasks(n_examples: int) -> int:
+    """The partitions to train on. Each sends histograms for every node, so they are kept few."""
+    return max(min(math.ceil(n_examples / 6144), 8), math.ceil(n_examples / 32768), 1)
+
 
+def grow(
+    vectors: DataFrame, n_examples: int, n_classes: int, shape: Shape, alone: bool = True
+) -> DataFrame:
+    """The node table of a forest fitted to rows of ``features``, ``label`` and ``weight``.
 
-def grow(vectors: DataFrame, n_classes: int, shape: Shape) -> DataFrame:
-    """The node table of a forest fitted to rows of ``features``, ``label`` and ``weight``."""
+    If the examples fill only a few tasks and this forest is grown ``alone``, it is fitted in
+    several pieces side by side.
+    """
     spark = vectors.sparkSession
     n_classes = max(n_classes, 2)
-    labelled = vectors.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    most_leaves = TREE_BYTES // (2 * (8 * n_classes + 48))
+    pieces = min(math.ceil(8 / training_tasks(n_examples)), 4) if alone else 1
+    trees_per_fit = math.ceil(_TREES_PER_BATCH / pieces)
 
     def grow_from(first_tree: int) -> DataFrame:
         learner = RandomForestClassifier(
-            numTrees=min(TREES_PER_FIT, shape.n_trees - first_tree),
+            numTrees=min(trees_per_fit, shape.n_trees - first_tree),
             maxDepth=shape.max_depth or DEEPEST,
-            minWeightFractionPerNode=1 / most_leaves(n_classes),
+            minWeightFractionPerNode=1 / most_leaves if n_examples > most_leaves else 0.0,
             featureSubsetStrategy="sqrt",
             weightCol="weight",
             cacheNodeIds=True,
             seed=SEED + first_tree,
         )
         folder = scratch_folder(spark, "forest")
-        learner.fit(labelled).save(folder)
-        node = F.col("nodeData")
-        return spark.read.parquet(f"{folder}/data").select(
-            (F.col("treeID") + first_tree).alias("tree"),
-            node["id"].alias("node"),
-            node["split"]["featureIndex"].alias("slot"),
-            F.zeroifnull(F.get(node["split"]["leftCategoriesOrThreshold"], 0)).alias("threshold"),
-            node["leftChild"].alias("left"),
-            node["rightChild"].alias("right"),
-            node["rawCount"].alias("n_rows"),
-            node["gain"].alias("gain"),
-            node["impurityStats"].alias("weights"),
-        )
-
-    return reduce(DataFrame.union, concurrently(spark, grow_from, range(0, shape.n_trees, TREES_PER_FIT)))
-
-
-def most_leaves(n_classes: int) -> int:
-    """The most leaves that a tree may have for a default forest to stay within its size."""
-    bytes_per_leaf = 2 * (8 * n_classes + 48)
-    return max(2, FOREST_BYTES // (TREES_PER_FIT * bytes_per_leaf))
+        learner.fit(vectors.withMetadata("label", classes)).save(folder)
+        return _saved_nodes(spark.read.parquet(f"{folder}/data"), first_tree)
+
+    fits = concurrently(spark, grow_from, range(0, shape.n_trees, trees_per_fit))
+    return reduce(DataFrame.union, fits)
+
+
+def _saved_nodes(saved: DataFrame, first_tree: int) -> DataFrame:
+    node = F.col("nodeData")
+    return saved.select(
+        (F.col("treeID") + first_tree).alias("tree"),
+        node["id"].alias("node"),
+        node["split"]["featureIndex"].alias("slot"),
+        F.zeroifnull(F.get(node["split"]["leftCategoriesOrThreshold"], 0)).alias("threshold"),
+        node["leftChild"].alias("left"),
+        node["rightChild"].alias("right"),
+        node["rawCount"].alias("n_rows"),
+        node["gain"].alias("gain"),
+        node["impurityStats"].alias("weights"),
+    )
 
 
 def slot_importance(nodes: DataFrame) -> DataFrame:
     """The ``decrease`` in impurity due to each ``slot``; every tree that splits hands out 1."""
     weight = F.aggregate("weights", F.lit(0.0), lambda so_far, part: so_far + part)
-    per_tree = (
+    share = F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy("tree")))
+    return (
         nodes.where(F.col("left") >= 0)
         .groupBy("tree", "slot")
         .agg(F.sum(F.col("gain") * weight).alias("decrease"))
+        .withColumn("share", share)
+        .groupBy("slot")
+        .agg(F.sum("share").alias("decrease"))
     )
-    share = F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy("tree")))
-    return per_tree.withColumn("decrease", share).groupBy("slot").agg(F.sum("decrease").alias("decrease"))
 
 
 class Trees(NamedTuple):
-    """The node table as arrays. Node i leads to ``children[i]``, left and right; a leaf to itself."""
+    """The node table as arrays. Node i leads to its two ``children[i]``; a leaf leads to itself."""
 
     roots: np.ndarray
     slot: np.ndarray
@@ -122,16 +129,16 @@ class Trees(NamedTuple):
         table = nodes.drop("gain").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
         if not table.num_rows:
             raise ModelError("the model has no trees")
-        node, slot, threshold, left, right, n_rows = (
-            table[name].to_numpy() for name in ("node", "slot", "threshold", "left", "right", "n_rows")
-        )
+        names = ("node", "slot", "threshold", "left", "right", "n_rows")
+        node, slot, threshold, left, right, n_rows = (table[name].to_numpy() for name in names)
         index = np.arange(len(node))[:, None]
         children = np.where(left[:, None] < 0, index, index - node[:, None] + np.c_[left, right])
         weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
         # A tree that drew no example at all votes for every class alike.
         weights = np.where(weights.any(axis=1, keepdims=True), weights, 1.0)
         shares = (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(np.flatnonzero(node == 0), slot.clip(0).astype(np.intp), threshold, children, n_rows, shares)
+        roots = np.flatnonzero(node == 0)
+        return cls(roots, slot.clip(0).astype(np.intp), threshold, children, n_rows, shares)
 
     def probabilities(self, values: np.ndarray, shape: Shape) -> np.ndarray:
         """The class probabilities of each row; ``values`` has one line per slot."""
@@ -149,33 +156,39 @@ class Trees(NamedTuple):
         return votes / votes.sum(axis=1, keepdims=True)
 
 
-def voter(nodes: DataFrame, shapes: Sequence[Shape]) -> Callable[[str, str], Column]:
-    """A function from ``slots`` and ``values`` to the ``label`` and ``confidence`` of each shape."""
+def voter(nodes: DataFrame, shapes: Sequence[Shape]) -> Callable[[str], Column]:
+    """A function from an encoded row to each shape's ``label`` and ``confidence``.
+
+    A row without numbers gets no answers.
+    """
     shared = nodes.sparkSession.sparkContext.broadcast(tuple(Trees.collect(nodes)))
 
     @F.arrow_udf("array<struct<label: int, confidence: double>>")
-    def vote(slots: pa.Array, values: pa.Array) -> pa.Array:
+    def vote(encoded: pa.Array) -> pa.Array:
         trees = Trees(*shared.value)
-        found = [
-            np.stack([trees.probabilities(dense, shape) for shape in shapes], axis=1)
-            for dense in _dense_blocks(slots, values, trees.slot.max() + 1)
-        ]
-        labels = np.concatenate([block.argmax(axis=2).ravel() for block in found])
-        confidences = np.concatenate([block.max(axis=2).ravel() for block in found])
-        answers = pa.StructArray.from_arrays([labels.astype(np.int32), confidences], ["label", "confidence"])
-        return pa.ListArray.from_arrays(np.arange(0, len(answers) + 1, len(shapes), dtype=np.int32), answers)
+        is_asked = encoded.field("numbers").is_valid().to_numpy(zero_copy_only=False)
+        labels, confidences = [np.empty(0, np.int32)], [np.empty(0)]
+        for values in _dense_blocks(encoded.filter(is_asked), trees.slot.max() + 1):
+            found = np.stack([trees.probabilities(values, shape) for shape in shapes], axis=1)
+            labels.append(found.argmax(axis=2).astype(np.int32).ravel())
+            confidences.append(found.max(axis=2).ravel())
+        answers = pa.StructArray.from_arrays(
+            [np.concatenate(labels), np.concatenate(confidences)], ["label", "confidence"]
+        )
+        offsets = np.r_[0, is_asked.cumsum() * len(shapes)].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, answers)
 
     return vote
 
 
-def _dense_blocks(slots: pa.Array, values: pa.Array, n_slots: int) -> Iterator[np.ndarray]:
-    """Sparse rows as matrices of slots by rows; slots that no tree tests are left out."""
-    for start in range(0, len(slots), _ROWS_PER_VOTE):
-        block = slots.slice(start, _ROWS_PER_VOTE)
-        slot = block.flatten().to_numpy()
-        row = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
-        value = values.slice(start, _ROWS_PER_VOTE).flatten().to_numpy()
+def _dense_blocks(encoded: pa.StructArray, n_slots: int) -> Iterator[np.ndarray]:
+    """Encoded rows as matrices of slots by rows; slots that no tree tests are left out."""
+    n_numbers = len(NUMERIC_INPUTS)
+    for start in range(0, len(encoded), _ROWS_PER_VOTE):
+        numbers, slots, values = encoded.slice(start, _ROWS_PER_VOTE).flatten()
+        dense = np.zeros((max(n_slots, n_numbers), len(slots)), np.float32)
+        dense[:n_numbers] = numbers.flatten().to_numpy().reshape(-1, n_numbers).T
+        slot, row = slots.flatten().to_numpy(), pc.list_parent_indices(slots).to_numpy()
         tested = slot < n_slots
-        dense = np.zeros((n_slots, len(block)), np.float32)
-        dense[slot[tested], row[tested]] = value[tested]
+        dense[slot[tested], row[tested]] = values.flatten().to_numpy()[tested]
         yield dense

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassebog.errors import ModelError
-from kassebog.functions.sharing import constant
+from kassebog.functions.amounts import ratio
+from kassebog.functions.evaluation import constant, pinned
 from kassebog.learning import forest
+from kassebog.learning.encoding import Encoder
 from kassebog.learning.examples import NUMERIC_INPUTS, class_weights, with_inputs
 from kassebog.learning.features import TEXT, FeatureSpace, Scaling
 from kassebog.learning.forest import Shape
 from kassebog.operators.entries import entry_key, is_expense
+from kassebog.operators.skew import Lookup
 from kassebog.session import local_table, materialize
 from kassebog.sinks.store import Run, Store, Table
 
@@ -44,10 +47,17 @@ class CategoryModel:
     shape: Shape
 
     @classmethod
-    def fit(cls, examples: DataFrame, key: Sequence[str], shape: Shape = DEFAULT_SHAPE) -> CategoryModel:
+    def fit(
+        cls,
+        examples: DataFrame,
+        key: Sequence[str],
+        shape: Shape = DEFAULT_SHAPE,
+        alone: bool = True,
+    ) -> CategoryModel:
         """Learn everything from ``examples``, whose rows ``key`` identifies.
 
         The same examples give the same model, however they are stored and whatever the cluster.
+        ``alone`` says that no other model is being fitted at the same time.
         """
         examples = materialize(examples.select(*key, "inputs", "category"))
         classes = class_weights(examples).orderBy("category").take(MAX_CATEGORIES + 1)
@@ -55,36 +65,43 @@ class CategoryModel:
             raise ModelError(f"a model needs usable examples of 1 to {MAX_CATEGORIES} categories")
         categories = [row.category for row in classes]
         features = FeatureSpace.fit(examples)
+        encoder, n_examples = Encoder(features), features.scaling.n_examples
         label = F.array_position(constant(categories, "array<string>"), F.col("category")) - 1
         weights = constant([_exactly_summable(row.weight) for row in classes], "array<double>")
         # Bootstrap samples follow the partitioning, so that depends on the examples alone.
-        vectors = (
-            features.with_slots(examples, key)
-            .repartition(_training_tasks(features.scaling.n_examples), *key)
+        vectors = materialize(
+            encoder.encode(examples, key)
+            .repartition(forest.training_tasks(n_examples), *key)
             .sortWithinPartitions(*key)
             .select(
-                forest.as_vector(features.n_slots()).alias("features"),
+                encoder.as_vector(F.col("encoded")).alias("features"),
                 label.cast("double").alias("label"),
                 weights[label.cast("int")].alias("weight"),
             )
         )
-        return cls(features, categories, forest.grow(materialize(vectors), len(classes), shape), shape)
+        nodes = forest.grow(vectors, n_examples, len(classes), shape, alone)
+        return cls(features, categories, nodes, shape)
 
     def predict(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the most probable category as ``predicted``, and its probability as ``confidence``."""
-        encoded = self.features.with_slots(rows, key)
-        return self._named(encoded.select(*rows.columns, F.explode(self._vote("slots", "values")).alias("answer")))
+        """Add the most probable category as ``predicted``, and its probability as ``confidence``.
 
-    def predict_each(self, rows: DataFrame, key: Sequence[str], shapes: Sequence[Shape]) -> DataFrame:
+        Both are null for a row without ``inputs``.
+        """
+        answer = F.get(self._vote("encoded"), 0)
+        return self._named(self._encoder.encode(rows, key).withColumn("answer", pinned(answer)))
+
+    def predict_each(
+        self, rows: DataFrame, key: Sequence[str], shapes: Sequence[Shape]
+    ) -> DataFrame:
         """Predict once per ``shape_no``, with the forest cut down to that one of ``shapes``."""
-        answers = F.posexplode(forest.voter(self.nodes, shapes)("slots", "values"))
-        encoded = self.features.with_slots(rows, key)
-        return self._named(encoded.select(*rows.columns, answers.alias("shape_no", "answer")))
+        answers = F.posexplode(forest.voter(self.nodes, shapes)("encoded"))
+        encoded = self._encoder.encode(rows, key)
+        return self._named(encoded.select("*", answers.alias("shape_no", "answer")))
 
     def categorize(self, entries: DataFrame) -> DataFrame:
         """Add ``category`` to ledger entries: predicted for expenses, null for income."""
-        scored = self.predict(with_inputs(entries), entry_key(entries))
-        categorized = scored.withColumn("category", F.when(is_expense(), F.col("predicted")))
+        scored = self.predict(with_inputs(entries, where=is_expense()), entry_key(entries))
+        categorized = scored.withColumn("category", F.col("predicted"))
         return categorized.drop("inputs", "predicted", "confidence")
 
     def knows(self, category: Column) -> Column:
@@ -93,18 +110,21 @@ class CategoryModel:
 
     def importance(self) -> DataFrame:
         """Each input's ``n_columns`` and its share of the forest's decrease in impurity."""
-        spark = self.nodes.sparkSession
-        numbers = local_table(spark, list(enumerate(NUMERIC_INPUTS)), "slot int, feature string")
+        numbers = [(name, slot, 1) for slot, name in enumerate(NUMERIC_INPUTS)]
+        fixed = local_table(
+            self.nodes.sparkSession,
+            [("notes", None, 0), ("person", None, 0), *numbers],
+            "feature string, slot int, n_columns bigint",
+        )
         owner = F.when(F.col("term").startswith(TEXT), "notes").otherwise("person")
-        slots = numbers.union(self.features.terms.select("slot", owner)).groupBy("slot", "feature").count()
-        sums = slots.join(forest.slot_importance(self.nodes), "slot", "left").fillna(0).groupBy("feature")
-        found = {row[0]: row[1:] for row in sums.sum("count", "decrease").collect()}
-        overall = sum(decrease for _, decrease in found.values()) or 1.0
-        inputs = ((name, *found.get(name, (0, 0.0))) for name in ("notes", "person", *NUMERIC_INPUTS))
-        return local_table(
-            spark,
-            [(name, n_columns, decrease / overall) for name, n_columns, decrease in inputs],
-            "feature string, n_columns bigint, importance double",
+        decreases = forest.slot_importance(self.nodes)
+        share = ratio("decrease", decreases.agg(F.sum("decrease")).scalar())
+        return (
+            fixed.union(self.features.terms.table.groupBy(owner, "slot").count())
+            .join(decreases, "slot", "left")
+            .groupBy("feature")
+            .agg(F.sum("n_columns").alias("n_columns"), F.sum("decrease").alias("decrease"))
+            .select("feature", "n_columns", F.zeroifnull(share).alias("importance"))
         )
 
     def save(self, path: str) -> None:
@@ -128,32 +148,31 @@ class CategoryModel:
             saved = store.read(_SETTINGS, run_ids).first()
             if saved is None:
                 raise ModelError(f"no model is saved at {path}")
-            model = cls(
-                FeatureSpace(
-                    Scaling(saved.n_examples, saved.means, saved.deviations),
-                    store.read(_TERMS, run_ids),
-                ),
-                saved.categories,
-                store.read(_NODES, run_ids),
-                Shape(saved.n_trees, saved.max_depth, saved.min_split),
+            features = FeatureSpace(
+                Scaling(saved.n_examples, saved.means, saved.deviations),
+                Lookup.of(store.read(_TERMS, run_ids), "term"),
             )
-            model._read_through()
+            shape = Shape(saved.n_trees, saved.max_depth, saved.min_split)
+            model = cls(features, saved.categories, store.read(_NODES, run_ids), shape)
+            n_trees = model.nodes.where(F.col("node") == 0).count()
         except (PySparkException, Py4JJavaError) as error:
             raise ModelError(f"the model at {path} is unreadable") from error
+        if n_trees != shape.n_trees or not features.terms.n_bytes:
+            raise ModelError(f"the model at {path} is incomplete")
         return model
 
-    def _read_through(self) -> tuple:
-        """Touch every saved table, so that a damaged model is noticed before any work is done."""
-        return self.features.n_slots(), self._vote
+    @cached_property
+    def _encoder(self) -> Encoder:
+        return Encoder(self.features)
 
     @cached_property
-    def _vote(self) -> Callable[[str, str], Column]:
+    def _vote(self) -> Callable[[str], Column]:
         return forest.voter(self.nodes, [self.shape])
 
     def _named(self, answered: DataFrame) -> DataFrame:
         predicted = constant(self.categories, "array<string>")[F.col("answer.label")]
         named = {"predicted": predicted, "confidence": F.col("answer.confidence")}
-        return answered.withColumns(named).drop("answer")
+        return answered.withColumns(named).drop("encoded", "answer")
 
 
 def saved_versions(spark: SparkSession, path: str) -> int:
@@ -164,8 +183,3 @@ def saved_versions(spark: SparkSession, path: str) -> int:
 def _exactly_summable(weight: float) -> float:
     """The weight as a multiple of 2**-20, so that sums do not depend on the order of tasks."""
     return math.ldexp(round(math.ldexp(weight, 20)), -20)
-
-
-def _training_tasks(n_examples: int) -> int:
-    """Up to eight tasks for few examples, and beyond that as many as keep each one in memory."""
-    return max(min(8, math.ceil(n_examples / 256)), math.ceil(n_examples / 8192))

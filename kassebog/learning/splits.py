@@ -23,7 +23,9 @@ def with_fold(examples: DataFrame, key: Sequence[str], seed: int = SEED) -> Data
     return _deal(examples, ["category"], key, seed, N_FOLDS, "fold")
 
 
-def with_split(examples: DataFrame, key: Sequence[str], seed: int = SEED, one_in: int = 5) -> DataFrame:
+def with_split(
+    examples: DataFrame, key: Sequence[str], seed: int = SEED, one_in: int = 5
+) -> DataFrame:
     """Add ``split``: 'test' for exactly one row in ``one_in``, rounded up, and else 'train'."""
     dealt = _deal(examples, [], key, seed, one_in, "split")
     return dealt.withColumn("split", F.when(F.col("split") == 0, TEST).otherwise(TRAIN))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import MONEY_TOTAL, ratio, total
 from kassebog.functions.dates import MONTH_NAMES, utc_date
+from kassebog.functions.evaluation import pinned
 from kassebog.functions.seasons import SEASONS
-from kassebog.functions.sharing import pinned
 from kassebog.operators.entries import is_expense, is_income
 
 CATEGORY_SEPARATOR = "::"

@@ -21,8 +21,8 @@ from kassebog.functions.card_lines import (
     takes_part_in_pairing,
 )
 from kassebog.functions.dates import is_day_first
+from kassebog.functions.evaluation import let, pinned
 from kassebog.functions.file_names import holder
-from kassebog.functions.sharing import let, pinned
 from kassebog.operators.skew import block_of
 
 # What the dates of a file's purchases include, as bits.
@@ -35,11 +35,13 @@ def blocks_of_lines(lines: DataFrame, pairing_only: bool = False) -> DataFrame:
     Copies of a line collapse before the shuffle. With ``pairing_only``, just the values of headers
     and details are shuffled, which is enough for everything but problems and line counts.
     """
-    text = F.col("line_text")
-    parsed = lines.select(
-        "file_name",
-        block_of("line_no").alias("block"),
-        pinned(parse_line(F.col("line_no"), text, keep_text=not pairing_only)).alias("line"),
+    line = parse_line(F.col("line_no"), F.col("line_text"), keep_text=not pairing_only)
+    # Catalyst would add this filter to one side of the join in pair_blocks. With the filter on
+    # both sides, they share one shuffle and the lines are parsed once.
+    parsed = (
+        lines.withColumn("block", block_of("line_no"))
+        .where(F.col("file_name").isNotNull() & F.col("block").isNotNull())
+        .select("file_name", "block", pinned(line).alias("line"))
     )
     if pairing_only:
         parsed = parsed.where(takes_part_in_pairing(F.col("line")))
@@ -51,9 +53,9 @@ def blocks_of_lines(lines: DataFrame, pairing_only: bool = False) -> DataFrame:
 def outline(blocks: DataFrame, file_key: str, *more: Column) -> DataFrame:
     """The ``first`` and ``last`` header or detail of each block that has any."""
     pairable = F.filter("lines", takes_part_in_pairing)
-    return blocks.where(F.exists("lines", takes_part_in_pairing)).select(
-        file_key, "block", pairable[0].alias("first"), F.element_at(pairable, -1).alias("last"), *more
-    )
+    ends = (pairable[0].alias("first"), F.element_at(pairable, -1).alias("last"))
+    occupied = blocks.where(F.exists("lines", takes_part_in_pairing))
+    return occupied.select(file_key, "block", *ends, *more)
 
 
 def with_neighbours(outlines: DataFrame, file_key: str) -> DataFrame:
@@ -88,12 +90,13 @@ def pair_blocks(blocks: DataFrame, file_key: str, run_year: int, whole: bool = F
         context = _context(outline(blocks, file_key, *facts), file_key, run_year)
         informed = blocks.join(context, [file_key, "block"], "left")
     months = F.col("traits").bitwiseAND(_JANUARY | _DECEMBER | _OTHER_MONTH)
+    spans_new_year = months == (_JANUARY | _DECEMBER)
     return informed.withColumns(
         {
             "purchases": purchases_in("lines", F.col("after")),
             "problems": _problems(F.col("lines"), F.col("before"), F.col("after")),
             "run_year": F.lit(run_year),
-            "december_year": F.when(months == _JANUARY | _DECEMBER, run_year - 1).otherwise(run_year),
+            "december_year": F.when(spans_new_year, run_year - 1).otherwise(run_year),
             "month_first": F.col("traits").bitwiseAND(_IMPOSSIBLE_DAY) != 0,
             "n_lines": F.size("lines"),
         }
@@ -135,7 +138,8 @@ def _problems(lines: Column, before: Column, after: Column) -> Column:
 
     def unusable(line: Column) -> Column:
         kind = line["line_kind"]
-        return report(line, F.when(kind == "other", "unrecognized").when(kind == "bad_detail", kind))
+        problem = F.when(kind == "other", "unrecognized").when(kind == "bad_detail", kind)
+        return report(line, problem)
 
     def unpaired(pairable: Column) -> Column:
         def check(line: Column, i: Column) -> Column:
@@ -206,7 +210,7 @@ def file_summaries(paired: DataFrame, file_key: str) -> DataFrame:
         "n_lost": count("problems", "problem", "lost_at_end"),
         "n_problems": F.size("problems"),
     }
-    months = F.array_distinct(F.transform("purchases", lambda bought: month_of(bought["day_month"])))
+    months = F.array_distinct(F.transform("purchases.day_month", month_of))
     per_month = paired.withColumns({**counts, "months": months}).select(
         file_key, *counts, F.posexplode_outer("months").alias("position", "month")
     )

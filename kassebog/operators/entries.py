@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from kassebog.functions import dates
 from kassebog.functions.amounts import as_money, parse_amount, spell_amount, total
+from kassebog.functions.evaluation import pinned
 from kassebog.functions.file_names import holder
 from kassebog.functions.free_form_dates import read_free_form_date
-from kassebog.functions.sharing import pinned
-from kassebog.functions.text import or_empty
-from kassebog.operators.skew import flag_files
+from kassebog.functions.text import or_empty, strip
+from kassebog.operators.skew import Lookup
 
 # The two kinds of entry, and the type of an entry whose file has no Type column.
 INCOME = "income"
@@ -40,27 +40,40 @@ def entry_key(entries: DataFrame) -> list[str]:
 def with_date_order(records: DataFrame) -> DataFrame:
     """Add ``month_first`` to records that are identified by ``file_name`` and ``row_no``.
 
-    '03/04/2025' is 3 April only in a file written d/M/yyyy throughout. Files without any such
-    date read the same either way and are not flagged, which keeps the joined table small.
+    '03/04/2025' is 3 April only in a file written d/M/yyyy throughout. One pass over two columns
+    finds the files in which such a date stands next to a value of another kind. If they are too
+    many to broadcast, only the records with such a date are shuffled.
     """
     text = F.col("booking_date")
-    evidence = [dates.is_day_first(text), dates.rules_out_day_first(text)]
-    return flag_files(records, "file_name", "row_no", "month_first", evidence)
+    is_ambiguous = dates.is_ambiguous(text)
+    month_first = F.bool_or(is_ambiguous) & F.bool_or(dates.rules_out_day_first(text))
+    files = records.groupBy("file_name").agg(month_first.alias("month_first"))
+    mixed_files = Lookup.of(files.where("month_first"), "file_name")
+    return mixed_files.join(records, ["row_no"], only=is_ambiguous).fillna({"month_first": False})
 
 
 def with_booking_dates(records: DataFrame, free_form: bool = False) -> DataFrame:
     """Add ``booked_on``, ``year`` and ``month`` to records that have ``month_first``.
 
     With ``free_form``, a value in none of the standard formats gets a second chance as a
-    free-form date; a two-digit year is then read near the year of ``arrived_at``.
+    free-form date, with a two-digit year read near the year of ``arrived_at``. ``read_as`` then
+    says which it was: 'standard', 'free_form', 'empty' or 'unreadable'.
     """
-    text = F.col("booking_date")
-    day = dates.read_date(text, F.col("month_first"))
-    if free_form:
-        day = F.coalesce(day, read_free_form_date(text, F.year(dates.utc_date("arrived_at"))))
-    return records.withColumn("booked_on", day).withColumns(
-        {"year": dates.year_text("booked_on"), "month": dates.month_text("booked_on")}
+    text, day = F.col("_date_text"), F.col("booked_on")
+    dated = records.withColumn("_date_text", strip("booking_date")).withColumn(
+        "booked_on", dates.read_date(text, F.col("month_first"))
     )
+    if free_form:
+        recovered = read_free_form_date(text, F.year(dates.utc_date("arrived_at")))
+        read_as = (
+            F.when(day.isNotNull(), "standard")
+            .when(or_empty(text) == "", "empty")
+            .when(recovered.isNotNull(), "free_form")
+            .otherwise("unreadable")
+        )
+        dated = dated.withColumns({"booked_on": F.coalesce(day, recovered), "read_as": read_as})
+    calendar = {"year": dates.year_text(day), "month": dates.month_text(day)}
+    return dated.withColumns(calendar).drop("_date_text")
 
 
 def with_kind(records: DataFrame) -> DataFrame:
@@ -110,14 +123,14 @@ def date_formats(records: DataFrame) -> DataFrame:
 
     Both readings of every date are counted in a single aggregation, so no join is needed.
     """
-    text = F.col("booking_date")
+    text, trimmed = F.col("booking_date"), F.col("trimmed")
     is_empty = or_empty(text) == ""
-    readings = records.select(
+    readings = records.withColumn("trimmed", strip("booking_date")).select(
         "file_name",
         (is_empty | dates.is_year_first(text)).alias("year_first"),
         (is_empty | dates.is_day_first(text)).alias("day_first"),
-        dates.read_date(text, F.lit(True)).alias("if_mixed"),
-        dates.read_date(text, F.lit(False)).alias("if_day_first"),
+        dates.read_date(trimmed, F.lit(True)).alias("if_mixed"),
+        dates.read_date(trimmed, F.lit(False)).alias("if_day_first"),
     )
     style = (
         F.when(F.bool_and("year_first"), "year_first")

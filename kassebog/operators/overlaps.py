@@ -6,11 +6,11 @@ same purchase seen again. So a booking counts as often as in the file that has i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassebog.functions.sharing import pinned
-from kassebog.operators.skew import number_in_group
+from kassebog.functions.evaluation import pinned
+from kassebog.operators.skew import number_in_group, split_hot
 
 BOOKING = ("person", "booked_on", "kind", "amount_dkk", "notes")
 
@@ -18,21 +18,27 @@ BOOKING = ("person", "booked_on", "kind", "amount_dkk", "notes")
 def without_overlaps(entries: DataFrame) -> DataFrame:
     """Keep the earliest copy of each file's first, second, ... entry of a booking.
 
-    ``n_copies`` counts the entries that a kept one stands for. Undated entries are all kept.
+    ``n_copies`` counts the entries that a kept one stands for. Undated entries are all kept. An
+    ordinary booking is settled in one task after a single shuffle; the entries of a hot one are
+    numbered block by block.
     """
     # An undated entry is a booking of its own, so that nothing else groups with it.
-    day_or_row = F.coalesce(F.col("booked_on").cast("string"), F.concat_ws("@", "row_no", "file_name"))
-    same = ["_day", *(name for name in BOOKING if name != "booked_on")]
-    bookings = entries.select("file_name", "row_no", "arrived_at", *BOOKING, day_or_row.alias("_day"))
-    numbered = number_in_group(bookings, ["file_name", *same], "row_no", "_twin_no")
-    return (
-        numbered.groupBy(*same, "booked_on", "_twin_no")
-        .agg(
-            F.min(F.struct("arrived_at", "file_name", "row_no")).alias("kept"),
-            F.count("*").alias("n_copies"),
-        )
-        .select("kept.file_name", "kept.row_no", *BOOKING, "n_copies")
-    )
+    alone = F.when(F.col("booked_on").isNull(), F.concat_ws("@", "row_no", "file_name"))
+    same = ["_hash", *BOOKING, "_alone"]
+    bookings = entries.select("file_name", "row_no", "arrived_at", *BOOKING, alone.alias("_alone"))
+    ordinary, hot = split_hot(bookings.withColumn("_hash", F.xxhash64(*same[1:])), "_hash")
+
+    def earliest(numbered: DataFrame) -> DataFrame:
+        kept = F.min(F.struct("arrived_at", "file_name", "row_no")).alias("kept")
+        copies = numbered.groupBy(*same, "_twin_no").agg(kept, F.count("*").alias("n_copies"))
+        return copies.select("kept.file_name", "kept.row_no", *BOOKING, "n_copies")
+
+    twins = [*same, "file_name"]
+    twin_no = F.row_number().over(Window.partitionBy(*twins).orderBy("row_no"))
+    unique = earliest(ordinary.repartition("_hash").withColumn("_twin_no", twin_no))
+    if hot is None:
+        return unique
+    return unique.union(earliest(number_in_group(hot, twins, "row_no", "_twin_no")))
 
 
 def bookings_per_delivery(entries: DataFrame) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassebog.functions.sharing import constant
-from kassebog.session import materialize
+from kassebog.functions.evaluation import constant
+from kassebog.session import materialize, materialize_and_sum
 
 # A long file is handled in blocks of this many consecutive positions.
 BLOCK_ROWS = 8192
-# The most join keys that one hot value is spread over.
-SALTS = 65536
+# A key with more rows than this is hot, and is spread over several tasks.
+HOT_ROWS = 100_000
 # The largest table that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
 
+# The hottest keys are listed in 16 MB. Any other key has under a millionth of the rows.
+_HOT_KEYS = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
 _PARTITION_BITS = 33
 
@@ -26,66 +30,87 @@ def block_of(position: Column | str) -> Column:
     return F.call_function("div", position, F.lit(BLOCK_ROWS))
 
 
-def flag_files(
-    rows: DataFrame, file_key: str, position: str, flag: str, evidence: Sequence[Column]
-) -> DataFrame:
-    """Add ``flag``: whether each piece of ``evidence`` is true of some row in the row's file.
-
-    Evidence is aggregated per block before the shuffle and joined back per block, so the rows of
-    one file never meet in one task. Only flagged files are on the other side of the join.
-    """
-    salted = rows.withColumn("_salt", F.pmod(block_of(position), F.lit(SALTS)))
-    names = [f"_evidence{i}" for i in range(len(evidence))]
-    whole_file = Window.partitionBy(file_key)
-    flagged = (
-        salted.groupBy(file_key, "_salt")
-        .agg(*(F.bool_or(test).alias(name) for test, name in zip(evidence, names)))
-        .withColumn(flag, F.array_min(F.array(*(F.bool_or(n).over(whole_file) for n in names))))
-        .where(F.col(flag))
-        .drop(*names)
-    )
-    return salted.join(flagged, [file_key, "_salt"], "left").drop("_salt").fillna({flag: False})
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str, row_key: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """Join ``rows`` to a stored or materialised ``table`` that has one row per value of ``on``.
-
-    The table is measured, and broadcast if it is small. Otherwise each row gets a salt from its
-    ``row_key``, and the table's rows are copied only for the salts that their value occurs with.
-    """
-    if _estimate_bytes(table) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), on, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), F.lit(SALTS)))
-    copies = salted.select(on, "_salt").distinct().join(table.hint("merge"), on)
-    return salted.join(copies.hint("merge"), [on, "_salt"], how).drop("_salt")
-
-
-def _estimate_bytes(table: DataFrame) -> int:
-    texts = [F.coalesce(F.octet_length(n), F.lit(0)) for n, kind in table.dtypes if kind == "string"]
-    return table.agg(F.sum(sum(texts, F.lit(_ROW_OVERHEAD_BYTES)))).first()[0] or 0
+@dataclass(frozen=True)
+class Lookup:
+    """A measured table with one row per value of ``on``, to be joined to rows with hot values."""
+
+    table: DataFrame
+    on: str
+    n_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, on: str) -> Lookup:
+        """Materialise and measure a table of strings and numbers."""
+        texts = (F.octet_length(name) for name, kind in table.dtypes if kind == "string")
+        row_bytes = sum(map(F.zeroifnull, texts), F.lit(_ROW_OVERHEAD_BYTES))
+        stored, n_bytes = materialize_and_sum(table, row_bytes)
+        return cls(stored, on, n_bytes)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can be given the whole table."""
+        return self.n_bytes <= BROADCAST_BYTES
+
+    def join(
+        self, rows: DataFrame, salt_by: Sequence[str], how: str = "left", only: Column | None = None
+    ) -> DataFrame:
+        """The rows with the table's columns: broadcast if it is small, else shuffled and salted.
+
+        The rows of a hot value are spread by their columns ``salt_by``. If ``only`` some rows of
+        a left join need the table, the others may bypass the shuffle and get nulls.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.on, how)
+        if only is not None:
+            joined = self.join(rows.where(only), salt_by)
+            return joined.unionByName(rows.where(~only), allowMissingColumns=True)
+        hot, _ = _hot_keys(rows, self.on)
+        parts = F.coalesce("_parts", F.lit(1))
+        salted = _with_parts(rows, hot, self.on).select(
+            *rows.columns, F.pmod(F.xxhash64(*salt_by), parts).alias("_salt")
+        )
+        copies = _with_parts(self.table, hot, self.on).select(
+            *self.table.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_salt")
+        )
+        return salted.join(copies.hint("merge"), [self.on, "_salt"], how).drop("_salt")
+
+
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary values of ``key``, and those of the hot ones if there are any."""
+    hot, n_hot = _hot_keys(rows, key)
+    if not n_hot:
+        return rows, None
+    marked, is_hot = _with_parts(rows, hot, key), F.col("_parts").isNotNull()
+    return marked.where(~is_hot).select(*rows.columns), marked.where(is_hot).select(*rows.columns)
+
+
+def _hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+    """The hashes of the hot values with the ``_parts`` that each needs, and their number."""
+    counts = rows.groupBy(F.xxhash64(key).alias("_hot_hash")).count()
+    hot, n_hot = materialize_and_sum(counts.where(F.col("count") > HOT_ROWS), F.lit(1))
+    if n_hot > _HOT_KEYS:
+        hot = materialize(hot.orderBy(F.desc("count")).limit(_HOT_KEYS))
+    return hot.select("_hot_hash", F.ceil(F.col("count") / HOT_ROWS).alias("_parts")), n_hot
+
+
+def _with_parts(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    return rows.join(F.broadcast(hot), F.xxhash64(key) == F.col("_hot_hash"), "left")
 
 
 def number_in_group(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by ``position``, one block of positions per task.
-
-    ``group`` must have no nulls, and ``position`` must be unique within a group.
-    """
-    blocked = rows.withColumn("_block", block_of(position))
-    earlier = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    """Number each group's rows from 1 by their distinct ``position``, a block of them per task."""
+    blocked = rows.withColumns({"_group": F.struct(*group), "_block": block_of(position)})
+    so_far = F.sum("count").over(Window.partitionBy("_group").orderBy("_block"))
     offsets = (
-        blocked.groupBy(*group, "_block")
+        blocked.groupBy("_group", "_block")
         .count()
-        .select(*group, "_block", F.sum("count").over(earlier).alias("_offset"))
-        .where(F.col("_offset").isNotNull())
+        .select("_group", "_block", (so_far - F.col("count")).alias("_offset"))
     )
-    in_block = F.row_number().over(Window.partitionBy(*group, "_block").orderBy(position))
+    in_block = F.row_number().over(Window.partitionBy("_group", "_block").orderBy(position))
     return (
-        blocked.withColumn(name, in_block)
-        .join(offsets, [*group, "_block"], "left")
-        .withColumn(name, F.col(name) + F.coalesce("_offset", F.lit(0)))
-        .drop("_block", "_offset")
+        blocked.join(offsets, ["_group", "_block"])
+        .withColumn(name, in_block + F.col("_offset"))
+        .drop("_group", "_block", "_offset")
     )
 
 
@@ -102,8 +127,7 @@ def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
         .withColumn("_place", F.monotonically_increasing_id() % (1 << _PARTITION_BITS))
     )
     sizes = dict(placed.groupBy("_partition").count().collect())
-    offsets = [0]
-    for partition in range(max(sizes, default=0)):
-        offsets.append(offsets[-1] + sizes.get(partition, 0))
-    offset = constant(offsets, "array<bigint>")[F.col("_partition")]
-    return placed.withColumn(name, offset + F.col("_place")).drop("_partition", "_place")
+    earlier_sizes = (sizes.get(partition, 0) for partition in range(max(sizes, default=0)))
+    offsets = constant(list(itertools.accumulate(earlier_sizes, initial=0)), "array<bigint>")
+    rank = offsets[F.col("_partition")] + F.col("_place")
+    return placed.withColumn(name, rank).drop("_partition", "_place")

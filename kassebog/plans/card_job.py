@@ -12,7 +12,7 @@ from kassebog.session import materialize
 from kassebog.sinks.spreadsheets import entry_files
 from kassebog.sinks.store import Run, Table
 from kassebog.sources.card_files import card_blocks, card_outcomes
-from kassebog.sources.csv_files import statement_blocks, statement_records
+from kassebog.sources.csv_files import STATEMENTS, csv_blocks, csv_records
 from kassebog.sources.inbox import deliver, list_inbox, read_listed
 
 PURCHASES = Table(
@@ -55,11 +55,11 @@ def card_job(spark: SparkSession, folders: Folders, run_year: int) -> InboxJob:
 
 def read_entry_files(spark: SparkSession, folder: str) -> DataFrame:
     """The entries in the entry files of a folder, traced back to their card statements."""
-    deliveries = read_listed(materialize(list_inbox(spark, folder)), folder)
-    return statement_records(statement_blocks(deliveries), keep=F.lit(True)).select(
+    deliveries = read_listed(list_inbox(spark, folder), folder)
+    return csv_records(csv_blocks(deliveries, STATEMENTS), STATEMENTS).select(
         "file_id",
         F.col("row_no").alias("entry_no"),
-        card_file_name("file_name").alias("file_name"),
+        card_file_name(F.col("file_name")).alias("file_name"),
         holder("file_name").alias("person"),
         "booking_date",
         "title",

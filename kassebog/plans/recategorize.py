@@ -35,7 +35,8 @@ def recategorize(store: Store, rules: RuleList) -> int:
     require_rules(rules)
     stored = store.read(REVISABLE_LEDGER).withColumn("previous_category", F.col("category"))
     changed = rules.categorize(stored).where(F.col("category") != F.col("previous_category"))
+    revised = changed.withColumn("revision", F.col("revision") + 1)
     with store.run("recategorize") as run:
-        n_changed = run.add(REVISABLE_LEDGER, changed.withColumn("revision", F.col("revision") + 1)).count()
+        n_changed = run.add(REVISABLE_LEDGER, revised).count()
     log.info("%d entries in %s have changed category", n_changed, store.root)
     return n_changed

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassebog.operators.skew import lookup
-from kassebog.plans.account_job import LEDGER, Categorizer, statement_entries
+from kassebog.operators.skew import Lookup
+from kassebog.plans.account_job import LEDGER, Categorizer
 from kassebog.plans.inbox_job import ACCOUNT
-from kassebog.session import materialize
+from kassebog.session import materialize, materialize_and_sum
 from kassebog.sinks.store import Store, Table
-from kassebog.sources.csv_files import statement_blocks
 from kassebog.sources.deliveries import DELIVERY, is_ok, newest_per_name
+from kassebog.sources.statements import statement_blocks, statement_entries
 
 STANDING = Table(
     "standing", "file_id bigint, file_name string, arrived_at timestamp", key=("file_name",)
@@ -27,10 +27,10 @@ def upsert_deliveries(store: Store, deliveries: DataFrame, categorizer: Categori
     blocks = materialize(statement_blocks(deliveries))
     standing = store.read(STANDING)
     contenders = blocks.where(is_ok()).select(*DELIVERY).unionByName(standing)
-    winners = materialize(newest_per_name(contenders).join(standing, "file_id", "left_anti"))
-    n_winners = winners.count()
+    newcomers = newest_per_name(contenders).join(standing, "file_id", "left_anti")
+    winners, n_winners = materialize_and_sum(newcomers, F.lit(1))
     if n_winners:
-        winning = lookup(blocks, winners.select("file_id"), "file_id", ["block"], "inner")
+        winning = Lookup.of(winners.select("file_id"), "file_id").join(blocks, ["block"], "inner")
         ledger = categorizer.categorize(statement_entries(winning))
         with store.run("upsert") as run:
             run.add(STANDING, winners)
@@ -41,5 +41,5 @@ def upsert_deliveries(store: Store, deliveries: DataFrame, categorizer: Categori
 def standing_ledger(store: Store) -> DataFrame:
     """The entries of the deliveries that stand now."""
     run_ids = store.run_ids()
-    standing = materialize(store.read(STANDING, run_ids).select("file_id"))
-    return lookup(store.read(LEDGER, run_ids), standing, "file_id", ["row_no"], "inner")
+    standing = Lookup.of(store.read(STANDING, run_ids).select("file_id"), "file_id")
+    return standing.join(store.read(LEDGER, run_ids), ["row_no"], "inner")

@@ -17,7 +17,7 @@ from kassebog.learning.splits import TEST, TRAIN, with_split
 from kassebog.learning.validation import CANDIDATE_SCHEMA, FOLD_SCHEMA, GRID, cross_validate
 from kassebog.session import materialize
 from kassebog.sinks.store import Store, Table
-from kassebog.sources.csv_files import label_blocks, label_outcomes, label_records
+from kassebog.sources.csv_files import LABELS, csv_blocks, csv_outcomes, label_records
 from kassebog.sources.inbox import list_inbox, read_listed
 from kassebog.storage import Location
 
@@ -26,7 +26,8 @@ log = logging.getLogger(__name__)
 RECORD_KEY = ("file_id", "row_no")
 
 LABEL_FILES = Table(
-    "label_files", "file_id bigint, file_name string, status string, reason string, n_records bigint"
+    "label_files",
+    "file_id bigint, file_name string, status string, reason string, n_records bigint",
 )
 REJECTS = Table("rejects", "file_id bigint, row_no bigint, reason string, raw_value string")
 FOLDS = Table("folds", FOLD_SCHEMA)
@@ -50,8 +51,8 @@ def run_training(
     """
     if not Location(spark, training_folder).exists():
         raise SettingsError(f"no training folder at {training_folder}")
-    listing = materialize(list_inbox(spark, training_folder))
-    blocks = materialize(label_blocks(read_listed(listing, training_folder)))
+    deliveries = read_listed(list_inbox(spark, training_folder), training_folder)
+    blocks = materialize(csv_blocks(deliveries, LABELS))
     examples = with_split(usable_examples(label_records(blocks)), RECORD_KEY)
 
     validation = cross_validate(examples, RECORD_KEY, shapes)
@@ -63,7 +64,7 @@ def run_training(
     model = CategoryModel.fit(train, RECORD_KEY, validation.best)
     outcomes = model.predict(test, RECORD_KEY).withColumnRenamed("category", "label")
     with Store(spark, model_path).run("model") as run:
-        run.replace(LABEL_FILES, label_outcomes(blocks))
+        run.replace(LABEL_FILES, csv_outcomes(blocks))
         run.replace(REJECTS, rejected_rows(label_records(blocks)))
         run.replace(FOLDS, validation.fold_table(spark, shapes[0]))
         run.replace(CANDIDATES, validation.candidate_table(spark))

@@ -6,38 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import money_spent, parse_amount, spell_amount
-from kassebog.functions.dates import read_date
 from kassebog.functions.file_names import holder
-from kassebog.functions.text import or_empty, strip
 from kassebog.operators import entries
 from kassebog.queries import inputs
 from kassebog.queries.inputs import ROW_KEY
-from kassebog.sources import csv_files
-from kassebog.sources.deliveries import is_ok
+from kassebog.sources.csv_files import STATEMENTS, csv_blocks, csv_records
+from kassebog.sources.deliveries import failed_files
+from kassebog.sources.statements import statement_blocks, statement_outcomes
 from kassebog.sources.tables import read_spread, read_table
 
 
 def account_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of all well-formed statement files, each read by its own header.
 
-    ``account_file_status`` gives the reason for every file that is set aside.
+    The other files are set aside in a quarantine table, with the reason.
     """
-    blocks = csv_files.statement_blocks(read_spread(spark, data_dir, "account_inbox"))
-    records = csv_files.statement_records(blocks, keep=is_ok() | (F.col("reason") == "amounts"))
-    return records.select("file_id", "row_no", "file_name", *csv_files.STATEMENT_HEADERS)
+    blocks = csv_blocks(read_spread(spark, data_dir, "account_inbox"), STATEMENTS)
+    inputs.written(failed_files(blocks), "failed_statements")
+    records = csv_records(blocks, STATEMENTS)
+    return records.select("file_id", "row_no", "file_name", *STATEMENTS.headers)
 
 
 def account_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each statement file can be processed, why not, and what it holds."""
-    blocks = csv_files.statement_blocks(read_spread(spark, data_dir, "account_inbox"))
-    return csv_files.statement_outcomes(blocks).drop("arrived_at", "n_entries")
+    blocks = statement_blocks(read_spread(spark, data_dir, "account_inbox"))
+    return statement_outcomes(blocks).drop("arrived_at", "n_entries")
 
 
 def file_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account holder that each account or card statement's name gives."""
-    accounts, cards = (
-        read_table(spark, data_dir, table).select("file_name") for table in ("account_rows", "card_lines")
-    )
+    accounts = read_table(spark, data_dir, "account_rows").select("file_name")
+    cards = read_table(spark, data_dir, "card_lines").select("file_name")
     return accounts.union(cards).distinct().withColumn("person", holder("file_name"))
 
 
@@ -69,23 +68,14 @@ def free_form_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``read_as`` is 'standard', 'free_form', 'empty' or 'unreadable'.
     """
-    text = F.col("booking_date")
-    read_as = (
-        F.when(strip(or_empty(text)) == "", "empty")
-        .when(F.col("booked_on").isNull(), "unreadable")
-        .when(read_date(text, F.col("month_first")).isNull(), "free_form")
-        .otherwise("standard")
-    )
-    return inputs.dated_records(spark, data_dir, free_form=True).select(
-        *ROW_KEY, text, "booked_on", "year", "month", read_as.alias("read_as")
-    )
+    records = inputs.dated_records(spark, data_dir, free_form=True)
+    return records.select(*ROW_KEY, "booking_date", "booked_on", "year", "month", "read_as")
 
 
 def account_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that move money, as income and expense entries."""
-    return inputs.entries(spark, data_dir).select(
-        *ROW_KEY, "kind", "booked_on", "year", "month", "amount_dkk", "amount", "person", "entry_type", "notes"
-    )
+    values = ("kind", "booked_on", "year", "month", "amount_dkk", "amount", "person", "entry_type")
+    return inputs.entries(spark, data_dir).select(*ROW_KEY, *values, "notes")
 
 
 def account_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassebog.functions.card_lines import parse_line
-from kassebog.functions.sharing import pinned
+from kassebog.functions.evaluation import pinned
 from kassebog.operators import cards
 from kassebog.queries import inputs
-from kassebog.sources.card_files import card_blocks, card_outcomes, card_text_lines
+from kassebog.sources.card_files import card_blocks, card_outcomes, text_blocks, text_lines
+from kassebog.sources.deliveries import failed_files
 from kassebog.sources.tables import read_spread
 
 LINE_KEY = ("file_name", "line_no")
@@ -18,10 +19,11 @@ LINE_KEY = ("file_name", "line_no")
 def card_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered, non-blank lines of all card statement files that are valid UTF-8.
 
-    ``card_file_status`` gives the reason for every file that is set aside.
+    The other files are set aside in a quarantine table, with the reason.
     """
-    lines = card_text_lines(read_spread(spark, data_dir, "card_inbox"))
-    return lines.select("file_id", "line_no", "file_name", "line_text")
+    blocks = text_blocks(read_spread(spark, data_dir, "card_inbox"))
+    inputs.written(failed_files(blocks), "failed_card_statements")
+    return text_lines(blocks).select("file_id", "line_no", "file_name", "line_text")
 
 
 def card_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,9 @@ def card_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases as ledger expenses, categorised by the current rules."""
     ledger = inputs.rules(spark, data_dir).categorize(inputs.card_expenses(spark, data_dir))
-    return ledger.select(*LINE_KEY, "year", "month", "amount_dkk", "amount", "category", "person", "notes")
+    return ledger.select(
+        *LINE_KEY, "year", "month", "amount_dkk", "amount", "category", "person", "notes"
+    )
 
 
 def card_foreign_spend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,25 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kassebog.learning import examples, splits
 from kassebog.learning.features import FeatureSpace, Scaling, vocabulary, with_person_index
-from kassebog.operators.entries import is_expense, to_entries
+from kassebog.operators.entries import is_expense
 from kassebog.queries import inputs
 from kassebog.queries.inputs import EXAMPLE_KEY, ROW_KEY
-from kassebog.sources.csv_files import label_blocks, label_outcomes, label_records
+from kassebog.sources.csv_files import LABELS, csv_blocks, csv_outcomes, label_records
+from kassebog.sources.deliveries import failed_files
 from kassebog.sources.tables import read_spread, read_table
 
 
 def training_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of all well-formed Windows-1252 label files, each read by its own header.
 
-    ``training_file_status`` gives the reason for every file that is set aside.
+    The other files are set aside in a quarantine table, with the reason.
     """
-    return label_records(label_blocks(read_spread(spark, data_dir, "training_uploads")))
+    blocks = csv_blocks(read_spread(spark, data_dir, "training_uploads"), LABELS)
+    inputs.written(failed_files(blocks), "failed_label_files")
+    return label_records(blocks)
 
 
 def training_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each label file can be read, why not, and how many records it holds."""
-    blocks = label_blocks(read_spread(spark, data_dir, "training_uploads"))
-    return label_outcomes(blocks).drop("arrived_at")
+    blocks = csv_blocks(read_spread(spark, data_dir, "training_uploads"), LABELS)
+    return csv_outcomes(blocks).drop("arrived_at")
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +61,7 @@ def numeric_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account expense's indicator among the persons known from training; null if unknown."""
-    entries = to_entries(read_spread(spark, data_dir, "account_rows"))
+    entries = inputs.entries(spark, data_dir, dated=False)
     spenders = entries.where(is_expense()).select(*ROW_KEY, "person")
     encoded = with_person_index(spenders, ROW_KEY, inputs.examples(spark, data_dir))
     return encoded.select(*ROW_KEY, "person", "person_index", "width")

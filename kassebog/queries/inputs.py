@@ -13,7 +13,7 @@ from kassebog.rules.matching import RuleList
 from kassebog.session import scratch_folder
 from kassebog.sinks.store import Store, Table
 from kassebog.sources.inbox import deliver
-from kassebog.sources.tables import read_spread, read_table
+from kassebog.sources.tables import read_spread, read_table, spread
 
 # The year that card statements are dated in, and the key of the labelled expenses.
 RUN_YEAR = 2025
@@ -25,12 +25,15 @@ LEDGER_VALUES = ("kind", "year", "month", "amount_dkk", "category", "person", "e
 
 def dated_records(spark: SparkSession, data_dir: str, free_form: bool = False) -> DataFrame:
     """All account records with their booking dates."""
-    return with_booking_dates(with_date_order(read_spread(spark, data_dir, "account_rows")), free_form)
+    records = with_date_order(read_table(spark, data_dir, "account_rows"))
+    return with_booking_dates(spread(records, data_dir, "account_rows"), free_form)
 
 
-def entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The income and expense entries of the account records."""
-    return to_entries(dated_records(spark, data_dir))
+def entries(spark: SparkSession, data_dir: str, dated: bool = True) -> DataFrame:
+    """The income and expense entries of the account records; without dates, in a single pass."""
+    if dated:
+        return to_entries(dated_records(spark, data_dir))
+    return to_entries(read_spread(spark, data_dir, "account_rows"))
 
 
 def rules(spark: SparkSession, data_dir: str, ruleset: str = "current") -> RuleList:
@@ -66,7 +69,7 @@ def card_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable labelled expenses."""
-    return usable_examples(read_table(spark, data_dir, "training_rows"))
+    return usable_examples(read_spread(spark, data_dir, "training_rows"))
 
 
 def default_model(spark: SparkSession, data_dir: str) -> CategoryModel:

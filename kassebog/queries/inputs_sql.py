@@ -4,6 +4,8 @@ The ``*_sql`` modules state what the queries return a second time, in the most l
 no regard for scale. The tests compare the two. The tables are expected as views under their names.
 """
 
+import re
+
 _SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 _MONTHS = "['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec']"
@@ -46,7 +48,7 @@ def total(value: str, where: str = "true") -> str:
 def day(text: str, layout: str) -> str:
     """The real day, from 1678 to 2261, that a text gives in a strptime layout."""
     part = "[0-9]{2}" if layout == "%Y%m%d" else "[0-9]{1,2}"
-    shape = layout.replace(".", "[.]").replace("%Y", "[0-9]{4}").replace("%m", part).replace("%d", part)
+    shape = re.sub("%[md]", part, layout.replace(".", "[.]").replace("%Y", "[0-9]{4}"))
     parsed = f"CAST(try_strptime(regexp_extract({text}, '^{shape}$'), '{layout}') AS DATE)"
     return f"list_filter([{parsed}], lambda d: year(d) BETWEEN 1678 AND 2261)[1]"
 
@@ -171,7 +173,8 @@ kinds AS (
 lines AS MATERIALIZED (
     SELECT file_name, line_no, line_kind, nullif(header.dated, '') AS day_month,
         CASE WHEN line_kind = 'header'
-             THEN {strip(f"regexp_replace({strip('header.text')}, '^VAREKØB - ', '')")} END AS title,
+             THEN {strip(f"regexp_replace({strip('header.text')}, '^VAREKØB - ', '')")}
+        END AS title,
         nullif(detail.currency, '') AS currency, nullif(detail.abroad, '') AS foreign_text,
         nullif(concat(header.paid, detail.paid), '') AS amount_text, line_text
     FROM kinds

@@ -10,18 +10,18 @@ from kassebog.plans import account_job as accounts
 from kassebog.plans import card_job as cards
 from kassebog.plans import recategorize, redelivery
 from kassebog.plans.household import run_household
-from kassebog.plans.inbox_job import ACCOUNT, CARD, Folders, InboxJob
+from kassebog.plans.inbox_job import ACCOUNT, CARD, InboxJob
 from kassebog.plans.train_job import RECORD_KEY, run_training
 from kassebog.queries import inputs
 from kassebog.queries.inputs import LEDGER_VALUES, ROW_KEY, RUN_YEAR
-from kassebog.session import concurrently, scratch_folder
+from kassebog.session import concurrently, materialize, scratch_folder
 from kassebog.settings import Settings
 from kassebog.sinks.spreadsheets import export_ledger, read_sheets
 from kassebog.sinks.store import Store
 from kassebog.sources.card_files import card_blocks, card_outcomes
-from kassebog.sources.csv_files import statement_blocks, statement_outcomes
 from kassebog.sources.deliveries import in_waves
-from kassebog.sources.inbox import deliver
+from kassebog.sources.inbox import list_inbox
+from kassebog.sources.statements import statement_blocks, statement_outcomes
 from kassebog.sources.tables import read_spread, table_path
 
 
@@ -38,7 +38,9 @@ def account_job_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_account_job(spark, data_dir, model)
 
 
-def _run_account_job(spark: SparkSession, data_dir: str, categorizer: accounts.Categorizer) -> DataFrame:
+def _run_account_job(
+    spark: SparkSession, data_dir: str, categorizer: accounts.Categorizer
+) -> DataFrame:
     folders = inputs.filled_inbox(spark, data_dir, "account_inbox")
     job = accounts.account_job(spark, folders, categorizer)
     job.run()
@@ -48,12 +50,15 @@ def _run_account_job(spark: SparkSession, data_dir: str, categorizer: accounts.C
 def account_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's ledger rows after the account job was stopped before archiving and restarted."""
     rules = accounts.load_categorizer(spark, table_path(data_dir, "category_rules"))
-    job = accounts.account_job(spark, Folders.under(scratch_folder(spark, "resume")), rules)
-    waves = in_waves(read_spread(spark, data_dir, "account_inbox"), F.col("file_id"), 3)
-    # The second run stops between writing and archiving, and the third picks up after it.
-    for wave, runs_to_the_end in zip(waves, (True, False, True)):
-        deliver(wave, job.folders.inbox)
-        job.run(archive=runs_to_the_end)
+    folders = inputs.filled_inbox(spark, data_dir, "account_inbox")
+    job = accounts.account_job(spark, folders, rules)
+    listing = materialize(list_inbox(spark, folders.inbox))
+    # At the stop, a third of the files is archived, a third only written and a third untouched.
+    archived, written, _ = in_waves(listing, F.col("file_id"), 3)
+    job.run(archived)
+    job.run(written, archive=False)
+    # The restart finishes the inbox, and the run after it finds nothing to add.
+    job.run()
     job.run()
     return accounts.processed_file_report(job.store).drop("source")
 
@@ -79,7 +84,8 @@ def card_to_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account and card statement adds when both jobs fill one ledger."""
-    account, card = (inputs.filled_inbox(spark, data_dir, t) for t in ("account_inbox", "card_inbox"))
+    account = inputs.filled_inbox(spark, data_dir, "account_inbox")
+    card = inputs.filled_inbox(spark, data_dir, "card_inbox")
     settings = Settings(
         input_folder=account.inbox,
         output_folder=account.output,

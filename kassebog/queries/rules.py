@@ -34,19 +34,19 @@ def rule_condition_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger: each entry with the category of the first current rule that matches it."""
-    return inputs.ledger(spark, data_dir).select(
-        *ROW_KEY, "kind", "year", "month", "amount_dkk", "amount", "category", "person", "entry_type", "notes", "rule_no"
-    )
+    values = ("kind", "year", "month", "amount_dkk", "amount", "category", "person", "entry_type")
+    return inputs.ledger(spark, data_dir).select(*ROW_KEY, *values, "notes", "rule_no")
 
 
 def ledger_by_merchant_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's deciding rule and category under the long list of merchant rules."""
-    ledger = inputs.rules(spark, data_dir, "merchants").categorize(inputs.entries(spark, data_dir))
-    return ledger.select(*ROW_KEY, "rule_no", "category")
+    rules = inputs.rules(spark, data_dir, "merchants")
+    entries = inputs.entries(spark, data_dir, dated=bool(rules.tested_fields() & {"Year", "Month"}))
+    return rules.categorize(entries).select(*ROW_KEY, "rule_no", "category")
 
 
 def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many entries each current rule matches and decides, to reveal shadowed and unused ones."""
+    """How many entries each current rule matches and decides, to find shadowed and unused ones."""
     return audit.rule_usage(inputs.entries(spark, data_dir), inputs.rules(spark, data_dir))
 
 

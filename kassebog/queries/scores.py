@@ -35,4 +35,5 @@ def rulesets_macro_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = as_entries(inputs.examples(spark, data_dir))
-    return inputs.rules(spark, data_dir).categorize(labelled).withColumnRenamed("category", "predicted")
+    categorized = inputs.rules(spark, data_dir).categorize(labelled)
+    return categorized.withColumnRenamed("category", "predicted")

@@ -1,7 +1,7 @@
 """What a rule list does to real entries: hits, usage, conflicts, edits and redundant rules.
 
-All results are aggregated by rule before anything is shuffled, so their size follows the rule
-list and not the entries.
+Entries that match the same rules are combined before anything is shuffled, so the size of the
+shuffle follows the rule list and not the entries.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import total
-from kassebog.functions.sharing import constant
+from kassebog.functions.evaluation import constant
 from kassebog.rules.language import UNCATEGORIZED
 from kassebog.rules.matching import RuleList
 from kassebog.session import materialize
@@ -21,10 +21,8 @@ from kassebog.session import materialize
 
 def condition_hits(entries: DataFrame, rules: RuleList) -> DataFrame:
     """How many entries satisfy each condition on its own; ``cond_no`` counts from 1."""
-    conditions = materialize(
-        rules.table.select("rule_no", F.posexplode("conditions").alias("position", "condition"))
-        .withColumn("test_no", F.monotonically_increasing_id())
-    )
+    listed = rules.table.select("rule_no", F.posexplode("conditions").alias("index", "condition"))
+    conditions = materialize(listed.withColumn("test_no", F.monotonically_increasing_id()))
     one_rule_each = conditions.select(
         F.col("test_no").alias("rule_no"),
         F.lit("").alias("category"),
@@ -32,15 +30,13 @@ def condition_hits(entries: DataFrame, rules: RuleList) -> DataFrame:
     )
     hits = (
         RuleList(one_rule_each)
-        .with_matches(entries)
-        .select(F.explode("matches.rule_no").alias("test_no"))
+        .match_patterns(entries)
+        .withColumn("test_no", F.explode("matches.rule_no"))
         .groupBy("test_no")
-        .count()
+        .agg(F.sum("n_entries").alias("n_hits"))
     )
     return conditions.join(hits, "test_no", "left").select(
-        "rule_no",
-        (F.col("position") + 1).alias("cond_no"),
-        F.coalesce("count", F.lit(0)).alias("n_hits"),
+        "rule_no", (F.col("index") + 1).alias("cond_no"), F.zeroifnull("n_hits").alias("n_hits")
     )
 
 
@@ -48,13 +44,13 @@ def rule_usage(entries: DataFrame, rules: RuleList) -> DataFrame:
     """How many entries each rule matches and decides: it is 'active', 'shadowed' or 'unused'."""
     decides = F.col("position") == 0
     used = (
-        rules.with_matches(entries)
-        .select("amount", F.posexplode("matches.rule_no").alias("position", "rule_no"))
+        rules.match_patterns(entries, total("amount").alias("total"))
+        .select("*", F.posexplode("matches.rule_no").alias("position", "rule_no"))
         .groupBy("rule_no")
         .agg(
-            F.count("*").alias("n_matched"),
-            F.count_if(decides).alias("n_decided"),
-            total("amount", decides).alias("total_decided"),
+            F.sum("n_entries").alias("n_matched"),
+            F.sum(F.when(decides, F.col("n_entries"))).alias("n_decided"),
+            total("total", decides).alias("total_decided"),
         )
     )
     state = (
@@ -67,18 +63,18 @@ def rule_usage(entries: DataFrame, rules: RuleList) -> DataFrame:
 
 def rule_conflicts(entries: DataFrame, rules: RuleList) -> DataFrame:
     """The deciding rules whose entries a later rule, not a catch-all, would put elsewhere."""
-    winner = F.col("matches")[0]
+    winner = F.get("matches", 0)
     losers = F.filter("matches", lambda match: match["category"] != winner["category"])
     conflicts = (
-        rules.with_matches(entries)
-        .select(winner.alias("winner"), F.explode(losers).alias("loser"))
+        rules.match_patterns(entries)
+        .select("n_entries", winner.alias("winner"), F.explode(losers).alias("loser"))
         .groupBy(
             F.col("winner.rule_no").alias("winner_no"),
             F.col("loser.rule_no").alias("loser_no"),
             F.col("winner.category").alias("winner_category"),
             F.col("loser.category").alias("loser_category"),
         )
-        .agg(F.count("*").alias("n_entries"))
+        .agg(F.sum("n_entries").alias("n_entries"))
     )
     catch_alls = rules.table.where(F.size("conditions") == 0)
     return conflicts.join(catch_alls, F.col("loser_no") == F.col("rule_no"), "left_anti")
@@ -104,13 +100,15 @@ def categories_by_every_list(
 ) -> DataFrame:
     """One row per entry and ``ruleset``, with the columns to ``keep`` and the ``category``."""
     entries = materialize(entries)
-    names = [row.ruleset for row in rule_table.select("ruleset").distinct().toLocalIterator()]
+    names = [row.ruleset for row in rule_table.select("ruleset").distinct().collect()]
 
     def answers(ruleset: str) -> DataFrame:
         categorized = RuleList.named(rule_table, ruleset).categorize(entries)
         return categorized.select(F.lit(ruleset).alias("ruleset"), *keep, "category")
 
-    return reduce(DataFrame.union, map(answers, names)) if names else answers("").where(F.lit(False))
+    if not names:
+        return answers("").where(F.lit(False))
+    return reduce(DataFrame.union, map(answers, names))
 
 
 def prune_rules(entries: DataFrame, rules: RuleList) -> DataFrame:
@@ -121,22 +119,22 @@ def prune_rules(entries: DataFrame, rules: RuleList) -> DataFrame:
     and all rules can be judged at once, again and again, until the verdicts stand still. That
     takes a few passes over the distinct sets of matching rules instead of one pass per rule.
     """
-    matched = rules.with_matches(entries).where(F.size("matches") > 0)
-    patterns = materialize(matched.groupBy("matches").count())
+    patterns = materialize(rules.match_patterns(entries).where(F.size("matches") > 0))
     winner, later = F.col("matches")[0], F.slice("matches", 2, F.size("matches"))
-    kept: set[int] = set()
-    while True:
+
+    def changes_given(kept: set[int]) -> DataFrame:
         kept_numbers = constant(sorted(kept), "array<bigint>")
         heirs = F.filter(later, lambda match: F.array_contains(kept_numbers, match["rule_no"]))
         fallback = F.coalesce(F.get(heirs, 0)["category"], F.lit(UNCATEGORIZED))
-        changes = (
+        return (
             patterns.where(fallback != winner["category"])
             .groupBy(winner["rule_no"].alias("rule_no"))
-            .agg(F.sum("count").alias("n_changed"))
+            .agg(F.sum("n_entries").alias("n_changed"))
         )
+
+    kept, needed = None, set()
+    while needed != kept:
+        kept, changes = needed, changes_given(needed)
         needed = {row.rule_no for row in changes.collect()}
-        if needed == kept:
-            break
-        kept = needed
     verdicts = rules.table.select("rule_no").join(changes, "rule_no", "left").fillna(0)
     return verdicts.withColumn("kept", F.col("n_changed") > 0)

@@ -35,17 +35,21 @@ def check_rules(rule_table: DataFrame) -> DataFrame:
         .agg(F.min("rule_no").alias("catch_all_no"))
     )
     unreachable = F.when(F.col("rule_no") > F.col("catch_all_no"), "unreachable")
-    problem = F.col("problem")
-    severity = F.when(problem.isNull(), "ok").when(problem.isin(*ERRORS), "error").otherwise("warning")
+    problem = F.coalesce(own_problem("conditions"), unreachable)
+    severity = (
+        F.when(F.col("problem").isNull(), "ok")
+        .when(F.col("problem").isin(*ERRORS), "error")
+        .otherwise("warning")
+    )
     return (
         rule_table.join(catch_alls, "ruleset", "left")
-        .select("ruleset", "rule_no", F.coalesce(own_problem("conditions"), unreachable).alias("problem"))
+        .select("ruleset", "rule_no", problem.alias("problem"))
         .withColumn("severity", severity)
     )
 
 
 def require_rules(rules: RuleList) -> RuleList:
-    """Stop a job that has no rules, and log the rules that are faulty; those never match."""
+    """Stop a job that has no rules, and log the rules that have a problem."""
     is_empty = True
     for page in rules.pages():
         is_empty = is_empty and not page

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import re
-import warnings
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from kassebog.functions.amounts import AMOUNT_LIMIT, DECIMAL_NUMBER
 from kassebog.functions.text import WHITE_SPACE
+from kassebog.rules import patterns
 
 # The category of an entry that no rule claims, and of a rule that names none.
 UNCATEGORIZED = "Uncategorized"
@@ -51,7 +51,7 @@ class Condition(NamedTuple):
         """The gravest thing that is wrong with the condition, if any."""
         if None in self:
             return "incomplete"
-        if self.op == "regex" and not _is_valid_pattern(self.operand):
+        if self.op == "regex" and not patterns.is_valid(self.operand):
             return "bad_pattern"
         if self.op not in OPERATORS:
             return "unknown_operator"
@@ -76,10 +76,17 @@ class Condition(NamedTuple):
     def text(self) -> str:
         """The operand as a text operator compares it."""
         if self.op == "regex":
-            return to_java_pattern(self.operand)
+            return patterns.for_spark(self.operand)
         lowered = self.operand.lower()
         return lowered if self.op == "contains" else lowered.strip(WHITE_SPACE)
 
+    @property
+    def keyword(self) -> str:
+        """What the ``search_form`` of a field contains if the condition holds; perhaps ''."""
+        if self.op == "regex":
+            return search_form(patterns.required_text(self.operand))
+        return search_form(self.text) if self.op in LITERAL_OPERATORS else ""
+
 
 class Rule(NamedTuple):
     """A category for the entries that satisfy all conditions. ``None`` for them is a fault."""
@@ -108,46 +115,12 @@ class Rule(NamedTuple):
         return self.conditions is not None and all(c.can_hold for c in self.conditions)
 
     @property
-    def keyword(self) -> Condition | None:
-        """The condition with the longest text that every matching entry must contain."""
-        literal = [c for c in self.conditions if c.op in LITERAL_OPERATORS and c.text]
-        return max(literal, key=lambda condition: len(condition.text), default=None)
-
-
-def _is_valid_pattern(pattern: str) -> bool:
-    with warnings.catch_warnings():
-        warnings.simplefilter("ignore")
-        try:
-            re.compile(pattern, re.IGNORECASE)
-        except (re.error, OverflowError, RecursionError):
-            return False
-    return True
-
-
-_PATTERN_PIECE = re.compile(
-    r"""\\N\{[^}]*\} | \\.
-    | (?P<opening>\[\^?) (?P<members>\]?(?:\\.|[^\]\\])*) \]
-    | \(\?P<(?P<group>\w+)> | \(\?P=(?P<repeat>\w+)\) | (?P<comment>\(\?\#[^)]*\))
-    | \{[0-9]+(?:,[0-9]*)?\} | \{(?P<at_most>,[0-9]*)\} | \{""",
-    re.VERBOSE | re.DOTALL,
-)
-
-
-def to_java_pattern(pattern: str) -> str:
-    """Respell a pattern in Python's dialect, which users write, for Spark; case is ignored."""
-
-    def respell(piece: re.Match) -> str:
-        if piece["opening"]:
-            members = re.sub(r"(\\.)|[\[\]&]", lambda m: m[1] or "\\" + m[0], piece["members"])
-            return f"{piece['opening']}{members}]"
-        if piece["group"]:
-            return f"(?<g{piece['group'].encode().hex()}>"
-        if piece["repeat"]:
-            return rf"\k<g{piece['repeat'].encode().hex()}>"
-        if piece["comment"]:
-            return ""
-        if piece["at_most"]:
-            return f"{{0{piece['at_most']}}}"
-        return {r"\Z": r"\z", r"\v": r"\x0b", "{": r"\{"}.get(piece[0], piece[0])
-
-    return "(?iUd)" + _PATTERN_PIECE.sub(respell, pattern)
+    def telling_condition(self) -> Condition | None:
+        """The condition with the longest keyword; None if no condition has one."""
+        with_keyword = (condition for condition in self.conditions if condition.keyword)
+        return max(with_keyword, key=lambda condition: len(condition.keyword), default=None)
+
+
+def search_form(text: str) -> str:
+    """A form in which texts are equal if any operator could take them for the same."""
+    return text.lower().upper().replace("\N{COMBINING DOT ABOVE}", "")

@@ -10,16 +10,24 @@ import itertools
 import json
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import parse_number, with_point
-from kassebog.functions.semicolon_csv import cell
-from kassebog.functions.sharing import pinned
+from kassebog.functions.evaluation import apart, constant, pinned
+from kassebog.functions.semicolon_csv import cell, position_of
 from kassebog.functions.text import strip
-from kassebog.rules.language import FIELD_COLUMNS, NUMBER_OPERATORS, UNCATEGORIZED, Condition, Rule
+from kassebog.rules.language import (
+    FIELD_COLUMNS,
+    NUMBER_OPERATORS,
+    UNCATEGORIZED,
+    Condition,
+    Rule,
+    search_form,
+)
 from kassebog.session import materialize
 
 # The most rules that go into one plan. A longer list is applied page by page.
@@ -37,8 +45,8 @@ _TESTS = {
     "greater_than": ("number", "{} > {}"),
     "less_than": ("number", "{} < {}"),
 }
-_VERDICT = "struct<rule_no: bigint, category: string>"
-_CANDIDATE = f"struct<verdict: {_VERDICT}, tests: array<struct<id: int, text: string, number: double>>>"
+_VERDICTS_TYPE = "array<struct<rule_no: bigint, category: string>>"
+_TESTS_TYPE = "array<array<struct<kind: int, text: string, number: double>>>"
 
 
 class RuleList:
@@ -56,134 +64,151 @@ class RuleList:
         """Each ``rule_no`` with the ``category`` that it assigns."""
         return self.table.select("rule_no", "category").fillna({"category": UNCATEGORIZED})
 
+    def tested_fields(self) -> set[str]:
+        """The fields that decide which rules match."""
+        rules = (rule for page in self.pages() for rule in page if rule.can_match)
+        return {condition.field for rule in rules for condition in rule.conditions}
+
     def categorize(self, entries: DataFrame) -> DataFrame:
-        """Add the ``rule_no`` of the first matching rule, null without one, and its ``category``."""
+        """Add the ``rule_no`` of the first matching rule, null without one, and ``category``."""
+        marked, pages = self._mark(entries, _Page.first_match)
+        verdict = F.coalesce(*(page.verdict(F.col(name)) for name, page in pages.items()))
+        category = F.coalesce(verdict["category"], F.lit(UNCATEGORIZED))
+        decided = marked.withColumns({"rule_no": verdict["rule_no"], "category": category})
+        return decided.drop(*pages)
 
-        def apply(page: _Page, earlier: list[Column]) -> Column:
-            verdicts = earlier + page.first_matches()
-            return F.least(*verdicts) if len(verdicts) > 1 else verdicts[0]
+    def match_patterns(self, entries: DataFrame, *aggregates: Column) -> DataFrame:
+        """The entries grouped by the rules that they match, with ``n_entries`` and ``aggregates``.
 
-        verdict = F.col("_verdict")
-        category = F.coalesce(verdict["category"], F.lit(UNCATEGORIZED))
-        return (
-            self._fold(entries, "_verdict", apply)
-            .withColumns({"rule_no": verdict["rule_no"], "category": category})
-            .drop("_verdict")
-        )
-
-    def with_matches(self, entries: DataFrame) -> DataFrame:
-        """Add ``matches``: the ``rule_no`` and ``category`` of every matching rule, in order."""
-        return self._fold(
-            entries, "matches", lambda page, earlier: F.concat(*earlier, page.all_matches())
-        )
-
-    def _fold(
-        self, entries: DataFrame, name: str, apply: Callable[[_Page, list[Column]], Column]
-    ) -> DataFrame:
-        for page_no, rules in enumerate(self.pages()):
-            if page_no:
-                entries = materialize(entries)
-            page = _Page([rule for rule in rules if rule.can_match], entries)
-            result = apply(page, [F.col(name)] if page_no else [])
-            entries = page.entries.withColumn(name, pinned(result)).drop(*page.helper_columns)
-        return entries
+        ``matches`` lists the ``rule_no`` and ``category`` of a group's rules, in order.
+        """
+        marked, pages = self._mark(entries, _Page.all_matches)
+        groups = marked.groupBy(*pages).agg(F.count("*").alias("n_entries"), *aggregates)
+        matches = F.concat(*(page.verdicts(F.col(name)) for name, page in pages.items()))
+        return groups.withColumn("matches", pinned(matches)).drop(*pages)
 
     def pages(self) -> Iterator[list[Rule]]:
         """The rules in order, at most ``PAGE_RULES`` at a time; an empty list is one page."""
-        remaining = self.table
-        while True:
-            page = [Rule.of(*row) for row in remaining.orderBy("rule_no").take(PAGE_RULES)]
+        page = self._first_page
+        yield page
+        while len(page) == PAGE_RULES:
+            page = _first_rules(self.table.where(F.col("rule_no") > page[-1].rule_no))
             yield page
-            if len(page) < PAGE_RULES:
-                return
-            remaining = self.table.where(F.col("rule_no") > page[-1].rule_no)
 
+    @cached_property
+    def _first_page(self) -> list[Rule]:
+        return _first_rules(self.table)
+
+    def _mark(
+        self, entries: DataFrame, find: Callable[[_Page], Column]
+    ) -> tuple[DataFrame, dict[str, _Page]]:
+        """The entries with one column of findings per page, and the pages by column name."""
+        pages: dict[str, _Page] = {}
+        for rules in self.pages():
+            if pages:
+                entries = materialize(entries)
+            name, page = f"_page{len(pages)}", _Page([rule for rule in rules if rule.can_match])
+            entries = page.mark(entries, name, find(page))
+            pages[name] = page
+        return entries, pages
 
-class _Page:
-    """The expressions for a bounded number of rules, over ``entries`` with helper columns."""
 
-    def __init__(self, rules: Sequence[Rule], entries: DataFrame):
-        search = len(rules) > KEYWORD_SEARCH_RULES
-        self._searched = [rule for rule in rules if search and rule.keyword]
-        self._tried = [rule for rule in rules if not (search and rule.keyword)]
-        fields = sorted({condition.field for rule in rules for condition in rule.conditions})
-        self._field_ids = {field: i for i, field in enumerate(fields)}
-        needed = {(c.field, _TESTS[c.op][0]) for rule in rules for c in rule.conditions}
+class _Page:
+    """The expressions for a bounded number of rules, which they refer to by position."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self._rules = rules
+        searchable = enumerate(rules if len(rules) > KEYWORD_SEARCH_RULES else ())
+        self._searched = {i: found for i, rule in searchable if (found := rule.telling_condition)}
+        self._tried = {i: rule for i, rule in enumerate(rules) if i not in self._searched}
+        self._kinds = sorted({(c.field, c.op) for rule in rules for c in rule.conditions})
+        self._fields = sorted({field for field, _ in self._kinds})
+
+    def first_match(self) -> Column:
+        """The position of the first matching rule; null without one."""
+        branches = (f"WHEN {self._holds(rule)} THEN {i}" for i, rule in self._tried.items())
+        tried = F.expr(f"CASE {' '.join(branches)} END" if self._tried else "CAST(NULL AS INT)")
+        return F.least(tried, F.array_min(self._confirmed())) if self._searched else tried
 
-        # Each form of a field is computed once per entry, from the form before it.
+    def all_matches(self) -> Column:
+        """The positions of all matching rules as one text, which is cheap to group by."""
+        outcomes = (f"IF({self._holds(rule)}, '{i}', NULL)" for i, rule in self._tried.items())
+        tried = F.expr(f"concat_ws(' ', {', '.join(outcomes) or 'NULL'})")
+        if not self._searched:
+            return tried
+        return F.concat_ws(" ", tried, self._confirmed().cast("array<string>"))
+
+    def verdict(self, position: Column) -> Column:
+        """The ``rule_no`` and ``category`` of the rule at a position."""
+        table = [{"rule_no": rule.rule_no, "category": rule.category} for rule in self._rules]
+        return constant(table, _VERDICTS_TYPE)[position]
+
+    def verdicts(self, positions: Column) -> Column:
+        """The verdicts for a result of ``all_matches``, in order."""
+        listed = F.array_remove(F.split(positions, " "), "").cast("array<int>")
+        return F.transform(F.sort_array(listed), self.verdict)
+
+    def mark(self, entries: DataFrame, name: str, finding: Column) -> DataFrame:
+        """Add one of the page's expressions. Each form of a field is computed once per entry."""
+        form = self._form
+        derived = {}
+        for field, op in self._kinds:
+            if _TESTS[op][0] == "trimmed":
+                derived[form(field, "trimmed")] = apart(strip(form(field, "lowered")))
+            elif _TESTS[op][0] == "number":
+                derived[form(field, "number")] = apart(parse_number(form(field, "raw")))
         steps = [
-            {self._form(f, "raw"): _field_text(f, entries.columns) for f in fields},
-            {self._form(f, "lowered"): F.lower(self._form(f, "raw")) for f in fields},
-            {
-                self._form(f, form): derive(self._form(f, source))
-                for form, source, derive in (("trimmed", "lowered", strip), ("number", "raw", parse_number))
-                for f in fields
-                if (f, form) in needed
-            },
-            {"_candidates": self._candidates(entries)} if self._searched else {},
+            {form(field, "raw"): _field_text(field, entries.columns) for field in self._fields},
+            {form(field, "lowered"): F.lower(form(field, "raw")) for field in self._fields},
+            derived,
+            {"_candidates": self._candidates()} if self._searched else {},
+            {"_finding": apart(finding)},
         ]
-        self.helper_columns = list(itertools.chain(*steps))
         for step in filter(None, steps):
             entries = entries.withColumns(step)
-        self.entries = entries
-
-    def first_matches(self) -> list[Column]:
-        """Verdicts, each perhaps null, of which the least is that of the first matching rule."""
-        branches = " ".join(f"WHEN {self._holds(r)} THEN {_verdict(r)}" for r in self._tried)
-        tried = F.expr(f"CASE {branches} END" if branches else f"CAST(NULL AS {_VERDICT})")
-        return [tried, F.array_min(self._confirmed())] if self._searched else [tried]
-
-    def all_matches(self) -> Column:
-        """The verdicts of all matching rules, in order."""
-        outcomes = ", ".join(f"IF({self._holds(r)}, {_verdict(r)}, NULL)" for r in self._tried)
-        tried = F.expr(f"CAST(array_compact(array({outcomes})) AS array<{_VERDICT}>)")
-        return F.sort_array(F.concat(tried, self._confirmed())) if self._searched else tried
+        return entries.withColumn(name, pinned(F.col("_finding"))).drop(*itertools.chain(*steps))
 
     def _form(self, field: str, form: str) -> str:
-        return f"_{form}{self._field_ids[field]}"
+        return f"_{form}{self._fields.index(field)}"
 
     def _test(self, field: str, op: str, operand_sql: str) -> str:
         form, test = _TESTS[op]
         return test.format(self._form(field, form), operand_sql)
 
     def _holds(self, rule: Rule) -> str:
-        tests = (self._test(c.field, c.op, _operand_literal(c)) for c in rule.conditions)
+        tests = (self._test(c.field, c.op, _operand_literal(c)) for c in _cheapest_first(rule))
         return " AND ".join(tests) or "TRUE"
 
-    def _candidates(self, entries: DataFrame) -> Column:
-        """The positions of the searched rules whose keyword occurs in the entry."""
-        keywords = defaultdict(lambda: defaultdict(list))
-        for position, rule in enumerate(self._searched):
-            keywords[rule.keyword.field][rule.keyword.text].append(position)
-        return F.concat(
-            *(
-                _keyword_search(dict(positions))(self._form(field, "lowered"))
-                for field, positions in keywords.items()
-            )
-        )
+    def _candidates(self) -> Column:
+        """The positions of the searched rules whose keyword occurs in some field of the entry."""
+        positions = defaultdict(list)
+        for position, condition in self._searched.items():
+            positions[condition.keyword].append(position)
+        texts = {self._form(condition.field, "raw") for condition in self._searched.values()}
+        return _keyword_search(dict(positions))(F.concat_ws("\n", *sorted(texts)))
 
     def _confirmed(self) -> Column:
-        """The verdicts of the candidates whose conditions all hold, with the rules as data."""
-        kinds = sorted({(c.field, c.op) for rule in self._searched for c in rule.conditions})
-        kind_ids = {kind: i for i, kind in enumerate(kinds)}
-        rules = [
-            {
-                "verdict": {"rule_no": rule.rule_no, "category": rule.category},
-                "tests": [
-                    {"id": kind_ids[c.field, c.op], "text": c.text, "number": c.number}
-                    for c in rule.conditions
-                ],
-            }
-            for rule in self._searched
+        """The candidates whose conditions all hold, tested with the conditions as data."""
+        kinds = {kind: i for i, kind in enumerate(self._kinds)}
+        tests = [
+            [{"kind": kinds[c.field, c.op], "text": c.text, "number": c.number} for c in conditions]
+            for conditions in map(_cheapest_first, self._rules)
         ]
-        table = f"from_json({_text_literal(json.dumps(rules))}, 'array<{_CANDIDATE}>')"
-        branches = " ".join(
-            f"WHEN {i} THEN {self._test(field, op, 't.number' if op in NUMBER_OPERATORS else 't.text')}"
-            for (field, op), i in kind_ids.items()
-        )
-        candidates = f"transform(_candidates, position -> {table}[position])"
-        matching = f"filter({candidates}, r -> forall(r.tests, t -> CASE t.id {branches} END))"
-        return F.expr(f"transform({matching}, r -> r.verdict)")
+        table = f"from_json({_text_literal(json.dumps(tests))}, '{_TESTS_TYPE}')"
+        branches = []
+        for (field, op), kind in kinds.items():
+            operand = "test.number" if op in NUMBER_OPERATORS else "test.text"
+            branches.append(f"WHEN {kind} THEN {self._test(field, op, operand)}")
+        passes = f"CASE test.kind {' '.join(branches)} END"
+        return F.expr(f"filter(_candidates, i -> forall({table}[i], test -> {passes}))")
+
+
+def _first_rules(table: DataFrame) -> list[Rule]:
+    return [Rule.of(*row) for row in table.orderBy("rule_no").take(PAGE_RULES)]
+
+
+def _cheapest_first(rule: Rule) -> list[Condition]:
+    return sorted(rule.conditions, key=lambda condition: condition.op == "regex")
 
 
 def _field_text(field: str, columns: Sequence[str]) -> Column:
@@ -193,11 +218,11 @@ def _field_text(field: str, columns: Sequence[str]) -> Column:
         return with_point(column) if field == "Amount" else F.col(column)
     # Entries read from files also offer their further columns. Title has become Notes by then.
     if column is None and field != "Title" and {"header", "cells"} <= set(columns):
-        return cell("header", "cells", field)
+        return cell("cells", position_of("header", field))
     return F.lit(None).cast("string")
 
 
-def _keyword_search(positions: dict[str, list[int]]) -> Callable[[str], Column]:
+def _keyword_search(positions: dict[str, list[int]]) -> Callable[[Column], Column]:
     """A function from a text column to the positions listed for the keywords in the text."""
 
     @F.arrow_udf("array<int>")
@@ -208,12 +233,13 @@ def _keyword_search(positions: dict[str, list[int]]) -> Callable[[str], Column]:
         for keyword, listed in positions.items():
             automaton.add_word(keyword, listed)
         automaton.make_automaton()
-        for texts in batches:
+        for batch in batches:
+            texts = batch.dictionary_encode()
             found = [
-                list({position for _, listed in automaton.iter(text or "") for position in listed})
-                for text in texts.to_pylist()
+                sorted({i for _, listed in automaton.iter(search_form(text)) for i in listed})
+                for text in texts.dictionary.to_numpy(zero_copy_only=False)
             ]
-            yield pa.array(found, pa.list_(pa.int32()))
+            yield pa.array(found, pa.list_(pa.int32())).take(texts.indices)
 
     return search
 
@@ -227,7 +253,3 @@ def _operand_literal(condition: Condition) -> str:
     if condition.op in NUMBER_OPERATORS:
         return f"{condition.number!r}D"
     return _text_literal(condition.text)
-
-
-def _verdict(rule: Rule) -> str:
-    return f"named_struct('rule_no', {rule.rule_no}L, 'category', {_text_literal(rule.category)})"

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import MONEY_TOTAL, total
+from kassebog.functions.evaluation import constant
 from kassebog.functions.text import keywords
-from kassebog.operators.skew import lookup
 from kassebog.rules.language import UNCATEGORIZED
-from kassebog.session import local_table, materialize
+from kassebog.session import local_table, materialize, materialize_and_sum
 
 
 def keyword_cover(expenses: DataFrame, max_keywords: int = 20) -> DataFrame:
@@ -24,32 +24,25 @@ def keyword_cover(expenses: DataFrame, max_keywords: int = 20) -> DataFrame:
     A keyword is a candidate if more than half of the expenses that hold it are uncategorised.
     """
     is_open = F.col("category") == UNCATEGORIZED
-    texts = materialize(
-        expenses.groupBy(keywords("notes").alias("keywords")).agg(
-            F.count("*").alias("n_all"),
-            F.count_if(is_open).alias("n_open"),
-            total("amount", is_open).alias("total"),
-        )
-    )
-    held = texts.withColumn("token", F.explode("keywords"))
-    candidates = materialize(
-        held.groupBy("token")
-        .agg((2 * F.sum("n_open") > F.sum("n_all")).alias("is_candidate"))
-        .where("is_candidate")
-        .select("token")
+    counted = expenses.groupBy(keywords("notes").alias("keywords")).agg(
+        F.count("*").alias("n_all"),
+        F.count_if(is_open).alias("n_open"),
+        total("amount", is_open).alias("total"),
     )
-    open_texts = held.where(F.col("n_open") > 0).drop("n_all")
-    covers = lookup(open_texts, candidates, "token", ["keywords"], "inner")
-
-    def best(uncovered: DataFrame) -> DataFrame:
-        gains = uncovered.groupBy("token").agg(
-            F.sum("n_open").alias("n_covered"), total("total").alias("total")
+    texts, n_left = materialize_and_sum(counted, F.col("n_open"))
+
+    def rank(is_left: Column) -> DataFrame:
+        held = texts.withColumn("is_left", is_left).withColumn("token", F.explode("keywords"))
+        gains = held.groupBy("token").agg(
+            F.sum(F.when(F.col("is_left"), F.col("n_open"))).alias("n_covered"),
+            total("total", F.col("is_left")).alias("total"),
+            (2 * F.sum("n_open") > F.sum("n_all")).alias("is_candidate"),
         )
-        return gains.orderBy(F.desc("n_covered"), "token")
+        useful = gains.where(F.col("is_candidate") & (F.col("n_covered") > 0))
+        return useful.drop("is_candidate").orderBy(F.desc("n_covered"), "token")
 
-    n_left = texts.agg(F.sum("n_open")).first()[0]
     rows = []
-    for number, pick in enumerate(_pick_greedily(covers, best, max_keywords), 1):
+    for number, pick in enumerate(_pick_greedily(rank, max_keywords), 1):
         n_left -= pick.n_covered
         rows.append((number, *pick, n_left))
     schema = f"round_no int, token string, n_covered bigint, total {MONEY_TOTAL}, n_left bigint"
@@ -64,13 +57,15 @@ def rules_from_labels(
     Each rule is the keyword that gets the most of the remaining rows right, among those that are
     right at least ``min_correct`` times and for ``min_percent`` of the rows that hold them.
     """
-    texts = labelled.groupBy(keywords("notes").alias("keywords"), "category").count()
+    texts = materialize(labelled.groupBy(keywords("notes").alias("keywords"), "category").count())
+    n_correct, n_matched = F.col("n_correct"), F.col("n_matched")
 
-    def best(remaining: DataFrame) -> DataFrame:
-        pairs = remaining.groupBy("token", "category").agg(F.sum("count").alias("n"))
-        n_correct, n_matched = F.col("n_correct"), F.col("n_matched")
+    def rank(is_left: Column) -> DataFrame:
+        held = texts.where(is_left).withColumn("token", F.explode("keywords"))
         return (
-            pairs.groupBy("token")
+            held.groupBy("token", "category")
+            .agg(F.sum("count").alias("n"))
+            .groupBy("token")
             .agg(
                 F.min(F.struct(-F.col("n"), "category"))["category"].alias("category"),
                 F.sum("n").alias("n_matched"),
@@ -80,26 +75,23 @@ def rules_from_labels(
             .orderBy(n_correct.desc(), n_matched, "token")
         )
 
-    picks = _pick_greedily(texts.withColumn("token", F.explode("keywords")), best, max_rules)
     return local_table(
         labelled.sparkSession,
-        [(number, *pick) for number, pick in enumerate(picks, 1)],
+        [(number, *pick) for number, pick in enumerate(_pick_greedily(rank, max_rules), 1)],
         "rule_no int, token string, category string, n_matched bigint, n_correct bigint",
     )
 
 
-def _pick_greedily(
-    held: DataFrame, rank: Callable[[DataFrame], DataFrame], max_picks: int
-) -> list[Row]:
-    """Take the best ``token`` by ``rank``, set aside the texts that hold it, and repeat.
+def _pick_greedily(rank: Callable[[Column], DataFrame], max_picks: int) -> list[Row]:
+    """Take the best ``token``, set aside the texts that hold it, and repeat.
 
-    ``held`` has one row per set of ``keywords`` and ``token`` in it.
+    ``rank`` orders the tokens, given the test of whether a set of ``keywords`` is still left.
     """
-    held = materialize(held)
     picks: list[Row] = []
-    remaining = held
-    while len(picks) < max_picks and (pick := rank(remaining).first()):
-        picks.append(pick)
-        taken = F.split(F.lit(" ".join(row.token for row in picks)), " ")
-        remaining = held.where(~F.arrays_overlap("keywords", taken))
+    while len(picks) < max_picks:
+        taken = constant([pick.token for pick in picks], "array<string>")
+        best = rank(~F.arrays_overlap("keywords", taken)).first()
+        if best is None:
+            break
+        picks.append(best)
     return picks

@@ -9,7 +9,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,9 +19,13 @@ from kassebog.errors import SettingsError
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def get_session(app_name: str = "kassebog") -> SparkSession:
-    """The session of the command line; master and sizing come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+def get_session() -> SparkSession:
+    """The running session, or a new one whose master and sizing come from ``spark-submit``."""
+    return SparkSession.getActiveSession() or (
+        SparkSession.builder.appName("kassebog")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +55,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_sum(rows: DataFrame, *sizes: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """The materialised rows, then the sum of each of ``sizes`` as found in the same pass.
+
+    A condition counts 1 where it holds.
+    """
+    observation = Observation()
+    sums = (F.zeroifnull(F.sum(size.cast("bigint"))).alias(f"n{i}") for i, size in enumerate(sizes))
+    stored = materialize(rows.observe(observation, *sums))
+    return stored, *(observation.get[f"n{i}"] for i in range(len(sizes)))
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a DataFrame that Spark can read without a Python worker."""
     columns = StructType.fromDDL(schema)
@@ -57,8 +73,10 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
 
 
-def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
+def concurrently(
+    spark: SparkSession, work: Callable, items: Sequence, at_once: int | None = None
+) -> list:
     """``work(item)`` for a few items, with their Spark jobs submitted side by side."""
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(at_once or len(items)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in started]

@@ -48,7 +48,8 @@ class Settings:
         if not isinstance(document, dict) or not isinstance(document.get("paths"), dict):
             raise SettingsError(f"{path} has no 'paths' section")
         base = Path(path).resolve().parent
-        paths = {name: _resolve(base, str(value)) for name, value in document["paths"].items() if value}
+        given = document["paths"].items()
+        paths = {name: _resolve(base, str(value)) for name, value in given if value}
         try:
             return cls(**paths, **(document.get("app") or {}))
         except TypeError as error:
@@ -65,7 +66,8 @@ class Settings:
         return Folders(*self.require("input_folder", "output_folder", "processed_folder"))
 
     def card_folders(self) -> Folders:
-        return Folders(*self.require("card_input_folder", "card_output_folder", "card_processed_folder"))
+        names = ("card_input_folder", "card_output_folder", "card_processed_folder")
+        return Folders(*self.require(*names))
 
 
 def _resolve(base: Path, path: str) -> str:

@@ -6,6 +6,7 @@ are kept in its sub-folder ``_replaced``. Inbox and archive must be on the same
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator
 
@@ -14,7 +15,7 @@ from pyarrow.fs import SubTreeFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassebog.sinks.files import escape_name
+from kassebog.functions.file_names import escape_name
 from kassebog.sources.deliveries import newest_per_name
 from kassebog.storage import Location, file_size, open_folder
 
@@ -56,16 +57,20 @@ def _move(
     inbox: SubTreeFileSystem, archive: SubTreeFileSystem, path: str, name: str, is_newest: bool
 ) -> tuple[str, int | None, str | None]:
     """Move one file. If it is gone already, an earlier attempt of this task has moved it."""
+
+    def move(source: str, destination: str) -> None:
+        if parent := posixpath.dirname(destination):
+            archive.create_dir(parent)
+        archive.base_fs.move(source, archive.base_path + destination)
+
     try:
         if file_size(inbox, path) is not None:
             aside = f"{REPLACED_FOLDER}/{uuid.uuid4().hex[:12]}-{name}"
-            is_taken = file_size(archive, name) is not None
-            if is_taken or not is_newest:
-                archive.create_dir(REPLACED_FOLDER)
-            if is_taken and is_newest:
-                archive.move(name, aside)
-            destination = name if is_newest else aside
-            inbox.base_fs.move(inbox.base_path + path, archive.base_path + destination)
-        return ("archive", file_size(archive, name), None) if is_newest else ("replaced", None, None)
+            if is_newest and file_size(archive, name) is not None:
+                move(archive.base_path + name, aside)
+            move(inbox.base_path + path, name if is_newest else aside)
+        if is_newest:
+            return "archive", file_size(archive, name), None
+        return "replaced", None, None
     except OSError as error:
         return "inbox", None, str(error)

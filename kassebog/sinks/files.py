@@ -7,34 +7,17 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from kassebog.storage import Location, file_size, open_folder
 
-# The characters that cannot stand in a stored file name, after the escape character itself.
-_ESCAPES = {char: f"%{ord(char):02X}" for char in "%/:\0"}
 
+def written_files(files: DataFrame, folder: str) -> DataFrame:
+    """Rows of ``path`` and ``content`` less their content, which is written below ``folder``.
 
-def escape_name(name: Column) -> Column:
-    """A name made fit for a file system; ordinary names stay as they are."""
-    for char, escape in _ESCAPES.items():
-        name = F.replace(name, F.lit(char), F.lit(escape))
-    return name
-
-
-def unescape_name(name: Column) -> Column:
-    """The inverse of ``escape_name``."""
-    for char, escape in reversed(_ESCAPES.items()):
-        name = F.replace(name, F.lit(escape), F.lit(char))
-    return name
-
-
-def write_files(files: DataFrame, folder: str) -> None:
-    """Write rows of ``path`` and ``content`` below ``folder``, each from the task that holds it.
-
-    A file appears under its name only when it is complete, and one that is already there is left
-    alone. So a task can be retried, and a job run again, without harm.
+    The files are written when the result is computed, each by the task that holds it. A file
+    appears under its name only when it is complete, and one that is already there is left alone.
+    So a task can be retried, and a job run again, without harm.
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
@@ -44,7 +27,7 @@ def write_files(files: DataFrame, folder: str) -> None:
         target = open_folder(uri)
         parents = {""}
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 if file_size(target, path) is not None:
                     continue
                 parent = posixpath.dirname(path)
@@ -53,8 +36,8 @@ def write_files(files: DataFrame, folder: str) -> None:
                     parents.add(parent)
                 unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}")
                 with target.open_output_stream(unfinished) as stream:
-                    stream.write(content)
+                    stream.write(content.as_buffer())
                 target.move(unfinished, path)
-            yield batch.select(["path"])
+            yield batch.drop_columns("content")
 
-    files.select("path", "content").mapInArrow(write, "path string").count()
+    return files.mapInArrow(write, files.drop("content").schema)

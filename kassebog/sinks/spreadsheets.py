@@ -10,8 +10,7 @@ from kassebog.functions.file_names import entry_file_name
 from kassebog.functions.text import BYTE_ORDER_MARK, decode_utf8
 from kassebog.operators.cards import booking_date
 from kassebog.operators.skew import block_of
-from kassebog.session import materialize
-from kassebog.sinks.files import write_files
+from kassebog.sinks.files import written_files
 from kassebog.sinks.store import Run, Store, Table
 from kassebog.sources.deliveries import DELIVERY, is_ok
 from kassebog.sources.inbox import read_listed
@@ -34,8 +33,8 @@ SHEETS = Table(
 )
 
 
-def write_sheets(ledger: DataFrame, run: Run) -> DataFrame:
-    """Write one CSV output per kind and statement into the run's folder, and describe the files.
+def written_sheets(ledger: DataFrame, run: Run) -> DataFrame:
+    """The rows of ``SHEETS``. Storing them writes one CSV output per kind and statement.
 
     Records are in ``row_no`` order. The output of a long statement is a series of files, one per
     block of rows, each small enough for one task and for a spreadsheet; ``rows_before`` says where
@@ -47,24 +46,21 @@ def write_sheets(ledger: DataFrame, run: Run) -> DataFrame:
     header = BYTE_ORDER_MARK + csv.format_header(LEDGER_HEADERS.values())
     # The hash tells outputs apart; the statement's name is there for the reader.
     readable_name = F.regexp_replace(F.left("file_name", F.lit(48)), r"[^\p{L}\p{N}-]+", "_")
-    path = F.format_string(
-        f"csv/{run.run_id}/%s-%s-%016x-%06d.csv", "kind", readable_name, F.xxhash64(*output), "block"
-    )
-    files = materialize(
+    layout = f"csv/{run.run_id}/%s-%s-%016x-%06d.csv"
+    path = F.format_string(layout, "kind", readable_name, F.xxhash64(*output), "block")
+    files = (
         ledger.groupBy(*output, block_of("row_no").alias("block"))
         .agg(_content(header, "row_no", line).alias("content"), F.count("*").alias("n_rows"))
-        .withColumn("path", path)
+        .withColumns({"path": path, "n_bytes": F.length("content").cast("bigint")})
     )
-    write_files(files, run.store.root)
     so_far = F.sum("n_rows").over(Window.partitionBy(*output).orderBy("block"))
-    sheets = files.withColumn("n_bytes", F.length("content").cast("bigint")).drop("content")
-    return sheets.withColumn("rows_before", so_far - F.col("n_rows"))
+    return written_files(files, run.store.root).withColumn("rows_before", so_far - F.col("n_rows"))
 
 
 def export_ledger(ledger: DataFrame, store: Store) -> DataFrame:
     """Replace the folder's export with this ledger; returns the rows written per file."""
     with store.run("export") as run:
-        return run.replace(SHEETS, write_sheets(ledger, run))
+        return run.replace(SHEETS, written_sheets(ledger, run))
 
 
 def read_sheets(store: Store) -> DataFrame:
@@ -92,14 +88,15 @@ def entry_files(card_blocks: DataFrame) -> DataFrame:
     """
 
     def line(bought: Column) -> Column:
-        return csv.format_record([booking_date(bought["day_month"]), bought["title"], bought["amount"]])
+        values = (booking_date(bought["day_month"]), bought["title"], bought["amount"])
+        return csv.format_record(values)
 
     lines = F.array_join(F.transform("purchases", line), "")
     return (
         card_blocks.where(is_ok())
         .groupBy(*DELIVERY)
         .agg(_content(csv.format_header(ENTRY_FILE_HEADERS), "block", lines).alias("content"))
-        .withColumn("file_name", entry_file_name("file_name"))
+        .withColumn("file_name", entry_file_name(F.col("file_name")))
     )
 
 

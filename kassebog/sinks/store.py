@@ -13,9 +13,10 @@ to a folder.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,19 +26,27 @@ from kassebog.errors import ConcurrentRunError
 from kassebog.session import local_table
 from kassebog.storage import Location
 
+# A table whose parts are merged on reading is rewritten as one part when it has this many.
+MAX_PARTS = 64
+
 _FULL = ".full"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's layout. With a ``key``, a later run's row replaces an earlier one's."""
+    """A table's layout, and what becomes of the rows that several runs add.
+
+    They all stay, unless the table has a ``key``, by which a later run's row replaces an earlier
+    one's, or a function to ``combine`` them.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
     partition_by: tuple[str, ...] = ()
 
-    @property
+    @cached_property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
@@ -48,9 +57,11 @@ class Run:
 
     store: Store
     run_id: str
+    extended: list[Table] = field(default_factory=list)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append rows, or upsert them if the table has a key. Returns them as written."""
+        """Append, upsert or combine rows, as the table says. Returns them as written."""
+        self.extended.append(table)
         return self._write(table, rows, self.run_id)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -87,26 +98,22 @@ class Store:
         if self.run_ids() != earlier:
             raise ConcurrentRunError(f"another job has written to {self.root}; run this one again")
         Location(self.spark, f"{self.root}/_committed/{run.run_id}").touch()
+        for table in run.extended:
+            if (table.key or table.combine) and len(self._parts(table)) >= MAX_PARTS:
+                self.replace(table, self.read(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, in a run of their own. Returns them as written."""
         with self.run() as run:
             return run.replace(table, rows)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one part, so that readers need not visit its earlier runs."""
-        self.replace(table, self.read(table))
-
     def read(self, table: Table, run_ids: Sequence[str] | None = None) -> DataFrame:
         """The table as the committed runs, or just ``run_ids``, have left it."""
-        visible = set(self.run_ids() if run_ids is None else run_ids)
-        parts: list[str] = []
-        for name in Location(self.spark, f"{self.root}/{table.name}").names():
-            part = name.removeprefix("run=")
-            if part.removesuffix(_FULL) in visible:
-                parts = [part] if part.endswith(_FULL) else [*parts, part]
-        if not table.key or len(parts) < 2:
+        parts = self._parts(table, run_ids)
+        if len(parts) < 2 or not (table.key or table.combine):
             return self.read_parts(table, parts)
+        if table.combine:
+            return table.combine(self.read_parts(table, parts))
         # The first part is usually the bulk of the table, so only the later ones are ranked.
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("run"))
         changes = self._scan(table, parts[1:])
@@ -120,6 +127,18 @@ class Store:
             return local_table(self.spark, [], table.schema)
         return self._scan(table, parts).select(*table.columns)
 
+    def _parts(self, table: Table, run_ids: Sequence[str] | None = None) -> list[str]:
+        """A table's committed parts, oldest first, from the last one that replaced the rest."""
+        visible = set(self.run_ids() if run_ids is None else run_ids)
+        parts: list[str] = []
+        for name in Location(self.spark, f"{self.root}/{table.name}").names():
+            part = name.removeprefix("run=")
+            if part.removesuffix(_FULL) in visible:
+                if part.endswith(_FULL):
+                    parts.clear()
+                parts.append(part)
+        return parts
+
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         folder = f"{self.root}/{table.name}"
         reader = self.spark.read.schema(f"{table.schema}, run string").option("basePath", folder)

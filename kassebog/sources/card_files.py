@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassebog.functions.card_lines import parse_line
@@ -22,27 +22,32 @@ from kassebog.sources.deliveries import (
 _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|[\r\n])?+"
 
 
-def card_text_lines(deliveries: DataFrame) -> DataFrame:
-    """The lines of the good card statements that hold more than white space, with ``line_no``."""
-    lines = read_by_size(deliveries, _text_blocks).select(
-        *DELIVERY, "lines_before", F.posexplode_outer("lines").alias("index", "line_text")
-    )
+def text_blocks(deliveries: DataFrame) -> DataFrame:
+    """Read and judge card statements: blocks of raw ``lines``, with the ``lines_before`` them.
+
+    A '.txt' file fails only if it is 'unreadable' or its 'encoding' is not UTF-8. Every file has
+    at least one block; those of failed, ignored and empty files have no lines.
+    """
+    return read_by_size(deliveries, _text_blocks)
+
+
+def text_lines(blocks: DataFrame) -> DataFrame:
+    """The lines of text blocks that hold more than white space, with their ``line_no``."""
+    lines = blocks.select("*", F.posexplode_outer("lines").alias("index", "line_text"))
     return lines.where(strip("line_text") != "").select(
         *DELIVERY, (F.col("lines_before") + F.col("index") + 1).alias("line_no"), "line_text"
     )
 
 
 def card_blocks(deliveries: DataFrame, run_year: int) -> DataFrame:
-    """Read, judge and pair card statements; see ``pair_blocks``.
+    """Read and judge card statements as in ``text_blocks``, and pair them as in ``pair_blocks``."""
 
-    A '.txt' file fails only if it is 'unreadable' or its 'encoding' is not UTF-8. Every file has
-    at least one block; those of failed, ignored and empty files have no purchases.
-    """
+    def parse(text: Column, index: Column) -> Column:
+        return parse_line(F.col("lines_before") + index + 1, text)
 
     def read(files: DataFrame, whole: bool) -> DataFrame:
-        parsed = F.transform("lines", lambda text, i: parse_line(F.col("lines_before") + i + 1, text))
-        blocks = _text_blocks(files, whole).withColumn("lines", parsed).drop("lines_before")
-        return pair_blocks(blocks, "file_id", run_year, whole)
+        blocks = _text_blocks(files, whole).withColumn("lines", F.transform("lines", parse))
+        return pair_blocks(blocks.drop("lines_before"), "file_id", run_year, whole)
 
     return read_by_size(deliveries, read)
 
@@ -53,7 +58,6 @@ def card_outcomes(blocks: DataFrame) -> DataFrame:
 
 
 def _text_blocks(files: DataFrame, whole: bool) -> DataFrame:
-    """Blocks with their raw ``lines`` and the number of ``lines_before`` them."""
     texts = files.withColumn("text", decode_utf8(F.col("content")))
     judged = with_status(texts, CARD_SUFFIX, decoding_problem())
     kept = (*DELIVERY, "status", "reason")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassebog.functions import semicolon_csv as csv
-from kassebog.functions.amounts import parse_amount
-from kassebog.functions.dates import rules_out_day_first
+from kassebog.functions.evaluation import let
 from kassebog.functions.file_names import ACCOUNT_SUFFIX
 from kassebog.functions.text import decode_utf8, decode_windows_1252, or_empty
 from kassebog.operators import skew
@@ -23,105 +23,112 @@ from kassebog.sources.deliveries import (
     with_status,
 )
 
-# The headers of an account statement and of a file of labelled expenses, by column name. A
-# statement must have the first three; a label file must have all.
-STATEMENT_HEADERS = {
-    "booking_date": "Booking date",
-    "amount": "Amount",
-    "title": "Title",
-    "person": "Person",
-    "entry_type": "Type",
-    "sender": "Sender",
-    "recipient": "Recipient",
-    "balance": "Balance",
-    "currency": "Currency",
-}
-REQUIRED_STATEMENT_HEADERS = tuple(STATEMENT_HEADERS.values())[:3]
-LABEL_HEADERS = {
-    "notes": "Notes",
-    "person": "Person",
-    "amount": "Amount",
-    "month_text": "Month",
-    "year_text": "Year",
-    "category": "Category",
-}
-
-
-def statement_blocks(deliveries: DataFrame) -> DataFrame:
-    """Read and judge account statements.
-
-    A '.csv' file fails for the first reason that applies: 'unreadable', 'encoding', 'malformed'
-    (an unclosed quote or an overlong record), 'columns', or 'amounts' (records, but no readable
-    amount). ``month_first`` says how the file's ambiguous dates are to be read.
+
+@dataclass(frozen=True)
+class CsvFormat:
+    """A kind of file: its suffix, its encoding, and its headers by the names of their columns."""
+
+    suffix: str
+    decode: Callable[[Column], Column]
+    required: dict[str, str]
+    optional: dict[str, str]
+
+    @property
+    def headers(self) -> dict[str, str]:
+        return self.required | self.optional
+
+
+# The headers of an account statement and of a file of labelled expenses.
+STATEMENTS = CsvFormat(
+    suffix=ACCOUNT_SUFFIX,
+    decode=decode_utf8,
+    required={"booking_date": "Booking date", "amount": "Amount", "title": "Title"},
+    optional={
+        "person": "Person",
+        "entry_type": "Type",
+        "sender": "Sender",
+        "recipient": "Recipient",
+        "balance": "Balance",
+        "currency": "Currency",
+    },
+)
+LABELS = CsvFormat(
+    suffix="",
+    decode=decode_windows_1252,
+    required={
+        "notes": "Notes",
+        "person": "Person",
+        "amount": "Amount",
+        "month_text": "Month",
+        "year_text": "Year",
+        "category": "Category",
+    },
+    optional={},
+)
+
+
+def csv_blocks(
+    deliveries: DataFrame,
+    form: CsvFormat,
+    facts: Mapping[str, Column] | None = None,
+    further_reasons: Sequence[Column] = (),
+) -> DataFrame:
+    """Read and judge files: blocks with their file's ``header`` and their own ``records``.
+
+    A file with the right suffix fails for the first reason that applies: 'unreadable', 'encoding',
+    'malformed' (an unclosed quote or an overlong record), 'columns' (a required header is missing)
+    or one of ``further_reasons``. Each of ``facts`` is a test of one block; it becomes a column
+    that says whether any block of the file passes.
     """
+    facts = facts or {}
+    missing = F.array_except(F.lit(list(form.required.values())), "header")
+    misshapen = F.when(F.col("malformed"), "malformed").when(F.size(missing) > 0, "columns")
+    reason = F.coalesce("undecoded", misshapen, *further_reasons)
 
     def read(files: DataFrame, whole: bool) -> DataFrame:
-        facts = {
-            "has_records": F.size("records") > 0,
-            "has_amount": F.exists(_column("Amount"), lambda text: parse_amount(text).isNotNull()),
-            "month_first": F.exists(_column("Booking date"), rules_out_day_first),
-        }
-        blocks = _csv_blocks(files, decode_utf8, whole).withColumns(facts)
-        reason = F.coalesce(
-            _csv_problem(REQUIRED_STATEMENT_HEADERS),
-            F.when(F.col("has_records") & ~F.col("has_amount"), "amounts"),
-        )
-        judged = with_status(true_of_file(blocks, ["malformed", *facts], whole), ACCOUNT_SUFFIX, reason)
-        return judged.drop("undecoded", "malformed", "has_records", "has_amount")
+        blocks = _cut(files, form.decode, whole).withColumns(facts)
+        informed = true_of_file(blocks, ["malformed", *facts], whole)
+        return with_status(informed, form.suffix, reason).drop("undecoded", "malformed")
 
     return read_by_size(deliveries, read)
 
 
-def statement_records(blocks: DataFrame, keep: Column | None = None) -> DataFrame:
-    """One row of text cells per record of the good statements, or of those to ``keep``.
+def csv_records(blocks: DataFrame, form: CsvFormat) -> DataFrame:
+    """One row of text cells per record of the good files, with its ``row_no`` from 1.
 
     ``header`` and ``cells`` hold all columns of the record, for rules that name further ones.
     """
-    return _records(blocks, STATEMENT_HEADERS, is_ok() if keep is None else keep)
-
-
-def with_entry_counts(blocks: DataFrame) -> DataFrame:
-    """Add each statement block's ``n_records``, ``n_income`` and ``n_expenses``."""
-    valued = blocks.withColumn("_values", F.transform(_column("Amount"), lambda t: parse_amount(t)))
-    return valued.withColumns(
-        {
-            "n_records": F.size("_values"),
-            "n_income": F.size(F.filter("_values", lambda value: value > 0)),
-            "n_expenses": F.size(F.filter("_values", lambda value: value < 0)),
-        }
-    ).drop("_values")
-
-
-def statement_outcomes(blocks: DataFrame) -> DataFrame:
-    """One row per statement: its verdict and, if it is good, its records and entries per kind."""
-    counts = {name: F.col(name) for name in ("n_records", "n_income", "n_expenses")}
-    outcomes = file_outcomes(with_entry_counts(blocks), **counts)
-    return outcomes.withColumn("n_entries", F.col("n_income") + F.col("n_expenses"))
+    positions = {column: csv.position_of("header", name) for column, name in form.headers.items()}
+    records = F.posexplode(F.when(is_ok(), F.col("records"))).alias("index", "cells")
+    return (
+        blocks.withColumns(positions)
+        .select("*", records)
+        .withColumns({column: csv.cell("cells", F.col(column)) for column in positions})
+        .withColumn("row_no", F.col("rows_before") + F.col("index") + 1)
+        .drop("records", "block", "rows_before", "index", "status", "reason")
+    )
 
 
-def label_blocks(deliveries: DataFrame) -> DataFrame:
-    """Read and judge Windows-1252 files of labelled expenses, whatever their names."""
+def csv_outcomes(blocks: DataFrame) -> DataFrame:
+    """One row per file: its verdict and, if it is good, its number of records."""
+    return file_outcomes(blocks, n_records=F.size("records"))
 
-    def read(files: DataFrame, whole: bool) -> DataFrame:
-        blocks = true_of_file(_csv_blocks(files, decode_windows_1252, whole), ["malformed"], whole)
-        judged = with_status(blocks, "", _csv_problem(tuple(LABEL_HEADERS.values())))
-        return judged.drop("undecoded", "malformed")
 
-    return read_by_size(deliveries, read)
+def label_records(blocks: DataFrame) -> DataFrame:
+    """The six cells of each record in the good label files, after ``file_id`` and ``row_no``."""
+    return csv_records(blocks, LABELS).select("file_id", "row_no", *LABELS.headers)
 
 
-def label_records(blocks: DataFrame) -> DataFrame:
-    """One row of text cells per record of the good label files."""
-    return _records(blocks, LABEL_HEADERS, is_ok()).select("file_id", "row_no", *LABEL_HEADERS)
+def cells_under(name: str) -> Column:
+    """The cells of a block's records under one header."""
 
+    def cells_at(position: Column) -> Column:
+        return F.transform("records", lambda cells: csv.cell(cells, position))
 
-def label_outcomes(blocks: DataFrame) -> DataFrame:
-    """One row per label file: its verdict and, if it is good, its number of records."""
-    return file_outcomes(blocks, n_records=F.size("records"))
+    return let(csv.position_of("header", name), cells_at)
 
 
-def _csv_blocks(files: DataFrame, decode: Callable[[Column], Column], whole: bool) -> DataFrame:
-    """Blocks with their file's ``header``, their ``records`` and the row number before them."""
+def _cut(files: DataFrame, decode: Callable[[Column], Column], whole: bool) -> DataFrame:
     texts = files.withColumn("text", decode(F.col("content"))).select(
         *DELIVERY,
         decoding_problem().alias("undecoded"),
@@ -139,34 +146,13 @@ def _csv_blocks(files: DataFrame, decode: Callable[[Column], Column], whole: boo
         )
     # The first record of a file's first block is its header.
     body = F.slice("raw", F.when(F.col("block") == 0, 2).otherwise(1), F.size("raw"))
+    values = {"header": csv.fields(F.col("header")), "records": F.transform(body, csv.fields)}
     is_overlong = F.exists("records", lambda cells: F.size(cells) > F.size("header"))
     ends_in_quote = csv.has_open_quote(or_empty(F.try_element_at("raw", F.lit(-1))))
     rows_before = F.greatest(F.col("block").cast("bigint") * skew.BLOCK_ROWS - 1, F.lit(0))
     return (
         pieces.withColumn("raw", csv.records("text"))
-        .withColumns({"header": csv.fields(F.col("header")), "records": F.transform(body, csv.fields)})
+        .withColumns(values)
         .withColumns({"malformed": is_overlong | ends_in_quote, "rows_before": rows_before})
         .drop("text", "raw")
     )
-
-
-def _csv_problem(required: Sequence[str]) -> Column:
-    missing = F.array_except(F.lit(list(required)), "header")
-    return F.coalesce(
-        "undecoded", F.when(F.col("malformed"), "malformed").when(F.size(missing) > 0, "columns")
-    )
-
-
-def _column(name: str) -> Column:
-    """The cells of a block under one header."""
-    return F.transform("records", lambda cells: csv.cell("header", cells, name))
-
-
-def _records(blocks: DataFrame, headers: Mapping[str, str], keep: Column) -> DataFrame:
-    rows = blocks.select("*", F.posexplode(F.when(keep, F.col("records"))).alias("index", "cells"))
-    return rows.withColumns(
-        {
-            "row_no": F.col("rows_before") + F.col("index") + 1,
-            **{column: csv.cell("header", "cells", name) for column, name in headers.items()},
-        }
-    ).drop("records", "block", "rows_before", "index", "status", "reason")

@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kassebog.functions.evaluation import pinned
+
 DELIVERY = ("file_id", "file_name", "arrived_at")
 OK, FAILED, IGNORED = "ok", "failed", "ignored"
 
@@ -29,20 +31,21 @@ def read_by_size(deliveries: DataFrame, read: Callable[[DataFrame, bool], DataFr
     is_large = F.coalesce(size, F.lit(0)) > WHOLE_FILE_BYTES
     if deliveries.isStreaming or deliveries.where(is_large).isEmpty():
         return read(deliveries, True)
-    return read(deliveries.where(~is_large), True).unionByName(read(deliveries.where(is_large), False))
+    ordinary, large = deliveries.where(~is_large), deliveries.where(is_large)
+    return read(ordinary, True).unionByName(read(large, False))
 
 
 def true_of_file(blocks: DataFrame, facts: Sequence[str], whole: bool) -> DataFrame:
     """Make each boolean column in ``facts`` true on all blocks of a file if it is true on one."""
     if whole:
         return blocks
-    whole_file = Window.partitionBy("file_id")
-    shared = blocks.select("file_id", "block", *(F.bool_or(f).over(whole_file).alias(f) for f in facts))
+    anywhere = (F.bool_or(fact).over(Window.partitionBy("file_id")).alias(fact) for fact in facts)
+    shared = blocks.select("file_id", "block", *anywhere)
     return blocks.drop(*facts).join(shared, ["file_id", "block"], "left")
 
 
 def with_status(blocks: DataFrame, suffix: str, reason: Column) -> DataFrame:
-    """Add ``status`` and ``reason``: a file is ignored without the suffix, failed with a reason."""
+    """Add ``status`` and ``reason``: 'ignored' without the suffix, 'failed' with a reason."""
     is_wanted = F.col("file_name").endswith(suffix)
     status = F.when(~is_wanted, IGNORED).when(F.col("reason").isNull(), OK).otherwise(FAILED)
     return blocks.withColumn("reason", F.when(is_wanted, reason)).withColumn("status", status)
@@ -63,6 +66,13 @@ def file_outcomes(blocks: DataFrame, **counts: Column) -> DataFrame:
     return counted.groupBy(*DELIVERY, "status", "reason").agg(*(F.sum(n).alias(n) for n in counts))
 
 
+def failed_files(blocks: DataFrame) -> DataFrame:
+    """The files that are set aside, with the ``reason``."""
+    is_failed = (F.col("block") == 0) & (F.col("status") == FAILED)
+    reason = pinned(F.when(is_failed, F.col("reason"))).alias("reason")
+    return blocks.select(*DELIVERY, reason).where(F.col("reason").isNotNull())
+
+
 def newest_per_name(deliveries: DataFrame) -> DataFrame:
     """The delivery that stands for each name: the latest to arrive, then the highest id."""
     newest = F.max(F.struct("arrived_at", "file_id")).alias("newest")

@@ -13,17 +13,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassebog.sinks.files import escape_name, unescape_name, write_files
+from kassebog.functions.file_names import base_name, escape_name, unescape_name
+from kassebog.session import materialize_and_sum
+from kassebog.sinks.files import written_files
 from kassebog.storage import Location, open_folder
 
 # A larger file does not fit into one Spark value; it fails as 'unreadable'.
 MAX_FILE_BYTES = 1 << 30
+# A delivery's sub-folder follows from its id, so delivering it again finds the earlier copy.
+SUB_FOLDERS = 256
 
 _STAMPED_NAME = r"(?s)^(-?[0-9]{1,19})_(-?[0-9]{1,18})__(.*)"
 _FOUND = "path string, is_folder boolean, n_bytes bigint, modified bigint"
@@ -38,44 +43,42 @@ def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """
     uri = Location(spark, inbox).uri
 
-    def opening_folders(recursive: bool):
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            folder = open_folder(uri)
-            for batch in batches:
-                is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-                yield batch.filter(~is_folder)
-                for path in batch.filter(is_folder)["path"].to_pylist():
-                    found = [
-                        {
-                            "path": info.path,
-                            "is_folder": not info.is_file,
-                            "n_bytes": info.size,
-                            "modified": (info.mtime_ns or 0) // 1_000_000,
-                        }
-                        for info in folder.get_file_info(FileSelector(path, True, recursive))
-                    ]
-                    yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-        return open_folders
-
-    is_visible = ~F.col("path").rlike(r"(^|/)\.")
+    def open_folders(batches: Iterator[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
+        folder = open_folder(uri)
+        for batch in batches:
+            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+            yield batch.filter(~is_folder)
+            for path in batch.filter(is_folder)["path"].to_pylist():
+                inside = FileSelector(path, allow_not_found=True, recursive=deep)
+                found = [_describe(info) for info in folder.get_file_info(inside)]
+                yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    # Spark makes no guess at the size of this source, so it never takes a listing for small.
+    top = spark.createDataFrame(spark.sparkContext.parallelize([("", True, 0, 0)], 1), _FOUND)
     found = (
-        spark.createDataFrame([("", True, None, None)], _FOUND)
-        .coalesce(1)
-        .mapInArrow(opening_folders(recursive=False), _FOUND)
+        top.mapInArrow(partial(open_folders, deep=False), _FOUND)
         .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(opening_folders(recursive=True), _FOUND)
-        .where(is_visible & ~F.col("is_folder"))
+        .mapInArrow(partial(open_folders, deep=True), _FOUND)
+        .where(~F.col("is_folder") & ~F.col("path").rlike(r"(^|/)\."))
     )
     return identify(found.withColumn("modified", F.timestamp_millis("modified")))
 
 
+def _describe(info: FileInfo) -> dict:
+    return {
+        "path": info.path,
+        "is_folder": not info.is_file,
+        "n_bytes": info.size,
+        "modified": (info.mtime_ns or 0) // 1_000_000,
+    }
+
+
 def identify(files: DataFrame) -> DataFrame:
     """A listing from rows of ``path`` (within the inbox), ``n_bytes`` and ``modified``.
 
     A listing has ``path``, ``n_bytes``, ``file_id``, ``file_name`` and ``arrived_at``.
     """
-    name = F.substring_index("path", "/", -1)
+    name = base_name(F.col("path"))
     file_id, arrival, rest = (F.regexp_extract(name, _STAMPED_NAME, n) for n in (1, 2, 3))
     stamped_id = F.when(file_id != "", file_id.try_cast("bigint"))
     own_id = F.shiftrightunsigned(F.xxhash64("path", "n_bytes", "modified"), 1)
@@ -90,7 +93,7 @@ def identify(files: DataFrame) -> DataFrame:
 
 
 def read_listed(listing: DataFrame, inbox: str) -> DataFrame:
-    """The files of a materialised listing as deliveries; ``content`` is null if unreadable."""
+    """The listed files as deliveries, read in tasks; ``content`` is null if unreadable."""
     spark = listing.sparkSession
     uri = Location(spark, inbox).uri
 
@@ -110,19 +113,22 @@ def read_listed(listing: DataFrame, inbox: str) -> DataFrame:
         for paths in batches:
             yield pa.array([content(path) for path in paths.to_pylist()], pa.binary())
 
-    weight = listing.agg(F.sum(F.col("n_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    listing, weight = materialize_and_sum(listing, F.col("n_bytes") + _OPENING_COST_BYTES)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(weight / _TASK_BYTES))
     readable_path = F.when(F.col("n_bytes") <= MAX_FILE_BYTES, F.col("path"))
     return listing.repartition(tasks, "path").withColumn("content", read(readable_path))
 
 
-def deliver(deliveries: DataFrame, inbox: str, sub_folders: int = 16) -> None:
-    """Put deliveries into an inbox as files that keep their ``file_id`` and ``arrived_at``."""
+def deliver(deliveries: DataFrame, inbox: str) -> int:
+    """Put deliveries into an inbox as files that keep their ``file_id`` and ``arrived_at``.
+
+    They are scattered over sub-folders. Returns their number.
+    """
     path = F.format_string(
-        "%02d/%d_%d__%s",
-        F.pmod(F.xxhash64("file_id"), F.lit(sub_folders)),
+        "%03d/%d_%d__%s",
+        F.pmod(F.xxhash64("file_id"), F.lit(SUB_FOLDERS)),
         "file_id",
         F.unix_micros("arrived_at"),
         escape_name(F.col("file_name")),
     )
-    write_files(deliveries.select(path.alias("path"), "content"), inbox)
+    return written_files(deliveries.select(path.alias("path"), "content"), inbox).count()

@@ -40,8 +40,8 @@ def rule_table(rule_files: DataFrame) -> DataFrame:
         rule = pa.struct([("category", pa.string()), ("conditions", pa.list_(condition))])
         return pa.array([_parse_rules(text) for text in contents.to_pylist()], pa.list_(rule))
 
-    rules = rule_files.select("file_name", F.posexplode_outer(parse("content")).alias("index", "rule"))
-    return rules.select(
+    rules = F.posexplode_outer(parse("content")).alias("index", "rule")
+    return rule_files.select("file_name", rules).select(
         F.col("file_name").alias("ruleset"),
         F.coalesce(F.col("index") + 1, F.lit(0)).cast("bigint").alias("rule_no"),
         "rule.*",
@@ -49,7 +49,7 @@ def rule_table(rule_files: DataFrame) -> DataFrame:
 
 
 def condition_rows(rules: DataFrame) -> DataFrame:
-    """The result of ``rule_table`` with one row per condition, each 'ok', 'faulty' or 'rejected'."""
+    """A ``rule_table`` with one row per condition, each 'ok', 'faulty' or 'rejected'."""
     is_rejected = F.col("rule_no") == 0
     is_complete = F.concat(*(F.col("condition")[name] for name in CONDITION_KEYS)).isNotNull()
     is_faulty = F.col("conditions").isNull() | (F.col("index").isNotNull() & ~is_complete)
@@ -69,8 +69,8 @@ def load_rules(spark: SparkSession, path: str, ruleset: str = "current") -> Rule
         raise RuleListError(f"no rule list at {path}")
     if not path.endswith((".yaml", ".yml")):
         return RuleList.named(spark.read.schema(RULE_SCHEMA).parquet(path), ruleset)
-    files = spark.read.format("binaryFile").load(path)
-    texts = files.select(F.col("path").alias("file_name"), decode_utf8(F.col("content")).alias("content"))
+    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
+    texts = files.withColumn("content", decode_utf8(F.col("content")))
     return RuleList(materialize(rule_table(texts).where(F.col("rule_no") > 0)))
 
 

@@ -13,9 +13,8 @@ CONDITIONS_TYPE = "array<struct<column_name: string, op: string, operand: string
 RULE_SCHEMA = f"ruleset string, rule_no bigint, category string, conditions {CONDITIONS_TYPE}"
 CARD_LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line_text string"
 
-# Parquet is read one row group per task. Below this many bytes per core, a table may have fewer
-# row groups than there are cores.
-_BYTES_PER_CORE = 64 << 20
+# Spark does not cut a table into smaller pieces than this, however many cores are idle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class _Layout(NamedTuple):
@@ -55,9 +54,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for work that is heavy per row: shuffled only if too small to occupy all cores."""
-    rows = read_table(spark, data_dir, name)
+    """A table for work that is heavy per row; see ``spread``."""
+    return spread(read_table(spark, data_dir, name), data_dir, name)
+
+
+def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Rows of a table, shuffled only if the table is too small to occupy all cores as it lies."""
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(data_dir, name)).size() >= cores * _BYTES_PER_CORE:
+    if Location(spark, table_path(data_dir, name)).size() >= cores * _SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, *_TABLES[name].spread_by)

@@ -45,7 +45,8 @@ def pair_lines(lines: DataFrame, output: str, until_drained: bool = False) -> St
             .join(changed.select("file_name").distinct(), "file_name", "left_semi")
             .join(changed, list(_OUTLINES.key), "left_anti")
         )
-        inside = blocks.select("file_name", F.explode(purchases_in("lines", no_line())).alias("bought"))
+        bought = F.explode(purchases_in("lines", no_line()))
+        inside = blocks.select("file_name", bought.alias("bought"))
         at_the_end = (
             with_neighbours(changed.unionByName(unchanged), "file_name")
             .where(is_waiting(F.col("last")) & F.col("after").isNotNull())
@@ -53,4 +54,5 @@ def pair_lines(lines: DataFrame, output: str, until_drained: bool = False) -> St
         )
         run.add(PAIRED, inside.union(at_the_end).select("file_name", "bought.*"))
 
-    return start_runs(blocks_of_lines(lines, pairing_only=True), output, write, until_drained, "update")
+    touched_blocks = blocks_of_lines(lines, pairing_only=True)
+    return start_runs(touched_blocks, output, write, until_drained, "update")

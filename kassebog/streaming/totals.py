@@ -1,4 +1,4 @@
-"""Running totals over streams of deliveries. A late file updates its totals however old they are."""
+"""Running totals over streams of deliveries. A late file updates its totals, however old."""
 
 from __future__ import annotations
 
@@ -8,15 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kassebog.functions.dates import utc_date
 from kassebog.operators.budget import totals_by
-from kassebog.operators.overlaps import BOOKING, bookings_per_delivery, merge_bookings
-from kassebog.plans.account_job import statement_entries
+from kassebog.operators.overlaps import bookings_per_delivery, merge_bookings
 from kassebog.plans.inbox_job import ACCOUNT, CARD
 from kassebog.rules.matching import RuleList
-from kassebog.session import materialize
 from kassebog.sinks.store import Run, Table
 from kassebog.sources.card_files import card_blocks
-from kassebog.sources.csv_files import statement_blocks, with_entry_counts
 from kassebog.sources.deliveries import FAILED, IGNORED, OK, is_ok
+from kassebog.sources.statements import statement_blocks, statement_entries, with_entry_counts
 from kassebog.streaming.runner import start_runs
 
 MONTHLY_TOTALS = Table(
@@ -35,7 +33,7 @@ BOOKINGS = Table(
     "bookings",
     "person string, booked_on date, kind string, amount_dkk string, notes string, "
     "n_bookings bigint, n_files bigint, first_arrived timestamp",
-    key=BOOKING,
+    combine=merge_bookings,
 )
 
 
@@ -60,9 +58,10 @@ def track_arrivals(
             F.when(is_ok(), n_entries).otherwise(0).alias("n_entries"),
         )
 
-    files = counted(
-        with_entry_counts(statement_blocks(statements)), ACCOUNT, F.col("n_income") + F.col("n_expenses")
-    ).union(counted(card_blocks(cards, run_year), CARD, F.size("purchases")))
+    accounts = with_entry_counts(statement_blocks(statements))
+    files = counted(accounts, ACCOUNT, F.col("n_income") + F.col("n_expenses")).union(
+        counted(card_blocks(cards, run_year), CARD, F.size("purchases"))
+    )
     days = files.groupBy(*DAILY_FILES.key).agg(
         *(F.count_if(F.col("status") == s).alias(f"n_{s}") for s in (OK, FAILED, IGNORED)),
         F.sum("n_entries").alias("n_entries"),
@@ -70,16 +69,24 @@ def track_arrivals(
     return _upsert(days, DAILY_FILES, output, until_drained)
 
 
-def track_bookings(statements: DataFrame, output: str, until_drained: bool = False) -> StreamingQuery:
-    """Start keeping ``bookings``, the distinct bookings of overlapping and repeated statements."""
+def track_bookings(
+    statements: DataFrame, output: str, until_drained: bool = False
+) -> StreamingQuery:
+    """Start keeping ``bookings``, the distinct bookings of overlapping and repeated statements.
+
+    The table combines each batch's bookings with the known ones, so a batch costs the same
+    however long the history is.
+    """
 
     def write(batch: DataFrame, run: Run) -> None:
-        arrived = materialize(merge_bookings(bookings_per_delivery(statement_entries(statement_blocks(batch)))))
-        known = run.store.read(BOOKINGS).join(arrived, list(BOOKING), "left_semi")
-        run.add(BOOKINGS, merge_bookings(arrived.unionByName(known)))
+        entries = statement_entries(statement_blocks(batch))
+        run.add(BOOKINGS, merge_bookings(bookings_per_delivery(entries)))
 
     return start_runs(statements, output, write, until_drained)
 
 
 def _upsert(totals: DataFrame, table: Table, output: str, until_drained: bool) -> StreamingQuery:
-    return start_runs(totals, output, lambda rows, run: run.add(table, rows), until_drained, "update")
+    def write(changed: DataFrame, run: Run) -> None:
+        run.add(table, changed)
+
+    return start_runs(totals, output, write, until_drained, "update")

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from kassebog.operators import skew
 from kassebog.sources import deliveries
+from tests import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,24 +30,42 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def small_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def small_dir(data_root):
-    return str(data_root / "sf0.001")
+def medium_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def medium_dir(data_root):
-    return str(data_root / "sf0.01")
+def odd_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["small_dir", "odd_dir"])
+def data_dir(request):
+    """First the ordinary tables, then the odd ones."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Shrink every size limit, so that small data takes the paths meant for huge data."""
     monkeypatch.setattr(skew, "BLOCK_ROWS", 3)
-    monkeypatch.setattr(skew, "SALTS", 5)
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 300)
+    monkeypatch.setattr(skew, "HOT_ROWS", 4)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 60)
+
+
+@pytest.fixture(params=["usual_limits", "tiny_limits"])
+def any_limits(request):
+    """Run a test on the paths for ordinary data, and again on those for huge data."""
+    if request.param == "tiny_limits":
+        request.getfixturevalue("tiny_limits")

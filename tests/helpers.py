@@ -1,4 +1,4 @@
-"""Reading test tables without Spark, and comparing sets of rows."""
+"""Reading test tables without Spark, building small DataFrames, and comparing sets of rows."""
 
 import datetime
 import math
@@ -6,15 +6,31 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
+
+from kassebog.session import local_table
 
 
 def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def rows_of(frame):
+def frame(spark, rows, schema):
+    """Dicts as a DataFrame; a missing key is null."""
+    names = StructType.fromDDL(schema).names
+    return local_table(spark, [[row.get(name) for name in names] for row in rows], schema)
+
+
+def rows_of(rows):
     """A DataFrame's rows as dicts, with timestamps in UTC."""
-    return frame.toArrow().to_pylist()
+    return rows.toArrow().to_pylist()
+
+
+def evaluate(spark, function, values, kind="string"):
+    """What a column function makes of each value, computed in tasks."""
+    rows = local_table(spark, list(enumerate(values)), f"position int, value {kind}").repartition(2)
+    results = dict(rows.select("position", function(rows["value"])).collect())
+    return [results[position] for position in range(len(results))]
 
 
 def run_sql(data_dir, sql):
@@ -30,15 +46,22 @@ def assert_same_rows(actual, expected):
     actual = actual if isinstance(actual, list) else rows_of(actual)
     expected = list(expected)
     names = list((actual or expected or [{}])[0])
-    got, wanted = (sorted(([r[n] for n in names] for r in rows), key=_order) for rows in (actual, expected))
+    got, wanted = (
+        sorted(([row[name] for name in names] for row in rows), key=_order)
+        for rows in (actual, expected)
+    )
     for left, right in zip(got, wanted):
         assert all(map(_is_same, left, right)), f"{names}\n     got {left}\nexpected {right}"
-    assert len(got) == len(wanted)
+    assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
 def _order(values):
-    exact = [v.timestamp() if isinstance(v, datetime.datetime) else v for v in values if not isinstance(v, float)]
-    return repr(exact), [v for v in values if isinstance(v, float)]
+    exact = [
+        value.timestamp() if isinstance(value, datetime.datetime) else value
+        for value in values
+        if not isinstance(value, float)
+    ]
+    return repr(exact), [value for value in values if isinstance(value, float)]
 
 
 def _is_same(left, right):
