@@ -24,7 +24,7 @@ def apart(value: Column) -> Column:
     Whole-stage code puts a long expression into one method, and the JVM only interprets methods
     of over 8,000 bytes. A lambda keeps the projection that holds it out of whole-stage code.
     """
-    return F.when(F.exists(F.lit([True]), lambda always: always), value)
+    return F.when(F.expr("exists(array(true), always -> always)"), value)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -32,9 +32,9 @@ def strip(text: Column | str) -> Column:
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     if not isinstance(text, str):
         return trimmed
-    value = F.col(text)
-    last_byte = F.substring(value.cast("binary"), -1, 1)
-    return F.when(value.between("!", "~") & last_byte.between(b"!", b"~"), value).otherwise(trimmed)
+    last_byte = f"substring(CAST({text} AS BINARY), -1)"
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return F.when(F.expr(is_bare), F.expr(text)).otherwise(trimmed)
 
 
 def comparison_key(text: Column | str) -> Column:

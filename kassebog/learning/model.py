@@ -136,7 +136,7 @@ class CategoryModel:
         """Save the model as part of a run that also writes other tables."""
         settings = [(*self.shape, self.categories, *astuple(self.features.scaling))]
         run.replace(_SETTINGS, local_table(run.store.spark, settings, _SETTINGS.schema))
-        run.replace(_TERMS, self.features.terms)
+        run.replace(_TERMS, self.features.terms.table)
         run.replace(_NODES, self.nodes)
 
     @classmethod

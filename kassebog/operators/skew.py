@@ -16,11 +16,11 @@ from kassebog.session import materialize, materialize_and_sum
 BLOCK_ROWS = 8192
 # A key with more rows than this is hot, and is spread over several tasks.
 HOT_ROWS = 100_000
+# The most hot keys that are listed. Any other key has under a millionth of the rows.
+HOT_KEYS = 1 << 20
 # The largest table that is sent to every executor.
 BROADCAST_BYTES = 64 << 20
 
-# The hottest keys are listed in 16 MB. Any other key has under a millionth of the rows.
-_HOT_KEYS = 1 << 20
 _ROW_OVERHEAD_BYTES = 64
 _PARTITION_BITS = 33
 
@@ -88,8 +88,8 @@ def _hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
     """The hashes of the hot values with the ``_parts`` that each needs, and their number."""
     counts = rows.groupBy(F.xxhash64(key).alias("_hot_hash")).count()
     hot, n_hot = materialize_and_sum(counts.where(F.col("count") > HOT_ROWS), F.lit(1))
-    if n_hot > _HOT_KEYS:
-        hot = materialize(hot.orderBy(F.desc("count")).limit(_HOT_KEYS))
+    if n_hot > HOT_KEYS:
+        hot = materialize(hot.orderBy(F.desc("count")).limit(HOT_KEYS))
     return hot.select("_hot_hash", F.ceil(F.col("count") / HOT_ROWS).alias("_parts")), n_hot
 
 

@@ -24,6 +24,8 @@ def get_session() -> SparkSession:
     return SparkSession.getActiveSession() or (
         SparkSession.builder.appName("kassebog")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording where each expression was written slows down the building of every plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

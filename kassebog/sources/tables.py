@@ -14,7 +14,7 @@ RULE_SCHEMA = f"ruleset string, rule_no bigint, category string, conditions {CON
 CARD_LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line_text string"
 
 # Spark does not cut a table into smaller pieces than this, however many cores are idle.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 class _Layout(NamedTuple):
@@ -62,6 +62,6 @@ def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Rows of a table, shuffled only if the table is too small to occupy all cores as it lies."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(data_dir, name)).size() >= cores * _SMALLEST_SPLIT_BYTES:
+    if Location(spark, table_path(data_dir, name)).size() >= cores * SMALLEST_SPLIT_BYTES:
         return rows
     return rows.repartition(cores, *_TABLES[name].spread_by)

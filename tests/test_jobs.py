@@ -126,7 +126,8 @@ def test_loading_the_same_deliveries_again_changes_nothing(spark, small_dir, tmp
 
 def test_only_changed_categories_get_a_new_revision(spark, odd_dir, tmp_path, monkeypatch):
     entries = account_entries(odd_dir)
-    old, new = (by_hand.categorized(entries, stored_rules(odd_dir, r)) for r in ("current", "draft"))
+    old = by_hand.categorized(entries, stored_rules(odd_dir))
+    new = by_hand.categorized(entries, stored_rules(odd_dir, "draft"))
     expected = [
         after | {"previous_category": None, "revision": 1}
         if after["category"] == before["category"]
@@ -206,8 +207,8 @@ def test_a_failed_read_or_move_stops_no_other_file(folders, job, monkeypatch):
 
 
 def test_the_card_job_writes_entry_files_and_warnings(spark, folders):
-    lines = ["30/12: VAREKØB - A;B 1.234,56", "02/01: HOTEL", "Side 2", ". EUR 1,00 7,46", "03/01: X"]
-    drop(folders, {"kort-Vek-1.txt": "\n".join(lines)})
+    text = "30/12: VAREKØB - A;B 1.234,56\n02/01: HOTEL\nSide 2\n. EUR 1,00 7,46\n03/01: X"
+    drop(folders, {"kort-Vek-1.txt": text})
     job = card_job(spark, folders, run_year=2031)
 
     assert job.run() == RunReport(n_processed=1, n_entries=2, n_archived=1)

@@ -138,14 +138,16 @@ def test_rules_from_labels(spark, data_dir):
 
 
 def test_quantiles_are_amounts_of_about_the_right_rank(spark, medium_dir):
-    estimates = {r["category"]: r for r in rows_of(queries.approx_amount_quantiles(spark, medium_dir))}
+    found = queries.approx_amount_quantiles(spark, medium_dir).collect()
+    estimates = {row.category: row for row in found}
     for group in by_hand.grouped(expenses(medium_dir), "category"):
         row, amounts = estimates.pop(group[0]["category"]), [entry["amount"] for entry in group]
         assert row["n_entries"] == (n := len(amounts))
         for percent in (10, 50, 90, 99):
             value, rank, error = row[f"p{percent}"], percent / 100 * n, 0.005 * n + 1
             smaller = sum(amount < value for amount in amounts)
-            assert value in amounts and rank - error - amounts.count(value) <= smaller <= rank + error
+            assert value in amounts
+            assert rank - error - amounts.count(value) <= smaller <= rank + error
     assert not estimates
 
 
@@ -154,7 +156,8 @@ def test_distinct_notes_are_counted_closely(spark, data_dir):
     for entry in expenses(data_dir):
         for period in ((entry["year"], entry["month"]), (entry["year"], "all"), ("all", "all")):
             texts.setdefault(period, []).append(entry["notes"].strip(by_hand.SPACE).lower())
-    for year, month, n_entries, estimate in queries.approx_distinct_notes(spark, data_dir).collect():
+    found = queries.approx_distinct_notes(spark, data_dir).collect()
+    for year, month, n_entries, estimate in found:
         notes = texts.pop((year, month))
         assert n_entries == len(notes) and estimate == pytest.approx(len(set(notes)), 0.05, 2)
     assert not texts
@@ -184,9 +187,9 @@ def test_rule_files(spark):
     """
     rejected = [None, "", "rules: []", "rules: x", "regler: [{}]", 'rules: ["', "- a", "a: !x 1"]
     files = [("good", written), *((f"bad{n}", content) for n, content in enumerate(rejected))]
-    loaded = condition_rows(rule_table(local_table(spark, files, "file_name string, content string")))
+    loaded = rule_table(local_table(spark, files, "file_name string, content string"))
     nothing = (None, None, None)
-    assert sorted(loaded.collect()) == [
+    assert sorted(condition_rows(loaded).collect()) == [
         *((f"bad{n}", 0, 0, "rejected", None, *nothing) for n in range(len(rejected))),
         ("good", 1, 1, "ok", "Food", "Notes", "contains", " Bageri"),
         ("good", 1, 2, "ok", "Food", "Amount", "less_than", "99.5"),
