@@ -6,12 +6,14 @@ struct lets ledger entries carry them next to their own columns of the same name
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import parse_amount, spell_amount
 from kassebog.functions.dates import month_number
-from kassebog.functions.evaluation import pinned
+from kassebog.functions.evaluation import constant, pinned
 from kassebog.functions.seasons import SEASON_FLAGS, season_flags
 from kassebog.functions.text import or_empty, strip
 from kassebog.operators.entries import DEFAULT_TYPE
@@ -76,6 +78,11 @@ def class_weights(examples: DataFrame) -> DataFrame:
     return classes.withColumn("weight", mean_size / F.col("n_rows"))
 
 
+def label_of(category: Column, categories: Sequence[str]) -> Column:
+    """The position of a category among those of a model, from 0; -1 if it is not among them."""
+    return (F.array_position(constant(list(categories), "array<string>"), category) - 1).cast("int")
+
+
 def as_entries(examples: DataFrame) -> DataFrame:
     """Examples with the fields that rules test, and their category as ``label``."""
     return examples.select(

@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from kassebog.functions.evaluation import let
 from kassebog.functions.text import tokens, value_counts
-from kassebog.learning.examples import NUMERIC_INPUTS
+from kassebog.learning.examples import NUMERIC_INPUTS, label_of
 from kassebog.operators.skew import Lookup, rank_rows
 
 TEXT, PERSON, NUMBER = "text:", "person:", "num:"
 
 # The forest holds a value per example and *slot*, so the number of slots must not grow with the
 # data. The numbers come first, then the most frequent terms with a slot each. No term is dropped:
-# the rarer ones share slots by hash, words and persons apart.
+# the rarer ones share slots, words and persons apart.
 OWN_SLOTS = 4096
 SHARED_TEXT_SLOTS = 512
 SHARED_PERSON_SLOTS = 64
+# A word points to a category if this many of its examples, and this share of them, have it.
+_TELLING_COUNT, _TELLING_SHARE = 2, 0.75
 
 
 def inverse_document_frequency(doc_freq: Column, n_documents: Column) -> Column:
@@ -90,24 +92,14 @@ class FeatureSpace:
     terms: Lookup
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> FeatureSpace:
+    def fit(cls, examples: DataFrame, categories: Sequence[str] = ()) -> FeatureSpace:
+        """Slots are laid out for a forest of these ``categories``; without any, all are 0."""
         scaling = Scaling.fit(examples)
-        held = examples.select(F.explode(F.array_distinct(held_terms())).alias("term"))
-        counted = held.groupBy("term").count().withColumn("hash", F.xxhash64("term"))
-        frequent = (
-            counted.orderBy(F.desc("count"), "hash")
-            .limit(OWN_SLOTS)
-            .agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
-            .select(F.posexplode("hashes").alias("own", "hash"))
-        )
-        is_text = F.col("term").startswith(TEXT)
-        shared = F.when(is_text, F.pmod("hash", SHARED_TEXT_SLOTS)).otherwise(
-            SHARED_TEXT_SLOTS + F.pmod("hash", SHARED_PERSON_SLOTS)
-        )
-        slot = len(NUMERIC_INPUTS) + F.coalesce("own", OWN_SLOTS + shared.cast("int"))
+        held = examples.withColumn("term", F.explode(F.array_distinct(held_terms())))
+        counted = held.groupBy("term").count().withColumn("slot", F.lit(0))
         idf = inverse_document_frequency(F.col("count"), F.lit(scaling.n_examples).cast("bigint"))
-        terms = counted.join(F.broadcast(frequent), "hash", "left").select(
-            "term", F.when(is_text, idf).alias("idf"), slot.alias("slot")
+        terms = (_slotted(held, categories) if categories else counted).select(
+            "term", F.when(F.col("term").startswith(TEXT), idf).alias("idf"), "slot"
         )
         return cls(scaling, Lookup.of(terms, "term"))
 
@@ -159,6 +151,36 @@ class FeatureSpace:
         )
 
 
+def _slotted(held: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Each ``term`` with its ``count`` and ``slot``, from one row per example and term.
+
+    Rare words that point to the same category share a slot, so that the long tail of merchants
+    still tells the forest something. Other rare terms are scattered by hash.
+    """
+    top = F.max(F.struct("count", "category"))
+    counted = (
+        held.groupBy("term", "category")
+        .count()
+        .groupBy("term")
+        .agg(F.sum("count").alias("count"), top.alias("top"), F.xxhash64("term").alias("hash"))
+    )
+    frequent = (
+        counted.orderBy(F.desc("count"), "hash")
+        .limit(OWN_SLOTS)
+        .agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
+        .select(F.posexplode("hashes").alias("own", "hash"))
+    )
+    n_top, n_hashed = F.col("top.count"), SHARED_PERSON_SLOTS + SHARED_TEXT_SLOTS
+    is_telling = (n_top >= _TELLING_COUNT) & (n_top >= _TELLING_SHARE * F.col("count"))
+    shared = (
+        F.when(F.col("term").startswith(PERSON), F.pmod("hash", SHARED_PERSON_SLOTS))
+        .when(is_telling, n_hashed + label_of(F.col("top.category"), categories))
+        .otherwise(SHARED_PERSON_SLOTS + F.pmod("hash", SHARED_TEXT_SLOTS))
+    )
+    slot = len(NUMERIC_INPUTS) + F.coalesce("own", OWN_SLOTS + shared.cast("int"))
+    return counted.join(F.broadcast(frequent), "hash", "left").withColumn("slot", slot)
+
+
 def _unit_length(terms: Column) -> Column:
     def add_square(so_far: Column, term: Column) -> Column:
         return so_far + F.zeroifnull(term["value"] * term["value"])

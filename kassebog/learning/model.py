@@ -17,7 +17,7 @@ from kassebog.functions.amounts import ratio
 from kassebog.functions.evaluation import constant, pinned
 from kassebog.learning import forest
 from kassebog.learning.encoding import Encoder
-from kassebog.learning.examples import NUMERIC_INPUTS, class_weights, with_inputs
+from kassebog.learning.examples import NUMERIC_INPUTS, class_weights, label_of, with_inputs
 from kassebog.learning.features import TEXT, FeatureSpace, Scaling
 from kassebog.learning.forest import Shape
 from kassebog.operators.entries import entry_key, is_expense
@@ -64,9 +64,9 @@ class CategoryModel:
         if not 0 < len(classes) <= MAX_CATEGORIES:
             raise ModelError(f"a model needs usable examples of 1 to {MAX_CATEGORIES} categories")
         categories = [row.category for row in classes]
-        features = FeatureSpace.fit(examples)
+        features = FeatureSpace.fit(examples, categories)
         encoder, n_examples = Encoder(features), features.scaling.n_examples
-        label = F.array_position(constant(categories, "array<string>"), F.col("category")) - 1
+        label = label_of(F.col("category"), categories)
         weights = constant([_exactly_summable(row.weight) for row in classes], "array<double>")
         # Bootstrap samples follow the partitioning, so that depends on the examples alone.
         vectors = materialize(
@@ -76,7 +76,7 @@ class CategoryModel:
             .select(
                 encoder.as_vector(F.col("encoded")).alias("features"),
                 label.cast("double").alias("label"),
-                weights[label.cast("int")].alias("weight"),
+                weights[label].alias("weight"),
             )
         )
         nodes = forest.grow(vectors, n_examples, len(classes), shape, alone)
@@ -106,7 +106,7 @@ class CategoryModel:
 
     def knows(self, category: Column) -> Column:
         """Whether the model was shown this category, and so can predict it."""
-        return F.array_contains(constant(self.categories, "array<string>"), category)
+        return label_of(category, self.categories) >= 0
 
     def importance(self) -> DataFrame:
         """Each input's ``n_columns`` and its share of the forest's decrease in impurity."""

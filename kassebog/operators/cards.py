@@ -74,7 +74,7 @@ def purchases_in(lines: Column | str, after: Column) -> Column:
 
 
 def pair_blocks(blocks: DataFrame, file_key: str, run_year: int, whole: bool = False) -> DataFrame:
-    """Add each block's ``purchases`` and ``problems``, and what its file says about dates.
+    """Add each block's ``purchases``, and what its file says about their dates.
 
     ``december_year`` is the year before ``run_year`` in a statement whose months are exactly
     December and January. ``month_first`` is set by an impossible day, after which the account
@@ -94,13 +94,18 @@ def pair_blocks(blocks: DataFrame, file_key: str, run_year: int, whole: bool = F
     return informed.withColumns(
         {
             "purchases": purchases_in("lines", F.col("after")),
-            "problems": _problems(F.col("lines"), F.col("before"), F.col("after")),
             "run_year": F.lit(run_year),
             "december_year": F.when(spans_new_year, run_year - 1).otherwise(run_year),
             "month_first": F.col("traits").bitwiseAND(_IMPOSSIBLE_DAY) != 0,
-            "n_lines": F.size("lines"),
         }
-    ).drop("lines", "before", "after", "traits")
+    ).drop("traits")
+
+
+def with_problems(paired: DataFrame) -> DataFrame:
+    """Replace the lines of paired blocks by their number, ``n_lines``, and their ``problems``."""
+    problems = _problems(F.col("lines"), F.col("before"), F.col("after"))
+    checked = paired.withColumns({"n_lines": F.size("lines"), "problems": problems})
+    return checked.drop("lines", "before", "after")
 
 
 def _context(outlines: DataFrame, file_key: str, run_year: int) -> DataFrame:
@@ -175,7 +180,7 @@ def purchase_rows(paired: DataFrame) -> DataFrame:
 
 
 def problem_rows(paired: DataFrame) -> DataFrame:
-    """One row per line of the paired blocks that could not be used as written."""
+    """One row per line that could not be used as written, from blocks ``with_problems``."""
     return _elements(paired, "problems")
 
 
@@ -185,7 +190,7 @@ def _elements(paired: DataFrame, array: str) -> DataFrame:
     return (
         rows.where(F.col("index").isNotNull())
         .select("*", "element.*")
-        .drop("element", "purchases", "problems", "block", "n_lines")
+        .drop("element", "purchases", "problems", "block", "lines", "n_lines", "before", "after")
     )
 
 
@@ -197,7 +202,7 @@ def as_account_records(purchases: DataFrame) -> DataFrame:
 
 
 def file_summaries(paired: DataFrame, file_key: str) -> DataFrame:
-    """Per file: lines read, purchases by origin, problems and the months found."""
+    """Per file of the blocks ``with_problems``: lines, purchases by origin, problems, months."""
 
     def count(array: str, field: str, value: str) -> Column:
         return F.size(F.filter(array, lambda element: element[field] == value))

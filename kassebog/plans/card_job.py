@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,15 +38,15 @@ def ledger_folders(card_folders: Folders, ledger_output: str) -> Folders:
     return Folders(entry_folder(card_folders), ledger_output, f"{card_folders.output}/entries-done")
 
 
-def card_job(spark: SparkSession, folders: Folders, run_year: int) -> InboxJob:
+def card_job(spark: SparkSession, folders: Folders, run_year: int | None = None) -> InboxJob:
     """The job that converts an inbox's card statements; call its ``run``.
 
-    Statements give no year, so ``run_year`` does. Besides one entry file per statement, the job
-    keeps the tables ``purchases`` and ``warnings``.
+    Statements give no year, so ``run_year`` does, or else the date of each run. Besides one entry
+    file per statement, the job keeps the tables ``purchases`` and ``warnings``.
     """
 
     def convert(deliveries: DataFrame, run: Run) -> DataFrame:
-        blocks = materialize(card_blocks(deliveries, run_year))
+        blocks = materialize(card_blocks(deliveries, run_year or datetime.date.today().year))
         run.add(PURCHASES, purchase_rows(blocks).withColumn("person", holder("file_name")))
         run.add(WARNINGS, problem_rows(blocks))
         deliver(entry_files(blocks), entry_folder(folders))
@@ -55,7 +57,7 @@ def card_job(spark: SparkSession, folders: Folders, run_year: int) -> InboxJob:
 
 def read_entry_files(spark: SparkSession, folder: str) -> DataFrame:
     """The entries in the entry files of a folder, traced back to their card statements."""
-    deliveries = read_listed(list_inbox(spark, folder), folder)
+    deliveries = read_listed(list_inbox(spark, folder), folder, strict=True)
     return csv_records(csv_blocks(deliveries, STATEMENTS), STATEMENTS).select(
         "file_id",
         F.col("row_no").alias("entry_no"),

@@ -53,13 +53,14 @@ def card_year_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_line_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of lines that could not be used as written, lost purchases included."""
-    problems = cards.problem_rows(inputs.paired_cards(spark, data_dir))
+    problems = cards.problem_rows(cards.with_problems(inputs.paired_cards(spark, data_dir)))
     return inputs.written(problems.select(*LINE_KEY, "problem", "line_text"), "problem_lines")
 
 
 def card_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each statement's conversion in numbers: lines, purchases, problems and months."""
-    return cards.file_summaries(inputs.paired_cards(spark, data_dir), "file_name")
+    blocks = cards.with_problems(inputs.paired_cards(spark, data_dir))
+    return cards.file_summaries(blocks, "file_name")
 
 
 def card_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

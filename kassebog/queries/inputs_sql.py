@@ -92,11 +92,12 @@ def entries_of(records: str, prefix: str = "") -> str:
 )"""
 
 
-def ledger_of(entries: str, rulesets: str = "ruleset = 'current'", prefix: str = "") -> str:
+def ledger_of(entries: str, rulesets: str = "VALUES ('current')", prefix: str = "") -> str:
     """The views ``tests``, ``hits``, ``matches`` and ``ledger``: every condition on every entry."""
     cell, operand = f"lower({strip('cell')})", f"lower({strip('test.operand')})"
     return f"""
-{prefix}rules AS (SELECT * FROM category_rules WHERE {rulesets}),
+{prefix}lists (ruleset) AS ({rulesets}),
+{prefix}rules AS (SELECT * FROM category_rules SEMI JOIN {prefix}lists USING (ruleset)),
 {prefix}tests AS MATERIALIZED (
     SELECT ruleset, rule_no, cond_no, test.column_name AS field, test.op, test.operand,
         {operand} AS trimmed, {number("test.operand")} AS number
@@ -143,7 +144,7 @@ def ledger_of(entries: str, rulesets: str = "ruleset = 'current'", prefix: str =
 ),
 {prefix}ledger AS MATERIALIZED (
     SELECT e.*, rule_no, coalesce(category, 'Uncategorized') AS category
-    FROM (SELECT * FROM {entries}, (SELECT DISTINCT ruleset FROM {prefix}rules)) e
+    FROM (SELECT * FROM {entries}, {prefix}lists) e
     LEFT JOIN (
         SELECT id, ruleset, min(rule_no) AS rule_no, arg_min(category, rule_no) AS category
         FROM {prefix}matches GROUP BY id, ruleset

@@ -40,7 +40,7 @@ SELECT file_name, row_no, kind, year, month, amount_dkk, amount, category, perso
     notes, rule_no
 FROM ledger"""
 
-LEDGER_BY_MERCHANT_RULES = f"""WITH {ENTRIES}, {ledger_of("entries", "ruleset = 'merchants'")}
+LEDGER_BY_MERCHANT_RULES = f"""WITH {ENTRIES}, {ledger_of("entries", "VALUES ('merchants')")}
 SELECT file_name, row_no, rule_no, category FROM ledger"""
 
 RULE_USAGE = f"""WITH {LEDGER},
@@ -58,7 +58,7 @@ FROM ledger winner JOIN matches loser USING (id)
 WHERE loser.rule_no > winner.rule_no AND loser.n_hits > 0 AND loser.category <> winner.category
 GROUP BY ALL"""
 
-RULE_CHANGE_IMPACT = f"""WITH {ENTRIES}, {ledger_of("entries", "ruleset IN ('current', 'draft')")}
+RULE_CHANGE_IMPACT = f"""WITH {ENTRIES}, {ledger_of("entries", "VALUES ('current'), ('draft')")}
 SELECT was.kind, was.category AS old_category, becomes.category AS new_category,
     count(*) AS n_entries, count(DISTINCT was.person) AS n_persons, {total("was.amount")} AS total
 FROM ledger was JOIN ledger becomes USING (id)

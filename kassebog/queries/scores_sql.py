@@ -27,7 +27,8 @@ classes AS (
 )"""
 
 
-_CURRENT = _classes("ruleset = 'current'", "ruleset")
+_CURRENT = _classes("VALUES ('current')", "ruleset")
+_EVERY_LIST = _classes("SELECT DISTINCT ruleset FROM category_rules", "ruleset, year")
 _SUMS = ", ".join(f"CAST(sum({n}) AS BIGINT)" for n in ("support", "n_predicted", "n_correct"))
 
 RULES_CONFUSION_MATRIX = f"""WITH {_CURRENT}
@@ -46,7 +47,7 @@ SELECT 'weighted', '', {_SUMS}, weighted_avg("precision", support), weighted_avg
     weighted_avg(f1, support)
 FROM classes GROUP BY ruleset"""
 
-RULESETS_MACRO_PRECISION = f"""WITH {_classes("true", "ruleset, year")}
+RULESETS_MACRO_PRECISION = f"""WITH {_EVERY_LIST}
 SELECT ruleset, CAST(year AS INTEGER) AS year, CAST(sum(support) AS BIGINT) AS n_rows,
     count(*) AS n_classes, avg("precision") AS macro_precision,
     sum(n_correct) / sum(support) AS accuracy

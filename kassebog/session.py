@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,14 +58,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_sum(rows: DataFrame, *sizes: Column) -> tuple[DataFrame, *tuple[int, ...]]:
-    """The materialised rows, then the sum of each of ``sizes`` as found in the same pass.
-
-    A condition counts 1 where it holds.
-    """
-    observation = Observation()
-    sums = (F.zeroifnull(F.sum(size.cast("bigint"))).alias(f"n{i}") for i, size in enumerate(sizes))
-    stored = materialize(rows.observe(observation, *sums))
-    return stored, *(observation.get[f"n{i}"] for i in range(len(sizes)))
+    """The materialised rows, then the sum of each of ``sizes``; a true condition counts 1."""
+    stored = materialize(rows)
+    sums = stored.agg(*(F.sum(size.cast("bigint")) for size in sizes)).collect()[0]
+    return stored, *(value or 0 for value in sums)
 
 
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import datetime
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from pathlib import Path
 
 import yaml
@@ -18,6 +17,7 @@ class Settings:
     """Each job asks only for the settings that it needs. Paths may be Spark URIs.
 
     ``category_file`` is a YAML rule file, or a Parquet rule table of which ``ruleset`` is used.
+    Card statements are dated in the ``run_year``, by default the current one.
     """
 
     input_folder: str | None = None
@@ -31,7 +31,7 @@ class Settings:
     model_file: str | None = None
     use_ml_model: bool = False
     ruleset: str = "current"
-    run_year: int = field(default_factory=lambda: datetime.date.today().year)
+    run_year: int | None = None
     spreadsheets: bool = True
     free_form_dates: bool = False
 

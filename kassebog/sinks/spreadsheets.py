@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassebog.functions import semicolon_csv as csv
-from kassebog.functions.file_names import entry_file_name
+from kassebog.functions.file_names import entry_file_name, holder
 from kassebog.functions.text import BYTE_ORDER_MARK, decode_utf8
 from kassebog.operators.cards import booking_date
 from kassebog.operators.skew import block_of
@@ -44,10 +44,15 @@ def written_sheets(ledger: DataFrame, run: Run) -> DataFrame:
     output = [name for name in ("file_id", "file_name", "kind") if name in ledger.columns]
     line = csv.format_record(map(F.col, LEDGER_HEADERS))
     header = BYTE_ORDER_MARK + csv.format_header(LEDGER_HEADERS.values())
-    # The hash tells outputs apart; the statement's name is there for the reader.
-    readable_name = F.regexp_replace(F.left("file_name", F.lit(48)), r"[^\p{L}\p{N}-]+", "_")
-    layout = f"csv/{run.run_id}/%s-%s-%016x-%06d.csv"
-    path = F.format_string(layout, "kind", readable_name, F.xxhash64(*output), "block")
+    # The hash tells outputs apart; the holder and the statement's name are there for the reader.
+    path = F.format_string(
+        f"csv/{run.run_id}/holder-%s/%s-%s-%016x-%06d.csv",
+        _readable(holder("file_name")),
+        "kind",
+        _readable(F.col("file_name")),
+        F.xxhash64(*output),
+        "block",
+    )
     files = (
         ledger.groupBy(*output, block_of("row_no").alias("block"))
         .agg(_content(header, "row_no", line).alias("content"), F.count("*").alias("n_rows"))
@@ -65,7 +70,7 @@ def export_ledger(ledger: DataFrame, store: Store) -> DataFrame:
 
 def read_sheets(store: Store) -> DataFrame:
     """The records of the exported files, with their ``record_no`` in their output."""
-    files = read_listed(store.read(SHEETS), store.root)
+    files = read_listed(store.read(SHEETS), store.root, strict=True)
     records = F.posexplode(csv.records(decode_utf8(F.col("content")))).alias("index", "record")
     return (
         files.select("file_name", "kind", "rows_before", records)
@@ -100,6 +105,10 @@ def entry_files(card_blocks: DataFrame) -> DataFrame:
     )
 
 
+def _readable(name: Column) -> Column:
+    return F.regexp_replace(F.left(name, F.lit(48)), r"[^\p{L}\p{N}-]+", "_")
+
+
 def _content(header: str, position: str, text: Column) -> Column:
     """An aggregate: the header and the group's texts in order, as bytes."""
     ordered = F.sort_array(F.collect_list(F.struct(position, text.alias("text"))))

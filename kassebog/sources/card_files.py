@@ -9,7 +9,7 @@ from kassebog.functions.card_lines import parse_line
 from kassebog.functions.file_names import CARD_SUFFIX
 from kassebog.functions.text import decode_utf8, strip
 from kassebog.operators import skew
-from kassebog.operators.cards import pair_blocks
+from kassebog.operators.cards import pair_blocks, with_problems
 from kassebog.sources.deliveries import (
     DELIVERY,
     decoding_problem,
@@ -40,14 +40,14 @@ def text_lines(blocks: DataFrame) -> DataFrame:
 
 
 def card_blocks(deliveries: DataFrame, run_year: int) -> DataFrame:
-    """Read and judge card statements as in ``text_blocks``, and pair them as in ``pair_blocks``."""
+    """Card statements judged as in ``text_blocks``, with their purchases and their problems."""
 
     def parse(text: Column, index: Column) -> Column:
         return parse_line(F.col("lines_before") + index + 1, text)
 
     def read(files: DataFrame, whole: bool) -> DataFrame:
         blocks = _text_blocks(files, whole).withColumn("lines", F.transform("lines", parse))
-        return pair_blocks(blocks.drop("lines_before"), "file_id", run_year, whole)
+        return with_problems(pair_blocks(blocks.drop("lines_before"), "file_id", run_year, whole))
 
     return read_by_size(deliveries, read)
 

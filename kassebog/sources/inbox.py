@@ -92,8 +92,11 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
-def read_listed(listing: DataFrame, inbox: str) -> DataFrame:
-    """The listed files as deliveries, read in tasks; ``content`` is null if unreadable."""
+def read_listed(listing: DataFrame, inbox: str, strict: bool = False) -> DataFrame:
+    """The listed files as deliveries, read in tasks.
+
+    The ``content`` of an unreadable file is null or, if ``strict``, an error.
+    """
     spark = listing.sparkSession
     uri = Location(spark, inbox).uri
 
@@ -101,7 +104,7 @@ def read_listed(listing: DataFrame, inbox: str) -> DataFrame:
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folder = open_folder(uri)
 
-        def content(path: str | None) -> bytes | None:
+        def load(path: str | None) -> bytes | None:
             if path is None:
                 return None
             try:
@@ -111,12 +114,14 @@ def read_listed(listing: DataFrame, inbox: str) -> DataFrame:
                 return None
 
         for paths in batches:
-            yield pa.array([content(path) for path in paths.to_pylist()], pa.binary())
+            yield pa.array([load(path) for path in paths.to_pylist()], pa.binary())
 
     listing, weight = materialize_and_sum(listing, F.col("n_bytes") + _OPENING_COST_BYTES)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(weight / _TASK_BYTES))
-    readable_path = F.when(F.col("n_bytes") <= MAX_FILE_BYTES, F.col("path"))
-    return listing.repartition(tasks, "path").withColumn("content", read(readable_path))
+    content = read(F.when(F.col("n_bytes") <= MAX_FILE_BYTES, F.col("path")))
+    if strict:
+        content = F.coalesce(content, F.raise_error(F.format_string("cannot read %s", "path")))
+    return listing.repartition(tasks, "path").withColumn("content", content)
 
 
 def deliver(deliveries: DataFrame, inbox: str) -> int:

@@ -11,28 +11,24 @@ from kassebog.sources.inbox import identify, list_inbox
 from kassebog.storage import Location
 from kassebog.streaming.runner import start_batches, stream_session
 
-# By default Spark skips files that are a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_inbox(job: InboxJob, until_drained: bool = False) -> StreamingQuery:
+def watch_inbox(
+    job: InboxJob, until_drained: bool = False, every: str = "30 seconds"
+) -> StreamingQuery:
     """Start processing and archiving the files that arrive in a job's inbox.
 
     The stream finds new files without reading them. The job's own record makes a replayed batch
-    harmless, and lets batch runs and the stream take turns on the same folders. Put a file into
-    the inbox only when it is complete, for instance by renaming it.
+    harmless, and lets batch runs and the stream take turns on the same folders. A failed file is
+    tried again once it has changed. Put a file into the inbox only when it is complete, for
+    instance by renaming it.
     """
     job.folders.create(job.spark)
     inbox = Location(job.spark, job.folders.inbox).text
     session = stream_session(job.spark)
     session.conf.set("spark.sql.files.openCostInBytes", 0)
-    found = session.readStream.load(
-        inbox,
-        "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
-        maxFileAge=_ANY_AGE,
-    )
+    found = session.readStream.load(inbox, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
     arrivals = identify(
         found.select(
             F.substr("path", F.lit(len(inbox) + 2)).alias("path"),
@@ -40,11 +36,14 @@ def watch_inbox(job: InboxJob, until_drained: bool = False) -> StreamingQuery:
             F.col("modificationTime").alias("modified"),
         )
     )
-    # Spark's file source passes over empty files and names that start with an underscore.
-    is_passed_over = (F.col("n_bytes") == 0) | F.col("path").rlike("(^|/)_")
+    # Spark's file source passes over files that are empty, old, named with a leading underscore or
+    # named like an earlier one. Each batch looks for those too, and a tick ensures a batch.
+    ticks = session.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
     def process(batch: DataFrame, _: int) -> None:
-        overlooked = list_inbox(batch.sparkSession, inbox).where(is_passed_over)
-        job.run(batch.where(~is_passed_over).unionByName(overlooked))
+        announced = batch.where(F.col("path").isNotNull())
+        passed_over = list_inbox(batch.sparkSession, inbox).join(announced, "path", "left_anti")
+        job.run(announced.unionByName(passed_over), retry_failed=False)
 
-    return start_batches(arrivals, job.folders.output, process, until_drained)
+    batches = arrivals.unionByName(ticks.select(), allowMissingColumns=True)
+    return start_batches(batches, job.folders.output, process, until_drained, every=every)

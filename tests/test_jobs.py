@@ -1,10 +1,12 @@
 """The batch jobs, on real folders."""
 
 import csv
+import time
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from kassebog.errors import SettingsError
 from kassebog.plans import recategorize, redelivery
@@ -13,11 +15,13 @@ from kassebog.plans.card_job import WARNINGS, card_job, entry_folder
 from kassebog.plans.inbox_job import FILES, MOVES, Folders, RunReport
 from kassebog.queries import inputs, jobs
 from kassebog.rules.matching import RuleList
-from kassebog.session import local_table
+from kassebog.session import local_table, materialize
+from kassebog.sinks.archive import archive_moves
 from kassebog.sinks.spreadsheets import export_ledger, read_sheets
 from kassebog.sinks.store import Run, Store
 from kassebog.sources import inbox
 from kassebog.sources.tables import RULE_SCHEMA, read_table
+from kassebog.streaming.inboxes import watch_inbox
 from tests import by_hand
 from tests.expected import (
     account_entries,
@@ -27,7 +31,7 @@ from tests.expected import (
     statements,
     stored_rules,
 )
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of
 
 HEADER = "Booking date;Amount;Title\n"
 
@@ -158,7 +162,7 @@ def test_files_dropped_in_by_hand(spark, folders, job):
     assert job.run() == RunReport(n_processed=1, n_failed=1, n_ignored=1, n_entries=2, n_archived=1)
     assert names_in(folders.inbox) == ["noter.txt", "tom.csv"]
     assert Path(folders.archive, "konto-Vek-1.csv").read_text() == good
-    (sheet,) = Path(folders.output).glob("csv/*/expenses-konto-Vek-1*.csv")
+    (sheet,) = Path(folders.output).glob("csv/*/holder-Vek/expenses-konto-Vek-1*.csv")
     assert list(csv.reader(sheet.read_text("utf-8-sig").splitlines(), delimiter=";")) == [
         ["Year", "Month", "Amount DKK", "Category", "Person", "Type", "Notes"],
         ["2025", "Jan", "12,5", "Food", "Vek", "Actual", 'Bager; "Øst"'],
@@ -195,6 +199,42 @@ def test_a_run_that_dies_while_writing_leaves_no_trace(folders, job, monkeypatch
     assert job.run() == RunReport()
 
 
+def test_tasks_that_write_or_move_files_can_be_repeated(spark, odd_dir, folders):
+    deliveries = read_table(spark, odd_dir, "card_inbox")
+    folders.create(spark)
+    n_files = inbox.deliver(deliveries, folders.inbox)
+    inbox.deliver(deliveries, folders.inbox)
+    listing = materialize(inbox.list_inbox(spark, folders.inbox))
+    assert listing.count() == n_files == deliveries.count()
+
+    moves = archive_moves(listing, listing, folders.inbox, folders.archive)
+    assert_same_rows(moves.select("*"), rows_of(moves))
+    archived = [path.read_bytes() for path in Path(folders.archive).rglob("*") if path.is_file()]
+    assert sorted(archived) == sorted(row["content"] for row in rows_of(deliveries))
+    with pytest.raises(PySparkException, match="cannot read"):
+        inbox.read_listed(listing, folders.inbox, strict=True).collect()
+
+
+def test_a_watched_inbox_notices_a_name_that_comes_again(folders, job):
+    drop(folders, {"a.csv": HEADER + ";-1;x\n", "tom.csv": ""})
+    watching = watch_inbox(job, every="1 second")
+
+    def wait_for_the_archive():
+        deadline = time.monotonic() + 300
+        while "a.csv" in names_in(folders.inbox):
+            assert not watching.awaitTermination(0.2) and time.monotonic() < deadline
+
+    try:
+        wait_for_the_archive()
+        drop(folders, {".unfinished": HEADER + ";-2;x\n"})
+        Path(folders.inbox, ".unfinished").rename(Path(folders.inbox, "a.csv"))
+        wait_for_the_archive()
+    finally:
+        watching.stop()
+    assert sorted(job.store.read(LEDGER).select("amount").collect()) == [(1,), (2,)]
+    assert sorted(row.status for row in job.files().collect()) == ["failed", "ok", "ok"]
+
+
 def test_a_failed_read_or_move_stops_no_other_file(folders, job, monkeypatch):
     monkeypatch.setattr(inbox, "MAX_FILE_BYTES", 100)
     drop(folders, {"a.csv": HEADER, "b.csv": HEADER, "huge.csv": HEADER + ";-1;x\n" * 50})

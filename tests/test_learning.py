@@ -49,6 +49,12 @@ def scored_ledger(spark, odd_dir, odd_model):
     return [entry | by_key[entry["file_name"], entry["row_no"]] for entry in ledger]
 
 
+@pytest.fixture
+def few_slots(monkeypatch):
+    for name, size in (("OWN_SLOTS", 1), ("SHARED_TEXT_SLOTS", 2), ("SHARED_PERSON_SLOTS", 1)):
+        monkeypatch.setattr(features, name, size)
+
+
 def accuracy(rows):
     return sum(row["predicted"] == row["category"] for row in rows) / len(rows)
 
@@ -74,10 +80,13 @@ def test_exactly_a_fifth_is_held_out(spark, data_dir):
     assert_same_rows(splits.with_split(stored_otherwise, EXAMPLE_KEY), rows)
 
 
-def test_both_ways_of_encoding_agree_also_where_terms_share_slots(spark, odd_dir, monkeypatch):
-    for name, size in (("OWN_SLOTS", 4), ("SHARED_TEXT_SLOTS", 2), ("SHARED_PERSON_SLOTS", 1)):
-        monkeypatch.setattr(features, name, size)
-    space = FeatureSpace.fit(inputs.examples(spark, odd_dir))
+def test_words_that_share_slots_still_tell_the_category(spark, odd_dir, few_slots):
+    rows = rows_of(models.forest_holdout_predictions(spark, odd_dir).where("split = 'test'"))
+    assert accuracy(rows) >= 0.8
+
+
+def test_both_ways_of_encoding_agree(spark, odd_dir, odd_model, few_slots, monkeypatch):
+    space = FeatureSpace.fit(inputs.examples(spark, odd_dir), odd_model.categories)
     entries = with_inputs(inputs.entries(spark, odd_dir), where=is_expense())
 
     def encode():
@@ -86,7 +95,10 @@ def test_both_ways_of_encoding_agree_also_where_terms_share_slots(spark, odd_dir
     in_place = encode()
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     assert_same_rows(encode(), in_place)
-    assert {slot for row in in_place for slot in row["slots"]} == set(range(7, 14))
+    slots = [slot for row in in_place for slot in row["slots"]]
+    assert set(slots) <= set(range(7, 11 + len(odd_model.categories)))
+    # There are fewer slots than known terms, so terms of one row have met in a slot.
+    assert len(slots) < space.with_terms(entries, ROW_KEY).select(F.explode("terms")).count()
 
 
 def test_votes_equal_those_of_spark_ml_and_of_cut_down_trees(spark, odd_dir, tmp_path, monkeypatch):

@@ -12,6 +12,7 @@ from kassebog.queries import (
     scores_sql,
 )
 from kassebog.queries.catalog import catalog
+from tests import odd_tables
 from tests.helpers import assert_same_rows, run_sql
 
 QUERIES = catalog()
@@ -56,3 +57,9 @@ def test_paths_for_huge_data_give_the_same_result(spark, odd_dir, tiny_limits, n
 @pytest.mark.parametrize("name", SQL)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", ["scoring_features", "person_one_hot", "ledger_by_rules"])
+def test_statements_without_any_labels_or_rules(spark, tmp_path, name):
+    tables = odd_tables.build() | {"training_rows": [], "category_rules": []}
+    assert_matches_sql(spark, odd_tables.write(tmp_path, tables), name)
