@@ -30,11 +30,16 @@ _FILLER = (
     r"|(?:man|tirs|ons|tors|fre|lør|søn)(?:dag)?|the|of|den|d)\b|(?<=[0-9])(?:st|nd|rd|th)\b"
 )
 _TIME_OF_DAY = (
-    r"(?U)(?:(?:(?<=[0-9])t|\s(?:at\s+)?)[0-9]{1,2}(?=:|\s*[ap]m)|\skl\.?\s*[0-9]{1,2})"
+    r"(?U)(?:(?:^|(?<=[0-9])t|\s(?:at\s+)?)[0-9]{1,2}(?=:|\s*[ap]m)|\skl\.?\s*[0-9]{1,2})"
     r"(?:[:.][0-9]{2}){0,2}(?:[.,][0-9]+)?\s*(?:[ap]m)?\s*"
-    r"(?:z|utc|gmt|cest|cet)?(?:[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
+    r"(?:z|utc|gmt|cest|cet)?(?:[+-][0-9]{2}(?::?[0-9]{2})?)?"
+    r"|(?<=^[0-9]{8})t?(?:[0-9]{2}){2,3}z?\z"
+)
+# Parts end at punctuation, where digits meet letters, and after each pair of just six digits.
+_SEPARATORS = (
+    r"(?U)[\s,./'-]+|(?<=[0-9])(?=\p{L})|(?<=\p{L})(?=[0-9])"
+    r"|(?<=^[0-9]{2})(?=[0-9]{4}\z)|(?<=^[0-9]{4})(?=[0-9]{2}\z)"
 )
-_SEPARATORS = r"(?U)[\s,./'-]+|(?<=[0-9])(?=\p{L})|(?<=\p{L})(?=[0-9])"
 
 _PIECES = {
     "yyyy": "(?<year>[0-9]{4})",
@@ -62,7 +67,7 @@ def read_free_form_date(text: Column, near_year: Column) -> Column:
     The time of day and its zone are ignored, ambiguous numbers are month-first, and a two-digit
     year is the one within fifty years of ``near_year``. Nothing depends on the clock.
     """
-    day_only = F.regexp_replace(comparison_key(text), _TIME_OF_DAY, "")
+    day_only = F.regexp_replace(comparison_key(text), _TIME_OF_DAY, " ")
     words = F.trim(F.regexp_replace(F.regexp_replace(day_only, _FILLER, " "), _SEPARATORS, " "))
     return let(F.split(let(words, _year_month_day), " "), lambda parts: _to_date(parts, near_year))
 

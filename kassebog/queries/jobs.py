@@ -96,6 +96,7 @@ def household_run(spark: SparkSession, data_dir: str) -> DataFrame:
         category_file=table_path(data_dir, "category_rules"),
         run_year=RUN_YEAR,
         spreadsheets=False,
+        free_form_dates=False,
     )
     run_household(spark, settings)
     return accounts.ledger_report(Store(spark, account.output))

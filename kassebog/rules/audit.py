@@ -116,7 +116,7 @@ def prune_rules(entries: DataFrame, rules: RuleList) -> DataFrame:
 
     Returns ``n_changed`` and ``kept`` per rule. Removing a rule affects only the entries that it
     decides, and they fall to their next kept rule. So a rule's fate depends on later rules alone,
-    and all rules can be judged at once, again and again, until the verdicts stand still. That
+    and all rules can be checked at once, again and again, until the verdicts stand still. That
     takes a few passes over the distinct sets of matching rules instead of one pass per rule.
     """
     patterns = materialize(rules.match_patterns(entries).where(F.size("matches") > 0))

@@ -18,16 +18,19 @@ from kassebog.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Nothing depends on these, but they suit the jobs: checkpoints go once they are out of use, a
+# stream's batches reuse their compiled code, and plans are built without recording call sites.
+RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session() -> SparkSession:
     """The running session, or a new one whose master and sizing come from ``spark-submit``."""
-    return SparkSession.getActiveSession() or (
-        SparkSession.builder.appName("kassebog")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Recording where each expression was written slows down the building of every plan.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName("kassebog").config(map=RECOMMENDED_SETTINGS)
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

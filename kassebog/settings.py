@@ -33,13 +33,14 @@ class Settings:
     ruleset: str = "current"
     run_year: int | None = None
     spreadsheets: bool = True
-    free_form_dates: bool = False
+    free_form_dates: bool = True
 
     @classmethod
     def load(cls, path: str) -> Settings:
         """Read a local file with the sections ``paths`` and ``app``.
 
-        Relative paths are taken from the folder of the file.
+        Relative paths are taken from the folder of the file. Label files are looked for in 'data'
+        unless ``training_folder`` says otherwise.
         """
         try:
             document = yaml.safe_load(Path(path).read_text(encoding="utf-8"))
@@ -48,7 +49,7 @@ class Settings:
         if not isinstance(document, dict) or not isinstance(document.get("paths"), dict):
             raise SettingsError(f"{path} has no 'paths' section")
         base = Path(path).resolve().parent
-        given = document["paths"].items()
+        given = ({"training_folder": "data"} | document["paths"]).items()
         paths = {name: _resolve(base, str(value)) for name, value in given if value}
         try:
             return cls(**paths, **(document.get("app") or {}))

@@ -6,18 +6,16 @@ are kept in its sub-folder ``_replaced``. Inbox and archive must be on the same
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import SubTreeFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kassebog.functions.file_names import escape_name
 from kassebog.sources.deliveries import newest_per_name
-from kassebog.storage import Location, file_size, open_folder
+from kassebog.storage import Location, OpenFolder
 
 REPLACED_FOLDER = "_replaced"
 MOVE_SCHEMA = "file_id bigint, file_name string, location string, n_bytes bigint, error string"
@@ -32,7 +30,7 @@ def archive_moves(listing: DataFrame, processed: DataFrame, inbox: str, archive:
     inbox_uri, archive_uri = (Location(listing.sparkSession, f).uri for f in (inbox, archive))
 
     def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, target = open_folder(inbox_uri), open_folder(archive_uri)
+        source, target = OpenFolder(inbox_uri), OpenFolder(archive_uri)
         for batch in batches:
             files = zip(*(batch[name].to_pylist() for name in ("path", "name", "is_newest")))
             outcomes = pa.array(
@@ -54,23 +52,15 @@ def archive_moves(listing: DataFrame, processed: DataFrame, inbox: str, archive:
 
 
 def _move(
-    inbox: SubTreeFileSystem, archive: SubTreeFileSystem, path: str, name: str, is_newest: bool
+    inbox: OpenFolder, archive: OpenFolder, path: str, name: str, is_newest: bool
 ) -> tuple[str, int | None, str | None]:
     """Move one file. If it is gone already, an earlier attempt of this task has moved it."""
-
-    def move(source: str, destination: str) -> None:
-        if parent := posixpath.dirname(destination):
-            archive.create_dir(parent)
-        archive.base_fs.move(source, archive.base_path + destination)
-
     try:
-        if file_size(inbox, path) is not None:
+        if inbox.size(path) is not None:
             aside = f"{REPLACED_FOLDER}/{uuid.uuid4().hex[:12]}-{name}"
-            if is_newest and file_size(archive, name) is not None:
-                move(archive.base_path + name, aside)
-            move(inbox.base_path + path, name if is_newest else aside)
-        if is_newest:
-            return "archive", file_size(archive, name), None
-        return "replaced", None, None
+            if is_newest and archive.size(name) is not None:
+                archive.move(name, archive, aside)
+            inbox.move(path, archive, name if is_newest else aside)
+        return ("archive", archive.size(name), None) if is_newest else ("replaced", None, None)
     except OSError as error:
         return "inbox", None, str(error)

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import posixpath
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from kassebog.storage import Location, file_size, open_folder
+from kassebog.storage import Location, OpenFolder
 
 
 def written_files(files: DataFrame, folder: str) -> DataFrame:
@@ -24,20 +22,11 @@ def written_files(files: DataFrame, folder: str) -> DataFrame:
     uri = location.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = open_folder(uri)
-        parents = {""}
+        target = OpenFolder(uri)
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                if file_size(target, path) is not None:
-                    continue
-                parent = posixpath.dirname(path)
-                if parent not in parents:
-                    target.create_dir(parent)
-                    parents.add(parent)
-                unfinished = posixpath.join(parent, f".{uuid.uuid4().hex}")
-                with target.open_output_stream(unfinished) as stream:
-                    stream.write(content.as_buffer())
-                target.move(unfinished, path)
+                if target.size(path) is None:
+                    target.write(path, content.as_buffer())
             yield batch.drop_columns("content")
 
     return files.mapInArrow(write, files.drop("content").schema)

@@ -23,7 +23,7 @@ _LINE = r"(?!\z)([^\r\n]*+)(?:\r\n|[\r\n])?+"
 
 
 def text_blocks(deliveries: DataFrame) -> DataFrame:
-    """Read and judge card statements: blocks of raw ``lines``, with the ``lines_before`` them.
+    """Read and check card statements: blocks of raw ``lines``, with the ``lines_before`` them.
 
     A '.txt' file fails only if it is 'unreadable' or its 'encoding' is not UTF-8. Every file has
     at least one block; those of failed, ignored and empty files have no lines.
@@ -40,7 +40,7 @@ def text_lines(blocks: DataFrame) -> DataFrame:
 
 
 def card_blocks(deliveries: DataFrame, run_year: int) -> DataFrame:
-    """Card statements judged as in ``text_blocks``, with their purchases and their problems."""
+    """Card statements checked as in ``text_blocks``, with their purchases and their problems."""
 
     def parse(text: Column, index: Column) -> Column:
         return parse_line(F.col("lines_before") + index + 1, text)
@@ -59,15 +59,15 @@ def card_outcomes(blocks: DataFrame) -> DataFrame:
 
 def _text_blocks(files: DataFrame, whole: bool) -> DataFrame:
     texts = files.withColumn("text", decode_utf8(F.col("content")))
-    judged = with_status(texts, CARD_SUFFIX, decoding_problem())
+    checked = with_status(texts, CARD_SUFFIX, decoding_problem())
     kept = (*DELIVERY, "status", "reason")
     text = F.when(is_ok(), F.col("text")).otherwise("")
     if whole:
-        pieces = judged.select(*kept, F.lit(0).alias("block"), text.alias("text"))
+        pieces = checked.select(*kept, F.lit(0).alias("block"), text.alias("text"))
     else:
         runs = F.regexp_extract_all(text, F.lit(f"(?:{_LINE}){{1,{skew.BLOCK_ROWS}}}+"), 0)
         pieces = (
-            judged.select(*kept, F.posexplode_outer(runs).alias("block", "text"))
+            checked.select(*kept, F.posexplode_outer(runs).alias("block", "text"))
             .fillna({"block": 0, "text": ""})
             .repartition("file_id", "block")
         )

@@ -73,7 +73,7 @@ def csv_blocks(
     facts: Mapping[str, Column] | None = None,
     further_reasons: Sequence[Column] = (),
 ) -> DataFrame:
-    """Read and judge files: blocks with their file's ``header`` and their own ``records``.
+    """Read and check files: blocks with their file's ``header`` and their own ``records``.
 
     A file with the right suffix fails for the first reason that applies: 'unreadable', 'encoding',
     'malformed' (an unclosed quote or an overlong record), 'columns' (a required header is missing)

@@ -24,7 +24,7 @@ WHOLE_FILE_BYTES = 2 << 20
 def read_by_size(deliveries: DataFrame, read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Call ``read(deliveries, whole)`` for the ordinary files and again for any large ones.
 
-    An ordinary file is one block and is judged where it is read, without a shuffle. The files of
+    An ordinary file is one block and is checked where it is read, without a shuffle. The files of
     a streaming DataFrame are all read that way.
     """
     size = F.col("n_bytes") if "n_bytes" in deliveries.columns else F.length("content")

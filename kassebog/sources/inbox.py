@@ -1,7 +1,7 @@
 """Inbox folders: which files are there, what they hold, and how to put files into one.
 
 A file dropped in by hand is known by its name, size and modification time. A file put there by
-``deliver`` carries its identity in front of its name, ``<file_id>_<arrival>__<name>``, so that
+``deliver`` carries its identity in front of its name, ``id<file_id>_at<arrival>__<name>``, so that
 several deliveries of one name can wait side by side.
 
 Listing and reading both happen in tasks, and a large inbox should be split into sub-folders,
@@ -16,21 +16,21 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector
+from pyarrow.fs import FileInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassebog.functions.file_names import base_name, escape_name, unescape_name
 from kassebog.session import materialize_and_sum
 from kassebog.sinks.files import written_files
-from kassebog.storage import Location, open_folder
+from kassebog.storage import Location, OpenFolder
 
 # A larger file does not fit into one Spark value; it fails as 'unreadable'.
 MAX_FILE_BYTES = 1 << 30
 # A delivery's sub-folder follows from its id, so delivering it again finds the earlier copy.
 SUB_FOLDERS = 256
 
-_STAMPED_NAME = r"(?s)^(-?[0-9]{1,19})_(-?[0-9]{1,18})__(.*)"
+_STAMPED_NAME = r"(?s)^id(-?[0-9]{1,19})_at(-?[0-9]{1,18})__(.*)"
 _FOUND = "path string, is_folder boolean, n_bytes bigint, modified bigint"
 _TASK_BYTES = 64 << 20
 _OPENING_COST_BYTES = 16 << 10
@@ -44,13 +44,12 @@ def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     uri = Location(spark, inbox).uri
 
     def open_folders(batches: Iterator[pa.RecordBatch], deep: bool) -> Iterator[pa.RecordBatch]:
-        folder = open_folder(uri)
+        folder = OpenFolder(uri)
         for batch in batches:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder)
             for path in batch.filter(is_folder)["path"].to_pylist():
-                inside = FileSelector(path, allow_not_found=True, recursive=deep)
-                found = [_describe(info) for info in folder.get_file_info(inside)]
+                found = [_describe(*inside) for inside in folder.list(path, deep)]
                 yield pa.RecordBatch.from_pylist(found, batch.schema)
 
     # Spark makes no guess at the size of this source, so it never takes a listing for small.
@@ -64,9 +63,9 @@ def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     return identify(found.withColumn("modified", F.timestamp_millis("modified")))
 
 
-def _describe(info: FileInfo) -> dict:
+def _describe(path: str, info: FileInfo) -> dict:
     return {
-        "path": info.path,
+        "path": path,
         "is_folder": not info.is_file,
         "n_bytes": info.size,
         "modified": (info.mtime_ns or 0) // 1_000_000,
@@ -102,14 +101,11 @@ def read_listed(listing: DataFrame, inbox: str, strict: bool = False) -> DataFra
 
     @F.arrow_udf("binary")
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        folder = open_folder(uri)
+        folder = OpenFolder(uri)
 
         def load(path: str | None) -> bytes | None:
-            if path is None:
-                return None
             try:
-                with folder.open_input_stream(path, compression=None) as stream:
-                    return stream.read()
+                return None if path is None else folder.read(path)
             except OSError:
                 return None
 
@@ -130,7 +126,7 @@ def deliver(deliveries: DataFrame, inbox: str) -> int:
     They are scattered over sub-folders. Returns their number.
     """
     path = F.format_string(
-        "%03d/%d_%d__%s",
+        "%03d/id%d_at%d__%s",
         F.pmod(F.xxhash64("file_id"), F.lit(SUB_FOLDERS)),
         "file_id",
         F.unix_micros("arrived_at"),

@@ -15,6 +15,8 @@ CARD_LINE_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line
 
 # Spark does not cut a table into smaller pieces than this, however many cores are idle.
 SMALLEST_SPLIT_BYTES = 4 << 20
+# Less of a table than this is not worth a task of its own.
+SMALLEST_TASK_BYTES = 64 << 10
 
 
 class _Layout(NamedTuple):
@@ -60,8 +62,9 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Rows of a table, shuffled only if the table is too small to occupy all cores as it lies."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if Location(spark, table_path(data_dir, name)).size() >= cores * SMALLEST_SPLIT_BYTES:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = Location(rows.sparkSession, table_path(data_dir, name)).size()
+    tasks = min(cores, size // SMALLEST_TASK_BYTES)
+    if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, *_TABLES[name].spread_by)
+    return rows.repartition(tasks, *_TABLES[name].spread_by)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
+from collections.abc import Buffer, Iterator
 
-from pyarrow import fs as arrow_fs
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
 
@@ -13,14 +16,16 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         context = spark.sparkContext
-        plain = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = context._jvm
+        plain = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = plain.getFileSystem(context._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(plain)
 
     @property
     def uri(self) -> str:
-        """The full address, which means the same on every machine."""
-        return self._path.toUri().toASCIIString().rstrip("/")
+        """The full address behind any mount table, which means the same on every machine."""
+        resolved = self._fs.resolvePath(self._path) if self.exists() else self._path
+        return resolved.toUri().toASCIIString().rstrip("/")
 
     @property
     def text(self) -> str:
@@ -38,7 +43,10 @@ class Location:
         """The names directly inside the folder, sorted; none if it is missing."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # One text for all paths saves a call to the JVM for each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in joined.split("\0") if path)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -48,13 +56,51 @@ class Location:
         self._fs.create(self._path, False).close()
 
 
-def open_folder(uri: str) -> arrow_fs.FileSystem:
-    """The folder at a ``Location.uri`` as a file system of its own, for use inside a task."""
-    file_system, path = arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return arrow_fs.SubTreeFileSystem(path, file_system)
-
-
-def file_size(folder: arrow_fs.FileSystem, name: str) -> int | None:
-    """The size of a file in an opened folder; None if there is no such file."""
-    info = folder.get_file_info(name)
-    return info.size if info.is_file else None
+class OpenFolder:
+    """The files below a ``Location.uri``, by their relative paths, for use inside a task."""
+
+    def __init__(self, uri: str):
+        self._fs, self._root = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        self._made = {self._root}
+
+    def list(self, path: str, deep: bool) -> Iterator[tuple[str, FileInfo]]:
+        """The files and folders in a sub-folder, or anywhere below it, with their paths."""
+        inside = FileSelector(self._full(path), allow_not_found=True, recursive=deep)
+        for info in self._fs.get_file_info(inside):
+            if info.type in (FileType.File, FileType.Directory):
+                try:
+                    found = info.path
+                except UnicodeDecodeError as error:
+                    found = error.object.decode(errors="replace")
+                yield found.removeprefix(f"{self._root}/"), info
+
+    def size(self, path: str) -> int | None:
+        """The size of a file; None if there is no such file."""
+        info = self._fs.get_file_info(self._full(path))
+        return info.size if info.is_file else None
+
+    def read(self, path: str) -> bytes:
+        with self._fs.open_input_stream(self._full(path), compression=None) as stream:
+            return stream.read()
+
+    def write(self, path: str, content: Buffer) -> None:
+        """Write a file under a hidden name, and give it its own once it is complete."""
+        unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+        with self._fs.open_output_stream(self._prepared(unfinished)) as stream:
+            stream.write(content)
+        self.move(unfinished, self, path)
+
+    def move(self, path: str, target: OpenFolder, new_path: str) -> None:
+        """Move a file to a folder on the same file system."""
+        self._fs.move(self._full(path), target._prepared(new_path))
+
+    def _full(self, path: str) -> str:
+        return f"{self._root}/{path}" if path else self._root
+
+    def _prepared(self, path: str) -> str:
+        """The full path, with its parent folder in place."""
+        parent = posixpath.dirname(self._full(path))
+        if parent not in self._made:
+            self._fs.create_dir(parent)
+            self._made.add(parent)
+        return self._full(path)

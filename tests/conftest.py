@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kassebog.operators import skew
-from kassebog.sources import deliveries
+from kassebog.session import RECOMMENDED_SETTINGS
+from kassebog.sources import deliveries, tables
 from tests import odd_tables
 
 # The tables are too small to repay the JVM's optimising compiler.
@@ -22,8 +23,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
         .config("spark.driver.extraJavaOptions", QUICK_START)
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC, so that a result that depends on the time zone shows.
@@ -68,6 +68,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 4)
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 60)
+    monkeypatch.setattr(tables, "SMALLEST_TASK_BYTES", 1)
 
 
 @pytest.fixture(params=["usual_limits", "tiny_limits"])

@@ -30,7 +30,7 @@ SCHEMAS = {
 
 STEMS = [
     *"a-Vek-1|a-Vek-2|a - Åse - 1|a-Vek|a|a--b|x-y/a-Bo-1|a-Bo-[1] {2}*?|a-100%2F:-1".split("|"),
-    *"_a-Vek-1|.a-Vek-1|7_8__a-Vek-1|a-\xa0Ib\t-1|".split("|"),
+    *"_a-Vek-1|.a-Vek-1|id7_at8__a-Vek-1|a-\xa0Ib\t-1|".split("|"),
     "a-" + "Ø" * 150 + "-1",
 ]
 DATE_STYLES = [

@@ -1,6 +1,7 @@
 """The batch jobs, on real folders."""
 
 import csv
+import os
 import time
 from decimal import Decimal
 from pathlib import Path
@@ -155,12 +156,13 @@ def test_an_exported_ledger_reads_back_unchanged(spark, odd_dir, any_limits):
     assert_same_rows(jobs.ledger_csv_export(spark, odd_dir), expected)
 
 
-def test_files_dropped_in_by_hand(spark, folders, job):
+def test_files_dropped_in_by_hand(spark, folders, job, caplog):
     good = HEADER + '2025/01/02;-12,50;"Bager; ""Øst"""\n2025/01/31;100;Løn\n2025/01/31;0;Nul\n'
     drop(folders, {"konto-Vek-1.csv": good, "tom.csv": "", "noter.txt": "x"})
 
     assert job.run() == RunReport(n_processed=1, n_failed=1, n_ignored=1, n_entries=2, n_archived=1)
     assert names_in(folders.inbox) == ["noter.txt", "tom.csv"]
+    assert "tom.csv (columns)" in caplog.text
     assert Path(folders.archive, "konto-Vek-1.csv").read_text() == good
     (sheet,) = Path(folders.output).glob("csv/*/holder-Vek/expenses-konto-Vek-1*.csv")
     assert list(csv.reader(sheet.read_text("utf-8-sig").splitlines(), delimiter=";")) == [
@@ -180,6 +182,21 @@ def test_files_dropped_in_by_hand(spark, folders, job):
         assert [row.kind for row in read_sheets(job.store).collect()] == [kind] * n_rows
 
 
+@pytest.mark.parametrize("watched", [False, True])
+def test_awkward_names_dropped_in_by_hand(folders, job, watched):
+    names = ["kl12:30.csv", "2025_01__a.csv", "2025_02__a.csv", "_a.csv", "[a] #1?.csv"]
+    not_utf8 = os.fsdecode("år.csv".encode("cp1252"))
+    drop(folders, dict.fromkeys([*names, not_utf8], HEADER + ";-1;x\n"))
+    if watched:
+        watch_inbox(job, until_drained=True).awaitTermination()
+    else:
+        job.run()
+    booked = [row.file_name for row in job.store.read(LEDGER).collect()]
+    assert sorted(booked) == sorted(names)
+    assert names_in(folders.archive) == sorted(name.replace(":", "%3A") for name in names)
+    assert [row.reason for row in job.files().collect() if row.reason] == ["unreadable"]
+
+
 def test_a_run_that_dies_while_writing_leaves_no_trace(folders, job, monkeypatch):
     drop(folders, {"a.csv": HEADER + ";-5;x\n"})
     add = Run.add

@@ -2,9 +2,10 @@
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kassebog.functions import amounts, dates, text
@@ -23,7 +24,9 @@ from tests.helpers import assert_same_rows, evaluate, frame
 
 
 def assert_maps(spark, function, cases, kind="string"):
-    assert dict(zip(cases, evaluate(spark, function, list(cases), kind))) == cases
+    results = zip(cases.items(), evaluate(spark, function, list(cases), kind), strict=True)
+    wrong = [f"{value!r}: {got}, not {wanted}" for (value, wanted), got in results if got != wanted]
+    assert not wrong, "\n".join(wrong)
 
 
 def random_texts(pieces, longest, count=3000):
@@ -102,6 +105,23 @@ def test_free_form_dates(spark):
     assert_maps(spark, lambda value: read_free_form_date(value, F.lit(2025)), cases)
 
 
+def test_free_form_dates_read_as_in_pandas(spark):
+    chance = random.Random(6)
+    layouts = (
+        "%d %B %Y|%B %d, %Y|%b %-d %Y|%d-%b-%y|%d%b%Y|%Y %b %d|%Y-%b-%d|%b. %d, %Y|%A, %d %B %Y|"
+        "%d-%m-%Y|%m-%d-%Y|%d/%m/%y|%m/%d/%y|%d.%m.%y|%y-%m-%d|%Y.%m.%d|%Y %m %d|%d %m %Y|%B %Y|"
+        "%Y-%m|%m/%Y|%Y-%m-%d %H:%M|%Y-%m-%dT%H:%M:%S|%d/%m/%Y %H:%M:%S.%f|%m/%d/%Y %I:%M %p|"
+        "%a %b %d %H:%M:%S %Y|%H:%M %d.%m.%Y|%Y%m%dT%H%M%S|%Y%m%d%H%M|%Y%m%d %H:%M|%d%m%y"
+    ).split("|")
+    seconds = (chance.randrange(30 * 365 * 86400) for _ in range(40))
+    moments = [datetime(1996, 1, 1) + timedelta(seconds=offset) for offset in seconds]
+    texts = [moment.strftime(layout) for layout in layouts for moment in moments]
+    days = pd.to_datetime(texts, format="mixed", errors="coerce")
+    cases = {value: day.date() for value, day in zip(texts, days) if day is not pd.NaT}
+    assert len(cases) > 0.95 * len(texts)
+    assert_maps(spark, lambda value: read_free_form_date(value, F.lit(date.today().year)), cases)
+
+
 def test_holder(spark):
     cases = {
         "a-Vek-2025.csv": "Vek",
