@@ -88,8 +88,8 @@ def read_sheets(store: Store) -> DataFrame:
 def entry_files(card_blocks: DataFrame) -> DataFrame:
     """Each good card statement as a delivery that the account job can read.
 
-    The account job picks a date format per file, so a statement stays one file, which is about as
-    large as the delivery it was made from.
+    The account job picks a date format per file, so a statement stays one file. That is about as
+    large as the delivery it was made from, which the inbox has kept within ``MAX_FILE_BYTES``.
     """
 
     def line(bought: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -186,6 +187,15 @@ def test_cross_validated_precision(spark, medium_dir):
     assert mean >= 0.5 and folds[0].mean_precision == pytest.approx(mean)
 
 
+def test_grid_search_prefers_deep_trees_to_stumps(spark, odd_dir, monkeypatch):
+    shapes = [Shape(n_trees=1, max_depth=1), Shape(n_trees=15)]
+    monkeypatch.setattr(validation, "grid_search", partial(validation.grid_search, shapes=shapes))
+    stump, deep = models.forest_grid_search(spark, odd_dir).collect()
+    assert (stump.is_best, deep.is_best, len(deep.fold_scores)) == (False, True, 5)
+    assert stump.mean_precision <= 0.5 < deep.mean_precision
+    assert deep.mean_precision == pytest.approx(np.mean(deep.fold_scores))
+
+
 def test_ties_between_candidates_go_to_the_lowest_settings():
     scores = dict.fromkeys(validation.GRID, [0.5]) | {Shape(100, 0, 2): [0.4]}
     assert len(scores) == 12 and validation.CrossValidation([1], scores).best == Shape(200, 0, 2)

@@ -19,6 +19,7 @@ from kassebog.functions.file_names import (
 )
 from kassebog.functions.free_form_dates import read_free_form_date
 from kassebog.operators.entries import with_booking_dates, with_date_order
+from kassebog.queries.accounts import free_form_date_parse
 from tests import by_hand, odd_tables
 from tests.helpers import assert_same_rows, evaluate, frame
 
@@ -122,6 +123,24 @@ def test_free_form_dates_read_as_in_pandas(spark):
     assert_maps(spark, lambda value: read_free_form_date(value, F.lit(date.today().year)), cases)
 
 
+def test_free_forms_are_a_second_chance_for_dates_of_mixed_files(spark, tmp_path):
+    names = ("file_name", "booking_date", "booked_on", "read_as")
+    cases = [
+        ("plain", "03/04/2025", date(2025, 4, 3), "standard"),
+        ("mixed", "03/04/2025", date(2025, 3, 4), "standard"),
+        ("mixed", "3 Apr 74", date(2074, 4, 3), "free_form"),
+        ("mixed", "3 Apr 75", date(1975, 4, 3), "free_form"),
+        ("mixed", "afventer", None, "unreadable"),
+        ("mixed", None, None, "empty"),
+    ]
+    rows = [
+        dict(zip(names, case), row_no=row_no, arrived_at=datetime(2025, 6, 1))
+        for row_no, case in enumerate(cases)
+    ]
+    parsed = free_form_date_parse(spark, odd_tables.write(tmp_path, {"account_rows": rows}))
+    assert_same_rows(parsed.select(*names), rows)
+
+
 def test_holder(spark):
     cases = {
         "a-Vek-2025.csv": "Vek",
