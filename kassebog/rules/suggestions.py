@@ -1,14 +1,15 @@
 """Suggesting keyword rules by greedy covering.
 
 Expenses are first reduced to their distinct sets of keywords, with counts. Each pick is then one
-aggregation over those sets that returns a single row.
+aggregation that returns a single row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import MONEY_TOTAL, total
@@ -17,34 +18,36 @@ from kassebog.functions.text import keywords
 from kassebog.rules.language import UNCATEGORIZED
 from kassebog.session import local_table, materialize, materialize_and_sum
 
+# The number of leading tokens that are followed between two passes over all texts.
+SHORTLIST = 256
+
 
 def keyword_cover(expenses: DataFrame, max_keywords: int = 20) -> DataFrame:
     """The keywords that, one after the other, cover the most uncategorised expenses.
 
     A keyword is a candidate if more than half of the expenses that hold it are uncategorised.
     """
-    is_open = F.col("category") == UNCATEGORIZED
-    counted = expenses.groupBy(keywords("notes").alias("keywords")).agg(
-        F.count("*").alias("n_all"),
-        F.count_if(is_open).alias("n_open"),
-        total("amount", is_open).alias("total"),
-    )
-    texts, n_left = materialize_and_sum(counted, F.col("n_open"))
-
-    def rank(is_left: Column) -> DataFrame:
-        held = texts.withColumn("is_left", is_left).withColumn("token", F.explode("keywords"))
-        gains = held.groupBy("token").agg(
-            F.sum(F.when(F.col("is_left"), F.col("n_open"))).alias("n_covered"),
-            total("total", F.col("is_left")).alias("total"),
-            (2 * F.sum("n_open") > F.sum("n_all")).alias("is_candidate"),
+    is_open, is_left, n = F.col("label"), F.col("is_left"), F.col("n")
+    counted = expenses.groupBy(
+        keywords("notes").alias("keywords"), (F.col("category") == UNCATEGORIZED).alias("label")
+    ).agg(F.count("*").alias("n"), total("amount").alias("total"))
+    texts, n_left = materialize_and_sum(counted, F.when(is_open, n))
+
+    def tally(held: DataFrame) -> DataFrame:
+        tokens = held.groupBy("token").agg(
+            F.sum(F.when(is_open & is_left, n)).alias("gain"),
+            total("total", is_open & is_left).alias("total"),
+            (2 * F.sum(F.when(is_open, n)) > F.sum(n)).alias("is_candidate"),
         )
-        useful = gains.where(F.col("is_candidate") & (F.col("n_covered") > 0))
-        return useful.drop("is_candidate").orderBy(F.desc("n_covered"), "token")
+        return tokens.where(F.col("is_candidate") & (F.col("gain") > 0))
+
+    def rank(tokens: DataFrame) -> DataFrame:
+        return tokens.orderBy(F.desc("gain"), "token")
 
     rows = []
-    for number, pick in enumerate(_pick_greedily(rank, max_keywords), 1):
-        n_left -= pick.n_covered
-        rows.append((number, *pick, n_left))
+    for pick in itertools.islice(_greedy_picks(texts, tally, rank), max_keywords):
+        n_left -= pick.gain
+        rows.append((len(rows) + 1, pick.token, pick.gain, pick.total, n_left))
     schema = f"round_no int, token string, n_covered bigint, total {MONEY_TOTAL}, n_left bigint"
     return local_table(expenses.sparkSession, rows, schema)
 
@@ -57,41 +60,62 @@ def rules_from_labels(
     Each rule is the keyword that gets the most of the remaining rows right, among those that are
     right at least ``min_correct`` times and for ``min_percent`` of the rows that hold them.
     """
-    texts = materialize(labelled.groupBy(keywords("notes").alias("keywords"), "category").count())
-    n_correct, n_matched = F.col("n_correct"), F.col("n_matched")
-
-    def rank(is_left: Column) -> DataFrame:
-        held = texts.where(is_left).withColumn("token", F.explode("keywords"))
-        return (
-            held.groupBy("token", "category")
-            .agg(F.sum("count").alias("n"))
-            .groupBy("token")
-            .agg(
-                F.min(F.struct(-F.col("n"), "category"))["category"].alias("category"),
-                F.sum("n").alias("n_matched"),
-                F.max("n").alias("n_correct"),
-            )
-            .where((n_correct >= min_correct) & (100 * n_correct >= min_percent * n_matched))
-            .orderBy(n_correct.desc(), n_matched, "token")
+    groups = labelled.groupBy(keywords("notes").alias("keywords"), F.col("category").alias("label"))
+    texts = materialize(groups.agg(F.count("*").alias("n")))
+    gain, n_matched = F.col("gain"), F.col("n_matched")
+
+    def tally(held: DataFrame) -> DataFrame:
+        pairs = held.where("is_left").groupBy("token", "label").agg(F.sum("n").alias("n"))
+        return pairs.groupBy("token").agg(
+            F.min(F.struct(-F.col("n"), "label"))["label"].alias("label"),
+            F.sum("n").alias("n_matched"),
+            F.max("n").alias("gain"),
         )
 
+    def rank(tokens: DataFrame) -> DataFrame:
+        reliable = tokens.where((gain >= min_correct) & (100 * gain >= min_percent * n_matched))
+        return reliable.orderBy(gain.desc(), n_matched, "token")
+
+    picks = itertools.islice(_greedy_picks(texts, tally, rank), max_rules)
     return local_table(
         labelled.sparkSession,
-        [(number, *pick) for number, pick in enumerate(_pick_greedily(rank, max_rules), 1)],
+        [(number, *pick) for number, pick in enumerate(picks, 1)],
         "rule_no int, token string, category string, n_matched bigint, n_correct bigint",
     )
 
 
-def _pick_greedily(rank: Callable[[Column], DataFrame], max_picks: int) -> list[Row]:
-    """Take the best ``token``, set aside the texts that hold it, and repeat.
+def _greedy_picks(
+    texts: DataFrame,
+    tally: Callable[[DataFrame], DataFrame],
+    rank: Callable[[DataFrame], DataFrame],
+) -> Iterator[Row]:
+    """Take the best token, set aside the texts that hold it, and so on while there is one.
 
-    ``rank`` orders the tokens, given the test of whether a set of ``keywords`` is still left.
+    ``texts`` has ``keywords``, a ``label`` and sums. ``tally`` finds each token's ``gain`` from one
+    row per text and ``token``, which says whether the text ``is_left``. ``rank`` orders the tokens
+    that may be picked, highest gain first.
+
+    Gains only fall. So the best of a shortlist is the best of all for as long as it beats the gain
+    that it took to get on the list, and texts cut down to the shortlist collapse into few rows.
     """
-    picks: list[Row] = []
-    while len(picks) < max_picks:
-        taken = constant([pick.token for pick in picks], "array<string>")
-        best = rank(~F.arrays_overlap("keywords", taken)).first()
+    taken: list[str] = []
+
+    def tallies(of: DataFrame) -> DataFrame:
+        is_left = ~F.arrays_overlap("keywords", constant(taken, "array<string>"))
+        return tally(of.withColumn("is_left", is_left).withColumn("token", F.explode("keywords")))
+
+    sums = [F.sum(name).alias(name) for name in texts.drop("keywords", "label").columns]
+    while True:
+        everything = materialize(tallies(texts))
+        best = rank(everything).first()
         if best is None:
-            break
-        picks.append(best)
-    return picks
+            return
+        leaders = everything.orderBy(F.desc("gain")).take(SHORTLIST)
+        bar = leaders[-1].gain if len(leaders) == SHORTLIST else 0
+        shortlist = [leader.token for leader in leaders]
+        listed = F.filter("keywords", lambda word: word.isin(shortlist)).alias("keywords")
+        few = materialize(texts.groupBy(listed, "label").agg(*sums))
+        while best is not None:
+            yield best
+            taken.append(best.token)
+            best = rank(tallies(few).where(F.col("gain") > bar)).first()

@@ -7,13 +7,13 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from kassebog.errors import SettingsError
 from kassebog.plans import recategorize, redelivery
 from kassebog.plans.account_job import LEDGER, account_job
 from kassebog.plans.card_job import WARNINGS, card_job, entry_folder
-from kassebog.plans.inbox_job import FILES, MOVES, Folders, RunReport
+from kassebog.plans.inbox_job import FILES, MOVES, Folders, InboxJob, RunReport
 from kassebog.queries import inputs, jobs
 from kassebog.rules.matching import RuleList
 from kassebog.session import local_table, materialize
@@ -252,6 +252,24 @@ def test_a_watched_inbox_notices_a_name_that_comes_again(folders, job):
     assert sorted(row.status for row in job.files().collect()) == ["failed", "ok", "ok"]
 
 
+def test_a_watched_batch_can_be_replayed_after_its_files_have_moved(folders, job, monkeypatch):
+    drop(folders, {"a.csv": HEADER + ";-1;x\n"})
+    run = InboxJob.run
+
+    def finish_and_die(*arguments, **options):
+        run(*arguments, **options)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(InboxJob, "run", finish_and_die)
+        watch_inbox(job, until_drained=True).awaitTermination()
+    drop(folders, {"b.csv": HEADER + ";-2;x\n"})
+    watch_inbox(job, until_drained=True).awaitTermination()
+
+    assert sorted(job.store.read(LEDGER).select("amount").collect()) == [(1,), (2,)]
+    assert names_in(folders.archive) == ["a.csv", "b.csv"]
+
+
 def test_a_failed_read_or_move_stops_no_other_file(folders, job, monkeypatch):
     monkeypatch.setattr(inbox, "MAX_FILE_BYTES", 100)
     drop(folders, {"a.csv": HEADER, "b.csv": HEADER, "huge.csv": HEADER + ";-1;x\n" * 50})

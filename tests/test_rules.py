@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kassebog.errors import RuleListError
 from kassebog.queries import inputs
 from kassebog.queries import rules as queries
-from kassebog.rules import matching, patterns
+from kassebog.rules import matching, patterns, suggestions
 from kassebog.rules.checking import require_rules
 from kassebog.rules.language import search_form
 from kassebog.rules.matching import RuleList
@@ -36,6 +36,12 @@ def any_strategy(request, monkeypatch):
         monkeypatch.setattr(matching, "PAGE_RULES", 35)
 
 
+@pytest.fixture
+def short_shortlist(monkeypatch):
+    """A shortlist that runs out several times, so that all texts have to be looked at again."""
+    monkeypatch.setattr(suggestions, "SHORTLIST", 12)
+
+
 def test_first_and_all_matches(spark, odd_dir, any_strategy):
     entries, rules = account_entries(odd_dir), stored_rules(odd_dir)
     rule_list, rows = inputs.rules(spark, odd_dir), inputs.entries(spark, odd_dir)
@@ -100,7 +106,7 @@ def test_pruning_equals_removing_rules_one_at_a_time(spark, data_dir):
     assert_same_rows(queries.rule_pruning(spark, data_dir), expected)
 
 
-def test_keyword_cover(spark, data_dir):
+def test_keyword_cover(spark, data_dir, short_shortlist):
     texts = [entry | {"words": by_hand.keywords(entry["notes"])} for entry in expenses(data_dir)]
     left = [text for text in texts if text["category"] == "Uncategorized"]
 
@@ -118,7 +124,7 @@ def test_keyword_cover(spark, data_dir):
     assert queries.keyword_cover_uncategorized(spark, data_dir).collect() == expected
 
 
-def test_rules_from_labels(spark, data_dir):
+def test_rules_from_labels(spark, data_dir, short_shortlist):
     labelled = inputs.examples(spark, data_dir).select("inputs.notes", "category").collect()
     left, expected = [(by_hand.keywords(notes), category) for notes, category in labelled], []
     while len(expected) < 20:
