@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,11 +61,11 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name), data_dir, name)
 
 
-def spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+def spread(rows: DataFrame, data_dir: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Rows of a table, shuffled only if the table is too small to occupy all cores as it lies."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = Location(rows.sparkSession, table_path(data_dir, name)).size()
     tasks = min(cores, size // SMALLEST_TASK_BYTES)
     if tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES:
         return rows
-    return rows.repartition(tasks, *_TABLES[name].spread_by)
+    return rows.repartition(tasks, *(by or _TABLES[name].spread_by))

@@ -6,7 +6,9 @@ import posixpath
 import re
 import uuid
 from collections.abc import Buffer, Iterator
+from contextlib import contextmanager
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
@@ -79,17 +81,26 @@ class OpenFolder:
         info = self._fs.get_file_info(self._full(path))
         return info.size if info.is_file else None
 
+    def open(self, path: str) -> NativeFile:
+        """A file that can be read at any position."""
+        return self._fs.open_input_file(self._full(path))
+
     def read(self, path: str) -> bytes:
-        with self._fs.open_input_stream(self._full(path), compression=None) as stream:
+        with self.open(path) as stream:
             return stream.read()
 
-    def write(self, path: str, content: Buffer) -> None:
+    @contextmanager
+    def create(self, path: str) -> Iterator[NativeFile]:
         """Write a file under a hidden name, and give it its own once it is complete."""
         unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
         with self._fs.open_output_stream(self._prepared(unfinished)) as stream:
-            stream.write(content)
+            yield stream
         self.move(unfinished, self, path)
 
+    def write(self, path: str, content: Buffer) -> None:
+        with self.create(path) as stream:
+            stream.write(content)
+
     def move(self, path: str, target: OpenFolder, new_path: str) -> None:
         """Move a file to a folder on the same file system."""
         self._fs.move(self._full(path), target._prepared(new_path))
