@@ -1,6 +1,6 @@
 """The terms of texts, and the choice of those that tell one label from another.
 
-A term is a run of letters and digits in lower case, or the stem of one: its first four or five
+A term is a run of letters and digits in lower case, or the stem of one: its first four to seven
 characters and an asterisk. Stems let inflected forms share their evidence in any language.
 """
 
@@ -18,9 +18,9 @@ from kassebog.llm.batches import lists_of, map_slices, offsets_of, per_worker, s
 from kassebog.llm.staging import stage
 from kassebog.llm.words import split_words, without_empty
 
-STEM_LENGTHS = (4, 5)
-# The G-test must reach this for a term to be chosen, which is a p-value of one in ten thousand.
-LEAST_ASSOCIATION = 15.1
+STEM_LENGTHS = (4, 5, 6, 7)
+# The G-test must reach this for a term to be chosen, which is a p-value of half a percent.
+LEAST_ASSOCIATION = 7.88
 # Longer runs are codes rather than words, and are chosen only by their stems.
 LONGEST_TERM = 64
 
@@ -61,26 +61,27 @@ def telling_terms(examples: DataFrame, per_example: int) -> list[str]:
 
 
 def term_counts(texts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Replace ``text`` by the ascending numbers of its ``terms`` and by their ``counts``."""
+    """Replace ``text`` by the numbers of its ``terms``, their ``counts`` and its ``n_words``."""
     known = per_worker(texts.sparkSession, pa.array, vocabulary, pa.string())
 
     def count(batch: pa.Array) -> list[pa.Array]:
-        _, rows, terms, counts = _count_terms(batch, known())
+        words = split_words(batch)
+        _, rows, terms, counts = _count_terms(words, known())
         offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
-        return [lists_of(offsets, values.astype(np.int32)) for values in (terms, counts)]
+        lists = (lists_of(offsets, values.astype(np.int32)) for values in (terms, counts))
+        return [*lists, words.value_lengths()]
 
-    return map_slices(texts, ["text"], count, "terms array<int>, counts array<int>")
+    return map_slices(texts, ["text"], count, "terms array<int>, counts array<int>, n_words int")
 
 
-def _count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
+def _count_terms(words: pa.ListArray, vocabulary: pa.Array | None = None) -> tuple:
     """The vocabulary, by default all terms, and the row, number and count of each term found."""
-    words = split_words(texts)
     coded = words.values.dictionary_encode()
     runs = without_empty(pc.split_pattern_regex(pc.utf8_lower(coded.dictionary), _SEPARATOR))
-    forms = [runs.values]
+    forms, lengths = [runs.values], pc.utf8_length(runs.values)
     for length in STEM_LENGTHS:
         stems = pc.utf8_replace_slice(runs.values, length, np.iinfo(np.int32).max, "*")
-        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(runs.values), length), stems, None))
+        forms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
     if vocabulary is None:
         vocabulary = pa.concat_arrays(forms).drop_null().unique()
     numbers = pc.index_in(pa.concat_arrays(forms), vocabulary).fill_null(-1).to_numpy()
@@ -89,21 +90,21 @@ def _count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple:
     of_distinct = lists_of(offsets_of(is_known.sum(axis=1))[runs.offsets], numbers[is_known])
     of_words = of_distinct.take(coded.indices)
     per_text = np.diff(of_words.offsets.to_numpy()[words.offsets])
-    rows, width = np.repeat(np.arange(len(texts)), per_text), max(1, len(vocabulary))
+    rows, width = np.repeat(np.arange(len(words)), per_text), max(1, len(vocabulary))
     cells, counts = np.unique(rows * width + of_words.values.to_numpy(), return_counts=True)
     return vocabulary, *np.divmod(cells, width), counts
 
 
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
-        vocabulary, rows, terms, _ = _count_terms(batch["text"])
+        vocabulary, rows, terms, _ = _count_terms(split_words(batch["text"]))
         in_positive = terms[batch["label"].to_numpy()[rows] == 1]
         n, hits = (np.bincount(found, minlength=len(vocabulary)) for found in (terms, in_positive))
         yield pa.record_batch({"term": vocabulary, "n": n, "hits": hits})
 
 
 def _distinct_terms(texts: pa.Array) -> list[pa.Array]:
-    vocabulary, rows, terms, _ = _count_terms(texts)
+    vocabulary, rows, terms, _ = _count_terms(split_words(texts))
     return [lists_of(np.searchsorted(rows, np.arange(len(texts) + 1)), vocabulary.take(terms))]
 
 

@@ -1,10 +1,12 @@
 """Toxicity scores by the votes of the nearest labelled examples.
 
 Texts are TF-IDF vectors over the terms that mark toxic examples. Over all words, a text's
-neighbours would be texts on the same topic, since insults are few even in a toxic text. The
-nearest examples by exact cosine come from a block-max index. Their votes weigh more the nearer
-they are, and a logistic curve, fitted to votes among the examples, turns a vote into a
-probability.
+neighbours would be texts on the same topic, since insults are few even in a toxic text. One more
+component, half the root of the number of words, stands for the rest of the text, so that the angle
+also shows how dense those terms are.
+
+The nearest examples by exact cosine come from a block-max index. Their votes weigh more the nearer
+they are, and a logistic curve, fitted to votes among the examples, turns a vote into a probability.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ from kassebog.llm.words import texts_of
 _VOTE_SCHEMA = "vote double, evidence array<struct<doc_id: bigint, toxic: int, cosine: double>>"
 # A vote for "clean" that is always cast, so that a few distant neighbours decide nothing.
 _DOUBT = 0.1
+# A vote weighs its cosine over its distance, and no distance counts as less than this.
+_LEAST_DISTANCE = 0.1
+_VECTOR = ("terms", "counts", "n_words")
 _VOTE_DIGITS = 3
 _NEWTON_STEPS = 50
 _RIDGE = 1e-6
@@ -41,8 +46,8 @@ class NeighbourVote:
     of those as many as have so many terms in all. Nothing else is sampled.
     """
 
-    neighbours: int = 15
-    terms_per_example: int = 4
+    neighbours: int = 7
+    terms_per_example: int = 8
     max_examples: int = 20_000
     max_postings: int = 2_000_000
     seed: int = 42
@@ -122,13 +127,13 @@ def _scores(texts: DataFrame, examples: DataFrame, settings: NeighbourVote) -> D
         return map_slices(rows, inputs, lambda *lists: voter().vote(*lists), _VOTE_SCHEMA)
 
     left_out = (
-        votes(vectors, "terms", "counts", "example")
+        votes(vectors, *_VECTOR, "example")
         .groupBy(F.round("vote", _VOTE_DIGITS), "label")
         .count()
     )
     slope, intercept = fit_logistic(np.array(sorted(left_out.collect()), float).reshape(-1, 3))
     score = 1 / (1 + F.exp(-(slope * F.col("vote") + intercept)))
-    return votes(counts, "terms", "counts").withColumn("score", score)
+    return votes(counts, *_VECTOR).withColumn("score", score)
 
 
 def _inverse_frequencies(counts: DataFrame, n_terms: int) -> np.ndarray:
@@ -162,25 +167,28 @@ class _Voter:
 
     def __init__(self, examples: pa.Table, idf: np.ndarray, neighbours: int):
         self._idf, self._neighbours = idf, neighbours
-        offsets, terms, weights = self._unit_vectors(examples["terms"], examples["counts"])
-        heaviest = [terms[a + weights[a:b].argmax()] for a, b in itertools.pairwise(offsets)]
+        offsets, terms, weights = self._unit_vectors(*examples.select(_VECTOR).columns)
+        heaviest = [terms[a + weights[a : b - 1].argmax()] for a, b in itertools.pairwise(offsets)]
         examples = examples.take(np.lexsort((examples["example"].to_numpy(), heaviest)))
         self._numbers = {key: number for number, key in enumerate(examples["example"].to_pylist())}
         self._doc_ids = examples["doc_id"].combine_chunks()
         self._labels = examples["label"].to_numpy()
-        vectors = self._unit_vectors(examples["terms"], examples["counts"])
-        self._index = BlockMaxIndex(*vectors, len(idf))
+        vectors = self._unit_vectors(*examples.select(_VECTOR).columns)
+        self._index = BlockMaxIndex(*vectors, len(idf) + 1)
 
-    def vote(self, terms: pa.Array, counts: pa.Array, left_out: pa.Array | None = None) -> list:
+    def vote(
+        self, terms: pa.Array, counts: pa.Array, n_words: pa.Array, left_out: pa.Array | None = None
+    ) -> list:
         """The vote on each text and its evidence, each without its example in ``left_out``."""
-        offsets, terms, weights = self._unit_vectors(terms, counts)
+        offsets, terms, weights = self._unit_vectors(terms, counts, n_words)
         votes, n_found = np.zeros(len(counts)), np.zeros(len(counts), np.int64)
         found, cosines = [np.empty(0, np.int64)], [np.empty(0)]
         for row in np.flatnonzero(np.diff(offsets)):
             own = slice(offsets[row], offsets[row + 1])
             skip = -1 if left_out is None else self._numbers.get(left_out[row].as_py(), -1)
             nearest, cosine = self._index.nearest(terms[own], weights[own], self._neighbours, skip)
-            votes[row] = cosine**2 @ self._labels[nearest] / (cosine @ cosine + _DOUBT)
+            say = cosine / (1 - cosine + _LEAST_DISTANCE)
+            votes[row] = say @ self._labels[nearest] / (say.sum() + _DOUBT)
             n_found[row] = len(nearest)
             found.append(nearest)
             cosines.append(cosine)
@@ -191,9 +199,12 @@ class _Voter:
         )
         return [votes, lists_of(offsets_of(n_found), evidence)]
 
-    def _unit_vectors(self, terms: pa.Array, counts: pa.Array) -> tuple[np.ndarray, ...]:
-        """The offsets, terms and TF-IDF weights of texts, each scaled to length 1."""
+    def _unit_vectors(self, terms: pa.Array, counts: pa.Array, n_words: pa.Array) -> tuple:
+        """The offsets, terms and weights of texts, scaled to length 1; the rest comes last."""
         offsets, terms = flat_lists(terms)
-        weights = flat_lists(counts)[1] * self._idf[terms]
-        rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+        has_terms = np.diff(offsets) > 0
+        ends, rest = offsets[1:][has_terms], np.sqrt(n_words.to_numpy()[has_terms]) / 2
+        weights = np.insert(flat_lists(counts)[1] * self._idf[terms], ends, rest)
+        offsets, terms = offsets + offsets_of(has_terms), np.insert(terms, ends, len(self._idf))
+        rows = np.repeat(np.arange(len(n_words)), np.diff(offsets))
         return offsets, terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
