@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kassebog.operators.skew import Lookup
 from kassebog.plans.account_job import LEDGER, Categorizer
 from kassebog.plans.inbox_job import ACCOUNT
-from kassebog.session import materialize, materialize_and_sum
+from kassebog.session import materialize_and_sum
 from kassebog.sinks.store import Store, Table
 from kassebog.sources.deliveries import DELIVERY, is_ok, newest_per_name
 from kassebog.sources.statements import statement_blocks, statement_entries
@@ -18,20 +18,22 @@ STANDING = Table(
 )
 
 
-def upsert_deliveries(store: Store, deliveries: DataFrame, categorizer: Categorizer) -> int:
+def upsert_deliveries(
+    store: Store, deliveries: DataFrame, categorizer: Categorizer, free_form_dates: bool = False
+) -> int:
     """Load deliveries in any order and any number of runs. Returns how many took effect.
 
     A delivery takes effect if it is good and newer than the one that stands for its name. Only
     the entries of those are categorised and written.
     """
-    blocks = materialize(statement_blocks(deliveries))
+    blocks = statement_blocks(deliveries)
     standing = store.read(STANDING)
     contenders = blocks.where(is_ok()).select(*DELIVERY).unionByName(standing)
     newcomers = newest_per_name(contenders).join(standing, "file_id", "left_anti")
     winners, n_winners = materialize_and_sum(newcomers, F.lit(1))
     if n_winners:
         winning = Lookup.of(winners.select("file_id"), "file_id").join(blocks, ["block"], "inner")
-        ledger = categorizer.categorize(statement_entries(winning))
+        ledger = categorizer.categorize(statement_entries(winning, free_form_dates))
         with store.run("upsert") as run:
             run.add(STANDING, winners)
             run.add(LEDGER, ledger.withColumn("source", F.lit(ACCOUNT)))
@@ -40,6 +42,6 @@ def upsert_deliveries(store: Store, deliveries: DataFrame, categorizer: Categori
 
 def standing_ledger(store: Store) -> DataFrame:
     """The entries of the deliveries that stand now."""
-    run_ids = store.run_ids()
-    standing = Lookup.of(store.read(STANDING, run_ids).select("file_id"), "file_id")
-    return standing.join(store.read(LEDGER, run_ids), ["row_no"], "inner")
+    version = store.version()
+    standing = Lookup.of(store.read(STANDING, version).select("file_id"), "file_id")
+    return standing.join(store.read(LEDGER, version), ["row_no"], "inner")

@@ -60,6 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, of which a reader loads only what it needs."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_and_sum(rows: DataFrame, *sizes: Column) -> tuple[DataFrame, *tuple[int, ...]]:
     """The materialised rows, then the sum of each of ``sizes``; a true condition counts 1."""
     stored = materialize(rows)

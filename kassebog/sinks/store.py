@@ -2,20 +2,22 @@
 
 ::
 
-    <root>/<table>/run=<run id>/...     what one run wrote to one table
-    <root>/_committed/<run id>          an empty marker, created last
+    <root>/<table>/run=<run id>/...     a part: what one run wrote to one table
+    <root>/_committed/<version>         a marker, created last, that lists each table's parts
 
-Readers see only runs with a marker. Nothing is renamed, rewritten or deleted, so this works on
-object stores too, and what a stopped run leaves behind is never read. One job at a time may write
-to a folder.
+Readers go by the newest marker alone, and parts are merged as they pile up, so neither a read nor
+a run costs more as the history grows. No part is changed or deleted, and what a stopped run leaves
+behind is never read. One job at a time may write to a folder.
 """
 
 from __future__ import annotations
 
+import bisect
+import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,10 +28,8 @@ from kassebog.errors import ConcurrentRunError
 from kassebog.session import local_table
 from kassebog.storage import Location
 
-# A table whose parts are merged on reading is rewritten as one part when it has this many.
-MAX_PARTS = 64
-
-_FULL = ".full"
+# So many parts of a table are merged into one.
+MAX_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -51,12 +51,21 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
 
+@dataclass
+class Marker:
+    """The last micro-batch stored, and each table's parts in order, with how often they merged."""
+
+    batch_id: int = -1
+    parts: dict[str, dict[str, int]] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Run:
     """The writes that are committed together."""
 
     store: Store
     run_id: str
+    marker: Marker
     extended: list[Table] = field(default_factory=list)
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -66,12 +75,26 @@ class Run:
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table. Returns them as written."""
-        return self._write(table, rows, self.run_id + _FULL)
+        self.marker.parts[table.name] = {}
+        return self._write(table, rows, self.run_id)
+
+    def compact(self, table: Table) -> None:
+        """Merge the newest parts once there are ``MAX_PARTS`` that have merged equally often.
 
-    def _write(self, table: Table, rows: DataFrame, part: str) -> DataFrame:
+        A row is thus copied once each time that the history grows ``MAX_PARTS`` times longer.
+        """
+        parts, merges = self.marker.parts[table.name], 0
+        while len(peers := [name for name in parts if parts[name] == merges]) >= MAX_PARTS:
+            merges += 1
+            for name in peers:
+                del parts[name]
+            self._write(table, self.store.merged(table, peers), f"{self.run_id}-{merges}", merges)
+
+    def _write(self, table: Table, rows: DataFrame, part: str, merges: int = 0) -> DataFrame:
         writer = rows.select(*table.columns).write.partitionBy(*table.partition_by)
         writer.parquet(f"{self.store.root}/{table.name}/run={part}")
-        return self.store.read_parts(table, [part])
+        self.marker.parts.setdefault(table.name, {})[part] = merges
+        return self.store.merged(table, [part])
 
 
 class Store:
@@ -81,39 +104,50 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def run_ids(self) -> list[str]:
-        """The committed runs, oldest first."""
-        return Location(self.spark, f"{self.root}/_committed").names()
+    def version(self) -> int:
+        """The number of committed runs, found by bisection rather than by listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._marker_file(version).exists()
 
-    def has_run(self, label: str) -> bool:
-        """Whether a run with this label was committed, as for a replayed micro-batch."""
-        return any(run_id.split("-", 2)[2] == label for run_id in self.run_ids())
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def marker(self, version: int | None = None) -> Marker:
+        """What the folder holds now, or what it held after so many runs."""
+        version = self.version() if version is None else version
+        return Marker(**json.loads(self._marker_file(version).read())) if version else Marker()
 
     @contextmanager
     def run(self, label: str = "run") -> Iterator[Run]:
         """Commit what is written in the ``with`` block, if the block ends without an error."""
-        earlier = self.run_ids()
-        run = Run(self, f"{len(earlier) + 1:08d}-{uuid.uuid4().hex[:12]}-{label}")
+        version = self.version() + 1
+        run = Run(self, f"{version:08d}-{uuid.uuid4().hex[:12]}-{label}", self.marker(version - 1))
         yield run
-        if self.run_ids() != earlier:
-            raise ConcurrentRunError(f"another job has written to {self.root}; run this one again")
-        Location(self.spark, f"{self.root}/_committed/{run.run_id}").touch()
         for table in run.extended:
-            if (table.key or table.combine) and len(self._parts(table)) >= MAX_PARTS:
-                self.replace(table, self.read(table))
+            run.compact(table)
+        if not self._marker_file(version).create(json.dumps(asdict(run.marker)).encode()):
+            raise ConcurrentRunError(f"another job has written to {self.root}; run this one again")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table, in a run of their own. Returns them as written."""
         with self.run() as run:
             return run.replace(table, rows)
 
-    def read(self, table: Table, run_ids: Sequence[str] | None = None) -> DataFrame:
-        """The table as the committed runs, or just ``run_ids``, have left it."""
-        parts = self._parts(table, run_ids)
-        if len(parts) < 2 or not (table.key or table.combine):
-            return self.read_parts(table, parts)
+    def read(self, table: Table, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was after so many runs."""
+        return self.merged(table, list(self.marker(version).parts.get(table.name, ())))
+
+    def merged(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        """The rows that some parts of a table amount to, committed or not."""
+        if not parts:
+            return local_table(self.spark, [], table.schema)
+        if len(parts) == 1 or not (table.key or table.combine):
+            return self._scan(table, parts).select(*table.columns)
         if table.combine:
-            return table.combine(self.read_parts(table, parts))
+            return table.combine(self._scan(table, parts).select(*table.columns))
         # The first part is usually the bulk of the table, so only the later ones are ranked.
         newest_first = Window.partitionBy(*table.key).orderBy(F.desc("run"))
         changes = self._scan(table, parts[1:])
@@ -121,23 +155,8 @@ class Store:
         unchanged = self._scan(table, parts[:1]).join(changes, list(table.key), "left_anti")
         return unchanged.select(*table.columns).union(newest.select(*table.columns))
 
-    def read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
-        """The rows in some parts of a table, committed or not."""
-        if not parts:
-            return local_table(self.spark, [], table.schema)
-        return self._scan(table, parts).select(*table.columns)
-
-    def _parts(self, table: Table, run_ids: Sequence[str] | None = None) -> list[str]:
-        """A table's committed parts, oldest first, from the last one that replaced the rest."""
-        visible = set(self.run_ids() if run_ids is None else run_ids)
-        parts: list[str] = []
-        for name in Location(self.spark, f"{self.root}/{table.name}").names():
-            part = name.removeprefix("run=")
-            if part.removesuffix(_FULL) in visible:
-                if part.endswith(_FULL):
-                    parts.clear()
-                parts.append(part)
-        return parts
+    def _marker_file(self, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/_committed/{version:08d}")
 
     def _scan(self, table: Table, parts: Sequence[str]) -> DataFrame:
         folder = f"{self.root}/{table.name}"

@@ -53,9 +53,23 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def touch(self) -> None:
-        """Create an empty file; fail if the path is taken."""
-        self._fs.create(self._path, False).close()
+    def read(self) -> bytes:
+        """The content of a small file."""
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def create(self, content: bytes) -> bool:
+        """Make a small file appear with all its content at once; False if the path is taken."""
+        unfinished = self._path.suffix(f".{uuid.uuid4().hex}.unfinished")
+        stream = self._fs.create(unfinished, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return not self.exists() and self._fs.rename(unfinished, self._path)
 
 
 class OpenFolder:

@@ -7,6 +7,7 @@ from kassebog.errors import ConcurrentRunError
 from kassebog.session import local_table
 from kassebog.sinks import store as stores
 from kassebog.sinks.store import Store, Table
+from kassebog.storage import Location
 
 SCHEMA = "name string, n bigint"
 LOG = Table("log", SCHEMA)
@@ -39,8 +40,19 @@ def test_rows_are_appended_replaced_by_key_or_combined(store, monkeypatch, max_p
     assert content(store, LOG) == [("a", 1), ("b", 2), ("b", 3), ("c", 4), ("c", 5)]
     assert content(store, LATEST) == [("a", 1), ("b", 3), ("c", 5)]
     assert content(store, SUMS) == [("a", 1), ("b", 5), ("c", 9)]
-    folders = {path.rpartition("/")[0] for path in store.read(SUMS).inputFiles()}
-    assert len(folders) < max_parts
+
+
+def test_a_long_history_is_neither_listed_nor_read_part_by_part(store, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_PARTS", 3)
+    monkeypatch.delattr(Location, "names")
+    for n in range(10):
+        assert store.version() == n
+        add(store, [LOG, SUMS], a=n)
+
+    assert content(store, LOG) == [("a", n) for n in range(10)]
+    assert content(store, SUMS) == [("a", 45)] and store.read(SUMS, 4).collect() == [("a", 6)]
+    for table in (LOG, SUMS):
+        assert len({path.rpartition("/")[0] for path in store.read(table).inputFiles()}) == 2
 
 
 def test_replacing_hides_earlier_rows_but_not_from_earlier_readers(spark, store):
