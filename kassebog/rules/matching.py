@@ -2,24 +2,27 @@
 
 A short list becomes a single ``CASE`` expression. In a long list most rules name a merchant, so
 one keyword search per entry finds the few rules that could match, and only those are tested.
+The rare patterns that Spark's own engine cannot run safely are searched for in Python.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import parse_number, with_point
 from kassebog.functions.evaluation import apart, constant, pinned
 from kassebog.functions.semicolon_csv import cell, position_of
 from kassebog.functions.text import strip
+from kassebog.rules import patterns
 from kassebog.rules.language import (
     FIELD_COLUMNS,
     NUMBER_OPERATORS,
@@ -35,6 +38,8 @@ PAGE_RULES = 20_000
 # Above this many rules, searching for keywords is faster than trying rule after rule.
 KEYWORD_SEARCH_RULES = 200
 
+# The operator that stands for a pattern run in Python; its operand is the pattern's number.
+_PYTHON_REGEX = "python_regex"
 # For each operator, the form of the field that it reads and its test in SQL.
 _TESTS = {
     "contains": ("lowered", "contains({}, {})"),
@@ -42,6 +47,7 @@ _TESTS = {
     "startswith": ("trimmed", "startswith({}, {})"),
     "endswith": ("trimmed", "endswith({}, {})"),
     "regex": ("raw", "rlike({}, {})"),
+    _PYTHON_REGEX: ("found", "array_contains({}, {})"),
     "greater_than": ("number", "{} > {}"),
     "less_than": ("number", "{} < {}"),
 }
@@ -107,7 +113,8 @@ class RuleList:
         for rules in self.pages():
             if pages:
                 entries = materialize(entries)
-            name, page = f"_page{len(pages)}", _Page([rule for rule in rules if rule.can_match])
+            page = _Page(self.table.sparkSession, [rule for rule in rules if rule.can_match])
+            name = f"_page{len(pages)}"
             entries = page.mark(entries, name, find(page))
             pages[name] = page
         return entries, pages
@@ -116,7 +123,17 @@ class RuleList:
 class _Page:
     """The expressions for a bounded number of rules, which they refer to by position."""
 
-    def __init__(self, rules: Sequence[Rule]):
+    def __init__(self, spark: SparkSession, rules: Sequence[Rule]):
+        self._python_patterns: dict[str, dict[str, str]] = defaultdict(dict)
+
+        def routed(condition: Condition) -> Condition:
+            if condition.op != "regex" or patterns.runs_in_spark(spark, condition.operand):
+                return condition
+            numbers = self._python_patterns[condition.field]
+            number = numbers.setdefault(condition.operand, str(len(numbers)))
+            return Condition(condition.field, _PYTHON_REGEX, number)
+
+        rules = [rule._replace(conditions=tuple(map(routed, rule.conditions))) for rule in rules]
         self._rules = rules
         searchable = enumerate(rules if len(rules) > KEYWORD_SEARCH_RULES else ())
         self._searched = {i: found for i, rule in searchable if (found := rule.telling_condition)}
@@ -157,6 +174,9 @@ class _Page:
                 derived[form(field, "trimmed")] = apart(strip(form(field, "lowered")))
             elif _TESTS[op][0] == "number":
                 derived[form(field, "number")] = apart(parse_number(form(field, "raw")))
+            elif op == _PYTHON_REGEX:
+                search = _pattern_search(self._python_patterns[field])
+                derived[form(field, "found")] = search(form(field, "raw"))
         steps = [
             {form(field, "raw"): _field_text(field, entries.columns) for field in self._fields},
             {form(field, "lowered"): F.lower(form(field, "raw")) for field in self._fields},
@@ -244,6 +264,23 @@ def _keyword_search(positions: dict[str, list[int]]) -> Callable[[Column], Colum
     return search
 
 
+def _pattern_search(numbers: dict[str, str]) -> Callable[[str], Column]:
+    """A function from a text column to the numbers of the patterns that Python finds in it."""
+
+    @F.arrow_udf("array<string>")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        compiled = {number: re.compile(text, re.IGNORECASE) for text, number in numbers.items()}
+        for batch in batches:
+            texts = batch.dictionary_encode()
+            found = [
+                [number for number, pattern in compiled.items() if pattern.search(text)]
+                for text in texts.dictionary.to_numpy(zero_copy_only=False)
+            ]
+            yield pa.array(found, pa.list_(pa.string())).take(texts.indices)
+
+    return search
+
+
 def _text_literal(text: str) -> str:
     """Text as SQL that needs no escaping, whatever it holds and however the parser is set."""
     return f"CAST(X'{text.encode().hex()}' AS STRING)"

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import warnings
 
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import SparkSession
+
 _CLASS = r"(?P<opening>\[\^?)(?P<members>\]?(?:\\.|[^\]\\])*)\]"
 _ESCAPE = r"\\N\{[^}]*\}|\\U[0-9a-fA-F]{8}|\\0[0-7]{0,2}|\\[0-7]{3}|\\."
 _PIECE = re.compile(
@@ -13,19 +16,33 @@ _PIECE = re.compile(
     r"|\{[0-9]+(?:,[0-9]*)?\}|\{(?P<at_most>,[0-9]*)\}|(?P<brace>\{)",
     re.DOTALL,
 )
-# Conditional groups and the ASCII flag have no counterpart in Spark.
-_UNSUPPORTED = re.compile(r"\(\?(?:\(|[imsx]*a)")
+# The JVM recurses for each repeat of a group, and so overflows its stack on a long text.
+_REPEATED_GROUP = re.compile(r"\)[*+{]")
+# It lacks conditional groups, and reads the flags for ASCII and for verbose patterns differently.
+_OTHER_MEANING = re.compile(r"\(\?(?:\(|[imsu]*[ax])")
 
 
 def is_valid(pattern: str) -> bool:
-    """Whether the pattern is well-formed and Spark can run it."""
+    """Whether the pattern is well-formed."""
     with warnings.catch_warnings():
         warnings.simplefilter("ignore")
         try:
             re.compile(pattern, re.IGNORECASE)
-        except (re.error, OverflowError, RecursionError):
+        except (re.error, OverflowError, RecursionError, ValueError):
             return False
-    return not _UNSUPPORTED.search(_outline(pattern))
+    return True
+
+
+def runs_in_spark(spark: SparkSession, pattern: str) -> bool:
+    """Whether Spark's own engine gives a valid pattern's answers, on texts of any length."""
+    outline = _outline(pattern)
+    if _REPEATED_GROUP.search(outline) or _OTHER_MEANING.search(outline):
+        return False
+    try:
+        spark.sparkContext._jvm.java.util.regex.Pattern.compile(for_spark(pattern))
+    except IllegalArgumentException:
+        return False
+    return True
 
 
 def for_spark(pattern: str) -> str:

@@ -71,19 +71,37 @@ def test_patterns_mean_in_spark_what_they_mean_in_python(spark):
         \U000000f8 (?#c) (?(1)a) (?s) # 1""".split()
     candidates = {"".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(12_000)}
     valid = sorted(filter(patterns.is_valid, candidates))
+    in_spark = [pattern for pattern in valid if patterns.runs_in_spark(spark, pattern)]
     texts = ["".join(chance.choices("aAbbø1 .-{}[]&#\n", k=size)) for size in [0, *[2, 4, 7] * 7]]
     with warnings.catch_warnings(action="ignore"):
         matches = [[t for t in texts if re.search(p, t, re.IGNORECASE)] for p in valid]
 
-    rows = [(pattern, patterns.for_spark(pattern)) for pattern in valid]
+    rows = [(pattern, patterns.for_spark(pattern)) for pattern in in_spark]
     matched = F.filter(F.lit(texts), lambda text: F.rlike(text, F.col("respelled")))
     found = local_table(spark, rows, "pattern string, respelled string").select("pattern", matched)
-    assert len(valid) > 3000 and dict(found.collect()) == dict(zip(valid, matches))
+    answers = dict(found.collect())
+    assert len(answers) > 3000 and answers.items() <= dict(zip(valid, matches)).items()
     for pattern, matching_texts in zip(valid, matches):
         keyword = search_form(patterns.required_text(pattern))
         assert all(keyword in search_form(text) for text in matching_texts), pattern
 
 
+def test_patterns_that_spark_cannot_run_get_the_answers_of_python(spark, any_strategy):
+    operands = [r"^(.|\n)*husleje", r"(a)(?<=\1)b", r"(?a)^\w+$", r"^(<)?ø(?(1)>|!)", "k.osk"]
+    fillers = [("", n, "x", [("Notes", "contains", f"butik {n}")]) for n in range(-40, 0)]
+    table = [("", n, "x", [("Notes", "regex", operand)]) for n, operand in enumerate(operands)]
+    long = "æ \n" * 7000
+    notes = [long + "HUSLEJE", long, "x Ab", "word", "ørd", "<ø>", "<ø!", "en kiosk", ""]
+    expected = {
+        text: next((n for n, p in enumerate(operands) if re.search(p, text, re.IGNORECASE)), None)
+        for text in notes
+    }
+    entries = local_table(spark, [[text] for text in (*notes, None)], "notes string")
+    ledger = RuleList(local_table(spark, fillers + table, RULE_SCHEMA)).categorize(entries)
+    assert set(expected.values()) == {None, *range(len(operands))}
+    assert dict(ledger.select("notes", "rule_no").collect()) == expected | {None: None}
+
+
 def test_a_merchant_pattern_has_a_keyword():
     assert patterns.required_text("^(kortkøb |web[*])?BUTIK") == "BUTIK"
     assert patterns.required_text("hotel|camping") == ""
