@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import functions as F
 
-from kassebog.errors import KassebogError
+from kassebog.errors import KassebogError, SettingsError
 from kassebog.plans.card_job import card_job
 from kassebog.plans.household import configured_account_job, configured_categorizer, run_household
 from kassebog.plans.inbox_job import InboxJob
@@ -61,9 +61,10 @@ def _household(options: argparse.Namespace) -> None:
 
 def _train(options: argparse.Namespace) -> None:
     """Tune, evaluate and save the category model, from the files of labelled expenses."""
-    folder, model_path = Settings.load(options.config).require("training_folder", "model_file")
+    settings = Settings.load(options.config)
+    folder, model_path = settings.require("training_folder", "model_file")
     spark = get_session()
-    run_training(spark, folder, model_path)
+    run_training(spark, folder, model_path, max_training_rows=settings.max_training_rows)
     for table in (FOLDS, CANDIDATES, TEST_REPORT):
         rows = Store(spark, model_path).read(table)
         rows.orderBy(*table.columns[:3]).show(_ROWS_SHOWN, truncate=False)
@@ -82,7 +83,11 @@ def _check_rules(options: argparse.Namespace) -> int:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    rows = catalog()[options.name](get_session(), options.data_dir)
+    query = catalog()[options.name]
+    further = {"output_dir": options.side_output} if options.side_output else {}
+    if not further.keys() <= inspect.signature(query).parameters.keys():
+        raise SettingsError(f"{options.name} writes nothing besides its result")
+    rows = query(get_session(), options.data_dir, **further)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -121,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=catalog(), metavar="name", help="see 'kassebog queries'")
     query.add_argument("data_dir", help="the folder of Parquet tables")
     query.add_argument("--output", help="a new folder for all rows, instead of showing the first")
+    query.add_argument("--side-output", help="a folder for the quarantine, rules or model it makes")
     add(_queries)
     return parser
 

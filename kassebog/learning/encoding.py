@@ -1,82 +1,84 @@
-"""The forest's view of a row: its scaled ``numbers``, and its terms' ``slots`` and ``values``.
+"""The forest's view of a row: a vector with a column for each number, person and word.
 
-Slots rise, and of terms that share a slot the heaviest stands. A missing month counts as average.
-A row without ``inputs`` has no numbers.
+The values are those of ``features``: scaled numbers, person indicators and the notes' TF-IDF at
+unit length. A missing month counts as average, and unseen persons and words are ignored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    ElementwiseProduct,
+    Normalizer,
+    VectorAssembler,
+)
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from kassebog.functions.text import or_empty, tokens
 from kassebog.learning.examples import NUMERIC_INPUTS
-from kassebog.learning.features import FeatureSpace, held_terms
+from kassebog.learning.features import Scaling, inverse_document_frequency
 
-_ENCODED_TYPE = "struct<numbers: array<float>, slots: array<int>, values: array<float>>"
+FEATURES = "features"
 
+_NUMBERS = tuple(f"_{name}" for name in NUMERIC_INPUTS)
 
+
+@dataclass(frozen=True)
 class Encoder:
-    """Encodes rows where they are if the term table is small, and otherwise by a join with it."""
-
-    def __init__(self, features: FeatureSpace):
-        self._features = features
-        self._in_place = _in_place(features.terms.table) if features.terms.is_small else None
-
-    def encode(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the struct ``encoded`` to rows that ``key`` identifies."""
-        scores = F.array(*map(F.zeroifnull, self._features.scaling.z_scores().values()))
-        numbers = F.when(F.col("inputs").isNotNull(), scores).cast("array<float>")
-        if self._in_place:
-            return rows.withColumn("encoded", self._in_place(numbers, held_terms()))
-        terms = F.col("terms")
-        heaviest = F.filter(terms, lambda t, i: ~t["slot"].eqNullSafe(F.get(terms, i + 1)["slot"]))
-        encoded = F.struct(numbers, terms["slot"], terms["value"]).cast(_ENCODED_TYPE)
-        joined = self._features.with_terms(rows, key).withColumn("terms", heaviest)
-        return joined.withColumn("encoded", encoded).drop("terms")
-
-    def as_vector(self, encoded: Column) -> Column:
-        """An encoded row as a sparse vector for Spark ML, which offers no function to make one."""
-        n_numbers = len(NUMERIC_INPUTS)
-        n_slots = self._features.terms.table.agg(F.max("slot") + 1).first()[0] or n_numbers
-        parts = F.struct(
-            F.lit(0).alias("type"),
-            F.lit(n_slots).alias("size"),
-            F.concat(F.lit(list(range(n_numbers))), encoded["slots"]).alias("indices"),
-            F.concat(encoded["numbers"], encoded["values"]).cast("array<double>").alias("values"),
-        )
-        as_json = F.to_json(F.struct(parts.alias("vector")))
-        return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
-
-
-def _in_place(terms: DataFrame) -> Callable[[Column, Column], Column]:
-    shared = terms.sparkSession.sparkContext.broadcast(terms.toArrow().combine_chunks())
-
-    @F.arrow_udf(_ENCODED_TYPE)
-    def encode(numbers: pa.Array, held: pa.Array) -> pa.Array:
-        known = shared.value
-        found = pa.table(
-            {
-                "row": pc.list_parent_indices(held),
-                "term": pc.index_in(held.flatten(), known["term"]),
-            }
-        )
-        counted = found.drop_null().to_pandas().value_counts(sort=False).reset_index()
-        row, term = counted["row"], counted["term"].to_numpy(np.intp)
-        weight = counted["count"] * known["idf"].to_numpy()[term]
-        value = (weight / np.sqrt((weight**2).groupby(row).transform("sum"))).fillna(1.0)
-        slotted = pd.DataFrame({"row": row, "slot": known["slot"].to_numpy()[term], "value": value})
-        heaviest = slotted.groupby(["row", "slot"], as_index=False).max()
-        offsets = pa.array(np.searchsorted(heaviest["row"], np.arange(len(held) + 1)), pa.int32())
-        slots = pa.ListArray.from_arrays(offsets, pa.array(heaviest["slot"], pa.int32()))
-        values = pa.ListArray.from_arrays(offsets, heaviest["value"].to_numpy(np.float32))
-        return pa.StructArray.from_arrays([numbers, slots, values], ["numbers", "slots", "values"])
-
-    return encode
+    """The ``scaling`` of the numbers, and Spark ML's ``stages`` for the persons and the notes."""
+
+    scaling: Scaling
+    n_persons: int
+    n_words: int
+    stages: PipelineModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> Encoder:
+        """Learn every person and word of ``examples``, whose number the caller has bounded."""
+        exact = Scaling.fit(examples)
+        # Rounding hides the last bits, which depend on the order in which tasks are summed.
+        rounded = (np.float32(values).tolist() for values in (exact.means, exact.deviations))
+        scaling = Scaling(exact.n_examples, *rounded)
+        persons = sorted(name for (name,) in examples.select("inputs.person").distinct().collect())
+        idf = inverse_document_frequency(F.count("*"), F.lit(scaling.n_examples))
+        held = examples.select(F.explode(F.array_distinct(tokens("inputs.notes"))).alias("word"))
+        words = dict(sorted(held.groupBy("word").agg(idf).collect()))
+
+        stages, parts = [_counter(persons, "_persons", "_indicators")], [*_NUMBERS, "_indicators"]
+        if words:
+            weights = Vectors.dense(list(words.values()))
+            stages += [
+                _counter(list(words), "_words", "_counts"),
+                ElementwiseProduct(scalingVec=weights, inputCol="_counts", outputCol="_weights"),
+                Normalizer(inputCol="_weights", outputCol="_notes"),
+            ]
+            parts.append("_notes")
+        stages.append(VectorAssembler(inputCols=parts, outputCol=FEATURES))
+        return cls(scaling, len(persons), len(words), PipelineModel(stages))
+
+    @property
+    def widths(self) -> dict[str, int]:
+        """The number of columns that each input gives, in the order of the vector."""
+        return dict.fromkeys(NUMERIC_INPUTS, 1) | {"person": self.n_persons, "notes": self.n_words}
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``features`` to rows that have ``inputs``."""
+        numbers = dict(zip(_NUMBERS, map(F.zeroifnull, self.scaling.z_scores().values())))
+        terms = {
+            "_persons": F.array(or_empty("inputs.person")),
+            "_words": tokens(or_empty("inputs.notes")),
+        }
+        # The assembler describes every column, which would weigh down each later step of planning.
+        width = {"ml_attr": {"num_attrs": sum(self.widths.values())}}
+        encoded = self.stages.transform(rows.withColumns(numbers | terms))
+        return encoded.select(*rows.columns, F.col(FEATURES).alias(FEATURES, metadata=width))
+
+
+def _counter(vocabulary: list[str], terms: str, counts: str) -> Transformer:
+    return CountVectorizerModel.from_vocabulary(vocabulary, terms, counts)

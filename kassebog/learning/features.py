@@ -1,7 +1,8 @@
 """Feature preparation: TF-IDF of the notes, scaled numbers and person indicators.
 
 Words and persons are both *terms*. Their table grows with the examples, so it stays a DataFrame,
-and leaves the cluster only after it has been measured and found small.
+and leaves the cluster only after it has been measured and found small. These are the features as
+tables, over any number of examples; ``encoding`` gives the same as vectors for the forest.
 """
 
 from __future__ import annotations
@@ -14,20 +15,11 @@ from pyspark.sql import functions as F
 
 from kassebog.functions.evaluation import let
 from kassebog.functions.text import tokens, value_counts
-from kassebog.learning.examples import NUMERIC_INPUTS, label_of
+from kassebog.learning.examples import NUMERIC_INPUTS
 from kassebog.operators.skew import Lookup, rank_rows
 
 TEXT, PERSON, NUMBER = "text:", "person:", "num:"
 
-# The forest holds a value per example and *slot*, so the number of slots must not grow with the
-# data. The numbers come first, then the most frequent terms with a slot each. No term is dropped:
-# the rarer ones share slots, words and persons apart.
-OWN_SLOTS = 4096
-SHARED_TEXT_SLOTS = 512
-SHARED_PERSON_SLOTS = 64
-# A word points to a category if this many of its examples, and this share of them, have it.
-_TELLING_COUNT, _TELLING_SHARE = 2, 0.75
-
 
 def inverse_document_frequency(doc_freq: Column, n_documents: Column) -> Column:
     """The smoothed idf, ln((1 + n) / (1 + doc_freq)) + 1."""
@@ -86,25 +78,21 @@ class Scaling:
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """What was learnt about the inputs: their ``scaling`` and a table of term, idf and slot."""
+    """What was learnt about the inputs: their ``scaling`` and a table of term and idf."""
 
     scaling: Scaling
     terms: Lookup
 
     @classmethod
-    def fit(cls, examples: DataFrame, categories: Sequence[str] = ()) -> FeatureSpace:
-        """Slots are laid out for a forest of these ``categories``; without any, all are 0."""
+    def fit(cls, examples: DataFrame) -> FeatureSpace:
         scaling = Scaling.fit(examples)
-        held = examples.withColumn("term", F.explode(F.array_distinct(held_terms())))
-        counted = held.groupBy("term").count().withColumn("slot", F.lit(0))
-        idf = inverse_document_frequency(F.col("count"), F.lit(scaling.n_examples).cast("bigint"))
-        terms = (_slotted(held, categories) if categories else counted).select(
-            "term", F.when(F.col("term").startswith(TEXT), idf).alias("idf"), "slot"
-        )
-        return cls(scaling, Lookup.of(terms, "term"))
+        held = examples.select(F.explode(F.array_distinct(held_terms())).alias("term"))
+        idf = inverse_document_frequency(F.count("*"), F.lit(scaling.n_examples).cast("bigint"))
+        terms = held.groupBy("term").agg(F.when(F.col("term").startswith(TEXT), idf).alias("idf"))
+        return cls(scaling, Lookup.of(terms.withColumn("is_known", F.lit(True)), "term"))
 
     def with_terms(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add ``terms``: the slot, value, term and count of each known term, in that order.
+        """Add ``terms``: the value, term and count of each known term.
 
         The values of a row's words are their TF-IDF scaled to unit length; a person's is 1.
         """
@@ -116,8 +104,8 @@ class FeatureSpace:
             F.col("_held.count").alias("count"),
             F.when(F.zeroifnull("_index") == 0, F.struct(*rows.columns)).alias("_row"),
         )
-        weighed = F.struct("slot", (F.col("count") * F.col("idf")).alias("value"), "term", "count")
-        known = F.sort_array(F.collect_list(F.when(F.col("slot").isNotNull(), weighed)))
+        weighed = F.struct((F.col("count") * F.col("idf")).alias("value"), "term", "count")
+        known = F.sort_array(F.collect_list(F.when(F.col("is_known"), weighed)))
         return (
             self.terms.join(exploded, key)
             .groupBy(*key)
@@ -151,36 +139,6 @@ class FeatureSpace:
         )
 
 
-def _slotted(held: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Each ``term`` with its ``count`` and ``slot``, from one row per example and term.
-
-    Rare words that point to the same category share a slot, so that the long tail of merchants
-    still tells the forest something. Other rare terms are scattered by hash.
-    """
-    top = F.max(F.struct("count", "category"))
-    counted = (
-        held.groupBy("term", "category")
-        .count()
-        .groupBy("term")
-        .agg(F.sum("count").alias("count"), top.alias("top"), F.xxhash64("term").alias("hash"))
-    )
-    frequent = (
-        counted.orderBy(F.desc("count"), "hash")
-        .limit(OWN_SLOTS)
-        .agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
-        .select(F.posexplode("hashes").alias("own", "hash"))
-    )
-    n_top, n_hashed = F.col("top.count"), SHARED_PERSON_SLOTS + SHARED_TEXT_SLOTS
-    is_telling = (n_top >= _TELLING_COUNT) & (n_top >= _TELLING_SHARE * F.col("count"))
-    shared = (
-        F.when(F.col("term").startswith(PERSON), F.pmod("hash", SHARED_PERSON_SLOTS))
-        .when(is_telling, n_hashed + label_of(F.col("top.category"), categories))
-        .otherwise(SHARED_PERSON_SLOTS + F.pmod("hash", SHARED_TEXT_SLOTS))
-    )
-    slot = len(NUMERIC_INPUTS) + F.coalesce("own", OWN_SLOTS + shared.cast("int"))
-    return counted.join(F.broadcast(frequent), "hash", "left").withColumn("slot", slot)
-
-
 def _unit_length(terms: Column) -> Column:
     def add_square(so_far: Column, term: Column) -> Column:
         return so_far + F.zeroifnull(term["value"] * term["value"])

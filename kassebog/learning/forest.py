@@ -1,42 +1,20 @@
-"""A random forest that Spark ML grows and that is kept as a plain table of nodes.
-
-A forest with fewer trees, fewer levels or a higher least size for a split is part of a fully grown
-one. Voting from the node table makes use of that: tuning grows one forest per fold instead of
-twelve. It also gives the least size for a split, a setting that Spark ML lacks.
-"""
+"""The settings of the random forest, which are the same for any amount of data."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
-from kassebog.errors import ModelError
-from kassebog.learning.examples import NUMERIC_INPUTS
 from kassebog.learning.splits import SEED
-from kassebog.session import concurrently, scratch_folder
-
-NODE_SCHEMA = (
-    "tree int, node int, slot int, threshold double, left int, right int, "
-    "n_rows bigint, gain double, weights array<double>"
-)
 
 # Spark ML's deepest tree, which stands for unlimited depth.
 DEEPEST = 30
-# Every task holds the forest, so a least weight per leaf keeps each tree within this size.
-TREE_BYTES = 4 << 20
+# The column in which a fitted forest gives each class's sum of votes.
+VOTES = "_votes"
 
-# Trees are grown in batches, so that a larger forest starts with the trees of a smaller one.
-_TREES_PER_BATCH = 100
-_ROWS_PER_VOTE = 2048
+_EXAMPLES_PER_TASK = 1536
 
 
 class Shape(NamedTuple):
@@ -46,149 +24,22 @@ class Shape(NamedTuple):
     max_depth: int = 0
     min_split: int = 2
 
-
-def training_tasks(n_examples: int) -> int:
-    """The partitions to train on. Each sends histograms for every node, so they are kept few."""
-    return max(min(math.ceil(n_examples / 6144), 8), math.ceil(n_examples / 32768), 1)
-
-
-def grow(
-    vectors: DataFrame, n_examples: int, n_classes: int, shape: Shape, alone: bool = True
-) -> DataFrame:
-    """The node table of a forest fitted to rows of ``features``, ``label`` and ``weight``.
-
-    If the examples fill only a few tasks and this forest is grown ``alone``, it is fitted in
-    several pieces side by side.
-    """
-    spark = vectors.sparkSession
-    n_classes = max(n_classes, 2)
-    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
-    most_leaves = TREE_BYTES // (2 * (8 * n_classes + 48))
-    pieces = min(math.ceil(8 / training_tasks(n_examples)), 4) if alone else 1
-    trees_per_fit = math.ceil(_TREES_PER_BATCH / pieces)
-
-    def grow_from(first_tree: int) -> DataFrame:
-        learner = RandomForestClassifier(
-            numTrees=min(trees_per_fit, shape.n_trees - first_tree),
-            maxDepth=shape.max_depth or DEEPEST,
-            minWeightFractionPerNode=1 / most_leaves if n_examples > most_leaves else 0.0,
+    def learner(self) -> RandomForestClassifier:
+        """Spark ML bounds leaves rather than splits, so each leaf needs half of ``min_split``."""
+        return RandomForestClassifier(
+            numTrees=self.n_trees,
+            maxDepth=self.max_depth or DEEPEST,
+            minInstancesPerNode=max(1, self.min_split // 2),
             featureSubsetStrategy="sqrt",
             weightCol="weight",
+            rawPredictionCol=VOTES,
+            probabilityCol="",
+            predictionCol="",
             cacheNodeIds=True,
-            seed=SEED + first_tree,
+            seed=SEED,
         )
-        folder = scratch_folder(spark, "forest")
-        learner.fit(vectors.withMetadata("label", classes)).save(folder)
-        return _saved_nodes(spark.read.parquet(f"{folder}/data"), first_tree)
-
-    fits = concurrently(spark, grow_from, range(0, shape.n_trees, trees_per_fit))
-    return reduce(DataFrame.union, fits)
-
-
-def _saved_nodes(saved: DataFrame, first_tree: int) -> DataFrame:
-    node = F.col("nodeData")
-    return saved.select(
-        (F.col("treeID") + first_tree).alias("tree"),
-        node["id"].alias("node"),
-        node["split"]["featureIndex"].alias("slot"),
-        F.zeroifnull(F.get(node["split"]["leftCategoriesOrThreshold"], 0)).alias("threshold"),
-        node["leftChild"].alias("left"),
-        node["rightChild"].alias("right"),
-        node["rawCount"].alias("n_rows"),
-        node["gain"].alias("gain"),
-        node["impurityStats"].alias("weights"),
-    )
-
-
-def slot_importance(nodes: DataFrame) -> DataFrame:
-    """The ``decrease`` in impurity due to each ``slot``; every tree that splits hands out 1."""
-    weight = F.aggregate("weights", F.lit(0.0), lambda so_far, part: so_far + part)
-    share = F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy("tree")))
-    return (
-        nodes.where(F.col("left") >= 0)
-        .groupBy("tree", "slot")
-        .agg(F.sum(F.col("gain") * weight).alias("decrease"))
-        .withColumn("share", share)
-        .groupBy("slot")
-        .agg(F.sum("share").alias("decrease"))
-    )
 
 
-class Trees(NamedTuple):
-    """The node table as arrays. Node i leads to its two ``children[i]``; a leaf leads to itself."""
-
-    roots: np.ndarray
-    slot: np.ndarray
-    threshold: np.ndarray
-    children: np.ndarray
-    n_rows: np.ndarray
-    shares: np.ndarray
-
-    @classmethod
-    def collect(cls, nodes: DataFrame) -> Trees:
-        table = nodes.drop("gain").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
-        if not table.num_rows:
-            raise ModelError("the model has no trees")
-        names = ("node", "slot", "threshold", "left", "right", "n_rows")
-        node, slot, threshold, left, right, n_rows = (table[name].to_numpy() for name in names)
-        index = np.arange(len(node))[:, None]
-        children = np.where(left[:, None] < 0, index, index - node[:, None] + np.c_[left, right])
-        weights = table["weights"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        # A tree that drew no example at all votes for every class alike.
-        weights = np.where(weights.any(axis=1, keepdims=True), weights, 1.0)
-        shares = (weights / weights.sum(axis=1, keepdims=True)).astype(np.float32)
-        roots = np.flatnonzero(node == 0)
-        return cls(roots, slot.clip(0).astype(np.intp), threshold, children, n_rows, shares)
-
-    def probabilities(self, values: np.ndarray, shape: Shape) -> np.ndarray:
-        """The class probabilities of each row; ``values`` has one line per slot."""
-        n_rows = values.shape[1]
-        flat, rows, line_start = values.ravel(), np.arange(n_rows), self.slot * n_rows
-        stays = np.arange(len(self.slot))[:, None]
-        children = np.where(self.n_rows[:, None] < shape.min_split, stays, self.children).ravel()
-        votes = np.zeros((n_rows, self.shares.shape[1]))
-        for root in self.roots[: shape.n_trees]:
-            node = np.full(n_rows, root)
-            for _ in range(shape.max_depth or DEEPEST):
-                goes_right = flat.take(line_start.take(node) + rows) > self.threshold.take(node)
-                node = children.take(2 * node + goes_right)
-            votes += self.shares.take(node, axis=0)
-        return votes / votes.sum(axis=1, keepdims=True)
-
-
-def voter(nodes: DataFrame, shapes: Sequence[Shape]) -> Callable[[str], Column]:
-    """A function from an encoded row to each shape's ``label`` and ``confidence``.
-
-    A row without numbers gets no answers.
-    """
-    shared = nodes.sparkSession.sparkContext.broadcast(tuple(Trees.collect(nodes)))
-
-    @F.arrow_udf("array<struct<label: int, confidence: double>>")
-    def vote(encoded: pa.Array) -> pa.Array:
-        trees = Trees(*shared.value)
-        is_asked = encoded.field("numbers").is_valid().to_numpy(zero_copy_only=False)
-        labels, confidences = [np.empty(0, np.int32)], [np.empty(0)]
-        for values in _dense_blocks(encoded.filter(is_asked), trees.slot.max() + 1):
-            found = np.stack([trees.probabilities(values, shape) for shape in shapes], axis=1)
-            labels.append(found.argmax(axis=2).astype(np.int32).ravel())
-            confidences.append(found.max(axis=2).ravel())
-        answers = pa.StructArray.from_arrays(
-            [np.concatenate(labels), np.concatenate(confidences)], ["label", "confidence"]
-        )
-        offsets = np.r_[0, is_asked.cumsum() * len(shapes)].astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, answers)
-
-    return vote
-
-
-def _dense_blocks(encoded: pa.StructArray, n_slots: int) -> Iterator[np.ndarray]:
-    """Encoded rows as matrices of slots by rows; slots that no tree tests are left out."""
-    n_numbers = len(NUMERIC_INPUTS)
-    for start in range(0, len(encoded), _ROWS_PER_VOTE):
-        numbers, slots, values = encoded.slice(start, _ROWS_PER_VOTE).flatten()
-        dense = np.zeros((max(n_slots, n_numbers), len(slots)), np.float32)
-        dense[:n_numbers] = numbers.flatten().to_numpy().reshape(-1, n_numbers).T
-        slot, row = slots.flatten().to_numpy(), pc.list_parent_indices(slots).to_numpy()
-        tested = slot < n_slots
-        dense[slot[tested], row[tested]] = values.flatten().to_numpy()[tested]
-        yield dense
+def training_tasks(n_examples: int) -> int:
+    """The partitions to train on. Each sends histograms for every node, so they are kept few."""
+    return max(1, math.ceil(n_examples / _EXAMPLES_PER_TASK))

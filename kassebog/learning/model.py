@@ -3,47 +3,83 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
-from functools import cached_property
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassebog.errors import ModelError
-from kassebog.functions.amounts import ratio
 from kassebog.functions.evaluation import constant, pinned
-from kassebog.learning import forest
-from kassebog.learning.encoding import Encoder
-from kassebog.learning.examples import NUMERIC_INPUTS, class_weights, label_of, with_inputs
-from kassebog.learning.features import TEXT, FeatureSpace, Scaling
-from kassebog.learning.forest import Shape
-from kassebog.operators.entries import entry_key, is_expense
-from kassebog.operators.skew import Lookup
+from kassebog.learning.encoding import FEATURES, Encoder
+from kassebog.learning.examples import class_weights, label_of, with_inputs
+from kassebog.learning.features import Scaling
+from kassebog.learning.forest import VOTES, Shape, training_tasks
+from kassebog.learning.splits import training_sample
+from kassebog.operators.entries import is_expense
 from kassebog.session import local_table, materialize
 from kassebog.sinks.store import Run, Store, Table
 
-MAX_CATEGORIES = 4096
 DEFAULT_SHAPE = Shape()
+# The most labelled rows that one forest learns from. It bounds the categories, the vocabulary and
+# the trees, all of which go to every executor. Splitting, testing and scoring take every row.
+MAX_TRAINING_ROWS = 50_000
 
 _SETTINGS = Table(
     "settings",
-    "n_trees int, max_depth int, min_split int, categories array<string>, "
-    "n_examples bigint, means array<double>, deviations array<double>",
+    "folder string, n_trees int, max_depth int, min_split int, categories array<string>, "
+    "n_examples bigint, means array<double>, deviations array<double>, n_persons int, n_words int",
 )
-_TERMS = Table("terms", "term string, idf double, slot int")
-_NODES = Table("nodes", forest.NODE_SCHEMA)
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Examples as weighted ``vectors``, ready for any number of forests."""
+
+    encoder: Encoder
+    categories: list[str]
+    vectors: DataFrame
+
+    @classmethod
+    def of(cls, examples: DataFrame, key: Sequence[str], max_rows: int) -> TrainingSet:
+        """Prepare at most ``max_rows`` of the examples, chosen as in ``training_sample``."""
+        examples = materialize(examples.select(*key, "inputs", "category"))
+        sample = materialize(training_sample(examples, key, max_rows))
+        classes = sorted(class_weights(sample).collect())
+        if not classes:
+            raise ModelError("a model needs at least one usable example")
+        categories, encoder = [row.category for row in classes], Encoder.fit(sample)
+        label = label_of(F.col("category"), categories)
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
+        weights = constant([_exactly_summable(row.weight) for row in classes], "array<double>")
+        # Bootstrap samples follow the partitioning, so that depends on the examples alone.
+        dealt = sample.repartition(training_tasks(encoder.scaling.n_examples), *key)
+        vectors = encoder.encode(dealt.sortWithinPartitions(*key)).select(
+            FEATURES,
+            label.cast("double").alias("label", metadata=nominal),
+            weights[label].alias("weight"),
+        )
+        return cls(encoder, categories, materialize(vectors))
+
+    def fit(self, shape: Shape) -> CategoryModel:
+        spark, forest = self.vectors.sparkSession, shape.learner().fit(self.vectors)
+        return CategoryModel(spark, self.encoder, self.categories, forest, shape)
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Predicts an expense's category from its ``inputs``."""
+    """Predicts an expense's category from its ``inputs``, without a shuffle or a Python worker."""
 
-    features: FeatureSpace
+    spark: SparkSession
+    encoder: Encoder
     categories: list[str]
-    nodes: DataFrame
+    forest: RandomForestClassificationModel
     shape: Shape
 
     @classmethod
@@ -52,55 +88,33 @@ class CategoryModel:
         examples: DataFrame,
         key: Sequence[str],
         shape: Shape = DEFAULT_SHAPE,
-        alone: bool = True,
+        max_training_rows: int = MAX_TRAINING_ROWS,
     ) -> CategoryModel:
-        """Learn everything from ``examples``, whose rows ``key`` identifies.
+        """Learn everything from up to ``max_training_rows`` examples, which ``key`` identifies.
 
         The same examples give the same model, however they are stored and whatever the cluster.
-        ``alone`` says that no other model is being fitted at the same time.
         """
-        examples = materialize(examples.select(*key, "inputs", "category"))
-        classes = class_weights(examples).orderBy("category").take(MAX_CATEGORIES + 1)
-        if not 0 < len(classes) <= MAX_CATEGORIES:
-            raise ModelError(f"a model needs usable examples of 1 to {MAX_CATEGORIES} categories")
-        categories = [row.category for row in classes]
-        features = FeatureSpace.fit(examples, categories)
-        encoder, n_examples = Encoder(features), features.scaling.n_examples
-        label = label_of(F.col("category"), categories)
-        weights = constant([_exactly_summable(row.weight) for row in classes], "array<double>")
-        # Bootstrap samples follow the partitioning, so that depends on the examples alone.
-        vectors = materialize(
-            encoder.encode(examples, key)
-            .repartition(forest.training_tasks(n_examples), *key)
-            .sortWithinPartitions(*key)
-            .select(
-                encoder.as_vector(F.col("encoded")).alias("features"),
-                label.cast("double").alias("label"),
-                weights[label].alias("weight"),
-            )
-        )
-        nodes = forest.grow(vectors, n_examples, len(classes), shape, alone)
-        return cls(features, categories, nodes, shape)
+        return TrainingSet.of(examples, key, max_training_rows).fit(shape)
 
-    def predict(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def predict(self, rows: DataFrame) -> DataFrame:
         """Add the most probable category as ``predicted``, and its probability as ``confidence``.
 
-        Both are null for a row without ``inputs``.
+        Both are null for a row without ``inputs``, which the forest never sees.
         """
-        answer = F.get(self._vote("encoded"), 0)
-        return self._named(self._encoder.encode(rows, key).withColumn("answer", pinned(answer)))
-
-    def predict_each(
-        self, rows: DataFrame, key: Sequence[str], shapes: Sequence[Shape]
-    ) -> DataFrame:
-        """Predict once per ``shape_no``, with the forest cut down to that one of ``shapes``."""
-        answers = F.posexplode(forest.voter(self.nodes, shapes)("encoded"))
-        encoded = self._encoder.encode(rows, key)
-        return self._named(encoded.select("*", answers.alias("shape_no", "answer")))
+        asked = F.when(F.col("inputs").isNotNull(), vector_to_array(F.col(VOTES)))
+        voted = self.forest.transform(self.encoder.encode(rows))
+        voted = voted.select(*rows.columns, pinned(asked).alias(VOTES))
+        most, total = F.array_max(VOTES), F.aggregate(VOTES, F.lit(0.0), lambda a, b: a + b)
+        winner = F.array_position(VOTES, most).cast("int")
+        answers = {
+            "predicted": F.element_at(constant(self.categories, "array<string>"), winner),
+            "confidence": F.try_divide(most, total),
+        }
+        return voted.withColumns(answers).drop(VOTES)
 
     def categorize(self, entries: DataFrame) -> DataFrame:
         """Add ``category`` to ledger entries: predicted for expenses, null for income."""
-        scored = self.predict(with_inputs(entries, where=is_expense()), entry_key(entries))
+        scored = self.predict(with_inputs(entries, where=is_expense()))
         categorized = scored.withColumn("category", F.col("predicted"))
         return categorized.drop("inputs", "predicted", "confidence")
 
@@ -110,74 +124,46 @@ class CategoryModel:
 
     def importance(self) -> DataFrame:
         """Each input's ``n_columns`` and its share of the forest's decrease in impurity."""
-        numbers = [(name, slot, 1) for slot, name in enumerate(NUMERIC_INPUTS)]
-        fixed = local_table(
-            self.nodes.sparkSession,
-            [("notes", None, 0), ("person", None, 0), *numbers],
-            "feature string, slot int, n_columns bigint",
-        )
-        owner = F.when(F.col("term").startswith(TEXT), "notes").otherwise("person")
-        decreases = forest.slot_importance(self.nodes)
-        share = ratio("decrease", decreases.agg(F.sum("decrease")).scalar())
-        return (
-            fixed.union(self.features.terms.table.groupBy(owner, "slot").count())
-            .join(decreases, "slot", "left")
-            .groupBy("feature")
-            .agg(F.sum("n_columns").alias("n_columns"), F.sum("decrease").alias("decrease"))
-            .select("feature", "n_columns", F.zeroifnull(share).alias("importance"))
-        )
+        widths = self.encoder.widths
+        shares = np.split(self.forest.featureImportances.toArray(), np.cumsum([*widths.values()]))
+        rows = [(*width, float(share.sum())) for width, share in zip(widths.items(), shares)]
+        return local_table(self.spark, rows, "feature string, n_columns bigint, importance double")
 
     def save(self, path: str) -> None:
         """Make this the model at ``path``. Readers see the earlier one until all is written."""
-        with Store(self.nodes.sparkSession, path).run("model") as run:
+        with Store(self.spark, path).run("model") as run:
             self.write(run)
 
     def write(self, run: Run) -> None:
         """Save the model as part of a run that also writes other tables."""
-        settings = [(*self.shape, self.categories, *astuple(self.features.scaling))]
-        run.replace(_SETTINGS, local_table(run.store.spark, settings, _SETTINGS.schema))
-        run.replace(_TERMS, self.features.terms.table)
-        run.replace(_NODES, self.nodes)
+        folder, encoder = f"models/run={run.run_id}", self.encoder
+        encoder.stages.save(f"{run.store.root}/{folder}/features")
+        self.forest.save(f"{run.store.root}/{folder}/forest")
+        sizes = (encoder.n_persons, encoder.n_words)
+        settings = [(folder, *self.shape, self.categories, *astuple(encoder.scaling), *sizes)]
+        run.replace(_SETTINGS, local_table(self.spark, settings, _SETTINGS.schema))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, version: int | None = None) -> CategoryModel:
         """The model saved at ``path``: the latest, or the ``version``-th counted from 1."""
         store = Store(spark, path)
-        run_ids = store.run_ids()[:version]
         try:
-            saved = store.read(_SETTINGS, run_ids).first()
+            saved = store.read(_SETTINGS, version).first()
             if saved is None:
                 raise ModelError(f"no model is saved at {path}")
-            features = FeatureSpace(
-                Scaling(saved.n_examples, saved.means, saved.deviations),
-                Lookup.of(store.read(_TERMS, run_ids), "term"),
-            )
-            shape = Shape(saved.n_trees, saved.max_depth, saved.min_split)
-            model = cls(features, saved.categories, store.read(_NODES, run_ids), shape)
-            n_trees = model.nodes.where(F.col("node") == 0).count()
-        except (PySparkException, Py4JJavaError) as error:
+            stages = PipelineModel.load(f"{store.root}/{saved.folder}/features")
+            forest = RandomForestClassificationModel.load(f"{store.root}/{saved.folder}/forest")
+        except (PySparkException, Py4JJavaError, ValueError) as error:
             raise ModelError(f"the model at {path} is unreadable") from error
-        if n_trees != shape.n_trees or not features.terms.n_bytes:
-            raise ModelError(f"the model at {path} is incomplete")
-        return model
-
-    @cached_property
-    def _encoder(self) -> Encoder:
-        return Encoder(self.features)
-
-    @cached_property
-    def _vote(self) -> Callable[[str], Column]:
-        return forest.voter(self.nodes, [self.shape])
-
-    def _named(self, answered: DataFrame) -> DataFrame:
-        predicted = constant(self.categories, "array<string>")[F.col("answer.label")]
-        named = {"predicted": predicted, "confidence": F.col("answer.confidence")}
-        return answered.withColumns(named).drop("encoded", "answer")
+        scaling = Scaling(saved.n_examples, saved.means, saved.deviations)
+        encoder = Encoder(scaling, saved.n_persons, saved.n_words, stages)
+        shape = Shape(saved.n_trees, saved.max_depth, saved.min_split)
+        return cls(spark, encoder, saved.categories, forest, shape)
 
 
 def saved_versions(spark: SparkSession, path: str) -> int:
     """How many models have been saved at ``path``."""
-    return len(Store(spark, path).run_ids())
+    return Store(spark, path).version()
 
 
 def _exactly_summable(weight: float) -> float:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassebog.operators.skew import rank_rows
@@ -16,6 +16,8 @@ from kassebog.operators.skew import rank_rows
 SEED = 42
 N_FOLDS = 5
 TRAIN, TEST = "train", "test"
+# A sample takes so many examples of every category before it takes any others.
+RESERVED_PER_CATEGORY = 50
 
 
 def with_fold(examples: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -31,6 +33,26 @@ def with_split(
     return dealt.withColumn("split", F.when(F.col("split") == 0, TEST).otherwise(TRAIN))
 
 
+def training_sample(
+    examples: DataFrame, key: Sequence[str], max_rows: int, seed: int = SEED
+) -> DataFrame:
+    """All examples if there are at most ``max_rows``, else so many, rare categories included."""
+    if examples.count() <= max_rows:
+        return examples
+    lot = [F.xxhash64(F.lit(seed), *key), *key]
+    turn = F.row_number().over(Window.partitionBy("category").orderBy(*lot))
+    reserved = examples.withColumn("_turn", turn).where(F.col("_turn") <= RESERVED_PER_CATEGORY)
+    drawn = examples.orderBy(*lot).limit(max_rows)
+    return (
+        reserved.unionByName(drawn, allowMissingColumns=True)
+        .groupBy(*examples.columns)
+        .agg(F.min("_turn").alias("_turn"))
+        .orderBy(F.asc_nulls_last("_turn"), *lot)
+        .limit(max_rows)
+        .drop("_turn")
+    )
+
+
 def _deal(
     rows: DataFrame, strata: Sequence[str], key: Sequence[str], seed: int, hands: int, name: str
 ) -> DataFrame:

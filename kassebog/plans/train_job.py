@@ -12,12 +12,12 @@ from kassebog.errors import SettingsError
 from kassebog.learning.examples import rejected_rows, usable_examples
 from kassebog.learning.forest import Shape
 from kassebog.learning.metrics import classification_report
-from kassebog.learning.model import CategoryModel
+from kassebog.learning.model import MAX_TRAINING_ROWS, CategoryModel
 from kassebog.learning.splits import TEST, TRAIN, with_split
 from kassebog.learning.validation import CANDIDATE_SCHEMA, FOLD_SCHEMA, GRID, cross_validate
-from kassebog.session import materialize
 from kassebog.sinks.store import Store, Table
 from kassebog.sources.csv_files import LABELS, csv_blocks, csv_outcomes, label_records
+from kassebog.sources.cutting import between_records
 from kassebog.sources.inbox import list_inbox, read_listed
 from kassebog.storage import Location
 
@@ -40,29 +40,34 @@ TEST_REPORT = Table(
 
 
 def run_training(
-    spark: SparkSession, training_folder: str, model_path: str, shapes: Sequence[Shape] = GRID
+    spark: SparkSession,
+    training_folder: str,
+    model_path: str,
+    shapes: Sequence[Shape] = GRID,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Train on the label files in a folder, and make the result the model at ``model_path``.
 
     The candidate ``shapes``, of which the first is the default, are cross-validated on all usable
     records. The winner is fitted on four fifths of them and reported on the rest. The tables
     ``label_files``, ``rejects``, ``folds``, ``candidates`` and ``test_report`` are saved with the
-    model. Returns the usable records as examples, each with its ``split``.
+    model. No forest learns from more than ``max_training_rows`` records. Returns the usable records
+    as examples, each with its ``split``.
     """
     if not Location(spark, training_folder).exists():
         raise SettingsError(f"no training folder at {training_folder}")
-    deliveries = read_listed(list_inbox(spark, training_folder), training_folder)
-    blocks = materialize(csv_blocks(deliveries, LABELS))
+    deliveries = read_listed(list_inbox(spark, training_folder), training_folder, between_records)
+    blocks = csv_blocks(deliveries, LABELS)
     examples = with_split(usable_examples(label_records(blocks)), RECORD_KEY)
 
-    validation = cross_validate(examples, RECORD_KEY, shapes)
+    validation = cross_validate(examples, RECORD_KEY, shapes, max_training_rows)
     for shape, scores in validation.scores.items():
         log.info("%s: macro precision %.4f, by fold %s", shape, validation.mean(shape), scores)
     log.info("best candidate: %s", validation.best)
 
     train, test = (examples.where(F.col("split") == side) for side in (TRAIN, TEST))
-    model = CategoryModel.fit(train, RECORD_KEY, validation.best)
-    outcomes = model.predict(test, RECORD_KEY).withColumnRenamed("category", "label")
+    model = CategoryModel.fit(train, RECORD_KEY, validation.best, max_training_rows)
+    outcomes = model.predict(test).withColumnRenamed("category", "label")
     with Store(spark, model_path).run("model") as run:
         run.replace(LABEL_FILES, csv_outcomes(blocks))
         run.replace(REJECTS, rejected_rows(label_records(blocks)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kassebog.learning.examples import usable_examples
@@ -15,6 +17,8 @@ from kassebog.sinks.store import Store, Table
 from kassebog.sources.inbox import deliver
 from kassebog.sources.tables import read_spread, read_table, spread
 
+log = logging.getLogger(__name__)
+
 # The year that card statements are dated in, and the key of the labelled expenses.
 RUN_YEAR = 2025
 EXAMPLE_KEY = ("row_id",)
@@ -23,10 +27,12 @@ ROW_KEY = ("file_name", "row_no")
 LEDGER_VALUES = ("kind", "year", "month", "amount_dkk", "category", "person", "entry_type", "notes")
 
 
-def dated_records(spark: SparkSession, data_dir: str, free_form: bool = False) -> DataFrame:
-    """All account records with their booking dates."""
-    records = with_date_order(read_table(spark, data_dir, "account_rows"))
-    return with_booking_dates(spread(records, data_dir, "account_rows"), free_form)
+def dated_records(
+    spark: SparkSession, data_dir: str, free_form: bool = False, table: str = "account_rows"
+) -> DataFrame:
+    """All account records of a table with their booking dates."""
+    records = with_date_order(read_table(spark, data_dir, table))
+    return with_booking_dates(spread(records, data_dir, table), free_form)
 
 
 def entries(spark: SparkSession, data_dir: str, dated: bool = True) -> DataFrame:
@@ -89,9 +95,17 @@ def fresh_store(spark: SparkSession, purpose: str) -> Store:
     return Store(spark, scratch_folder(spark, purpose))
 
 
-def written(rows: DataFrame, name: str) -> DataFrame:
-    """The rows, written as the table ``name`` of a fresh output folder and read back."""
-    return fresh_store(rows.sparkSession, name).replace(Table(name, rows.schema.toDDL()), rows)
+def output_store(spark: SparkSession, purpose: str, output_dir: str | None) -> Store:
+    """The folder for what a query writes besides its result; a fresh one unless it is named."""
+    store = Store(spark, output_dir) if output_dir else fresh_store(spark, purpose)
+    log.info("writing %s to %s", purpose, store.root)
+    return store
+
+
+def written(rows: DataFrame, name: str, output_dir: str | None = None) -> DataFrame:
+    """The rows, written as the table ``name`` of an output folder and read back."""
+    store = output_store(rows.sparkSession, name, output_dir)
+    return store.replace(Table(name, rows.schema.toDDL()), rows)
 
 
 def filled_inbox(spark: SparkSession, data_dir: str, table: str) -> Folders:

@@ -9,6 +9,7 @@ from pathlib import Path
 import yaml
 
 from kassebog.errors import SettingsError
+from kassebog.learning.model import MAX_TRAINING_ROWS
 from kassebog.plans.inbox_job import Folders
 
 
@@ -17,7 +18,8 @@ class Settings:
     """Each job asks only for the settings that it needs. Paths may be Spark URIs.
 
     ``category_file`` is a YAML rule file, or a Parquet rule table of which ``ruleset`` is used.
-    Card statements are dated in the ``run_year``, by default the current one.
+    Card statements are dated in the ``run_year``, by default the current one. A model learns from
+    at most ``max_training_rows`` labelled expenses.
     """
 
     input_folder: str | None = None
@@ -34,6 +36,7 @@ class Settings:
     run_year: int | None = None
     spreadsheets: bool = True
     free_form_dates: bool = True
+    max_training_rows: int = MAX_TRAINING_ROWS
 
     @classmethod
     def load(cls, path: str) -> Settings:

@@ -2,22 +2,21 @@
 
 import math
 from collections import Counter
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from kassebog.errors import ModelError
-from kassebog.learning import features, forest, splits, validation
+from kassebog.learning import splits, validation
 from kassebog.learning.encoding import Encoder
-from kassebog.learning.examples import with_inputs
+from kassebog.learning.examples import NUMERIC_INPUTS, usable_examples, with_inputs
 from kassebog.learning.features import FeatureSpace
 from kassebog.learning.forest import Shape
 from kassebog.learning.model import CategoryModel
-from kassebog.operators import skew
 from kassebog.operators.entries import is_expense
 from kassebog.queries import features as feature_queries
 from kassebog.queries import inputs, jobs, models, streams
@@ -44,16 +43,21 @@ def fitted_once(odd_model, monkeypatch):
 def scored_ledger(spark, odd_dir, odd_model):
     """The odd entries with their category by the rules, and the model's answer for expenses."""
     entries = with_inputs(inputs.entries(spark, odd_dir), where=is_expense())
-    answers = odd_model.predict(entries, ROW_KEY).select(*ROW_KEY, "predicted", "confidence")
+    answers = odd_model.predict(entries).select(*ROW_KEY, "predicted", "confidence")
     by_key = {(row["file_name"], row["row_no"]): row for row in rows_of(answers)}
     ledger = by_hand.categorized(account_entries(odd_dir), stored_rules(odd_dir))
     return [entry | by_key[entry["file_name"], entry["row_no"]] for entry in ledger]
 
 
-@pytest.fixture
-def few_slots(monkeypatch):
-    for name, size in (("OWN_SLOTS", 1), ("SHARED_TEXT_SLOTS", 2), ("SHARED_PERSON_SLOTS", 1)):
-        monkeypatch.setattr(features, name, size)
+def invented_examples(spark, n_rows, notes, category="concat('c', id % 2)"):
+    """Examples whose notes and category are SQL expressions of their ``id``."""
+    cells = ["'Vek' AS person", "'5' AS amount", "'Jan' AS month_text", "'2025' AS year_text"]
+    made = [f"{notes} AS notes", f"{category} AS category"]
+    return usable_examples(spark.range(n_rows).selectExpr("id AS row_id", *cells, *made))
+
+
+def trees_of(model):
+    return model.forest.toDebugString.split("\n", 1)[1]
 
 
 def accuracy(rows):
@@ -81,59 +85,69 @@ def test_exactly_a_fifth_is_held_out(spark, data_dir):
     assert_same_rows(splits.with_split(stored_otherwise, EXAMPLE_KEY), rows)
 
 
-def test_words_that_share_slots_still_tell_the_category(spark, odd_dir, few_slots):
-    rows = rows_of(models.forest_holdout_predictions(spark, odd_dir).where("split = 'test'"))
-    assert accuracy(rows) >= 0.8
+def test_the_vectors_hold_the_features_of_the_tables(spark, odd_dir, odd_model):
+    space = FeatureSpace.fit(inputs.examples(spark, odd_dir))
+    entries = with_inputs(inputs.entries(spark, odd_dir))
+    terms = sorted(row.term for row in space.terms.table.collect())
+    names = [*(f"num:{name}" for name in NUMERIC_INPUTS), *terms]
+    encoded = {
+        (row.file_name, row.row_no, name): value
+        for row in odd_model.encoder.encode(entries).select(*ROW_KEY, "features").collect()
+        for name, value in zip(names, row.features.toArray(), strict=True)
+    }
+    named = {row[:3]: row.feature_value for row in space.named_features(entries, ROW_KEY).collect()}
+    assert encoded == pytest.approx(dict.fromkeys(encoded, 0.0) | named, rel=1e-5, abs=1e-5)
 
 
-def test_both_ways_of_encoding_agree(spark, odd_dir, odd_model, few_slots, monkeypatch):
-    space = FeatureSpace.fit(inputs.examples(spark, odd_dir), odd_model.categories)
-    entries = with_inputs(inputs.entries(spark, odd_dir), where=is_expense())
+def test_every_word_has_a_column_of_its_own(spark):
+    examples = invented_examples(spark, 5000, "concat('word', id)")
+    vectors = [row.features for row in Encoder.fit(examples).encode(examples).collect()]
+    assert {vector.size for vector in vectors} == {7 + 1 + 5000}
+    assert len({vector.indices[-1] for vector in vectors}) == 5000
 
-    def encode():
-        return rows_of(Encoder(space).encode(entries, ROW_KEY).select(*ROW_KEY, "encoded.*"))
 
-    in_place = encode()
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
-    assert_same_rows(encode(), in_place)
-    slots = [slot for row in in_place for slot in row["slots"]]
-    assert set(slots) <= set(range(7, 11 + len(odd_model.categories)))
-    # There are fewer slots than known terms, so terms of one row have met in a slot.
-    assert len(slots) < space.with_terms(entries, ROW_KEY).select(F.explode("terms")).count()
+def test_the_forest_is_set_up_alike_for_few_and_for_many_examples(spark):
+    def settings(n_rows):
+        examples = invented_examples(spark, n_rows, "''")
+        forest = CategoryModel.fit(examples, EXAMPLE_KEY, SMALL_FOREST).forest
+        return {param.name: value for param, value in forest.extractParamMap().items()}
 
+    few = settings(10)
+    assert few == settings(12_000) and (few["seed"], few["minWeightFractionPerNode"]) == (42, 0)
 
-def test_votes_equal_those_of_spark_ml_and_of_cut_down_trees(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(forest, "scratch_folder", lambda *_: f"{tmp_path}/forest")
-    examples = inputs.examples(spark, odd_dir)
-    model = CategoryModel.fit(examples, EXAMPLE_KEY, Shape(n_trees=9))
-    encoder = Encoder(model.features)
-    vectors = encoder.encode(examples, EXAMPLE_KEY).select(
-        "row_id", encoder.as_vector(F.col("encoded")).alias("features")
+
+def test_the_bound_on_training_rows_limits_only_the_fit(spark):
+    category = "if(id = 777, 'rare', concat('c', id % 2))"
+    examples = invented_examples(spark, 2000, "concat('word', id % 2)", category)
+    model = CategoryModel.fit(examples, EXAMPLE_KEY, SMALL_FOREST, max_training_rows=150)
+    assert (model.encoder.scaling.n_examples, model.categories) == (150, ["c0", "c1", "rare"])
+    assert model.predict(examples).where("predicted IS NOT NULL").count() == 2000
+    folds = validation.cross_validate(examples, EXAMPLE_KEY, [SMALL_FOREST], max_training_rows=150)
+    assert folds.fold_sizes == [400] * 5
+
+    first, second = (
+        splits.training_sample(examples.repartition(n), EXAMPLE_KEY, 150) for n in (1, 5)
     )
-    scored = RandomForestClassificationModel.load(f"{tmp_path}/forest").transform(vectors).collect()
-    found = model.predict(examples, EXAMPLE_KEY).select("row_id", "confidence").collect()
-    assert dict(found) == pytest.approx({row.row_id: max(row.probability) for row in scored})
-
-    nodes = {(node.tree, node.node): node for node in model.nodes.collect()}
-
-    def confidence(values, shape):
-        shares = []
-        for tree in range(shape.n_trees):
-            node = nodes[tree, 0]
-            for _ in range(shape.max_depth or len(nodes)):
-                if node.left < 0 or node.n_rows < shape.min_split:
-                    break
-                node = nodes[tree, node.left if values[node.slot] <= node.threshold else node.right]
-            shares.append(np.array(node.weights) / sum(node.weights))
-        return np.mean(shares, axis=0).max()
-
-    shapes = [Shape(4, 0, 2), Shape(9, 2, 2), Shape(9, 0, 25)]
-    found = model.predict_each(examples, EXAMPLE_KEY, shapes).collect()
-    vector_of = {row.row_id: row.features.toArray() for row in scored}
-    assert len(found) == len(shapes) * len(scored)
-    for row in found:
-        expected = confidence(vector_of[row.row_id], shapes[row.shape_no])
-        assert row.confidence == pytest.approx(expected)
+    assert_same_rows(first, rows_of(second))
+
+
+def test_scoring_needs_no_python_worker(spark, odd_dir, fitted_once, capsys):
+    models.ledger_by_model(spark, odd_dir).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
+def test_known_notes_mostly_get_their_most_frequent_label(spark, medium_dir):
+    labelled = inputs.examples(spark, medium_dir).select(F.lower("inputs.notes"), "category")
+    labels = {}
+    for notes, category in labelled.collect():
+        labels.setdefault(notes, Counter())[category] += 1
+    expenses = models.ledger_by_model(spark, medium_dir).where(is_expense())
+    hits = [
+        labels[notes][category] == max(labels[notes].values())
+        for notes, category in expenses.select(F.lower("notes"), "category").collect()
+        if notes in labels
+    ]
+    assert len(hits) > 1000 and np.mean(hits) >= 0.6
 
 
 def test_the_same_examples_give_the_same_forest(spark, odd_dir):
@@ -141,23 +155,13 @@ def test_the_same_examples_give_the_same_forest(spark, odd_dir):
     first, second = (
         CategoryModel.fit(examples.repartition(n), EXAMPLE_KEY, SMALL_FOREST) for n in (1, 5)
     )
-    assert_same_rows(first.nodes, rows_of(second.nodes))
-
-
-def test_trees_stay_within_their_size(spark, medium_dir, monkeypatch):
-    def bytes_per_tree():
-        model = CategoryModel.fit(inputs.examples(spark, medium_dir), EXAMPLE_KEY, Shape(n_trees=5))
-        return sum(array.nbytes for array in forest.Trees.collect(model.nodes)) / 5
-
-    assert bytes_per_tree() > 4000
-    monkeypatch.setattr(forest, "TREE_BYTES", 4000)
-    assert bytes_per_tree() <= 4000
+    assert trees_of(first) == trees_of(second)
 
 
 def test_one_example_is_enough_and_none_is_an_error(spark, odd_dir, empty_dir):
     examples = inputs.examples(spark, odd_dir)
     model = CategoryModel.fit(examples.orderBy("row_id").limit(1), EXAMPLE_KEY, SMALL_FOREST)
-    answers = model.predict(examples, EXAMPLE_KEY).select("predicted").distinct().collect()
+    answers = model.predict(examples).select("predicted").distinct().collect()
     assert [row.predicted for row in answers] == model.categories
     assert {row.importance for row in model.importance().collect()} == {0}
     with pytest.raises(ModelError):
@@ -187,10 +191,11 @@ def test_cross_validated_precision(spark, medium_dir):
     assert mean >= 0.5 and folds[0].mean_precision == pytest.approx(mean)
 
 
-def test_grid_search_prefers_deep_trees_to_stumps(spark, odd_dir, monkeypatch):
+def test_grid_search_prefers_deep_trees_to_stumps(spark, odd_dir, tmp_path, monkeypatch):
     shapes = [Shape(n_trees=1, max_depth=1), Shape(n_trees=15)]
     monkeypatch.setattr(validation, "grid_search", partial(validation.grid_search, shapes=shapes))
-    stump, deep = models.forest_grid_search(spark, odd_dir).collect()
+    stump, deep = models.forest_grid_search(spark, odd_dir, output_dir=str(tmp_path)).collect()
+    assert CategoryModel.load(spark, str(tmp_path)).shape == shapes[1]
     assert (stump.is_best, deep.is_best, len(deep.fold_scores)) == (False, True, 5)
     assert stump.mean_precision <= 0.5 < deep.mean_precision
     assert deep.mean_precision == pytest.approx(np.mean(deep.fold_scores))
@@ -222,10 +227,10 @@ def test_saving_replaces_and_a_missing_or_damaged_model_is_an_error(spark, odd_m
 
     renamed = [category.upper() for category in odd_model.categories]
     odd_model.save(path)
-    CategoryModel(odd_model.features, renamed, odd_model.nodes, odd_model.shape).save(path)
+    replace(odd_model, categories=renamed).save(path)
     assert CategoryModel.load(spark, path).categories == renamed
 
-    for part in Path(path, "nodes").rglob("*.parquet"):
+    for part in Path(path, "models").rglob("*.parquet"):
         part.write_text("Damage made up for the test.")
     with pytest.raises(ModelError, match="unreadable"):
         CategoryModel.load(spark, path)
