@@ -17,11 +17,11 @@ from kassebog.functions.text import or_empty
 SEPARATOR = ";"
 LINE_END = "\r\n"
 
-_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r"[^;\r\n]*+"
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
-_CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
-_FIELD_PARTS = rf'(?!\z)(?:"({_INSIDE_QUOTES})"?+)?+({_UNQUOTED});?+'
+_FIELD = rf'(?:"{INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
+CLOSED_FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
+_FIELD_PARTS = rf'(?!\z)(?:"({INSIDE_QUOTES})"?+)?+({_UNQUOTED});?+'
 _RECORD = rf"(?![ \t]*+(?:[\r\n]|\z)){_FIELD}(?:;{_FIELD})*+"
 
 
@@ -42,7 +42,7 @@ def record_runs(text: Column | str, size: int) -> Column:
 
 def has_open_quote(record: Column) -> Column:
     """Whether a quoted field of the raw record is never closed."""
-    return ~record.rlike(rf"^{_CLOSED_FIELD}(?:;{_CLOSED_FIELD})*+\z")
+    return ~record.rlike(rf"^{CLOSED_FIELD}(?:;{CLOSED_FIELD})*+\z")
 
 
 def fields(record: Column) -> Column:

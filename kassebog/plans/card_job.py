@@ -15,6 +15,7 @@ from kassebog.sinks.spreadsheets import entry_files
 from kassebog.sinks.store import Run, Table
 from kassebog.sources.card_files import card_blocks, card_outcomes
 from kassebog.sources.csv_files import STATEMENTS, csv_blocks, csv_records
+from kassebog.sources.cutting import between_lines, between_records
 from kassebog.sources.inbox import deliver, list_inbox, read_listed
 
 PURCHASES = Table(
@@ -52,12 +53,12 @@ def card_job(spark: SparkSession, folders: Folders, run_year: int | None = None)
         deliver(entry_files(blocks), entry_folder(folders))
         return card_outcomes(blocks)
 
-    return InboxJob(spark, folders, CARD, convert)
+    return InboxJob(spark, folders, CARD, convert, between_lines)
 
 
 def read_entry_files(spark: SparkSession, folder: str) -> DataFrame:
     """The entries in the entry files of a folder, traced back to their card statements."""
-    deliveries = read_listed(list_inbox(spark, folder), folder, strict=True)
+    deliveries = read_listed(list_inbox(spark, folder), folder, between_records, strict=True)
     return csv_records(csv_blocks(deliveries, STATEMENTS), STATEMENTS).select(
         "file_id",
         F.col("row_no").alias("entry_no"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,20 +14,26 @@ from kassebog.storage import Location, OpenFolder
 def written_files(files: DataFrame, folder: str) -> DataFrame:
     """Rows of ``path`` and ``content`` less their content, which is written below ``folder``.
 
-    The files are written when the result is computed, each by the task that holds it. A file
-    appears under its name only when it is complete, and one that is already there is left alone.
-    So a task can be retried, and a job run again, without harm.
+    The files are written when the result is computed, each by the task that holds it. Consecutive
+    rows of one path are the pieces of one file, which is never held whole. A file appears under
+    its name only when it is complete, and one that is already there is left alone. So a task can
+    be retried, and a job run again, without harm.
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
     uri = location.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = OpenFolder(uri)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                if target.size(path) is None:
-                    target.write(path, content.as_buffer())
-            yield batch.drop_columns("content")
+        target, current, stream = OpenFolder(uri), None, None
+        with ExitStack() as unfinished:
+            for batch in batches:
+                for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                    if path != current:
+                        unfinished.close()
+                        current, is_new = path, target.size(path) is None
+                        stream = unfinished.enter_context(target.create(path)) if is_new else None
+                    if stream is not None:
+                        stream.write(content.as_buffer())
+                yield batch.drop_columns("content")
 
     return files.mapInArrow(write, files.drop("content").schema)

@@ -36,7 +36,7 @@ SHEETS = Table(
 def written_sheets(ledger: DataFrame, run: Run) -> DataFrame:
     """The rows of ``SHEETS``. Storing them writes one CSV output per kind and statement.
 
-    Records are in ``row_no`` order. The output of a long statement is a series of files, one per
+    Records are in ``row_no`` order. Each output is a folder with a series of files, one per
     block of rows, each small enough for one task and for a spreadsheet; ``rows_before`` says where
     a file belongs in its series. Files are UTF-8 with a byte order mark, so that spreadsheets show
     Danish letters properly.
@@ -46,7 +46,7 @@ def written_sheets(ledger: DataFrame, run: Run) -> DataFrame:
     header = BYTE_ORDER_MARK + csv.format_header(LEDGER_HEADERS.values())
     # The hash tells outputs apart; the holder and the statement's name are there for the reader.
     path = F.format_string(
-        f"csv/{run.run_id}/holder-%s/%s-%s-%016x-%06d.csv",
+        f"csv/{run.run_id}/holder-%s/%s-%s-%016x/part-%06d.csv",
         _readable(holder("file_name")),
         "kind",
         _readable(F.col("file_name")),
@@ -63,9 +63,13 @@ def written_sheets(ledger: DataFrame, run: Run) -> DataFrame:
 
 
 def export_ledger(ledger: DataFrame, store: Store) -> DataFrame:
-    """Replace the folder's export with this ledger; returns the rows written per file."""
+    """Replace the folder's export with this ledger; returns the files and rows of each output."""
     with store.run("export") as run:
-        return run.replace(SHEETS, written_sheets(ledger, run))
+        sheets = run.replace(SHEETS, written_sheets(ledger, run))
+    folder = F.regexp_replace("path", "/[^/]*$", "").alias("folder")
+    return sheets.groupBy("file_name", "kind", folder).agg(
+        F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows")
+    )
 
 
 def read_sheets(store: Store) -> DataFrame:
@@ -88,21 +92,23 @@ def read_sheets(store: Store) -> DataFrame:
 def entry_files(card_blocks: DataFrame) -> DataFrame:
     """Each good card statement as a delivery that the account job can read.
 
-    The account job picks a date format per file, so a statement stays one file. That is about as
-    large as the delivery it was made from, which the inbox has kept within ``MAX_FILE_BYTES``.
+    The account job picks a date format per file, so a statement stays one file. An ordinary one is
+    written where it lies. The blocks of a cut one are brought together in order, as its pieces.
     """
 
     def line(bought: Column) -> Column:
         values = (booking_date(bought["day_month"]), bought["title"], bought["amount"])
         return csv.format_record(values)
 
-    lines = F.array_join(F.transform("purchases", line), "")
-    return (
+    header = F.when(F.col("block") == 0, csv.format_header(ENTRY_FILE_HEADERS)).otherwise("")
+    content = F.concat(header, F.array_join(F.transform("purchases", line), "")).cast("binary")
+    pieces = (
         card_blocks.where(is_ok())
-        .groupBy(*DELIVERY)
-        .agg(_content(csv.format_header(ENTRY_FILE_HEADERS), "block", lines).alias("content"))
+        .select(*DELIVERY, "is_cut", "block", content.alias("content"))
         .withColumn("file_name", entry_file_name(F.col("file_name")))
     )
+    cut = pieces.where("is_cut").repartition("file_id").sortWithinPartitions("file_id", "block")
+    return pieces.where("NOT is_cut").union(cut)
 
 
 def _readable(name: Column) -> Column:

@@ -10,12 +10,14 @@ from kassebog.functions.file_names import CARD_SUFFIX
 from kassebog.functions.text import decode_utf8, strip
 from kassebog.operators import skew
 from kassebog.operators.cards import pair_blocks, with_problems
+from kassebog.session import stage
 from kassebog.sources.deliveries import (
     DELIVERY,
-    decoding_problem,
+    by_extent,
     file_outcomes,
+    in_file,
     is_ok,
-    read_by_size,
+    text_pieces,
     with_status,
 )
 
@@ -28,7 +30,7 @@ def text_blocks(deliveries: DataFrame) -> DataFrame:
     A '.txt' file fails only if it is 'unreadable' or its 'encoding' is not UTF-8. Every file has
     at least one block; those of failed, ignored and empty files have no lines.
     """
-    return read_by_size(deliveries, _text_blocks)
+    return by_extent(_staged_lines(deliveries), _judge)
 
 
 def text_lines(blocks: DataFrame) -> DataFrame:
@@ -45,11 +47,11 @@ def card_blocks(deliveries: DataFrame, run_year: int) -> DataFrame:
     def parse(text: Column, index: Column) -> Column:
         return parse_line(F.col("lines_before") + index + 1, text)
 
-    def read(files: DataFrame, whole: bool) -> DataFrame:
-        blocks = _text_blocks(files, whole).withColumn("lines", F.transform("lines", parse))
+    def pair(staged: DataFrame, whole: bool) -> DataFrame:
+        blocks = _judge(staged, whole).withColumn("lines", F.transform("lines", parse))
         return with_problems(pair_blocks(blocks.drop("lines_before"), "file_id", run_year, whole))
 
-    return read_by_size(deliveries, read)
+    return by_extent(_staged_lines(deliveries), pair)
 
 
 def card_outcomes(blocks: DataFrame) -> DataFrame:
@@ -57,23 +59,16 @@ def card_outcomes(blocks: DataFrame) -> DataFrame:
     return file_outcomes(blocks, n_entries=F.size("purchases"), n_problems=F.size("problems"))
 
 
-def _text_blocks(files: DataFrame, whole: bool) -> DataFrame:
-    texts = files.withColumn("text", decode_utf8(F.col("content")))
-    checked = with_status(texts, CARD_SUFFIX, decoding_problem())
-    kept = (*DELIVERY, "status", "reason")
-    text = F.when(is_ok(), F.col("text")).otherwise("")
-    if whole:
-        pieces = checked.select(*kept, F.lit(0).alias("block"), text.alias("text"))
-    else:
-        runs = F.regexp_extract_all(text, F.lit(f"(?:{_LINE}){{1,{skew.BLOCK_ROWS}}}+"), 0)
-        pieces = (
-            checked.select(*kept, F.posexplode_outer(runs).alias("block", "text"))
-            .fillna({"block": 0, "text": ""})
-            .repartition("file_id", "block")
-        )
-    return pieces.select(
-        *kept,
-        "block",
-        (F.col("block").cast("bigint") * skew.BLOCK_ROWS).alias("lines_before"),
-        F.regexp_extract_all("text", F.lit(_LINE), 1).alias("lines"),
-    )
+def _staged_lines(deliveries: DataFrame) -> DataFrame:
+    def runs(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(f"(?:{_LINE}){{1,{skew.BLOCK_ROWS}}}+"), 0)
+
+    pieces = text_pieces(deliveries, decode_utf8, runs)
+    blocks = pieces.withColumn("lines", F.regexp_extract_all("text", F.lit(_LINE), 1))
+    return stage(blocks.withColumn("n_lines", F.size("lines")).drop("text"), "blocks")
+
+
+def _judge(blocks: DataFrame, whole: bool) -> DataFrame:
+    informed = in_file(blocks, whole, "n_lines", "lines_before", ["undecoded"])
+    judged = with_status(informed, CARD_SUFFIX, F.col("undecoded")).drop("undecoded", "n_lines")
+    return judged.withColumn("lines", F.when(is_ok(), F.col("lines")).otherwise(F.array()))

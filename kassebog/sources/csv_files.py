@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,13 +13,13 @@ from kassebog.functions.evaluation import let
 from kassebog.functions.file_names import ACCOUNT_SUFFIX
 from kassebog.functions.text import decode_utf8, decode_windows_1252, or_empty
 from kassebog.operators import skew
+from kassebog.session import stage
 from kassebog.sources.deliveries import (
-    DELIVERY,
-    decoding_problem,
+    by_extent,
     file_outcomes,
+    in_file,
     is_ok,
-    read_by_size,
-    true_of_file,
+    text_pieces,
     with_status,
 )
 
@@ -70,27 +70,28 @@ LABELS = CsvFormat(
 def csv_blocks(
     deliveries: DataFrame,
     form: CsvFormat,
-    facts: Mapping[str, Column] | None = None,
+    examine: Callable[[DataFrame], DataFrame] | None = None,
+    facts: Sequence[str] = (),
     further_reasons: Sequence[Column] = (),
 ) -> DataFrame:
     """Read and check files: blocks with their file's ``header`` and their own ``records``.
 
     A file with the right suffix fails for the first reason that applies: 'unreadable', 'encoding',
     'malformed' (an unclosed quote or an overlong record), 'columns' (a required header is missing)
-    or one of ``further_reasons``. Each of ``facts`` is a test of one block; it becomes a column
-    that says whether any block of the file passes.
+    or one of ``further_reasons``. Before the blocks are staged, ``examine`` may add or drop
+    columns. Each of its boolean ``facts`` then comes to say whether it holds anywhere in the file.
     """
-    facts = facts or {}
     missing = F.array_except(F.lit(list(form.required.values())), "header")
     misshapen = F.when(F.col("malformed"), "malformed").when(F.size(missing) > 0, "columns")
     reason = F.coalesce("undecoded", misshapen, *further_reasons)
 
-    def read(files: DataFrame, whole: bool) -> DataFrame:
-        blocks = _cut(files, form.decode, whole).withColumns(facts)
-        informed = true_of_file(blocks, ["malformed", *facts], whole)
+    def judge(blocks: DataFrame, whole: bool) -> DataFrame:
+        shared = ["undecoded", "malformed", *facts]
+        informed = in_file(blocks, whole, "n_records", "rows_before", shared)
         return with_status(informed, form.suffix, reason).drop("undecoded", "malformed")
 
-    return read_by_size(deliveries, read)
+    parsed = _parse(text_pieces(deliveries, form.decode, _headed_pieces))
+    return by_extent(stage(examine(parsed) if examine else parsed, "blocks"), judge)
 
 
 def csv_records(blocks: DataFrame, form: CsvFormat) -> DataFrame:
@@ -111,7 +112,7 @@ def csv_records(blocks: DataFrame, form: CsvFormat) -> DataFrame:
 
 def csv_outcomes(blocks: DataFrame) -> DataFrame:
     """One row per file: its verdict and, if it is good, its number of records."""
-    return file_outcomes(blocks, n_records=F.size("records"))
+    return file_outcomes(blocks, n_records=F.col("n_records"))
 
 
 def label_records(blocks: DataFrame) -> DataFrame:
@@ -128,31 +129,26 @@ def cells_under(name: str) -> Column:
     return let(csv.position_of("header", name), cells_at)
 
 
-def _cut(files: DataFrame, decode: Callable[[Column], Column], whole: bool) -> DataFrame:
-    texts = files.withColumn("text", decode(F.col("content"))).select(
-        *DELIVERY,
-        decoding_problem().alias("undecoded"),
-        csv.first_record("text").alias("header"),
-        or_empty("text").alias("text"),
-    )
-    if whole:
-        pieces = texts.withColumn("block", F.lit(0))
-    else:
-        runs = F.posexplode_outer(csv.record_runs("text", skew.BLOCK_ROWS)).alias("block", "text")
-        pieces = (
-            texts.select(*DELIVERY, "undecoded", "header", runs)
-            .fillna({"block": 0, "text": ""})
-            .repartition("file_id", "block")
-        )
-    # The first record of a file's first block is its header.
-    body = F.slice("raw", F.when(F.col("block") == 0, 2).otherwise(1), F.size("raw"))
-    values = {"header": csv.fields(F.col("header")), "records": F.transform(body, csv.fields)}
+def _headed_pieces(text: Column) -> Column:
+    """A text cut between records, each piece beginning with the header."""
+
+    def pieces(header: Column) -> Column:
+        runs = csv.record_runs(text, skew.BLOCK_ROWS)
+        return F.transform(runs, lambda run, i: F.when(i > 0, F.concat(header, run)).otherwise(run))
+
+    return let(F.concat(csv.first_record(text), F.lit(csv.LINE_END)), pieces)
+
+
+def _parse(pieces: DataFrame) -> DataFrame:
+    values = {
+        "header": csv.fields(or_empty(F.get("raw", 0))),
+        "records": F.transform(F.slice("raw", 2, F.size("raw")), csv.fields),
+    }
     is_overlong = F.exists("records", lambda cells: F.size(cells) > F.size("header"))
     ends_in_quote = csv.has_open_quote(or_empty(F.try_element_at("raw", F.lit(-1))))
-    rows_before = F.greatest(F.col("block").cast("bigint") * skew.BLOCK_ROWS - 1, F.lit(0))
     return (
         pieces.withColumn("raw", csv.records("text"))
         .withColumns(values)
-        .withColumns({"malformed": is_overlong | ends_in_quote, "rows_before": rows_before})
+        .withColumns({"malformed": is_overlong | ends_in_quote, "n_records": F.size("records")})
         .drop("text", "raw")
     )

@@ -2,7 +2,9 @@
 
 A *delivery* is one row of ``file_id``, ``file_name``, ``arrived_at`` and ``content``, whether it
 comes from a table or from an inbox folder. Readers turn deliveries into *blocks*, rows that hold a
-bounded run of a file's records or lines together with the verdict on the whole file.
+bounded run of a file's records or lines together with the verdict on the whole file. An ordinary
+file is one block. A large one ``is_cut`` into several, numbered by ``block``; from an inbox, it
+already comes in such pieces. Blocks are staged, so that the content is read and parsed only once.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassebog.functions.evaluation import pinned
+from kassebog.functions.text import or_empty
 
 DELIVERY = ("file_id", "file_name", "arrived_at")
 OK, FAILED, IGNORED = "ok", "failed", "ignored"
@@ -21,26 +23,66 @@ OK, FAILED, IGNORED = "ok", "failed", "ignored"
 WHOLE_FILE_BYTES = 2 << 20
 
 
-def read_by_size(deliveries: DataFrame, read: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Call ``read(deliveries, whole)`` for the ordinary files and again for any large ones.
+def text_pieces(
+    deliveries: DataFrame, decode: Callable[[Column], Column], cut: Callable[[Column], Column]
+) -> DataFrame:
+    """The ``text`` of each block, its ``checksum``, and why it is ``undecoded`` if it is.
 
-    An ordinary file is one block and is checked where it is read, without a shuffle. The files of
-    a streaming DataFrame are all read that way.
+    ``cut`` gives the pieces of a large text. Every file has at least one block.
     """
-    size = F.col("n_bytes") if "n_bytes" in deliveries.columns else F.length("content")
-    is_large = F.coalesce(size, F.lit(0)) > WHOLE_FILE_BYTES
-    if deliveries.isStreaming or deliveries.where(is_large).isEmpty():
-        return read(deliveries, True)
-    ordinary, large = deliveries.where(~is_large), deliveries.where(is_large)
-    return read(ordinary, True).unionByName(read(large, False))
+    content, text = F.col("content"), F.col("text")
+    in_pieces = "block" in deliveries.columns
+    if not in_pieces:
+        is_large = F.coalesce(F.length(content), F.lit(0)) > WHOLE_FILE_BYTES
+        deliveries = deliveries.withColumns({"block": F.lit(0), "is_cut": is_large})
+    undecoded = F.when(content.isNull(), "unreadable").when(text.isNull(), "encoding")
+    texts = deliveries.withColumn("text", decode(content)).select(
+        *DELIVERY,
+        "is_cut",
+        undecoded.alias("undecoded"),
+        checksum().alias("checksum"),
+        "block",
+        or_empty(text).alias("text"),
+    )
+    if in_pieces:
+        return texts
+    pieces = F.posexplode_outer(F.when(F.col("is_cut"), cut(text)).otherwise(F.array(text)))
+    return (
+        texts.select(*texts.columns[:-2], pieces.alias("block", "text"))
+        .fillna({"block": 0, "text": ""})
+        .withColumn("checksum", F.when(F.col("block") == 0, F.col("checksum")))
+    )
+
+
+def checksum() -> Column:
+    """A hash of one piece of ``content``. Those of a file's pieces are combined by ``bit_xor``."""
+    return F.xxhash64("block", "content")
+
+
+def by_extent(blocks: DataFrame, finish: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Call ``finish(blocks, whole)`` for the staged blocks of whole files, and of any cut ones.
+
+    Only the blocks of cut files have to learn about each other, which takes a shuffle.
+    """
+    if not blocks.where("is_cut").count():
+        return finish(blocks, True)
+    whole, cut = blocks.where("NOT is_cut"), blocks.where("is_cut")
+    return finish(whole, True).unionByName(finish(cut, False))
 
 
-def true_of_file(blocks: DataFrame, facts: Sequence[str], whole: bool) -> DataFrame:
-    """Make each boolean column in ``facts`` true on all blocks of a file if it is true on one."""
+def in_file(
+    blocks: DataFrame, whole: bool, size: str, before: str, facts: Sequence[str]
+) -> DataFrame:
+    """Add the ``size`` of the file ``before`` each block, and give it the greatest ``facts``."""
     if whole:
-        return blocks
-    anywhere = (F.bool_or(fact).over(Window.partitionBy("file_id")).alias(fact) for fact in facts)
-    shared = blocks.select("file_id", "block", *anywhere)
+        return blocks.withColumn(before, F.lit(0).cast("bigint"))
+    file = Window.partitionBy("file_id")
+    shared = blocks.select(
+        "file_id",
+        "block",
+        (F.sum(size).over(file.orderBy("block")) - F.col(size)).alias(before),
+        *(F.max(fact).over(file).alias(fact) for fact in facts),
+    )
     return blocks.drop(*facts).join(shared, ["file_id", "block"], "left")
 
 
@@ -51,26 +93,21 @@ def with_status(blocks: DataFrame, suffix: str, reason: Column) -> DataFrame:
     return blocks.withColumn("reason", F.when(is_wanted, reason)).withColumn("status", status)
 
 
-def decoding_problem() -> Column:
-    """Why a delivery's ``content`` gave no ``text``; null if it did."""
-    return F.when(F.col("content").isNull(), "unreadable").when(F.col("text").isNull(), "encoding")
-
-
 def is_ok() -> Column:
     return F.col("status") == OK
 
 
 def file_outcomes(blocks: DataFrame, **counts: Column) -> DataFrame:
-    """One row per file with its verdict and the sums of per-block ``counts``, null unless ok."""
-    counted = blocks.withColumns({name: F.when(is_ok(), count) for name, count in counts.items()})
-    return counted.groupBy(*DELIVERY, "status", "reason").agg(*(F.sum(n).alias(n) for n in counts))
+    """One row per file: its verdict, its ``checksum`` and, if it is ok, the sums of ``counts``."""
+    sums = (F.sum(F.when(is_ok(), count)).alias(name) for name, count in counts.items())
+    files = blocks.groupBy(*DELIVERY, "status", "reason")
+    return files.agg(F.bit_xor("checksum").alias("checksum"), *sums)
 
 
 def failed_files(blocks: DataFrame) -> DataFrame:
     """The files that are set aside, with the ``reason``."""
     is_failed = (F.col("block") == 0) & (F.col("status") == FAILED)
-    reason = pinned(F.when(is_failed, F.col("reason"))).alias("reason")
-    return blocks.select(*DELIVERY, reason).where(F.col("reason").isNotNull())
+    return blocks.where(is_failed).select(*DELIVERY, "reason")
 
 
 def newest_per_name(deliveries: DataFrame) -> DataFrame:

@@ -11,27 +11,32 @@ empty files, which need a verdict too, and because one unreadable file would fai
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from kassebog.functions.file_names import base_name, escape_name, unescape_name
 from kassebog.session import materialize_and_sum
 from kassebog.sinks.files import written_files
+from kassebog.sources import deliveries
+from kassebog.sources.cutting import Cutter
 from kassebog.storage import Location, OpenFolder
 
-# A larger file does not fit into one Spark value; it fails as 'unreadable'.
-MAX_FILE_BYTES = 1 << 30
 # A delivery's sub-folder follows from its id, so delivering it again finds the earlier copy.
 SUB_FOLDERS = 256
 
 _STAMPED_NAME = r"(?s)^id(-?[0-9]{1,19})_at(-?[0-9]{1,18})__(.*)"
 _FOUND = "path string, is_folder boolean, n_bytes bigint, modified bigint"
+_PIECES = "array<struct<block: int, start: bigint, stop: bigint, lead: binary>>"
+_LISTED_AT_ONCE = 10_000
 _TASK_BYTES = 64 << 20
 _OPENING_COST_BYTES = 16 << 10
 
@@ -49,8 +54,9 @@ def list_inbox(spark: SparkSession, inbox: str) -> DataFrame:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder)
             for path in batch.filter(is_folder)["path"].to_pylist():
-                found = [_describe(*inside) for inside in folder.list(path, deep)]
-                yield pa.RecordBatch.from_pylist(found, batch.schema)
+                found = itertools.starmap(_describe, folder.list(path, deep))
+                for some in itertools.batched(found, _LISTED_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist(some, batch.schema)
 
     # Spark makes no guess at the size of this source, so it never takes a listing for small.
     top = spark.createDataFrame(spark.sparkContext.parallelize([("", True, 0, 0)], 1), _FOUND)
@@ -91,8 +97,10 @@ def identify(files: DataFrame) -> DataFrame:
     )
 
 
-def read_listed(listing: DataFrame, inbox: str, strict: bool = False) -> DataFrame:
-    """The listed files as deliveries, read in tasks.
+def read_listed(
+    listing: DataFrame, inbox: str, cutter: Cutter | None = None, strict: bool = False
+) -> DataFrame:
+    """The listed files as deliveries, read in tasks; large ones in the pieces of a ``cutter``.
 
     The ``content`` of an unreadable file is null or, if ``strict``, an error.
     """
@@ -103,27 +111,66 @@ def read_listed(listing: DataFrame, inbox: str, strict: bool = False) -> DataFra
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folder = OpenFolder(uri)
 
-        def load(path: str | None) -> bytes | None:
+        def load(path: str, is_cut: bool, start: int, stop: int, lead: bytes) -> bytes | None:
             try:
-                return None if path is None else folder.read(path)
+                with folder.open(path) as file:
+                    if not is_cut:
+                        return file.read()
+                    return None if start is None else lead + file.read_at(stop - start, start)
             except OSError:
                 return None
 
-        for paths in batches:
-            yield pa.array([load(path) for path in paths.to_pylist()], pa.binary())
+        for pieces in batches:
+            yield pa.array([load(**piece) for piece in pieces.to_pylist()], pa.binary())
 
-    listing, weight = materialize_and_sum(listing, F.col("n_bytes") + _OPENING_COST_BYTES)
+    is_cut = F.lit(cutter is not None) & (F.col("n_bytes") > deliveries.WHOLE_FILE_BYTES)
+    weight = F.col("n_bytes") + _OPENING_COST_BYTES
+    listing, weight, n_cut = materialize_and_sum(listing, weight, is_cut)
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(weight / _TASK_BYTES))
-    content = read(F.when(F.col("n_bytes") <= MAX_FILE_BYTES, F.col("path")))
+    files, pieces = listing.withColumn("is_cut", is_cut), F.lit(None).cast(_PIECES)
+    if n_cut:
+        files = files.repartition(min(tasks, n_cut), "path")
+        pieces = _piece_finder(uri, cutter)(F.when(is_cut, F.col("path")))
+    content = read(F.struct("path", "is_cut", "start", "stop", "lead"))
     if strict:
         content = F.coalesce(content, F.raise_error(F.format_string("cannot read %s", "path")))
-    return listing.repartition(tasks, "path").withColumn("content", content)
+    return (
+        files.select("*", F.inline_outer(pieces))
+        .fillna({"block": 0})
+        .repartition(tasks, "path", "block")
+        .select(*listing.columns, "is_cut", "block", content.alias("content"))
+    )
+
+
+def _piece_finder(uri: str, cutter: Cutter) -> Callable[[Column], Column]:
+    """A function from a path to where the file's pieces lie; null if it cannot be read."""
+    piece_bytes = deliveries.WHOLE_FILE_BYTES // 2
+
+    def find(folder: OpenFolder, path: str) -> list[tuple] | None:
+        try:
+            with folder.open(path) as file:
+                positions, lead = cutter(file, piece_bytes)
+        except OSError:
+            return None
+        bounds = enumerate(itertools.pairwise(positions))
+        return [(block, start, stop, lead if block else b"") for block, (start, stop) in bounds]
+
+    pieces_type = to_arrow_type(DataType.fromDDL(_PIECES))
+
+    @F.arrow_udf(_PIECES)
+    def find_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        folder = OpenFolder(uri)
+        for paths in batches:
+            yield pa.array([path and find(folder, path) for path in paths.to_pylist()], pieces_type)
+
+    return find_all
 
 
-def deliver(deliveries: DataFrame, inbox: str) -> int:
+def deliver(files: DataFrame, inbox: str) -> int:
     """Put deliveries into an inbox as files that keep their ``file_id`` and ``arrived_at``.
 
-    They are scattered over sub-folders. Returns their number.
+    They are scattered over sub-folders. A delivery may come in pieces, as ``written_files`` takes
+    them. Returns the number of rows.
     """
     path = F.format_string(
         "%03d/id%d_at%d__%s",
@@ -132,4 +179,4 @@ def deliver(deliveries: DataFrame, inbox: str) -> int:
         F.unix_micros("arrived_at"),
         escape_name(F.col("file_name")),
     )
-    return written_files(deliveries.select(path.alias("path"), "content"), inbox).count()
+    return written_files(files.select(path.alias("path"), "content"), inbox).count()

@@ -25,13 +25,15 @@ class _Layout(NamedTuple):
     spread_by: tuple[str, ...] = ()
 
 
+_RECORDS = _Layout(
+    "file_name string, row_no bigint, arrived_at timestamp, booking_date string, "
+    "amount string, title string, person string, entry_type string, sender string, "
+    "recipient string, balance string, currency string",
+    ("file_name", "row_no"),
+)
 _TABLES = {
-    "account_rows": _Layout(
-        "file_name string, row_no bigint, arrived_at timestamp, booking_date string, "
-        "amount string, title string, person string, entry_type string, sender string, "
-        "recipient string, balance string, currency string",
-        ("file_name", "row_no"),
-    ),
+    "account_rows": _RECORDS,
+    "free_date_rows": _RECORDS,
     "card_lines": _Layout(CARD_LINE_SCHEMA, ("file_name", "line_no")),
     "training_rows": _Layout(
         "row_id bigint, notes string, person string, amount string, month_text string, "
