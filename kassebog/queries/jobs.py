@@ -19,6 +19,7 @@ from kassebog.settings import Settings
 from kassebog.sinks.spreadsheets import export_ledger, read_sheets
 from kassebog.sinks.store import Store
 from kassebog.sources.card_files import card_blocks, card_outcomes
+from kassebog.sources.cutting import between_lines, between_records
 from kassebog.sources.deliveries import in_waves
 from kassebog.sources.inbox import list_inbox
 from kassebog.sources.statements import statement_blocks, statement_outcomes
@@ -28,23 +29,33 @@ from kassebog.sources.tables import read_spread, table_path
 def account_job_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that the account job writes for the statement inbox under the current rules."""
     rules = accounts.load_categorizer(spark, table_path(data_dir, "category_rules"))
-    return _run_account_job(spark, data_dir, rules)
+    return _written_ledger(_run_account_job(spark, data_dir, rules))
 
 
 def account_job_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger that the same job writes with its switch set to a saved model."""
     path = inputs.saved_default_model(spark, data_dir)
     model = accounts.load_categorizer(spark, model_path=path, use_model=True)
-    return _run_account_job(spark, data_dir, model)
+    return _written_ledger(_run_account_job(spark, data_dir, model))
+
+
+def account_job_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dropped records and failed files that the account job keeps, each with its reason."""
+    rules = accounts.load_categorizer(spark, table_path(data_dir, "category_rules"))
+    return _run_account_job(spark, data_dir, rules).read(accounts.QUARANTINE).drop("source")
 
 
 def _run_account_job(
     spark: SparkSession, data_dir: str, categorizer: accounts.Categorizer
-) -> DataFrame:
+) -> Store:
     folders = inputs.filled_inbox(spark, data_dir, "account_inbox")
     job = accounts.account_job(spark, folders, categorizer)
     job.run()
-    return job.store.read(accounts.LEDGER).select("file_id", "row_no", "file_name", *LEDGER_VALUES)
+    return job.store
+
+
+def _written_ledger(store: Store) -> DataFrame:
+    return store.read(accounts.LEDGER).select("file_id", "row_no", "file_name", *LEDGER_VALUES)
 
 
 def account_job_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +116,14 @@ def household_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def inbox_archive_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every delivery lies once both inboxes have been validated and archived."""
     validators = {
-        ACCOUNT: lambda files, _: statement_outcomes(statement_blocks(files)),
+        ACCOUNT: lambda files, _: statement_outcomes(statement_blocks(files, counts_only=True)),
         CARD: lambda files, _: card_outcomes(card_blocks(files, RUN_YEAR)),
     }
+    cutters = {ACCOUNT: between_records, CARD: between_lines}
 
     def sort_out(source: str) -> DataFrame:
         folders = inputs.filled_inbox(spark, data_dir, f"{source}_inbox")
-        job = InboxJob(spark, folders, source, validators[source])
+        job = InboxJob(spark, folders, source, validators[source], cutters[source])
         job.run()
         return job.whereabouts()
 
@@ -151,5 +163,5 @@ def train_job(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = run_training(spark, folders.inbox, folders.output)
     model = CategoryModel.load(spark, folders.output)
     winner = (F.lit(value).alias(name) for name, value in model.shape._asdict().items())
-    predictions = model.predict(examples, RECORD_KEY)
+    predictions = model.predict(examples)
     return predictions.select(*RECORD_KEY, "category", "split", "predicted", *winner)

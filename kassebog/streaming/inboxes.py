@@ -3,15 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kassebog.plans.inbox_job import InboxJob
-from kassebog.sources.inbox import identify, list_inbox
-from kassebog.storage import Location
-from kassebog.streaming.runner import start_batches, stream_session
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from kassebog.streaming.runner import start_batches
 
 
 def watch_inbox(
@@ -19,31 +14,16 @@ def watch_inbox(
 ) -> StreamingQuery:
     """Start processing and archiving the files that arrive in a job's inbox.
 
-    The stream finds new files without reading them. The job's own record makes a replayed batch
-    harmless, and lets batch runs and the stream take turns on the same folders. A failed file is
-    tried again once it has changed. Put a file into the inbox only when it is complete, for
-    instance by renaming it.
+    Each trigger lists the inbox once, in tasks. Spark's file source would list it again, and would
+    pass over files that are empty, old or named like an earlier one. The job's own record makes a
+    replayed batch harmless, and lets batch runs and the stream take turns on the same folders. A
+    failed file is tried again once it has changed. Put a file into the inbox only when it is
+    complete, for instance by renaming it.
     """
     job.folders.create(job.spark)
-    inbox = Location(job.spark, job.folders.inbox).text
-    session = stream_session(job.spark)
-    session.conf.set("spark.sql.files.openCostInBytes", 0)
-    found = session.readStream.load(inbox, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    arrivals = identify(
-        found.select(
-            F.substr("path", F.lit(len(inbox) + 2)).alias("path"),
-            F.col("length").alias("n_bytes"),
-            F.col("modificationTime").alias("modified"),
-        )
-    )
-    # Spark's file source passes over files that are empty, old, named with a leading underscore or
-    # named like an earlier one. Each batch looks for those too, and a tick ensures a batch.
-    ticks = session.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-
-    def process(batch: DataFrame, _: int) -> None:
-        announced = batch.where(F.col("path").isNotNull())
-        passed_over = list_inbox(batch.sparkSession, inbox).join(announced, "path", "left_anti")
-        job.run(announced.unionByName(passed_over), retry_failed=False)
-
-    batches = arrivals.unionByName(ticks.select(), allowMissingColumns=True)
-    return start_batches(batches, job.folders.output, process, until_drained, every=every)
+    ticks = job.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+    def process(tick: DataFrame, batch_id: int) -> None:
+        job.run(retry_failed=False)
+
+    return start_batches(ticks, job.folders.output, process, until_drained, every=every)

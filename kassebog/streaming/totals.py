@@ -1,7 +1,14 @@
-"""Running totals over streams of deliveries. A late file updates its totals, however old."""
+"""Running totals over streams of deliveries. A late file updates its totals, however old.
+
+Each batch adds its own totals to a table that combines them, so the streams keep no state, and a
+batch costs the same however long the history is.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,25 +16,34 @@ from pyspark.sql.streaming import StreamingQuery
 from kassebog.functions.dates import utc_date
 from kassebog.operators.budget import totals_by
 from kassebog.operators.overlaps import bookings_per_delivery, merge_bookings
+from kassebog.plans.account_job import Categorizer
 from kassebog.plans.inbox_job import ACCOUNT, CARD
-from kassebog.rules.matching import RuleList
 from kassebog.sinks.store import Run, Table
 from kassebog.sources.card_files import card_blocks
 from kassebog.sources.deliveries import FAILED, IGNORED, OK, is_ok
-from kassebog.sources.statements import statement_blocks, statement_entries, with_entry_counts
+from kassebog.sources.statements import statement_blocks, statement_entries
 from kassebog.streaming.runner import start_runs
 
+MONTH_KEY = ("person", "year", "month", "kind", "category")
+DAY_KEY = ("source", "arrival_day")
+
+
+def _add_up(key: Sequence[str], rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in rows.columns if name not in key)
+    return rows.groupBy(*key).agg(*sums)
+
+
 MONTHLY_TOTALS = Table(
     "monthly_totals",
     "person string, year string, month string, kind string, category string, "
     "n_entries bigint, total decimal(38,2)",
-    key=("person", "year", "month", "kind", "category"),
+    combine=partial(_add_up, MONTH_KEY),
 )
 DAILY_FILES = Table(
     "daily_files",
     "source string, arrival_day date, n_ok bigint, n_failed bigint, n_ignored bigint, "
     "n_entries bigint",
-    key=("source", "arrival_day"),
+    combine=partial(_add_up, DAY_KEY),
 )
 BOOKINGS = Table(
     "bookings",
@@ -38,11 +54,19 @@ BOOKINGS = Table(
 
 
 def track_monthly_totals(
-    statements: DataFrame, rules: RuleList, output: str, until_drained: bool = False
+    statements: DataFrame,
+    categorizer: Categorizer,
+    output: str,
+    until_drained: bool = False,
+    free_form_dates: bool = False,
 ) -> StreamingQuery:
-    """Start keeping ``monthly_totals``. Each batch writes only the totals that it changes."""
-    ledger = rules.categorize(statement_entries(statement_blocks(statements)))
-    return _upsert(totals_by(ledger, MONTHLY_TOTALS.key), MONTHLY_TOTALS, output, until_drained)
+    """Start keeping ``monthly_totals``, per person, month, kind and category."""
+
+    def write(batch: DataFrame, run: Run) -> None:
+        entries = statement_entries(statement_blocks(batch), free_form_dates)
+        run.add(MONTHLY_TOTALS, totals_by(categorizer.categorize(entries), MONTH_KEY))
+
+    return start_runs(statements, output, write, until_drained)
 
 
 def track_arrivals(
@@ -51,42 +75,36 @@ def track_arrivals(
     """Start keeping ``daily_files``: files by status, and their entries, per UTC arrival day."""
 
     def counted(blocks: DataFrame, source: str, n_entries: Column) -> DataFrame:
+        def n_files(status: str) -> Column:
+            return ((F.col("block") == 0) & (F.col("status") == status)).cast("int")
+
         return blocks.select(
             F.lit(source).alias("source"),
             utc_date("arrived_at").alias("arrival_day"),
-            "status",
+            *(n_files(status).alias(f"n_{status}") for status in (OK, FAILED, IGNORED)),
             F.when(is_ok(), n_entries).otherwise(0).alias("n_entries"),
         )
 
-    accounts = with_entry_counts(statement_blocks(statements))
-    files = counted(accounts, ACCOUNT, F.col("n_income") + F.col("n_expenses")).union(
-        counted(card_blocks(cards, run_year), CARD, F.size("purchases"))
-    )
-    days = files.groupBy(*DAILY_FILES.key).agg(
-        *(F.count_if(F.col("status") == s).alias(f"n_{s}") for s in (OK, FAILED, IGNORED)),
-        F.sum("n_entries").alias("n_entries"),
+    def write(batch: DataFrame, run: Run) -> None:
+        accounts = statement_blocks(batch.where("NOT is_card"), counts_only=True)
+        blocks = counted(accounts, ACCOUNT, F.col("n_income") + F.col("n_expenses")).union(
+            counted(card_blocks(batch.where("is_card"), run_year), CARD, F.size("purchases"))
+        )
+        run.add(DAILY_FILES, _add_up(DAY_KEY, blocks))
+
+    both = statements.withColumn("is_card", F.lit(False)).unionByName(
+        cards.withColumn("is_card", F.lit(True))
     )
-    return _upsert(days, DAILY_FILES, output, until_drained)
+    return start_runs(both, output, write, until_drained)
 
 
 def track_bookings(
-    statements: DataFrame, output: str, until_drained: bool = False
+    statements: DataFrame, output: str, until_drained: bool = False, free_form_dates: bool = False
 ) -> StreamingQuery:
-    """Start keeping ``bookings``, the distinct bookings of overlapping and repeated statements.
-
-    The table combines each batch's bookings with the known ones, so a batch costs the same
-    however long the history is.
-    """
+    """Start keeping ``bookings``, the distinct bookings of overlapping and repeated statements."""
 
     def write(batch: DataFrame, run: Run) -> None:
-        entries = statement_entries(statement_blocks(batch))
+        entries = statement_entries(statement_blocks(batch), free_form_dates)
         run.add(BOOKINGS, merge_bookings(bookings_per_delivery(entries)))
 
     return start_runs(statements, output, write, until_drained)
-
-
-def _upsert(totals: DataFrame, table: Table, output: str, until_drained: bool) -> StreamingQuery:
-    def write(changed: DataFrame, run: Run) -> None:
-        run.add(table, changed)
-
-    return start_runs(totals, output, write, until_drained, "update")

@@ -5,20 +5,21 @@ import os
 import time
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from kassebog.errors import SettingsError
-from kassebog.plans import recategorize, redelivery
-from kassebog.plans.account_job import LEDGER, account_job
+from kassebog.plans import inbox_job, recategorize, redelivery
+from kassebog.plans.account_job import LEDGER, QUARANTINE, account_job
 from kassebog.plans.card_job import WARNINGS, card_job, entry_folder
 from kassebog.plans.inbox_job import FILES, MOVES, Folders, InboxJob, RunReport
 from kassebog.queries import inputs, jobs
 from kassebog.rules.matching import RuleList
-from kassebog.session import local_table, materialize
+from kassebog.session import local_table, materialize, shared_folder
 from kassebog.sinks.archive import archive_moves
-from kassebog.sinks.spreadsheets import export_ledger, read_sheets
+from kassebog.sinks.spreadsheets import LEDGER_HEADERS, export_ledger, read_sheets
 from kassebog.sinks.store import Run, Store
 from kassebog.sources import inbox
 from kassebog.sources.tables import RULE_SCHEMA, read_table
@@ -73,6 +74,66 @@ def test_account_job(spark, data_dir):
     assert_same_rows(jobs.account_job_rules(spark, data_dir), account_ledger(data_dir))
 
 
+def test_the_account_job_reads_large_files_in_pieces(spark, odd_dir, tiny_limits):
+    assert_same_rows(jobs.account_job_rules(spark, odd_dir), account_ledger(odd_dir))
+
+
+def test_the_quarantine_holds_all_that_the_ledger_does_not(spark, odd_dir):
+    expected = []
+    for file in statements(odd_dir):
+        if file["status"] == "failed":
+            no_cells = dict.fromkeys(["booking_date", "amount", "title"])
+            expected.append(file | no_cells | {"row_no": 0})
+        for record in file["records"] if file["status"] == "ok" else ():
+            value = by_hand.amount(record["amount"])
+            reason = "zero" if value == 0 else "unreadable" if record["amount"] else "empty"
+            expected += [] if value else [record | {"reason": reason}]
+    assert_same_rows(jobs.account_job_quarantine(spark, odd_dir), expected)
+
+
+def test_dropped_records_are_counted_and_kept_once(folders, job):
+    drop(folders, {"a.csv": HEADER + ";-1;x\n;1.234,56;Husleje\n", "tom.csv": ""})
+    assert [job.run().n_dropped for _ in range(2)] == [1, 0]
+    kept = job.store.read(QUARANTINE).select("file_name", "row_no", "reason", "title").collect()
+    assert sorted(kept) == [("a.csv", 2, "unreadable", "Husleje"), ("tom.csv", 0, "columns", None)]
+    counts = job.files().where("status = 'ok'").select("n_records", "n_entries", "n_dropped")
+    assert counts.collect() == [(2, 1, 1)]
+
+
+def test_a_file_touched_before_it_was_archived_is_booked_once(folders, job):
+    drop(folders, {"touched.csv": HEADER + ";-1;x\n", "changed.csv": HEADER + ";-2;x\n"})
+    job.run(archive=False)
+    drop(folders, {"changed.csv": HEADER + ";-3;x\n"})
+    os.utime(Path(folders.inbox, "touched.csv"), (0, 1_000_000))
+
+    assert job.run() == RunReport(n_processed=1, n_entries=1, n_archived=2)
+    assert sorted(job.store.read(LEDGER).select("amount").collect()) == [(1,), (2,), (3,)]
+    assert names_in(folders.archive) == ["changed.csv", "touched.csv"]
+
+
+def test_a_trigger_lists_once_and_an_idle_one_writes_nothing(spark, folders, job, monkeypatch):
+    def written():
+        paths = (*Path(folders.output).rglob("*"), *Path(shared_folder(spark)).glob("*/*"))
+        return {path for path in paths if "_stream" not in path.parts}
+
+    list_inbox = Mock(wraps=inbox.list_inbox)
+    monkeypatch.setattr(inbox_job, "list_inbox", list_inbox)
+    drop(folders, {"a.csv": HEADER + ";-1;x\n", "tom.csv": ""})
+    watch_inbox(job, until_drained=True).awaitTermination()
+    before = written()
+    watch_inbox(job, until_drained=True).awaitTermination()
+    assert written() <= before and list_inbox.call_count == 2
+
+
+def test_an_export_reports_each_output_with_its_folder(spark, tmp_path, tiny_limits):
+    cells = (f"'x' AS {name}" for name in LEDGER_HEADERS)
+    kind = "if(id = 0, 'income', 'expenses') AS kind"
+    ledger = spark.range(8).selectExpr("'a.csv' AS file_name", "id AS row_no", kind, *cells)
+    report = sorted(export_ledger(ledger, Store(spark, str(tmp_path))).collect())
+    assert [(row.kind, *row[3:]) for row in report] == [("expenses", 3, 7), ("income", 1, 1)]
+    assert [len(names_in(tmp_path / row.folder)) for row in report] == [3, 1]
+
+
 def test_card_job(spark, odd_dir, any_limits):
     expected = [bought for file in card_statements(odd_dir) for bought in file["purchases"]]
     assert_same_rows(jobs.card_job(spark, odd_dir), expected)
@@ -160,11 +221,13 @@ def test_files_dropped_in_by_hand(spark, folders, job, caplog):
     good = HEADER + '2025/01/02;-12,50;"Bager; ""Øst"""\n2025/01/31;100;Løn\n2025/01/31;0;Nul\n'
     drop(folders, {"konto-Vek-1.csv": good, "tom.csv": "", "noter.txt": "x"})
 
-    assert job.run() == RunReport(n_processed=1, n_failed=1, n_ignored=1, n_entries=2, n_archived=1)
+    assert job.run() == RunReport(
+        n_processed=1, n_failed=1, n_ignored=1, n_entries=2, n_dropped=1, n_archived=1
+    )
     assert names_in(folders.inbox) == ["noter.txt", "tom.csv"]
     assert "tom.csv (columns)" in caplog.text
     assert Path(folders.archive, "konto-Vek-1.csv").read_text() == good
-    (sheet,) = Path(folders.output).glob("csv/*/holder-Vek/expenses-konto-Vek-1*.csv")
+    (sheet,) = Path(folders.output).glob("csv/*/holder-Vek/expenses-konto-Vek-1*/*.csv")
     assert list(csv.reader(sheet.read_text("utf-8-sig").splitlines(), delimiter=";")) == [
         ["Year", "Month", "Amount DKK", "Category", "Person", "Type", "Notes"],
         ["2025", "Jan", "12,5", "Food", "Vek", "Actual", 'Bager; "Øst"'],
@@ -270,13 +333,14 @@ def test_a_watched_batch_can_be_replayed_after_its_files_have_moved(folders, job
     assert names_in(folders.archive) == ["a.csv", "b.csv"]
 
 
-def test_a_failed_read_or_move_stops_no_other_file(folders, job, monkeypatch):
-    monkeypatch.setattr(inbox, "MAX_FILE_BYTES", 100)
-    drop(folders, {"a.csv": HEADER, "b.csv": HEADER, "huge.csv": HEADER + ";-1;x\n" * 50})
+def test_a_failed_read_or_move_stops_no_other_file(spark, folders, job):
+    drop(folders, {"a.csv": HEADER, "b.csv": HEADER, "gone.csv": HEADER})
+    listing = materialize(inbox.list_inbox(spark, folders.inbox))
+    Path(folders.inbox, "gone.csv").rename(Path(folders.inbox, "renamed.csv"))
     Path(folders.archive, "a.csv", "in the way").mkdir(parents=True)
 
-    assert job.run() == RunReport(n_processed=2, n_failed=1, n_archived=1, n_not_moved=1)
-    assert names_in(folders.inbox) == ["a.csv", "huge.csv"]
+    assert job.run(listing) == RunReport(n_processed=2, n_failed=1, n_archived=1, n_not_moved=1)
+    assert names_in(folders.inbox) == ["a.csv", "renamed.csv"]
     assert job.files().where("status = 'failed'").first().reason == "unreadable"
     assert job.store.read(MOVES).where("error IS NOT NULL").first().file_name == "a.csv"
 
