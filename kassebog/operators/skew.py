@@ -114,6 +114,22 @@ def number_in_group(rows: DataFrame, group: Sequence[str], position: str, name:
     )
 
 
+def with_previous(rows: DataFrame, group: str, position: str, value: str, name: str) -> DataFrame:
+    """Add the ``value`` of the group's row before by ``position``, a block of rows per task."""
+    blocked = rows.withColumn("_block", block_of(position))
+    last = F.max_by(value, position)
+    carried = blocked.groupBy(group, "_block").agg(
+        F.lag(last).over(Window.partitionBy(group).orderBy("_block")).alias("_carried")
+    )
+    in_block = Window.partitionBy(group, "_block").orderBy(position)
+    previous = F.when(F.row_number().over(in_block) > 1, F.lag(value).over(in_block))
+    return (
+        blocked.join(carried, [group, "_block"])
+        .withColumn(name, previous.otherwise(F.col("_carried")))
+        .drop("_block", "_carried")
+    )
+
+
 def rank_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0 in a total ``order``, without bringing them into one partition.
 

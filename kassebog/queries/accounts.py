@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kassebog.functions.amounts import money_spent, parse_amount, spell_amount
 from kassebog.functions.file_names import holder
 from kassebog.operators import entries
+from kassebog.operators.balances import balance_breaks
 from kassebog.queries import inputs
 from kassebog.queries.inputs import ROW_KEY
 from kassebog.sources.csv_files import STATEMENTS, csv_blocks, csv_records
@@ -16,21 +17,23 @@ from kassebog.sources.statements import statement_blocks, statement_outcomes
 from kassebog.sources.tables import read_spread, read_table
 
 
-def account_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_csv_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The text cells of all well-formed statement files, each read by its own header.
 
-    The other files are set aside in a quarantine table, with the reason.
+    The other files are listed with the reason in the table ``failed_statements`` of ``output_dir``.
     """
     blocks = csv_blocks(read_spread(spark, data_dir, "account_inbox"), STATEMENTS)
-    inputs.written(failed_files(blocks), "failed_statements")
+    inputs.written(failed_files(blocks), "failed_statements", output_dir)
     records = csv_records(blocks, STATEMENTS)
     return records.select("file_id", "row_no", "file_name", *STATEMENTS.headers)
 
 
 def account_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each statement file can be processed, why not, and what it holds."""
-    blocks = statement_blocks(read_spread(spark, data_dir, "account_inbox"))
-    return statement_outcomes(blocks).drop("arrived_at", "n_entries")
+    blocks = statement_blocks(read_spread(spark, data_dir, "account_inbox"), counts_only=True)
+    return statement_outcomes(blocks).drop("arrived_at", "checksum", "n_entries", "n_dropped")
 
 
 def file_person(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,16 @@ def free_form_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``read_as`` is 'standard', 'free_form', 'empty' or 'unreadable'.
     """
-    records = inputs.dated_records(spark, data_dir, free_form=True)
+    return _free_form_dates(spark, data_dir, "account_rows")
+
+
+def spreadsheet_date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dates of statements saved from spreadsheets, mostly in free forms, and how each reads."""
+    return _free_form_dates(spark, data_dir, "free_date_rows")
+
+
+def _free_form_dates(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    records = inputs.dated_records(spark, data_dir, free_form=True, table=table)
     return records.select(*ROW_KEY, "booking_date", "booked_on", "year", "month", "read_as")
 
 
@@ -78,13 +90,20 @@ def account_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.entries(spark, data_dir).select(*ROW_KEY, *values, "notes")
 
 
-def account_dropped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_dropped_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The quarantine table of records that reach neither ledger, with the reason."""
     dropped = entries.dropped_records(read_table(spark, data_dir, "account_rows"))
     quarantined = dropped.select(*ROW_KEY, "reason", "booking_date", "amount", "title")
-    return inputs.written(quarantined, "dropped_records")
+    return inputs.written(quarantined, "dropped_records", output_dir)
 
 
 def account_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each statement's records: entries per kind, dropped ones, months and sums."""
     return entries.file_summaries(inputs.dated_records(spark, data_dir))
+
+
+def statement_balance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a statement's running balance moves by another amount than the ledger books."""
+    return balance_breaks(read_spread(spark, data_dir, "account_rows"))

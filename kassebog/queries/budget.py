@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kassebog.functions.amounts import as_money
 from kassebog.operators import budget
+from kassebog.operators.entries import is_expense
 from kassebog.operators.overlaps import without_overlaps
+from kassebog.operators.recurring import payment_series
 from kassebog.queries import inputs
 
 
@@ -44,3 +47,9 @@ def ledger_without_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month arrived more than thirty days after it ended."""
     return budget.late_bookings(inputs.entries(spark, data_dir))
+
+
+def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's fixed monthly costs, with how long they ran and how their price moved."""
+    expenses = without_overlaps(inputs.entries(spark, data_dir).where(is_expense()))
+    return payment_series(expenses.withColumn("amount", as_money("amount_dkk")))

@@ -16,20 +16,20 @@ from kassebog.sources.tables import read_spread
 LINE_KEY = ("file_name", "line_no")
 
 
-def card_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_text_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The numbered, non-blank lines of all card statement files that are valid UTF-8.
 
-    The other files are set aside in a quarantine table, with the reason.
+    The other files go, with the reason, to the table ``failed_card_statements`` of ``output_dir``.
     """
     blocks = text_blocks(read_spread(spark, data_dir, "card_inbox"))
-    inputs.written(failed_files(blocks), "failed_card_statements")
+    inputs.written(failed_files(blocks), "failed_card_statements", output_dir)
     return text_lines(blocks).select("file_id", "line_no", "file_name", "line_text")
 
 
 def card_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each card statement file can be converted, why not, and what it would give."""
     blocks = card_blocks(read_spread(spark, data_dir, "card_inbox"), inputs.RUN_YEAR)
-    return card_outcomes(blocks).drop("arrived_at")
+    return card_outcomes(blocks).drop("arrived_at", "checksum")
 
 
 def card_line_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,13 @@ def card_year_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.purchases(spark, data_dir).select(*LINE_KEY, "booking_date", "title", "amount")
 
 
-def card_line_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_line_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The quarantine table of lines that could not be used as written, lost purchases included."""
     problems = cards.problem_rows(cards.with_problems(inputs.paired_cards(spark, data_dir)))
-    return inputs.written(problems.select(*LINE_KEY, "problem", "line_text"), "problem_lines")
+    listed = problems.select(*LINE_KEY, "problem", "line_text")
+    return inputs.written(listed, "problem_lines", output_dir)
 
 
 def card_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,20 +14,22 @@ from kassebog.sources.deliveries import failed_files
 from kassebog.sources.tables import read_spread, read_table
 
 
-def training_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_csv_scan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The text cells of all well-formed Windows-1252 label files, each read by its own header.
 
-    The other files are set aside in a quarantine table, with the reason.
+    The other files go, with the reason, to the table ``failed_label_files`` of ``output_dir``.
     """
     blocks = csv_blocks(read_spread(spark, data_dir, "training_uploads"), LABELS)
-    inputs.written(failed_files(blocks), "failed_label_files")
+    inputs.written(failed_files(blocks), "failed_label_files", output_dir)
     return label_records(blocks)
 
 
 def training_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each label file can be read, why not, and how many records it holds."""
     blocks = csv_blocks(read_spread(spark, data_dir, "training_uploads"), LABELS)
-    return csv_outcomes(blocks).drop("arrived_at")
+    return csv_outcomes(blocks).drop("arrived_at", "checksum")
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +37,13 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.examples(spark, data_dir).select(*EXAMPLE_KEY, "inputs.*", "category")
 
 
-def training_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The quarantine table of labelled expenses that cannot be trained on, with the reason."""
     rejects = examples.rejected_rows(read_table(spark, data_dir, "training_rows"))
-    return inputs.written(rejects.select(*EXAMPLE_KEY, "reason", "raw_value"), "rejected_labels")
+    listed = rejects.select(*EXAMPLE_KEY, "reason", "raw_value")
+    return inputs.written(listed, "rejected_labels", output_dir)
 
 
 def notes_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ from kassebog.sources.rule_files import condition_rows, rule_table
 from kassebog.sources.tables import read_table
 
 
-def rule_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_file_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The users' YAML rule files, written as a table with one numbered row per condition."""
     conditions = condition_rows(rule_table(read_table(spark, data_dir, "rule_files")))
-    return inputs.written(conditions, "loaded_rules")
+    return inputs.written(conditions, "loaded_rules", output_dir)
 
 
 def rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,15 @@ def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.change_impact(inputs.entries(spark, data_dir), current, draft)
 
 
-def rule_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which current rules are needed to keep every category as it is; writes the shorter list."""
+def rule_pruning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Which current rules are needed to keep every category as it is.
+
+    The shorter list is written as the table ``pruned_rules`` of ``output_dir``.
+    """
     rules = inputs.rules(spark, data_dir)
     verdicts = audit.prune_rules(inputs.entries(spark, data_dir), rules)
     shortened = rules.table.join(verdicts.where("kept"), "rule_no", "left_semi")
-    inputs.written(shortened.withColumn("ruleset", F.lit("current")), "pruned_rules")
+    inputs.written(shortened.withColumn("ruleset", F.lit("current")), "pruned_rules", output_dir)
     return verdicts
 
 
