@@ -1,15 +1,19 @@
 """The shared Spark session and the folders of test tables."""
 
+import functools
 import os
+import sys
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from kassebog.operators import skew
+from kassebog.queries.catalog import catalog
 from kassebog.session import RECOMMENDED_SETTINGS
 from kassebog.sources import deliveries, tables
 from tests import odd_tables
+from tests.helpers import assert_promised_columns
 
 # The tables are too small to repay the JVM's optimising compiler.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -35,6 +39,25 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def checked_columns():
+    """Hold the result of every query that a test runs to the columns and types that it promises."""
+
+    def checked(query):
+        @functools.wraps(query)
+        def run(*arguments, **options):
+            result = query(*arguments, **options)
+            assert_promised_columns(query.__name__, result)
+            return result
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name, query in catalog().items():
+            patch.setattr(sys.modules[query.__module__], name, checked(query))
+        yield
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

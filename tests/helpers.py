@@ -6,10 +6,13 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import yaml
 from pyspark.sql.types import StructType
 
 from kassebog.session import local_table
 
+RESULT_COLUMNS = yaml.safe_load(Path(__file__).with_name("result_columns.yaml").read_text())
+
 
 def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -41,6 +44,11 @@ def run_sql(data_dir, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def assert_promised_columns(query_name, result):
+    promised = StructType.fromDDL(RESULT_COLUMNS[query_name])
+    assert result.schema.simpleString() == promised.simpleString()
+
+
 def assert_same_rows(actual, expected):
     """Compare as multisets, on the columns of ``actual``; doubles may differ in the last digits."""
     actual = actual if isinstance(actual, list) else rows_of(actual)

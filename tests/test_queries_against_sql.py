@@ -13,7 +13,7 @@ from kassebog.queries import (
 )
 from kassebog.queries.catalog import catalog
 from tests import odd_tables
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import RESULT_COLUMNS, assert_promised_columns, assert_same_rows, run_sql
 
 QUERIES = catalog()
 SQL = {
@@ -40,10 +40,15 @@ SPLITTING = (
 def assert_matches_sql(spark, folder, name):
     actual, expected = QUERIES[name](spark, folder), run_sql(folder, SQL[name])
     assert actual.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
+    assert_promised_columns(name, actual)
     assert_same_rows(actual, expected.to_pylist())
     return expected.num_rows
 
 
+def test_every_query_promises_its_columns():
+    assert RESULT_COLUMNS.keys() == QUERIES.keys()
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(spark, data_dir, name):
     assert assert_matches_sql(spark, data_dir, name) > 0
