@@ -56,7 +56,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     groups = _relabel(sketches.withColumn("component", F.col("doc_id")), roots)
     large = members.where(F.col("n_blocks") > 1)
     if not large.isEmpty():
-        links = _links(_tiles_across_blocks(_relabel(large, roots)), profiles, minhash)
+        large = stage(_relabel(large, roots), "large-neighbourhoods")
+        links = _links(_tiles_across_blocks(large), _profiles_of(large, profiles), minhash)
         groups = _relabel(groups, connected_components(stage(links, "links")))
     return groups.select(
         "doc_id",
@@ -106,31 +107,42 @@ def _thin_crowds(members: DataFrame, profiles: DataFrame, percent: int) -> DataF
     (Chaudhuri, Ganti and Kaushik, 2006). If that shingle is rare, both documents meet at its hub.
     Only a document that has a crowded shingle among its first few stays in its crowds.
     """
-    crowds = stage(members.groupBy("hub").count().where(F.col("count") > CROWD_DOCS), "crowds")
-    if crowds.isEmpty():
-        return members
-    crowded = members.join(crowds, "hub", "left_semi")
-    shingles = profiles.join(crowded, "doc_id", "left_semi").select(
-        "doc_id", "profile_no", "n_shingles", F.explode("shingles").alias("shingle")
-    )
+    is_crowded = F.col("count") > CROWD_DOCS
+    sized = members.join(stage(members.groupBy("hub").count(), "hubs"), "hub")
+    sized = stage(sized, "neighbourhoods")
+    calm, crowded = (sized.where(test).drop("count") for test in (~is_crowded, is_crowded))
+    if crowded.isEmpty():
+        return calm
+    docs = _profiles_of(crowded, profiles)
+    shingles = docs.select("doc_id", "profile_no", F.explode("shingles").alias("shingle"))
     counts = shingles.groupBy("shingle").agg(
-        F.count("*").alias("n_docs"), F.min("doc_id").alias("hub")
+        F.count("*").alias("n_docs"),
+        F.min("doc_id").alias("hub"),
+        F.min("profile_no").alias("owner"),
     )
-    shared = stage(counts.where(F.col("n_docs") > 1), "shared-shingles")
-    commonest_first = Window.partitionBy("profile_no").orderBy(F.desc("n_docs"), "shingle")
-    routes = (
-        shingles.join(shared, "shingle")
-        .withColumn("remaining", F.row_number().over(commonest_first).cast("bigint"))
-        .where(100 * F.col("remaining") >= percent * F.col("n_shingles").cast("bigint"))
-        .select(F.when(F.col("n_docs") <= CROWD_DOCS, F.col("hub")).alias("hub"), "doc_id")
+    rare = stage(counts.where(F.col("n_docs") <= CROWD_DOCS), "rare-shingles")
+    private = rare.where("n_docs = 1").groupBy(F.col("owner").alias("profile_no")).count()
+    shared = (
+        shingles.join(rare.where("n_docs > 1"), "shingle")
+        .groupBy("profile_no")
+        .agg(F.sort_array(F.collect_list(F.struct("n_docs", "shingle", "hub"))).hub.alias("hubs"))
     )
-    routes = stage(routes.distinct(), "routes")
-    return (
-        members.join(crowds, "hub", "left_anti")
-        .unionByName(crowded.join(routes.where(F.col("hub").isNull()), "doc_id", "left_semi"))
-        .unionByName(routes.where(F.col("hub").isNotNull()))
-        .distinct()
+    # Private shingles come first, then the rare ones with their hubs, then null for the crowded.
+    n_first = F.expr(f"n_shingles * {100 - percent}L div 100 + 1") - F.zeroifnull("count")
+    in_order = F.array_append(F.coalesce("hubs", F.array()), F.lit(None).cast("bigint"))
+    first_hubs = F.array_distinct(F.slice(in_order, 1, F.greatest(n_first, F.lit(0)).cast("int")))
+    routes = (
+        docs.join(private, "profile_no", "left")
+        .join(shared, "profile_no", "left")
+        .select(F.explode(first_hubs).alias("hub"), "doc_id")
     )
+    routes = stage(routes, "routes")
+    staying = crowded.join(routes.where(F.col("hub").isNull()), "doc_id", "left_semi")
+    return calm.unionByName(staying).unionByName(routes.dropna()).distinct()
+
+
+def _profiles_of(members: DataFrame, profiles: DataFrame) -> DataFrame:
+    return profiles.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi")
 
 
 def _n_blocks(n_docs: Column, n_shingles: Column) -> Column:
@@ -161,7 +173,6 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
 
 def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     """Tiles for all pairs of a neighbourhood that do not lie in its largest component."""
-    members = stage(members, "large-neighbourhoods")
     component = F.struct(F.count("*").alias("docs"), F.sum("n_shingles").alias("size"), "component")
     hubs = (
         members.groupBy("hub", "component")
