@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kassebog.llm.staging import stage
+from kassebog.llm.staging import stage_slim
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
     while True:
-        parents = stage(
+        parents = stage_slim(
             edges.groupBy("node").agg(
                 F.min("parent").alias("root"), F.max("parent").alias("greatest")
             ),
@@ -41,4 +41,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         jumped = hooked.join(ancestors, "root", "left").select(
             "node", F.coalesce("ancestor", "root").alias("parent")
         )
-        edges = stage(jumped, "links")
+        edges = stage_slim(jumped, "links")

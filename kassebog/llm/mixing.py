@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassebog.errors import SettingsError
-from kassebog.llm.staging import stage, sums_before
+from kassebog.llm.staging import stage, stage_slim, sums_before
 from kassebog.llm.words import WORD_PATTERN
 from kassebog.session import local_table
 
@@ -118,8 +118,8 @@ def _sample(
 ) -> DataFrame:
     if share < 0 or max_copies < 1:
         raise SettingsError("a mix needs a share of at least 0 and at least one copy")
-    sources = stage(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
-    targets = _targets(stage(weigh(sources), "weights"), share, max_copies)
+    sources = stage_slim(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    targets = _targets(stage_slim(weigh(sources), "weights"), share, max_copies)
     expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
     rated = sized.join(
         targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kassebog.llm.components import connected_components
 from kassebog.llm.minhash import LINK_SCHEMA, MinHash
-from kassebog.llm.staging import broadcast_if_few, stage
+from kassebog.llm.staging import broadcast_if_few, stage, stage_slim
 from kassebog.llm.words import texts_of
 
 # A neighbourhood, or a shingle, with more documents than this is crowded.
@@ -43,7 +43,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     firsts = stage(firsts, "distinct-sets")
     copies = linkable.join(firsts, "digest").select("doc_id", "first_id")
 
-    members = stage(_band_neighbourhoods(firsts), "neighbourhoods")
+    members = stage_slim(_band_neighbourhoods(firsts), "neighbourhoods")
     candidates = texts.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_semi")
     profiles = minhash.profiles(candidates.distinct()).withColumns(
         {"n_shingles": F.size("shingles"), "profile_no": F.monotonically_increasing_id()}
@@ -52,13 +52,13 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     members = _with_blocks(_thin_crowds(members, profiles, minhash.percent), profiles)
 
     links = _links(_tiles_within_blocks(members), profiles, minhash).union(copies)
-    roots = connected_components(stage(links.where("one <> other"), "links"))
+    roots = connected_components(stage_slim(links.where("one <> other"), "links"))
     groups = _relabel(sketches.withColumn("component", F.col("doc_id")), roots)
     large = members.where(F.col("n_blocks") > 1)
     if not large.isEmpty():
-        large = stage(_relabel(large, roots), "large-neighbourhoods")
+        large = stage_slim(_relabel(large, roots), "large-neighbourhoods")
         links = _links(_tiles_across_blocks(large), _profiles_of(large, profiles), minhash)
-        groups = _relabel(groups, connected_components(stage(links, "links")))
+        groups = _relabel(groups, connected_components(stage_slim(links, "links")))
     return groups.select(
         "doc_id",
         "n_shingles",
@@ -78,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         .groupBy("doc_id", "kept")
         .count()
     )
-    exceptions = stage(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "duplicates")
+    exceptions = stage_slim(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "duplicates")
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     kept = rows.join(broadcast_if_few(exceptions), "doc_id", "left_anti").select("row")
     repeated = exceptions.where("kept")
@@ -96,7 +96,7 @@ def _band_neighbourhoods(firsts: DataFrame) -> DataFrame:
     """``hub`` and ``doc_id``, such that any two documents with an equal band share a hub."""
     banded = firsts.select(F.col("first_id").alias("doc_id"), F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
-    shared = stage(buckets.where(F.col("size") > 1).drop("size"), "buckets")
+    shared = stage_slim(buckets.where(F.col("size") > 1).drop("size"), "buckets")
     return banded.join(shared, "band").select("hub", "doc_id").distinct()
 
 
@@ -108,8 +108,8 @@ def _thin_crowds(members: DataFrame, profiles: DataFrame, percent: int) -> DataF
     Only a document that has a crowded shingle among its first few stays in its crowds.
     """
     is_crowded = F.col("count") > CROWD_DOCS
-    sized = members.join(stage(members.groupBy("hub").count(), "hubs"), "hub")
-    sized = stage(sized, "neighbourhoods")
+    sized = members.join(stage_slim(members.groupBy("hub").count(), "hubs"), "hub")
+    sized = stage_slim(sized, "neighbourhoods")
     calm, crowded = (sized.where(test).drop("count") for test in (~is_crowded, is_crowded))
     if crowded.isEmpty():
         return calm
@@ -120,7 +120,7 @@ def _thin_crowds(members: DataFrame, profiles: DataFrame, percent: int) -> DataF
         F.min("doc_id").alias("hub"),
         F.min("profile_no").alias("owner"),
     )
-    rare = stage(counts.where(F.col("n_docs") <= CROWD_DOCS), "rare-shingles")
+    rare = stage_slim(counts.where(F.col("n_docs") <= CROWD_DOCS), "rare-shingles")
     private = rare.where("n_docs = 1").groupBy(F.col("owner").alias("profile_no")).count()
     shared = (
         shingles.join(rare.where("n_docs > 1"), "shingle")
@@ -136,7 +136,7 @@ def _thin_crowds(members: DataFrame, profiles: DataFrame, percent: int) -> DataF
         .join(shared, "profile_no", "left")
         .select(F.explode(first_hubs).alias("hub"), "doc_id")
     )
-    routes = stage(routes, "routes")
+    routes = stage_slim(routes, "routes")
     staying = crowded.join(routes.where(F.col("hub").isNull()), "doc_id", "left_semi")
     return calm.unionByName(staying).unionByName(routes.dropna()).distinct()
 
@@ -155,12 +155,12 @@ def _block_among(n_blocks: Column) -> Column:
 
 def _with_blocks(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """The members with the ``n_blocks`` of their neighbourhood and its smallest id, ``anchor``."""
-    sized = stage(members.join(profiles.select("doc_id", "n_shingles"), "doc_id"), "members")
+    sized = stage_slim(members.join(profiles.select("doc_id", "n_shingles"), "doc_id"), "members")
     hubs = sized.groupBy("hub").agg(
         _n_blocks(F.count("*"), F.sum("n_shingles")).alias("n_blocks"),
         F.min("doc_id").alias("anchor"),
     )
-    return sized.join(stage(hubs, "hubs"), "hub").withColumn("component", F.col("doc_id"))
+    return sized.join(stage_slim(hubs, "hubs"), "hub").withColumn("component", F.col("doc_id"))
 
 
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
@@ -191,7 +191,7 @@ def _tiles_across_blocks(members: DataFrame) -> DataFrame:
     block = F.when(is_inner, outer + _block_among(inner)).otherwise(_block_among(outer))
     n_partners = F.when(is_inner, outer).otherwise(outer + inner)
     return (
-        members.join(stage(hubs, "hubs"), "hub")
+        members.join(stage_slim(hubs, "hubs"), "hub")
         .withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     )

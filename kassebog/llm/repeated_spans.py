@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from kassebog.errors import SettingsError
 from kassebog.functions.evaluation import let
 from kassebog.llm.batches import flat_lists, lists_of, map_slices, offsets_of, slices
-from kassebog.llm.staging import broadcast_if_few, stage
+from kassebog.llm.staging import broadcast_if_few, stage, stage_slim
 from kassebog.llm.words import (
     WORD_PATTERN,
     gram_hashes,
@@ -59,7 +59,7 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
     if window_words < 2:
         raise SettingsError("a window needs at least two words")
     rows = texts_of(docs)
-    minimizers = stage(_repeated_minimizers(rows, window_words), "repeated-minimizers")
+    minimizers = stage_slim(_repeated_minimizers(rows, window_words), "repeated-minimizers")
     texts = (
         rows.withColumn("text_hash", F.xxhash64("text"))
         .join(broadcast_if_few(minimizers.select("text_hash")), "text_hash", "left_semi")
@@ -74,7 +74,7 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 50) -> DataFrame:
     spans = edges.join(paths, ["source", "target"]).select(
         "text_no", F.struct(start.alias("start"), n_words.alias("n_words")).alias("span")
     )
-    cuts = stage(_verified(spans, texts), "repeated-spans")
+    cuts = stage_slim(_verified(spans, texts), "repeated-spans")
     marked = rows.withColumn("digest", _digest("text")).join(cuts, "digest", "left")
     return map_slices(
         marked.drop("digest"),
@@ -128,7 +128,7 @@ def _repeated_minimizers(rows: DataFrame, k: int) -> DataFrame:
     )
     return (
         outlines.select("text_hash", F.explode("minimizer").alias("minimizer"))
-        .join(stage(repeated.drop("n"), "minimizers"), "minimizer")
+        .join(stage_slim(repeated.drop("n"), "minimizers"), "minimizer")
         .groupBy("text_hash")
         .agg(
             F.collect_set("minimizer").alias("repeated"),
@@ -194,7 +194,7 @@ def _compact(edges: DataFrame) -> DataFrame:
     leaving = repeated.selectExpr("source AS node", "departures AS visits", "place", "target")
     arriving = repeated.selectExpr("target AS node", "arrivals AS visits", "place + length AS end")
     loose = leaving.join(arriving, ["node", "visits"], "full").where("place IS NULL OR end IS NULL")
-    loose = stage(loose.drop("visits"), "path-ends")
+    loose = stage_slim(loose.drop("visits"), "path-ends")
 
     def numbered(place: str) -> DataFrame:
         task = F.shiftright(place, _PLACE_BITS)
@@ -227,10 +227,10 @@ def _verified(spans: DataFrame, texts: DataFrame) -> DataFrame:
             F.inline(let(F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0), spelled)),
         )
     )
-    found = stage(found, "spelled-spans")
+    found = stage_slim(found, "spelled-spans")
     twice = found.groupBy("words").agg(F.sum("copies").alias("n")).where(F.col("n") > 1)
     return (
-        found.join(stage(twice.drop("n"), "passages"), "words", "left_semi")
+        found.join(stage_slim(twice.drop("n"), "passages"), "words", "left_semi")
         .groupBy("text_no")
         .agg(F.collect_list("span").alias("spans"))
         .join(texts, "text_no")

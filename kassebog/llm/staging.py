@@ -12,6 +12,7 @@ from kassebog.session import scratch_folder
 # The most fixed-width keys that are sent to every executor.
 BROADCAST_KEYS = 1 << 20
 
+_SHARING_A_FILE = 32
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,6 +34,16 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_slim(rows: DataFrame, purpose: str) -> DataFrame:
+    """``stage`` for a table that is a small fraction of the corpus.
+
+    Shuffles are cut to the size of the corpus, which would scatter such a table over tiny files.
+    Where there are many partitions, several of them share a file.
+    """
+    n_files = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // _SHARING_A_FILE
+    return stage(rows.repartition(n_files) if n_files > 1 else rows, purpose)
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Staged fixed-width keys for a join: broadcast if they are few enough, else shuffled."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys

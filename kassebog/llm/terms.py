@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassebog.llm.batches import lists_of, map_slices, offsets_of, per_worker, slices
-from kassebog.llm.staging import stage
+from kassebog.llm.staging import stage_slim
 from kassebog.llm.words import split_words, without_empty
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -53,7 +53,7 @@ def telling_terms(examples: DataFrame, per_example: int) -> list[str]:
     named = (
         map_slices(marked, ["text"], _distinct_terms, "terms array<string>")
         .select("example", F.explode("terms").alias("term"))
-        .join(stage(tied, "terms"), "term")
+        .join(stage_slim(tied, "terms"), "term")
         .withColumn("place", F.row_number().over(strongest))
         .where(F.col("place") <= per_example)
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from kassebog.errors import SettingsError
 from kassebog.llm.batches import flat_lists, lists_of, map_slices, offsets_of, per_worker
 from kassebog.llm.block_max import BlockMaxIndex
-from kassebog.llm.staging import broadcast_if_few, stage
+from kassebog.llm.staging import broadcast_if_few, stage, stage_slim
 from kassebog.llm.terms import telling_terms, term_counts
 from kassebog.llm.words import texts_of
 
@@ -72,7 +72,8 @@ def labelled_examples(
         .limit(settings.max_examples)
     )
     joined = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    return stage(joined.groupBy("text").agg(F.min("doc_id").alias("doc_id"), majority), "examples")
+    distinct = joined.groupBy("text").agg(F.min("doc_id").alias("doc_id"), majority)
+    return stage_slim(distinct, "examples")
 
 
 def score_toxicity(
