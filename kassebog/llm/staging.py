@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassebog.session import scratch_folder
+from kassebog import session
 
 # The most fixed-width keys that are sent to every executor.
 BROADCAST_KEYS = 1 << 20
@@ -23,15 +23,13 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     an aggregate also lets Spark split the hot keys of a join with it, which it cannot do while
     the join reuses the aggregate's partitions.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    before = spark.conf.get(_RELEASE_SHUFFLE_FILES)
-    spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLE_FILES)
+    settings.set(_RELEASE_SHUFFLE_FILES, "true")
     try:
-        rows.write.parquet(path)
+        return session.stage(rows, purpose)
     finally:
-        spark.conf.set(_RELEASE_SHUFFLE_FILES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        settings.set(_RELEASE_SHUFFLE_FILES, before)
 
 
 def stage_slim(rows: DataFrame, purpose: str) -> DataFrame:
