@@ -14,7 +14,7 @@ DEEPEST = 30
 # The column in which a fitted forest gives each class's sum of votes.
 VOTES = "_votes"
 
-_EXAMPLES_PER_TASK = 1536
+_EXAMPLES_PER_TASK = 3072
 
 
 class Shape(NamedTuple):

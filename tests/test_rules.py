@@ -69,7 +69,7 @@ def test_patterns_mean_in_spark_what_they_mean_in_python(spark):
     pieces = r"""a b Ø ab a b . * + ? *? | ( ) ( ) (?: (?= (?! (?<=a) (?P<x_1>a|b) (?P=x_1) \1 ^ $
         [ ] [^ [a-c] [[] [a&&b] [\b\1] - { } {2} {,1} {1,} \d \w \W \s \b \A \Z \. \- \x61 \141 \0
         \U000000f8 (?#c) (?(1)a) (?s) # 1""".split()
-    candidates = {"".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(12_000)}
+    candidates = {"".join(chance.choices(pieces, k=chance.randint(1, 5))) for _ in range(14_000)}
     valid = sorted(filter(patterns.is_valid, candidates))
     in_spark = [pattern for pattern in valid if patterns.runs_in_spark(spark, pattern)]
     texts = ["".join(chance.choices("aAbbø1 .-{}[]&#\n", k=size)) for size in [0, *[2, 4, 7] * 7]]
