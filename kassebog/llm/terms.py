@@ -21,6 +21,9 @@ from kassebog.llm.words import split_words, without_empty
 STEM_LENGTHS = (4, 5, 6, 7)
 # The G-test must reach this for a term to be chosen, which is a p-value of half a percent.
 LEAST_ASSOCIATION = 7.88
+# It must also multiply the odds of the label by more than this. Among many examples, the faint
+# leanings of everyday words are significant too.
+LEAST_ODDS_RATIO = 4
 # Longer runs are codes rather than words, and are chosen only by their stems.
 LONGEST_TERM = 64
 
@@ -39,12 +42,13 @@ def telling_terms(examples: DataFrame, per_example: int) -> list[str]:
     if not 0 < positives < total:
         return []
     n, hits = F.col("n"), F.col("hits")
+    raises_odds = hits * (total - positives) > LEAST_ODDS_RATIO * (n - hits) * positives
     tied = (
         examples.select("text", "label")
         .mapInArrow(_tally, "term string, n bigint, hits bigint")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
-        .where((hits * total > n * positives) & (F.length("term") <= LONGEST_TERM))
+        .where(raises_odds & (F.length("term") <= LONGEST_TERM))
         .select("term", _g_test(n, hits, total, positives).alias("association"))
         .where(F.col("association") >= LEAST_ASSOCIATION)
     )

@@ -170,7 +170,8 @@ class _Voter:
         self._idf, self._neighbours = idf, neighbours
         offsets, terms, weights = self._unit_vectors(*examples.select(_VECTOR).columns)
         heaviest = [terms[a + weights[a : b - 1].argmax()] for a, b in itertools.pairwise(offsets)]
-        examples = examples.take(np.lexsort((examples["example"].to_numpy(), heaviest)))
+        rests = weights[offsets[1:] - 1]
+        examples = examples.take(np.lexsort((examples["example"].to_numpy(), rests, heaviest)))
         self._numbers = {key: number for number, key in enumerate(examples["example"].to_pylist())}
         self._doc_ids = examples["doc_id"].combine_chunks()
         self._labels = examples["label"].to_numpy()
