@@ -13,7 +13,11 @@ from kassebog import session
 BROADCAST_KEYS = 1 << 20
 
 _SHARING_A_FILE = 32
-_RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is staged, shuffle files go when the write ends, and Python gets small batches.
+_STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -24,12 +28,14 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     the join reuses the aggregate's partitions.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLE_FILES)
-    settings.set(_RELEASE_SHUFFLE_FILES, "true")
+    before = {name: settings.get(name) for name in _STAGING_SETTINGS}
     try:
+        for name, value in _STAGING_SETTINGS.items():
+            settings.set(name, value)
         return session.stage(rows, purpose)
     finally:
-        settings.set(_RELEASE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def stage_slim(rows: DataFrame, purpose: str) -> DataFrame:
