@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 SLICE_SIZE = 1 << 20
 
 _ROW_OVERHEAD = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "2m"
 
 
 def offsets_of(lengths: Sequence[int]) -> np.ndarray:
@@ -48,6 +50,27 @@ def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(first, stop - first)
 
 
+def map_batches(
+    rows: DataFrame,
+    work: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` that needs little memory outside the heap, and gives it back after each task.
+
+    A batch is held several times on its way to Python, and Spark's default would put a whole
+    partition of texts into one. A session that has not chosen a size therefore gets a small one.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_slices(
     rows: DataFrame,
     inputs: Sequence[str],
@@ -66,7 +89,7 @@ def map_slices(
             made = work(*(batch[name] for name in inputs))
             yield pa.record_batch([*(batch[field.name] for field in kept), *made], schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def per_worker[T](spark: SparkSession, build: Callable[..., T], *data: Any) -> Callable[[], T]:

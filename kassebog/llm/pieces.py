@@ -17,6 +17,8 @@ from kassebog.llm.piece_model import SPACE_MARK, Normaliser
 from kassebog.llm.vocabularies import read_tokenizer_file
 from kassebog.llm.words import WordCache, texts_of
 
+_CACHED_WORDS = 150_000
+
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """One row per input row: ``doc_id``, the ``ids`` of the whole text and their ``offsets``.
@@ -74,13 +76,13 @@ class PieceEncoder:
             and mark in pieces
             and not any(mark in piece.lstrip(mark) for piece in pieces)
         )
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(_CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> list[pa.Array]:
         """The ids and the offsets of each text."""
         sources = texts.cast(pa.binary()).to_pylist()
         normalised, origins = zip(*map(self._normaliser.normalise, sources))
-        bounds, ids = self._cache.encode(self._words(normalised))
+        bounds, ids = self._cache.encode(self._words(normalised), self._encode_words)
         sizes = self._piece_bytes[ids]
         # An unknown piece stands for any number of bytes, which only its spelling tells.
         unknown = np.flatnonzero(ids == self._model.unk_id())

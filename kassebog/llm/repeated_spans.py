@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from kassebog.errors import SettingsError
 from kassebog.functions.evaluation import let
-from kassebog.llm.batches import flat_lists, lists_of, map_slices, offsets_of, slices
+from kassebog.llm.batches import flat_lists, lists_of, map_batches, map_slices, offsets_of, slices
 from kassebog.llm.staging import broadcast_if_few, stage, stage_slim
 from kassebog.llm.words import (
     WORD_PATTERN,
@@ -165,9 +165,8 @@ def _edges(texts: DataFrame, k: int) -> DataFrame:
                     place += len(words)
             yield pa.record_batch(list(np.hstack(found)), _EDGE_COLUMNS)
 
-    return texts.select("text_no", "copies", "text", "repeated", "varied").mapInArrow(
-        run, ", ".join(f"{name} bigint" for name in _EDGE_COLUMNS)
-    )
+    inputs = texts.select("text_no", "copies", "text", "repeated", "varied")
+    return map_batches(inputs, run, ", ".join(f"{name} bigint" for name in _EDGE_COLUMNS))
 
 
 def _compact(edges: DataFrame) -> DataFrame:

@@ -13,11 +13,7 @@ from kassebog import session
 BROADCAST_KEYS = 1 << 20
 
 _SHARING_A_FILE = 32
-# While a table is staged, shuffle files go when the write ends, and Python gets small batches.
-_STAGING_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-}
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -28,14 +24,12 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     the join reuses the aggregate's partitions.
     """
     settings = rows.sparkSession.conf
-    before = {name: settings.get(name) for name in _STAGING_SETTINGS}
+    before = settings.get(_RELEASE_SHUFFLES_SETTING)
+    settings.set(_RELEASE_SHUFFLES_SETTING, "true")
     try:
-        for name, value in _STAGING_SETTINGS.items():
-            settings.set(name, value)
         return session.stage(rows, purpose)
     finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        settings.set(_RELEASE_SHUFFLES_SETTING, before)
 
 
 def stage_slim(rows: DataFrame, purpose: str) -> DataFrame:

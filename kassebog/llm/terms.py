@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassebog.llm.batches import lists_of, map_slices, offsets_of, per_worker, slices
+from kassebog.llm.batches import lists_of, map_batches, map_slices, offsets_of, per_worker, slices
 from kassebog.llm.staging import stage_slim
 from kassebog.llm.words import split_words, without_empty
 
@@ -44,8 +44,7 @@ def telling_terms(examples: DataFrame, per_example: int) -> list[str]:
     n, hits = F.col("n"), F.col("hits")
     raises_odds = hits * (total - positives) > LEAST_ODDS_RATIO * (n - hits) * positives
     tied = (
-        examples.select("text", "label")
-        .mapInArrow(_tally, "term string, n bigint, hits bigint")
+        map_batches(examples.select("text", "label"), _tally, "term string, n bigint, hits bigint")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
         .where(raises_odds & (F.length("term") <= LONGEST_TERM))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kassebog.errors import SettingsError
-from kassebog.llm.batches import cut_points, offsets_of, per_worker, slices
+from kassebog.llm.batches import cut_points, map_batches, offsets_of, per_worker, slices
 from kassebog.llm.staging import stage, sums_before
 from kassebog.llm.token_format import ShardReader, ShardWriter, bits_for
 from kassebog.llm.vocabularies import read_tokenizer_file
@@ -27,6 +27,7 @@ from kassebog.storage import Location, OpenFolder
 
 MANIFEST = "manifest"
 
+_CACHED_WORDS = 650_000
 _WORDS_PER_CALL = 512
 _PROBE = " It's 12 o'clock,\n\tsaid  Zoë. "
 
@@ -38,7 +39,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = WordCache(self._encode_words) if by_words else None
+        self._cache = WordCache(_CACHED_WORDS) if by_words else None
         if by_words and self.encode(pa.array([_PROBE]))[1].tolist() != self._ids(_PROBE):
             raise SettingsError("this tokenizer keeps white space, so it cannot go word by word")
 
@@ -49,7 +50,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and the ids of the texts."""
         if self._cache:
-            return self._cache.encode(split_words(texts))
+            return self._cache.encode(split_words(texts), self._encode_words)
         ids = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
         return offsets_of(list(map(len, ids))), np.concatenate(ids)
 
@@ -113,12 +114,8 @@ def write_token_files(
             yield pa.record_batch({"shard": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
     order = [F.col("doc_id"), F.xxhash64("text")]
-    shards = (
-        texts_of(docs)
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(write, "shard string, n_docs bigint, n_tokens bigint")
-    )
+    lined_up = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = map_batches(lined_up, write, "shard string, n_docs bigint, n_tokens bigint")
     manifest = sums_before(stage(shards, "shards"), ["shard"], start=F.col("n_tokens"))
     manifest.write.parquet(f"{target.text}/{MANIFEST}")
 
@@ -138,9 +135,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _documents(ShardReader(file), entry["start"])
 
     manifest = spark.read.parquet(f"{source.text}/{MANIFEST}")
-    return manifest.repartition(max(1, manifest.count())).mapInArrow(
-        read, "doc_id bigint, start bigint, n_tokens bigint, ids binary"
-    )
+    entries = manifest.repartition(max(1, manifest.count()))
+    return map_batches(entries, read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def _documents(shard: ShardReader, shard_start: int) -> Iterator[pa.RecordBatch]:

@@ -18,8 +18,7 @@ from kassebog.llm.batches import lists_of, offsets_of
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-# A worker remembers the ids of so many words of up to this length, in about 100 MB.
-CACHED_WORDS = 650_000
+# A longer word is too unlikely to come again to be remembered.
 CACHED_WORD_LENGTH = 32
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -74,22 +73,27 @@ def _hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 class WordCache:
     """Token ids of texts, for a tokenizer that treats each word by itself.
 
-    ``encode_words`` gives the ids of each of a list of words, as the bytes of 32-bit integers.
+    The ids of the first ``capacity`` words are remembered, at about 160 bytes a word.
     """
 
-    def __init__(self, encode_words: Callable[[list], Iterable[bytes]]):
-        self._encode_words = encode_words
+    def __init__(self, capacity: int):
+        self._capacity = capacity
         self._known: dict = {}
 
-    def encode(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """The offsets and the ids of texts that are given as lists of words."""
+    def encode(
+        self, texts: pa.ListArray, encode_words: Callable[[list], Iterable[bytes]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The offsets and the ids of texts that are given as lists of words.
+
+        ``encode_words`` gives the ids of each of a list of words, as the bytes of 32-bit integers.
+        """
         coded = texts.values.dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, words))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode_words([words[place] for place in new])):
+        for place, ids in zip(new, encode_words([words[place] for place in new])):
             packed[place] = ids
-            if len(self._known) < CACHED_WORDS and len(words[place]) <= CACHED_WORD_LENGTH:
+            if len(self._known) < self._capacity and len(words[place]) <= CACHED_WORD_LENGTH:
                 self._known[words[place]] = ids
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
         distinct = lists_of(offsets_of(lengths), np.frombuffer(b"".join(packed), np.int32))
