@@ -28,7 +28,7 @@ from kassebog.storage import Location, OpenFolder
 MANIFEST = "manifest"
 
 _CACHED_WORDS = 650_000
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 128
 _PROBE = " It's 12 o'clock,\n\tsaid  Zoë. "
 
 
@@ -40,7 +40,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = WordCache(_CACHED_WORDS) if by_words else None
-        if by_words and self.encode(pa.array([_PROBE]))[1].tolist() != self._ids(_PROBE):
+        if by_words and sum(map(self._ids, _PROBE.split()), []) != self._ids(_PROBE):
             raise SettingsError("this tokenizer keeps white space, so it cannot go word by word")
 
     @property
@@ -58,10 +58,12 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Many words go as one text, which costs far less than a list; offsets tell them apart."""
         for some in itertools.batched(words, _WORDS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            encoded = self._tokenizer.encode(" ".join(some), add_special_tokens=False)
             ids = np.array(encoded.ids, np.int32)
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * ids.itemsize
+            spaces = offsets_of([len(word) + 1 for word in some]) - 1
+            bounds = np.searchsorted([start for start, _ in encoded.offsets], spaces) * ids.itemsize
             packed = ids.tobytes()
             yield from (packed[first:stop] for first, stop in itertools.pairwise(bounds.tolist()))
 

@@ -1,5 +1,7 @@
 """Token files give back exactly the tokenizer's ids, in order and at any position."""
 
+import random
+import unicodedata
 import zlib
 
 import numpy as np
@@ -9,7 +11,7 @@ from tokenizers import Tokenizer
 
 from kassebog.errors import SettingsError
 from kassebog.llm import batches, queries
-from kassebog.llm.token_files import read_token_files, write_token_files
+from kassebog.llm.token_files import TextEncoder, read_token_files, write_token_files
 from kassebog.llm.token_format import ShardReader, ShardWriter, bits_for, pack, unpack
 from kassebog.llm.vocabularies import tokenizer_path
 from tests.helpers import table_rows
@@ -53,6 +55,24 @@ def test_a_shard_is_read_at_any_position():
         ShardReader(pa.BufferReader(content[:-1]))
 
 
+def test_going_word_by_word_survives_characters_that_normalising_splits_joins_or_reorders():
+    marks, changing = [], []
+    for character in map(chr, [*range(0xD800), *range(0xE000, 0x30000)]):
+        if unicodedata.combining(character):
+            marks.append(character)
+        if character.isspace() or unicodedata.normalize("NFD", character.lower()) != character:
+            changing.append(character)
+    jamo = list(map(chr, range(0x1100, 0x1200)))
+    awkward = [*"\u0344\u0f73\u0f75\u0f81\u0958\u0130\u2000\xa0\x85\x1c\x00", "<|endoftext|>"]
+    kinds = [marks, changing, jamo, awkward, " \t\n", ["e", "A", "'s", "'ll", "7", ".", "😀"]]
+    draw = random.Random(1)
+    texts = ["".join(draw.choice(draw.choice(kinds)) for _ in range(20)) for _ in range(10_000)]
+    with open(tokenizer_path(queries.WORD_TOKENIZER), "rb") as definition:
+        offsets, ids = TextEncoder(definition.read(), by_words=True).encode(pa.array(texts))
+    found = [[*own, 1] for own in np.split(ids, offsets[1:-1])]
+    assert found == list(map(plain_encoder(queries.WORD_TOKENIZER, 1), texts))
+
+
 def test_the_query_equals_encoding_text_by_text(spark, small_dir):
     encode, expected, start = plain_encoder(queries.WORD_TOKENIZER, 1), [], 0
     for row in sorted(table_rows(small_dir, "documents"), key=lambda row: row["doc_id"]):
