@@ -57,7 +57,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .groupBy("host", "path")
         .agg(F.max(precedence).alias("winner"))
     )
-    return located.join(stage(winners, "url-verdicts"), ["host", "path"], "left").select(
+    # Verdicts grow with the pages, and compress so well that Spark would take them for small.
+    verdicts = stage(winners, "url-verdicts").hint("merge")
+    return located.join(verdicts, ["host", "path"], "left").select(
         "page_id",
         "host",
         "path",
