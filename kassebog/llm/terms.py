@@ -21,6 +21,8 @@ from kassebog.llm.words import split_words, without_empty
 STEM_LENGTHS = (4, 5, 6, 7)
 # The G-test must reach this for a term to be chosen, which is a p-value of half a percent.
 LEAST_ASSOCIATION = 7.88
+# Of thousands of terms, some get that far by chance. A term is sure from one in 100,000 on.
+SURE_ASSOCIATION = 19.51
 # It must also multiply the odds of the label by more than this. Among many examples, the faint
 # leanings of everyday words are significant too.
 LEAST_ODDS_RATIO = 4
@@ -36,7 +38,8 @@ def telling_terms(examples: DataFrame, per_example: int) -> list[str]:
     Each positive example names its ``per_example`` terms that are most strongly tied to the label,
     as in Pinheiro and others, "A global-ranking local feature selection method for text
     categorization" (2012). That covers rare kinds of examples, passes over the incidental words of
-    much-copied ones, and bounds the result by the number of examples.
+    much-copied ones, and bounds the result by the number of examples. An example that a sure term
+    explains names no doubtful ones, which would mark any text that is long enough to hold them.
     """
     total, positives = examples.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()
     if not 0 < positives < total:
@@ -53,12 +56,14 @@ def telling_terms(examples: DataFrame, per_example: int) -> list[str]:
     )
     marked = examples.where("label = 1").select(F.xxhash64("text").alias("example"), "text")
     strongest = Window.partitionBy("example").orderBy(F.desc("association"), "term")
+    is_sure = F.col("association") >= SURE_ASSOCIATION
     named = (
         map_slices(marked, ["text"], _distinct_terms, "terms array<string>")
         .select("example", F.explode("terms").alias("term"))
         .join(stage_slim(tied, "terms"), "term")
         .withColumn("place", F.row_number().over(strongest))
-        .where(F.col("place") <= per_example)
+        .withColumn("is_explained", F.first(is_sure).over(strongest))
+        .where((F.col("place") <= per_example) & (is_sure | ~F.col("is_explained")))
     )
     return sorted(row.term for row in named.select("term").distinct().collect())
 
