@@ -136,6 +136,19 @@ def test_scoring_needs_no_python_worker(spark, odd_dir, fitted_once, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_the_forest_never_sees_rows_without_inputs(spark):
+    examples = invented_examples(spark, 10, "concat('word', id % 2)")
+    model = CategoryModel.fit(examples, EXAMPLE_KEY, SMALL_FOREST)
+    # These vectors lack the columns of the words, so the forest fails on any that it is given.
+    trapped = replace(model, encoder=Encoder.fit(invented_examples(spark, 10, "''")))
+    with pytest.raises(Exception, match="out of bounds"):
+        trapped.predict(examples).collect()
+
+    unasked = examples.withColumn("inputs", F.when(F.col("row_id") < 0, F.col("inputs")))
+    answers = trapped.predict(unasked).select("predicted", "confidence").collect()
+    assert answers == [(None, None)] * 10
+
+
 def test_known_notes_mostly_get_their_most_frequent_label(spark, medium_dir):
     labelled = inputs.examples(spark, medium_dir).select(F.lower("inputs.notes"), "category")
     labels = {}
