@@ -15,7 +15,7 @@ from kassebog.learning import splits, validation
 from kassebog.learning.encoding import Encoder
 from kassebog.learning.examples import NUMERIC_INPUTS, usable_examples, with_inputs
 from kassebog.learning.features import FeatureSpace
-from kassebog.learning.forest import Shape
+from kassebog.learning.forest import Shape, forests_at_once
 from kassebog.learning.model import CategoryModel
 from kassebog.operators.entries import is_expense
 from kassebog.queries import features as feature_queries
@@ -214,6 +214,13 @@ def test_grid_search_prefers_deep_trees_to_stumps(spark, odd_dir, tmp_path, monk
     assert deep.mean_precision == pytest.approx(np.mean(deep.fold_scores))
 
 
+def test_large_forests_grow_in_pairs_where_there_is_room():
+    assert forests_at_once(cores=12, n_examples=50_000, n_columns=15_000) == 2
+    assert forests_at_once(cores=12, n_examples=50_000, n_columns=40_000) == 1
+    assert forests_at_once(cores=6, n_examples=50_000, n_columns=15_000) == 1
+    assert forests_at_once(cores=12, n_examples=1000, n_columns=500) == 8
+
+
 def test_ties_between_candidates_go_to_the_lowest_settings():
     scores = dict.fromkeys(validation.GRID, [0.5]) | {Shape(100, 0, 2): [0.4]}
     assert len(scores) == 12 and validation.CrossValidation([1], scores).best == Shape(200, 0, 2)
