@@ -8,13 +8,14 @@ target by no more than its largest document.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassebog.errors import SettingsError
-from kassebog.llm.staging import stage, stage_slim, sums_before
+from kassebog.llm.staging import broadcast_if_few, stage, stage_slim, sums_before
 from kassebog.llm.words import WORD_PATTERN
 from kassebog.session import local_table
 
@@ -24,6 +25,7 @@ Weigher = Callable[[DataFrame], DataFrame]
 # Decimals add up to the same in any order, so the sample does not depend on the partitioning.
 _EXACT = "decimal(22, 12)"
 _OFFSET_STEPS = 10**9
+_PACK_BITS = 63
 
 
 def weights_in_turn(*cycle: float) -> Weigher:
@@ -71,7 +73,11 @@ def plan_mix(
 def mix(
     docs: DataFrame, weigh: Weigher, share: float = 1.0, max_copies: int = 3, seed: int = 42
 ) -> DataFrame:
-    """The rows with all their columns, each as often as ``plan_mix`` says."""
+    """The rows with all their columns, each as often as ``plan_mix`` says.
+
+    The numbers of copies travel to the texts, packed for neighbouring rows into one long. With up
+    to three copies, no text is shuffled below about 32 million rows; above, each is shuffled once.
+    """
     numbered = docs.select(
         F.monotonically_increasing_id().alias("row_no"),
         F.struct("*").alias("row"),
@@ -79,9 +85,16 @@ def mix(
     )
     numbered = stage(numbered, "numbered-documents")
     taken = _sample(numbered.drop("row"), weigh, share, max_copies, seed).where("copies > 0")
+    bits = math.ceil(max_copies).bit_length()
+    per_pack = _PACK_BITS // bits
+    pack, shift = F.expr(f"row_no div {per_pack}"), f"int(row_no % {per_pack}) * {bits}"
+    packed = F.expr(f"bit_or(shiftleft(copies, {shift}))").alias("packed")
+    packs = stage_slim(taken.groupBy(pack.alias("pack")).agg(packed), "copies")
+    copies = F.expr(f"shiftright(packed, {shift}) & {(1 << bits) - 1}")
     return (
-        numbered.join(taken.select("row_no", "copies"), "row_no")
-        .select("row", F.explode(F.sequence(F.lit(1), "copies")))
+        numbered.withColumn("pack", pack)
+        .join(broadcast_if_few(packs), "pack")
+        .select("row", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
         .select("row.*")
     )
 

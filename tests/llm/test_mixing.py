@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from kassebog.llm import queries
+from kassebog.llm import queries, staging
 from kassebog.llm.mixing import mix, plan_mix, weights_by_name, weights_in_turn
 from kassebog.llm.staging import sums_before
 from tests.helpers import table_rows
@@ -60,6 +60,25 @@ def test_full_sources_odd_rows_and_the_mixed_table(spark):
     assert in_order(mixed.select("doc_id")) == in_order(expected)
 
 
+@pytest.mark.parametrize(("max_copies", "most_keys", "shuffled"), [(3, 20, False), (8, 0, True)])
+def test_texts_are_shuffled_only_if_their_packed_copies_are_many(
+    spark, monkeypatch, capsys, max_copies, most_keys, shuffled
+):
+    monkeypatch.setattr(staging, "BROADCAST_KEYS", most_keys)
+    rows = [(n, "two words", "rare" if n % 20 == 0 else "common") for n in range(300)]
+    docs, weigh = documents(spark, rows).repartition(2), weights_in_turn(1, 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = mix(docs, weigh, max_copies=max_copies)
+        mixed.explain()
+        found = collections.Counter(row.doc_id for row in mixed.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("Exchange hashpartitioning" in capsys.readouterr().out) == shuffled
+    plan = plan_mix(docs, weigh, max_copies=max_copies).where("copies > 0").collect()
+    assert found == {row.doc_id: row.copies for row in plan} and found[0] == max_copies
+
+
 def test_named_weights_and_a_share(spark):
     docs = documents(spark, [(n, "two words", "abc"[n % 3]) for n in range(120)])
     plan = plan_mix(docs, weights_by_name({"a": 1, "b": 3, "unknown": 5}), share=0.5)
