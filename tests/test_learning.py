@@ -204,6 +204,20 @@ def test_cross_validated_precision(spark, medium_dir):
     assert mean >= 0.5 and folds[0].mean_precision == pytest.approx(mean)
 
 
+def test_the_folds_share_one_stored_copy_of_the_examples(spark, monkeypatch):
+    examples = invented_examples(spark, 500, "concat('word', id % 2)")
+    checkpoint, stored = type(examples).checkpoint, []
+
+    def recorded(rows):
+        stored.append(table := checkpoint(rows))
+        return table
+
+    monkeypatch.setattr(type(examples), "checkpoint", recorded)
+    folds = validation.cross_validate(examples, EXAMPLE_KEY, [], max_training_rows=20)
+    assert folds.fold_sizes == [100] * 5
+    assert [size for table in stored if (size := table.count()) > 20] == [500]
+
+
 def test_grid_search_prefers_deep_trees_to_stumps(spark, odd_dir, tmp_path, monkeypatch):
     shapes = [Shape(n_trees=1, max_depth=1), Shape(n_trees=15)]
     monkeypatch.setattr(validation, "grid_search", partial(validation.grid_search, shapes=shapes))
