@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kassebog.errors import SettingsError
-from kassebog.llm.batches import cut_points, map_batches, offsets_of, per_worker, slices
+from kassebog.llm.batches import cut_points, lists_of, map_batches, offsets_of, per_worker, slices
+from kassebog.llm.plain_words import folded_parts, folds_plain_words
 from kassebog.llm.staging import stage, sums_before
 from kassebog.llm.token_format import ShardReader, ShardWriter, bits_for
 from kassebog.llm.vocabularies import read_tokenizer_file
@@ -40,6 +41,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = WordCache(_CACHED_WORDS) if by_words else None
+        self._folds = by_words and folds_plain_words(definition)
         if by_words and sum(map(self._ids, _PROBE.split()), []) != self._ids(_PROBE):
             raise SettingsError("this tokenizer keeps white space, so it cannot go word by word")
 
@@ -49,11 +51,19 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets and the ids of the texts."""
+        if self._folds:
+            return self._encode_folded(split_words(texts))
         if self._cache:
             return self._cache.encode(split_words(texts), self._encode_words)
         ids = [np.array(self._ids(text), np.int32) for text in texts.to_pylist()]
         return offsets_of(list(map(len, ids))), np.concatenate(ids)
 
+    def _encode_folded(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        coded = texts.values.dictionary_encode()
+        distinct = self._cache.encode(folded_parts(coded.dictionary), self._encode_words)
+        per_word = lists_of(*distinct).take(coded.indices)
+        return per_word.offsets.to_numpy()[texts.offsets], per_word.values.to_numpy()
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 

@@ -1,8 +1,10 @@
 """Token files give back exactly the tokenizer's ids, in order and at any position."""
 
 import random
+import string
 import unicodedata
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +75,32 @@ def test_going_word_by_word_survives_characters_that_normalising_splits_joins_or
     assert found == list(map(plain_encoder(queries.WORD_TOKENIZER, 1), texts))
 
 
+def test_spellings_of_a_word_reach_the_tokenizer_once(monkeypatch):
+    encoder = TextEncoder(Path(tokenizer_path(queries.WORD_TOKENIZER)).read_bytes(), by_words=True)
+    encode_words, seen = encoder._encode_words, []
+
+    def recorded(words):
+        seen.extend(words)
+        return encode_words(words)
+
+    monkeypatch.setattr(encoder, "_encode_words", recorded)
+    encoder.encode(pa.array(["Été été, ÉTÉ!! house, House"]))
+    assert sorted(seen) == ["!!", ",", "house", "été"]
+
+
+@pytest.mark.parametrize("added", [[], ["Ab!"]])
+def test_cases_and_closing_marks_keep_the_tokenizers_ids(added):
+    tokenizer = Tokenizer.from_file(tokenizer_path(queries.WORD_TOKENIZER))
+    tokenizer.add_special_tokens(added)
+    ends = ["", *string.punctuation, "'S", "!'s", ".)", "<|endoftext|>", "<|ENDOFTEXT|>", "\u030c"]
+    texts = ["", " ", *(f"A{chr(code)}{end}" for code in range(0x180) for end in ends)]
+    encoder = TextEncoder(tokenizer.to_str().encode(), by_words=True)
+    for some in (texts[:2], texts):
+        offsets, ids = encoder.encode(pa.array(some))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_the_query_equals_encoding_text_by_text(spark, small_dir):
     encode, expected, start = plain_encoder(queries.WORD_TOKENIZER, 1), [], 0
     for row in sorted(table_rows(small_dir, "documents"), key=lambda row: row["doc_id"]):
