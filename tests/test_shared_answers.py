@@ -7,6 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from kassebog.learning import review
 from kassebog.learning.examples import with_inputs
 from kassebog.learning.forest import VOTES, Shape
 from kassebog.learning.model import CategoryModel
@@ -57,3 +58,9 @@ def test_shared_answers_are_exactly_the_forests_own(spark, model):
         expected[row.row_no] = (model.categories[votes.argmax()], votes.max() / votes.sum())
     found = {row.row_no: (row.predicted, row.confidence) for row in model.predict(rows).collect()}
     assert found == expected and len(set(expected.values())) > 5
+
+
+def test_agreement_counts_every_row_that_shares_a_vote(model, alike):
+    ruled = alike.withColumn("category", F.lit("Other"))
+    (row,) = review.agreement_with_rules(ruled, with_random_votes(model)).collect()
+    assert (row.n_expenses, row.n_agree, row.n_top_other) == (300, 0, 300)
