@@ -64,3 +64,8 @@ def test_agreement_counts_every_row_that_shares_a_vote(model, alike):
     ruled = alike.withColumn("category", F.lit("Other"))
     (row,) = review.agreement_with_rules(ruled, with_random_votes(model)).collect()
     assert (row.n_expenses, row.n_agree, row.n_top_other) == (300, 0, 300)
+
+
+def test_the_review_queue_orders_rows_that_share_a_vote_by_their_key(model, alike):
+    queue = review.review_queue(alike, with_random_votes(model)).orderBy("place").collect()
+    assert [(row.row_no, row.n_expenses) for row in queue] == [(n, 300) for n in range(5)]
