@@ -69,3 +69,9 @@ def test_agreement_counts_every_row_that_shares_a_vote(model, alike):
 def test_the_review_queue_orders_rows_that_share_a_vote_by_their_key(model, alike):
     queue = review.review_queue(alike, with_random_votes(model)).orderBy("place").collect()
     assert [(row.row_no, row.n_expenses) for row in queue] == [(n, 300) for n in range(5)]
+
+
+def test_a_loaded_model_shares_votes_too(spark, model, alike, tmp_path):
+    model.save(str(tmp_path))
+    ledger = with_random_votes(CategoryModel.load(spark, str(tmp_path))).categorize(alike)
+    assert [row["count"] for row in ledger.groupBy("category").count().collect()] == [300]
