@@ -75,3 +75,17 @@ def test_a_loaded_model_shares_votes_too(spark, model, alike, tmp_path):
     model.save(str(tmp_path))
     ledger = with_random_votes(CategoryModel.load(spark, str(tmp_path))).categorize(alike)
     assert [row["count"] for row in ledger.groupBy("category").count().collect()] == [300]
+
+
+def test_a_stream_is_scored_row_by_row_and_its_batches_share_votes(spark, model, alike, tmp_path):
+    alike.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(alike.schema).parquet(f"{tmp_path}/in")
+    found = []
+
+    def score_again(batch, _):
+        found.extend(with_random_votes(model).predict(with_inputs(batch)).collect())
+
+    writer = model.categorize(stream).writeStream.foreachBatch(score_again)
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/log").awaitTermination()
+    assert [row.category for row in found] == [model.categorize(alike).first().category] * 300
+    assert len({row.confidence for row in found}) == 1
