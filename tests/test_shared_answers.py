@@ -44,6 +44,22 @@ def alike(spark):
     return expenses(spark, "1000 + id", "'word1'")
 
 
+@pytest.fixture
+def branching(model):
+    """Random votes of a tree, made up for the tests, that asks the amount only after 'word0'."""
+    voting = with_random_votes(model)
+    splits = [(8, 0.5), *((0, cut / 8) for cut in range(-12, 13))]
+    lines = (f"If (feature {c} <= {x})\nPredict: 0.0\nElse (feature {c} > {x})" for c, x in splits)
+    voting.forest.toDebugString = "\n".join([*lines, "Predict: 1.0"])
+    return voting
+
+
+@pytest.fixture
+def off_branch(spark):
+    """Amounts on both sides of that tree's cuts, in rows that never get to them."""
+    return expenses(spark, "id / 8", "'word1'")
+
+
 def test_rows_in_one_cell_share_one_vote(model, alike):
     answers = with_random_votes(model).predict(with_inputs(alike)).collect()
     assert len(answers) == 300 and len({row.confidence for row in answers}) == 1
@@ -89,3 +105,35 @@ def test_a_stream_is_scored_row_by_row_and_its_batches_share_votes(spark, model,
     writer.trigger(availableNow=True).start(checkpointLocation=f"{tmp_path}/log").awaitTermination()
     assert [row.category for row in found] == [model.categorize(alike).first().category] * 300
     assert len({row.confidence for row in found}) == 1
+
+
+@pytest.mark.parametrize("n_words", [2, 60], ids=["dense", "sparse"])
+def test_rows_share_a_vote_only_if_they_reach_the_same_leaves(spark, n_words):
+    def varied(seed):
+        def draw(name, n):
+            return f"int(pmod(xxhash64({seed}, '{name}', row_no), {n}))"
+
+        words = f"transform(sequence(1, {draw('n', 3)}), i -> 'word' || {draw('w', n_words)} * i)"
+        drawn = {
+            "amount_value": f"double({draw('amount', 400)})",
+            "notes": f"array_join({words}, ' ')",
+            "person": f"'p' || {draw('person', n_words)}",
+            "month": f"array('Jan', 'Feb', 'Jul', 'Dec', '')[{draw('month', 5)}]",
+        }
+        return expenses(spark, "0").withColumns({name: F.expr(sql) for name, sql in drawn.items()})
+
+    category = F.expr("'c' || pmod(xxhash64(notes, amount_value > 300, month = 'Jul'), 4)")
+    examples = with_inputs(varied(1)).withColumn("category", category)
+    model = CategoryModel.fit(examples, ["row_no"], Shape(4, 7))
+    rows = with_inputs(varied(1).union(varied(2)).union(varied(3)))
+    voted = model.encoder.encode(with_random_votes(model).predict(rows))
+    found = model.forest.transform(voted, {model.forest.leafCol: "leaves"}).collect()
+    pairs = {(tuple(row.leaves), row.confidence) for row in found}
+    leaves, votes = map(set, zip(*pairs))
+    assert 10 < len(leaves) <= len(votes) == len(pairs) < len(found)
+
+
+def test_agreement_takes_one_vote_despite_cuts_in_other_branches(branching, off_branch):
+    ruled = off_branch.withColumn("category", F.lit("Other"))
+    (row,) = review.agreement_with_rules(ruled, branching).collect()
+    assert (row.n_expenses, row.n_agree, row.n_top_other) == (300, 0, 300)
