@@ -137,3 +137,9 @@ def test_agreement_takes_one_vote_despite_cuts_in_other_branches(branching, off_
     ruled = off_branch.withColumn("category", F.lit("Other"))
     (row,) = review.agreement_with_rules(ruled, branching).collect()
     assert (row.n_expenses, row.n_agree, row.n_top_other) == (300, 0, 300)
+
+
+def test_the_review_queue_takes_one_vote_despite_cuts_in_other_branches(branching, off_branch):
+    queue = review.review_queue(off_branch, branching, places=300).orderBy("place").collect()
+    assert [row.row_no for row in queue] == list(range(300))
+    assert len({row.confidence for row in queue}) == 1
