@@ -1,6 +1,7 @@
 """Rows that a forest cannot tell apart share one answer, which is the one that each would get."""
 
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,13 @@ from kassebog.learning import review
 from kassebog.learning.examples import with_inputs
 from kassebog.learning.forest import VOTES, Shape
 from kassebog.learning.model import CategoryModel
+from kassebog.plans.account_job import LEDGER, account_job
+from kassebog.plans.inbox_job import Folders
+
+# A statement made up for the tests: one text, with 300 amounts from 1 to 31.
+STATEMENT = "Booking date;Amount;Title\n" + "".join(
+    f"2025/01/15;-{1 + n // 10},{n % 10}0;word1\n" for n in range(300)
+)
 
 
 def expenses(spark, amount, notes="concat('word', id % 3)"):
@@ -143,3 +151,13 @@ def test_the_review_queue_takes_one_vote_despite_cuts_in_other_branches(branchin
     queue = review.review_queue(off_branch, branching, places=300).orderBy("place").collect()
     assert [row.row_no for row in queue] == list(range(300))
     assert len({row.confidence for row in queue}) == 1
+
+
+def test_the_account_job_takes_one_vote_despite_cuts_in_other_branches(spark, branching, tmp_path):
+    folders = Folders.under(str(tmp_path))
+    Path(folders.inbox).mkdir(parents=True)
+    Path(folders.inbox, "a.csv").write_text(STATEMENT)
+    job = account_job(spark, folders, branching)
+    job.run()
+    counts = job.store.read(LEDGER).groupBy("category").count().collect()
+    assert counts in ([("c0", 300)], [("c1", 300)])
