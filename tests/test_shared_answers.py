@@ -1,6 +1,7 @@
 """Rows that a forest cannot tell apart share one answer, which is the one that each would get."""
 
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,6 +15,11 @@ from kassebog.learning.forest import VOTES, Shape
 from kassebog.learning.model import CategoryModel
 from kassebog.plans.account_job import LEDGER, account_job
 from kassebog.plans.inbox_job import Folders
+from kassebog.session import local_table
+from kassebog.sinks.store import Store
+from kassebog.sources.tables import DELIVERY_SCHEMA
+from kassebog.streaming.runner import watch_table
+from kassebog.streaming.scoring import SCORED_LEDGER, score_statements
 
 # A statement made up for the tests: one text, with 300 amounts from 1 to 31.
 STATEMENT = "Booking date;Amount;Title\n" + "".join(
@@ -161,3 +167,16 @@ def test_the_account_job_takes_one_vote_despite_cuts_in_other_branches(spark, br
     job.run()
     counts = job.store.read(LEDGER).groupBy("category").count().collect()
     assert counts in ([("c0", 300)], [("c1", 300)])
+
+
+def test_a_batch_takes_one_vote_despite_cuts_in_other_branches(
+    spark, branching, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(CategoryModel, "load", lambda *_: branching)
+    delivery = (1, "a.csv", datetime(2025, 2, 1), STATEMENT.encode())
+    local_table(spark, [delivery], DELIVERY_SCHEMA).write.parquet(f"{tmp_path}/in")
+    stream, output = watch_table(spark, f"{tmp_path}/in", DELIVERY_SCHEMA), f"{tmp_path}/out"
+    options = {"follow_model": True, "until_drained": True}
+    score_statements(stream, f"{tmp_path}/model", output, **options).awaitTermination()
+    counts = Store(spark, output).read(SCORED_LEDGER).groupBy("category").count().collect()
+    assert counts in ([("c0", 300)], [("c1", 300)])
