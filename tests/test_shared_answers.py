@@ -25,6 +25,8 @@ from kassebog.streaming.scoring import SCORED_LEDGER, score_statements
 STATEMENT = "Booking date;Amount;Title\n" + "".join(
     f"2025/01/15;-{1 + n // 10},{n % 10}0;word1\n" for n in range(300)
 )
+# Some columns of the vectors of the tests' model.
+AMOUNT, YEAR, PERSON, WORD0, WORD1 = 0, 1, 7, 8, 9
 
 
 def expenses(spark, amount, notes="concat('word', id % 3)"):
@@ -45,6 +47,26 @@ def with_random_votes(model):
     return replace(model, forest=forest)
 
 
+def with_tree(model, tree):
+    """Random votes for the cells of a made-up tree: (column, cut, below, above), or None."""
+
+    def spelled(node):
+        if node is None:
+            return "Predict: 0.0"
+        column, cut, below, above = node
+        sides = (f"If (feature {column} <= {cut})", f"Else (feature {column} > {cut})")
+        return "\n".join([sides[0], spelled(below), sides[1], spelled(above)])
+
+    voting = with_random_votes(model)
+    voting.forest.toDebugString = spelled(tree)
+    return voting
+
+
+def amount_steps(cuts):
+    """A tree that splits the scaled amount at each of the rising ``cuts``."""
+    return (AMOUNT, cuts[0], None, amount_steps(cuts[1:])) if cuts else None
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     examples = with_inputs(expenses(spark, "id % 20 * 2"))
@@ -74,6 +96,18 @@ def off_branch(spark):
     return expenses(spark, "id / 8", "'word1'")
 
 
+@pytest.fixture(params=["later_year", "earlier_year", "second_term"])
+def out_of_reach(request, model):
+    """A tree that asks the amount in a branch that rows of 'word1' enter, but then turn off."""
+    steps = amount_steps([cut / 8 for cut in range(-12, 13)])
+    trees = {
+        "later_year": (YEAR, 0.5, None, steps),
+        "earlier_year": (WORD1, 0.5, None, (YEAR, -0.5, steps, None)),
+        "second_term": (PERSON, 0.5, None, (WORD0, 0.5, None, steps)),
+    }
+    return with_tree(model, trees[request.param])
+
+
 def test_rows_in_one_cell_share_one_vote(model, alike):
     answers = with_random_votes(model).predict(with_inputs(alike)).collect()
     assert len(answers) == 300 and len({row.confidence for row in answers}) == 1
@@ -180,3 +214,25 @@ def test_a_batch_takes_one_vote_despite_cuts_in_other_branches(
     score_statements(stream, f"{tmp_path}/model", output, **options).awaitTermination()
     counts = Store(spark, output).read(SCORED_LEDGER).groupBy("category").count().collect()
     assert counts in ([("c0", 300)], [("c1", 300)])
+
+
+def test_the_review_queue_takes_one_vote_despite_cuts_out_of_reach(out_of_reach, off_branch):
+    queue = review.review_queue(off_branch, out_of_reach, places=300).orderBy("place").collect()
+    assert [row.row_no for row in queue] == list(range(300))
+    assert len({row.confidence for row in queue}) == 1
+
+
+def test_a_word_parts_only_rows_whose_amount_leads_to_it(spark, model):
+    voting = with_tree(model, (AMOUNT, 0.0, None, (WORD0, 0.5, None, None)))
+    rows = with_inputs(expenses(spark, "if(id < 150, 1, 1000)"))
+    votes = voting.predict(rows).groupBy("amount_value").agg(F.count_distinct("confidence"))
+    assert dict(votes.collect()) == {1: 1, 1000: 2}
+
+
+def test_every_cut_counts_however_many_there_are(model, off_branch):
+    cuts = [cut / 32 for cut in range(-45, 45)]
+    voting = with_tree(model, amount_steps(cuts))
+    found = model.encoder.encode(voting.predict(with_inputs(off_branch))).collect()
+    pairs = {(sum(row.features[AMOUNT] > cut for cut in cuts), row.confidence) for row in found}
+    steps, votes = map(set, zip(*pairs))
+    assert len(steps) == len(votes) == len(pairs) == 91
