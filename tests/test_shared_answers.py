@@ -236,3 +236,13 @@ def test_every_cut_counts_however_many_there_are(model, off_branch):
     pairs = {(sum(row.features[AMOUNT] > cut for cut in cuts), row.confidence) for row in found}
     steps, votes = map(set, zip(*pairs))
     assert len(steps) == len(votes) == len(pairs) == 91
+
+
+def test_the_account_job_takes_one_vote_despite_cuts_out_of_reach(spark, out_of_reach, tmp_path):
+    folders = Folders.under(str(tmp_path))
+    Path(folders.inbox).mkdir(parents=True)
+    Path(folders.inbox, "a.csv").write_text(STATEMENT)
+    job = account_job(spark, folders, out_of_reach)
+    job.run()
+    counts = job.store.read(LEDGER).groupBy("category").count().collect()
+    assert counts in ([("c0", 300)], [("c1", 300)])
