@@ -246,3 +246,16 @@ def test_the_account_job_takes_one_vote_despite_cuts_out_of_reach(spark, out_of_
     job.run()
     counts = job.store.read(LEDGER).groupBy("category").count().collect()
     assert counts in ([("c0", 300)], [("c1", 300)])
+
+
+def test_a_batch_takes_one_vote_despite_cuts_out_of_reach(
+    spark, out_of_reach, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(CategoryModel, "load", lambda *_: out_of_reach)
+    delivery = (1, "a.csv", datetime(2025, 2, 1), STATEMENT.encode())
+    local_table(spark, [delivery], DELIVERY_SCHEMA).write.parquet(f"{tmp_path}/in")
+    stream, output = watch_table(spark, f"{tmp_path}/in", DELIVERY_SCHEMA), f"{tmp_path}/out"
+    options = {"follow_model": True, "until_drained": True}
+    score_statements(stream, f"{tmp_path}/model", output, **options).awaitTermination()
+    counts = Store(spark, output).read(SCORED_LEDGER).groupBy("category").count().collect()
+    assert counts in ([("c0", 300)], [("c1", 300)])
