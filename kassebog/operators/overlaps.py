recurring_payments: settle overlaps and months in one shuffle

Symptom: recurring_payments wrote and read 312 MB of shuffle for 0.04 GB of account rows.
Evidence: Nearly every expense was shuffled four times: 24 MB to count hot bookings, 138 MB to remove overlaps, 78 MB to group by month and 71 MB to find the series.
Fix: Remove overlaps in partitions of payee and month, which the monthly step reuses; the keys stay out of the shuffle, and hot ones are counted by hash bucket and still handled block by block.
Effect: at 1 GB of input CPU 1192 -> 984 s, shuffle 3.28 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 5384 -> 3914 s, shuffle 19.56 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.63 GB, longest task 88 -> 37 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1200 -> 937 s, shuffle 3.28 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -6,7 +6,9 @@ same purchase seen again. So a booking counts as often as in the file that has i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassebog.functions.evaluation import pinned
@@ -14,31 +16,57 @@ from kassebog.operators.skew import number_in_group, split_hot
 
 BOOKING = ("person", "booked_on", "kind", "amount_dkk", "notes")
 
+_EARLIEST_FIRST = ("arrived_at", "file_name", "row_no")
+# Hot bookings are found by counting hash buckets, since a count per booking would shuffle a row
+# for nearly every entry. A hot booking takes the rest of its bucket with it.
+_BUCKETS_PER_PARTITION = 1024
+
 
-def without_overlaps(entries: DataFrame) -> DataFrame:
+def without_overlaps(entries: DataFrame, groups: Mapping[str, Column] | None = None) -> DataFrame:
     """Keep the earliest copy of each file's first, second, ... entry of a booking.
 
     ``n_copies`` counts the entries that a kept one stands for. Undated entries are all kept. An
     ordinary booking is settled in one task after a single shuffle; the entries of a hot one are
     numbered block by block.
+
+    ``groups`` are further columns for the result, which must follow from ``BOOKING`` alone. The
+    entries are shuffled and sorted by them, so unless a group is hot, a next step that works
+    group by group needs no shuffle of its own.
     """
     # An undated entry is a booking of its own, so that nothing else groups with it.
     alone = F.when(F.col("booked_on").isNull(), F.concat_ws("@", "row_no", "file_name"))
-    same = ["_hash", *BOOKING, "_alone"]
-    bookings = entries.select("file_name", "row_no", "arrived_at", *BOOKING, alone.alias("_alone"))
-    ordinary, hot = split_hot(bookings.withColumn("_hash", F.xxhash64(*same[1:])), "_hash")
-
-    def earliest(numbered: DataFrame) -> DataFrame:
-        kept = F.min(F.struct("arrived_at", "file_name", "row_no")).alias("kept")
-        copies = numbered.groupBy(*same, "_twin_no").agg(kept, F.count("*").alias("n_copies"))
-        return copies.select("kept.file_name", "kept.row_no", *BOOKING, "n_copies")
-
-    twins = [*same, "file_name"]
-    twin_no = F.row_number().over(Window.partitionBy(*twins).orderBy("row_no"))
-    unique = earliest(ordinary.repartition("_hash").withColumn("_twin_no", twin_no))
+    keys = dict(groups or {"_hash": F.xxhash64(*BOOKING, "_alone")})
+    same = list(dict.fromkeys([*keys, *BOOKING, "_alone"]))
+    twins, copies = [*same, "file_name"], [*same, "_twin_no"]
+    result = list(dict.fromkeys(["file_name", "row_no", *BOOKING, "n_copies", *(groups or ())]))
+
+    bookings = entries.select(*_EARLIEST_FIRST, *BOOKING, alone.alias("_alone"))
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys.values()), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    ordinary, hot = split_hot(bookings.withColumn("_bucket", bucket), "_bucket")
+
+    by_arrival = Window.partitionBy(*copies).orderBy(*_EARLIEST_FIRST)
+    all_copies = by_arrival.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The keys become columns only after the shuffle, so that it does not have to carry them.
+    unique = (
+        ordinary.repartition(*keys.values())
+        .withColumns(keys)
+        .withColumn("_twin_no", F.row_number().over(Window.partitionBy(*twins).orderBy("row_no")))
+        .withColumns(
+            {"_copy_no": F.row_number().over(by_arrival), "n_copies": F.count("*").over(all_copies)}
+        )
+        .where(F.col("_copy_no") == 1)
+        .select(*result)
+    )
     if hot is None:
         return unique
-    return unique.union(earliest(number_in_group(hot, twins, "row_no", "_twin_no")))
+    return unique.union(
+        number_in_group(hot.withColumns(keys), twins, "row_no", "_twin_no")
+        .groupBy(*copies)
+        .agg(F.min(F.struct(*_EARLIEST_FIRST)).alias("kept"), F.count("*").alias("n_copies"))
+        .select("*", "kept.*")
+        .select(*result)
+    )
 
 
 def bookings_per_delivery(entries: DataFrame) -> DataFrame:

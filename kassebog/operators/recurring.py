@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kassebog.functions.amounts import total
@@ -12,24 +12,37 @@ from kassebog.operators.entries import is_expense
 _PAYEE = ("person", "note_key")
 
 
+def payee_month() -> dict[str, Column]:
+    """The columns that say in which month an entry's person paid for what."""
+    return {
+        "note_key": comparison_key("notes"),
+        "person": F.col("person"),
+        "month_start": F.trunc("booked_on", "month"),
+    }
+
+
 def payment_series(entries: DataFrame, min_months: int = 3, max_change_pct: int = 20) -> DataFrame:
     """Each run of ``min_months`` or more in which a person paid for the same thing once a month.
 
     Expenses are the same thing if their notes are equal but for case and outer white space. A run
     ends at a month with no such expense or several, and where the amount moves by more than
-    ``max_change_pct`` of the month before. The windows see one row per month, however many entries
-    a person has.
+    ``max_change_pct`` of the month before. Runs are found among one row per month, however many
+    entries a person has. Entries may bring the columns of ``payee_month`` with them, and save a
+    shuffle if they are already partitioned by these.
     """
-    expenses = entries.where(is_expense()).select(
-        "person",
-        comparison_key("notes").alias("note_key"),
-        F.trunc("booked_on", "month").alias("month"),
-        "amount",
-    )
+    keys = payee_month()
+    missing = {name: value for name, value in keys.items() if name not in entries.columns}
+    in_month = Window.partitionBy(*keys)
+    is_comparable = (F.col("note_key") != "") & F.col("month_start").isNotNull()
+    # Two entries show that a month has several, so no task passes on more of a busy month.
     months = (
-        expenses.groupBy(*_PAYEE, "month")
-        .agg(F.count("*").alias("n_entries"), F.max("amount").alias("amount"))
-        .where((F.col("n_entries") == 1) & (F.col("note_key") != "") & F.col("month").isNotNull())
+        entries.where(is_expense())
+        .withColumns(missing)
+        .withColumn("entry_no", F.row_number().over(in_month.orderBy("booked_on")))
+        .where(F.col("entry_no") <= 2)
+        .withColumn("n_entries", F.count_if(is_comparable).over(in_month))
+        .where(F.col("n_entries") == 1)
+        .select(*_PAYEE, F.col("month_start").alias("month"), "amount")
     )
     in_order = Window.partitionBy(*_PAYEE).orderBy("month")
     before = F.lag("amount").over(in_order)

@@ -8,7 +8,7 @@ from kassebog.functions.amounts import as_money
 from kassebog.operators import budget
 from kassebog.operators.entries import is_expense
 from kassebog.operators.overlaps import without_overlaps
-from kassebog.operators.recurring import payment_series
+from kassebog.operators.recurring import payee_month, payment_series
 from kassebog.queries import inputs
 
 
@@ -51,5 +51,5 @@ def late_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recurring_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's fixed monthly costs, with how long they ran and how their price moved."""
-    expenses = without_overlaps(inputs.entries(spark, data_dir).where(is_expense()))
+    expenses = without_overlaps(inputs.entries(spark, data_dir).where(is_expense()), payee_month())
     return payment_series(expenses.withColumn("amount", as_money("amount_dkk")))

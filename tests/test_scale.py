@@ -55,6 +55,8 @@ def skewed(spark, monkeypatch):
         ("ledger_by_merchant_rules", 0),
         ("monthly_budget", 1),
         ("ledger_without_overlaps", 1),
+        # The expenses once, and then the months that have just one.
+        ("recurring_payments", 2),
         # The lines once, and the outlines of their blocks there and back.
         ("card_ledger", 3),
     ],
