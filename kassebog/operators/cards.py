@@ -84,19 +84,27 @@ def pair_blocks(blocks: DataFrame, file_key: str, run_year: int, whole: bool = F
     own = purchases_in("lines", no_line())
     if whole:
         alone = {"before": no_line(), "after": no_line(), "entries_before": F.lit(0).cast("bigint")}
-        informed = blocks.withColumns({**alone, "traits": _date_traits(own, run_year)})
+        # Separate columns, so that a caller who needs only the year does not check every day.
+        facts = {
+            "traits": _seasons(F.col("purchases")),
+            "month_first": _has_impossible_day(F.col("purchases"), run_year),
+        }
+        paired = blocks.withColumns({**alone, "purchases": own}).withColumns(facts)
     else:
         facts = (_date_traits(own, run_year).alias("traits"), F.size(own).alias("n_entries"))
         context = _context(outline(blocks, file_key, *facts), file_key, run_year)
-        informed = blocks.join(context, [file_key, "block"], "left")
+        paired = blocks.join(context, [file_key, "block"], "left").withColumns(
+            {
+                "purchases": purchases_in("lines", F.col("after")),
+                "month_first": F.col("traits").bitwiseAND(_IMPOSSIBLE_DAY) != 0,
+            }
+        )
     months = F.col("traits").bitwiseAND(_JANUARY | _DECEMBER | _OTHER_MONTH)
     spans_new_year = months == (_JANUARY | _DECEMBER)
-    return informed.withColumns(
+    return paired.withColumns(
         {
-            "purchases": purchases_in("lines", F.col("after")),
             "run_year": F.lit(run_year),
             "december_year": F.when(spans_new_year, run_year - 1).otherwise(run_year),
-            "month_first": F.col("traits").bitwiseAND(_IMPOSSIBLE_DAY) != 0,
         }
     ).drop("traits")
 
@@ -127,15 +135,29 @@ def _context(outlines: DataFrame, file_key: str, run_year: int) -> DataFrame:
 
 
 def _date_traits(purchases: Column, run_year: int) -> Column:
-    def add(traits: Column, day_month: Column) -> Column:
+    def traits(bought: Column) -> Column:
+        impossible = F.when(_has_impossible_day(bought, run_year), _IMPOSSIBLE_DAY).otherwise(0)
+        return _seasons(bought).bitwiseOR(impossible)
+
+    return let(purchases, traits)
+
+
+def _seasons(purchases: Column) -> Column:
+    def add(seasons: Column, day_month: Column) -> Column:
         month = month_of(day_month)
         season = F.when(month == 1, _JANUARY).when(month == 12, _DECEMBER).otherwise(_OTHER_MONTH)
-        is_real = is_day_first(F.concat(day_month, F.lit(f"/{run_year}")))
-        return traits.bitwiseOR(season).bitwiseOR(F.when(is_real, 0).otherwise(_IMPOSSIBLE_DAY))
+        return seasons.bitwiseOR(season)
 
     return F.aggregate(F.array_distinct(purchases["day_month"]), F.lit(0), add)
 
 
+def _has_impossible_day(purchases: Column, run_year: int) -> Column:
+    def is_impossible(day_month: Column) -> Column:
+        return ~is_day_first(F.concat(day_month, F.lit(f"/{run_year}")))
+
+    return F.exists(F.array_distinct(purchases["day_month"]), is_impossible)
+
+
 def _problems(lines: Column, before: Column, after: Column) -> Column:
     def report(line: Column, problem: Column) -> Column:
         values = (line["line_no"].alias("line_no"), problem.alias("problem"))

@@ -47,8 +47,10 @@ def card_job(spark: SparkSession, folders: Folders, run_year: int | None = None)
     """
 
     def convert(deliveries: DataFrame, run: Run) -> DataFrame:
-        blocks = materialize(card_blocks(deliveries, run_year or datetime.date.today().year))
-        run.add(PURCHASES, purchase_rows(blocks).withColumn("person", holder("file_name")))
+        paired = card_blocks(deliveries, run_year or datetime.date.today().year)
+        # The account job finds the date order of an entry file for itself.
+        blocks = materialize(paired.drop("month_first"))
+        run.add(PURCHASES, purchase_rows(blocks.withColumn("person", holder("file_name"))))
         run.add(WARNINGS, problem_rows(blocks))
         deliver(entry_files(blocks), entry_folder(folders))
         return card_outcomes(blocks)
